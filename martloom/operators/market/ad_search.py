@@ -1,0 +1,41 @@
+"""Searching a table of ads, the shop's own or the market's."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from martloom.functions.text import searchable
+from martloom.operators.ranking import top
+
+
+@dataclass(frozen=True)
+class AdSearch:
+    """What to look for.
+
+    Attributes:
+        text_columns: Columns that are searched as one text.
+        sort_by: Column that orders the results; ties go by ad id and then by the text columns.
+        text: Plain text that must occur, in any case.
+        filters: Values that columns must equal.
+        descending: Whether the highest ``sort_by`` comes first.
+        limit: Number of results.
+    """
+
+    text_columns: Sequence[str]
+    sort_by: str
+    text: str = ""
+    filters: Mapping[str, object] = field(default_factory=dict)
+    descending: bool = True
+    limit: int = 200
+
+
+def search_ads(ads: DataFrame, search: AdSearch) -> DataFrame:
+    """The first matching rows, numbered in ``place``."""
+    matches = searchable(*search.text_columns).contains(F.lower(F.lit(search.text)))
+    for column, value in search.filters.items():
+        matches &= F.col(column).eqNullSafe(value)
+    first = F.desc_nulls_last if search.descending else F.asc_nulls_last
+    order = [first(search.sort_by), *map(F.asc_nulls_last, ("ad_id", *search.text_columns))]
+    return top(ads.where(matches), order, search.limit).select("place", *ads.columns)

@@ -1,0 +1,7 @@
+-- The first page of the shop's active ads.
+SELECT
+    (row_number() OVER (ORDER BY ad_name, ad_id))::INTEGER AS place,
+    ad_id, ad_name, campaign_name, adset_name, body_text, image_url
+FROM {{creative_catalog}}
+WHERE effective_status = 'ACTIVE'
+QUALIFY place <= 200
