@@ -36,7 +36,8 @@ AREAS = {
 
 
 def _is_job(member: object) -> bool:
-    return inspect.isfunction(member) and list(inspect.signature(member).parameters)[:3] == ["spark", "input_dir", "run"]
+    parameters = list(inspect.signature(member).parameters) if inspect.isfunction(member) else []
+    return parameters[:3] == ["spark", "input_dir", "run"]
 
 
 def jobs(area: str | None = None) -> dict[str, Job]:

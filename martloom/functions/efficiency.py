@@ -1,7 +1,6 @@
 """The efficiency ratios of advertising, under the column names that the ad marts share."""
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from martloom.functions.columns import or_zero
 from martloom.functions.ratios import percent, ratio, rounded

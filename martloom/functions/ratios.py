@@ -26,9 +26,14 @@ def settled(value: ColumnOrName) -> Column:
     A rate that falls from 4/300 to 3/300 has dropped exactly 25%, yet doubles make that 25.000000000000004 or
     24.999999999999996. Rounding far below any meaningful digit puts such values back on the threshold.
     """
-    return F.round(value, 9)
+    return F.rint(as_column(value) * 1e9) / 1e9
 
 
 def rounded(value: ColumnOrName, digits: int = 0) -> Column:
-    """Round halves away from zero, the same way whatever order a sum was added up in."""
-    return F.round(settled(value), digits)
+    """Round halves away from zero, including those that the order of a summation left a hair short.
+
+    ``round`` would pass every value through text and a big decimal, which dominates the cost of the wide marts.
+    Adding 0.0 turns a negative zero into a plain one.
+    """
+    value, scale = as_column(value), 10.0**digits
+    return F.rint(value * scale + F.signum(value) * 1e-7) / scale + 0.0

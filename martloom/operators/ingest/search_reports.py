@@ -108,7 +108,8 @@ def shopping_search_terms(reports: DataFrame, entities: DataFrame) -> DataFrame:
     The platform answers with a bare list or with an object around it, and has two names for several fields.
     """
     payload = F.col("payload")
-    as_object = F.when(payload.rlike(r"(?s)^\s*\[.*\]\s*\z"), F.format_string('{"data":%s}', payload)).otherwise(payload)
+    is_list = payload.rlike(r"(?s)^\s*\[.*\]\s*\z")
+    as_object = F.when(is_list, F.format_string('{"data":%s}', payload)).otherwise(payload)
     term = named(
         adgroup_id="entity_id",
         event_date=F.coalesce(parse_day("item.date"), "period_end"),

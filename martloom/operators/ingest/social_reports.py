@@ -43,9 +43,12 @@ def _number(text: ColumnOrName, data_type: str) -> Column:
 
 def _list_total(actions: ColumnOrName, amount: Callable[[Column], Column], data_type: str) -> Column:
     """Add up ``amount`` of every action's value; 0 for no list, null if any amount is null."""
+
+    def add(so_far: Column, action: Column) -> Column:
+        return F.try_add(so_far, amount(action["value"])).try_cast(data_type)
+
     zero = F.lit(0).cast(data_type)
-    total = F.aggregate(actions, zero, lambda so_far, item: F.try_add(so_far, amount(item["value"])).try_cast(data_type))
-    return F.when(F.isnull(actions), zero).otherwise(total)
+    return F.when(F.isnull(actions), zero).otherwise(F.aggregate(actions, zero, add))
 
 
 def _validated(records: DataFrame, payload: StructType, texts: Mapping, numbers: Mapping[str, Column]) -> DataFrame:

@@ -8,20 +8,39 @@ from pyspark.sql import functions as F
 from martloom.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 200_000
+HOT_GROUP_ROWS = 1_000_000
+MAX_HOT_GROUPS = 1000
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add the columns of ``lookup`` to the rows with the same keys; null keys match each other.
 
-    This stands in for a window over the keys where one key may hold a large share of the rows. Adaptive execution
-    splits such a partition of a join over many tasks, but only if both sides come straight from a shuffle, and a
-    lookup aggregated on the join keys does not. Joining on the keys packed into one column gives it that shuffle.
-    A lookup that turns out small is broadcast instead.
+    Adaptive execution splits an oversized partition of a join over many tasks, but only if both sides come straight
+    from a shuffle, and a lookup aggregated on the join keys does not. Joining on the keys packed into one column
+    gives it that shuffle. A lookup that turns out small is broadcast instead.
     """
     packed = F.struct(*keys)
     return rows.withColumn("_key", packed).join(lookup.withColumn("_key", packed).drop(*keys), "_key", how).drop("_key")
 
 
+def with_group_figures(
+    rows: DataFrame, keys: Sequence[str], figures: Sequence[Column], hot_rows: int = HOT_GROUP_ROWS
+) -> DataFrame:
+    """Add aggregates over each row's group, as a window would, without gathering a large group in one task.
+
+    Groups are aggregated and counted first. The figures of those with more than ``hot_rows`` rows are broadcast, up
+    to ``MAX_HOT_GROUPS`` of them, so their rows are not shuffled at all. Adaptive execution alone would not do: it
+    goes by bytes, and a group of identical copies compresses too well to be noticed.
+    """
+    groups = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows"), *figures))
+    hot = groups.where(F.col("_rows") > hot_rows)
+    if hot.isEmpty():
+        return attach(rows, groups.drop("_rows"), keys)
+    hottest = F.broadcast(hot.orderBy(F.desc("_rows"), *keys).limit(MAX_HOT_GROUPS).drop("_rows"))
+    others = attach(rows, hottest, keys, "left_anti")
+    return attach(rows, hottest, keys, "inner").unionByName(attach(others, groups.drop("_rows"), keys))
+
+
 def single_row(figures: DataFrame) -> Column:
     """A frame of at most one row as a struct that any other frame can use; null if the frame is empty.
 

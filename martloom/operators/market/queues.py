@@ -57,7 +57,8 @@ def landing_capture_queue(graded_ads: DataFrame, stored_files: DataFrame, size:
     The best ``size`` are chosen before the captured ones are dropped, so the queue empties once they are done.
     """
     urls = ["landing_url", "snapshot_url"]
-    winners = graded_ads.where(F.col("winner_grade").isin(*WINNING_GRADES)).dropna(subset="ad_id").dropna("all", subset=urls)
+    reachable = graded_ads.dropna(subset="ad_id").dropna("all", subset=urls)
+    winners = reachable.where(F.col("winner_grade").isin(*WINNING_GRADES))
     longest = top(winners, [F.desc("running_days"), *map(F.asc_nulls_last, ("ad_id", *urls))], size)
     targets = F.filter(F.array(*urls), lambda url: url.startswith("http"))
     pending = _not_yet_stored(longest, stored_files, "landings/%s.png")

@@ -6,13 +6,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martloom.functions.columns import named, sums
+from martloom.functions.columns import named, or_else, sums
 from martloom.functions.dates import DateRange
 from martloom.functions.ratios import percent, rounded, settled
 from martloom.functions.rules import band, first_match, labels_where, row
 from martloom.functions.text import searchable
 from martloom.functions.themes import theme_matches
-from martloom.operators.joins import attach
+from martloom.operators.joins import with_group_figures
 from martloom.operators.social.delivery import ad_totals
 from martloom.sources.lookups import Rule
 
@@ -25,7 +25,7 @@ WINNING_GRADES = ("SUPER_WINNER", "WINNER")
 def competitor_winners(ads: DataFrame, dictionary: Sequence[Rule], ignore_case: bool = False) -> DataFrame:
     """Grade each row of ``competitor_ads`` by its running time and tag the themes of its body and title."""
     active, days = F.col("is_currently_active"), F.col("running_days")
-    grade = first_match([(active, band(days, ACTIVE_GRADES, "MONITORING")), (days < TRIAL_DAYS, "QUICK_KILL")], "MONITORING")
+    grade = or_else(first_match([(active, band(days, ACTIVE_GRADES)), (days < TRIAL_DAYS, "QUICK_KILL")]), "MONITORING")
     return (
         ads.withColumn("copy", searchable("body_text", "title_text"))
         .select(
@@ -61,17 +61,12 @@ def market_winners(market_ads: DataFrame, dictionary: Sequence[Rule], ignore_cas
     An ad's rows are folded into one flag per theme on the map side, however many there are.
     """
     matches = theme_matches("copy", dictionary, ignore_case)
-    themes = (
-        market_ads.dropna(subset="ad_id")
-        .withColumn("copy", F.lower("body_text"))
-        .groupBy("ad_id")
-        .agg(labels_where({theme: F.bool_or(found) for theme, found in matches.items()}).alias("appeal_tags"))
-    )
+    has_id = F.col("ad_id").isNotNull()
+    themes = labels_where({theme: F.bool_or(has_id & found) for theme, found in matches.items()})
     graded = grade_market_ads(market_ads)
-    tags = F.coalesce("appeal_tags", F.array())
+    tagged = with_group_figures(graded.withColumn("copy", F.lower("body_text")), ["ad_id"], named(appeal_tags=themes))
     *copied, grade, strategy = graded.columns
-    tagged = attach(graded, themes, ["ad_id"])
-    return tagged.select(*copied, *named(appeal_tags=tags, appeal_count=F.size(tags)), grade, strategy)
+    return tagged.select(*copied, "appeal_tags", F.size("appeal_tags").alias("appeal_count"), grade, strategy)
 
 
 def _share_of_themes(ads: str) -> Column:
@@ -111,9 +106,8 @@ def market_summary(
     """Rows per grade, the winners' favourite themes, and common themes that the shop uses little or not at all."""
     grade, status = F.col("winner_grade"), F.col("gap_status")
     winning_themes = F.when(grade.isin(*WINNING_GRADES), F.col("appeal_tags")).otherwise(F.array())
-    mentions = F.array_append(
-        F.transform(winning_themes, lambda theme: row(section="winner_tag", item=theme)), row(section="grade", item=grade)
-    )
+    theme_mentions = F.transform(winning_themes, lambda theme: row(section="winner_tag", item=theme))
+    mentions = F.array_append(theme_mentions, row(section="grade", item=grade))
     counted = winners.select(F.inline(mentions)).groupBy("section", "item").agg(F.count("*").alias("ads"))
     common = settled(_share_of_themes("market_ad_count")) > min_market_share
     neglect = first_match([((status == "UNTOUCHED") & common, "untouched"), (status == "UNDERUSED", "underused")])
@@ -124,4 +118,5 @@ def market_summary(
     placed = counted.unionByName(neglected).withColumn(
         "place", F.row_number().over(Window.partitionBy(section).orderBy(F.desc("ads"), "item"))
     )
-    return placed.where((section == "grade") | (place <= F.when(section == "winner_tag", top_themes).otherwise(top_gaps)))
+    size = F.when(section == "winner_tag", top_themes).otherwise(top_gaps)
+    return placed.where((section == "grade") | (place <= size))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martloom.functions.columns import named, or_zero, totals
+from martloom.functions.ratios import ratio
 from martloom.operators.models import series_fit
 from martloom.operators.web.sessions import is_event
 
@@ -84,7 +85,7 @@ def revenue_anomalies(history: DataFrame, models: DataFrame, confidence: float =
     margin = _z_score(confidence) * sigma
     outside = ~actual.between(F.col("lower_bound"), F.col("upper_bound"))
     # At the very edge of the range, the approximation must not contradict the bounds.
-    mass = _normal_mass_within((actual - expected) / sigma)
+    mass = _normal_mass_within(or_zero(ratio(actual - expected, sigma)))
     probability = F.when(outside, F.greatest(mass, F.lit(math.nextafter(confidence, 1)))).otherwise(
         F.least(mass, F.lit(confidence))
     )

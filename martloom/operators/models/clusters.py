@@ -42,7 +42,7 @@ def fit_clusters(buyers: DataFrame, k: int = 4, seed: int = 1) -> PipelineModel
         ]
     ).fit(points)
     for attempt in range(MAX_SEEDS):
-        kmeans = KMeans(k=k, seed=seed + attempt, initSteps=3, maxIter=300, tol=1e-4).fit(scaling.transform(points))
+        kmeans = KMeans(k=k, seed=seed + attempt, initSteps=3, maxIter=300, solver="row").fit(scaling.transform(points))
         filled = sum(size > 0 for size in kmeans.summary.clusterSizes)
         if filled == k or filled == points.distinct().count():
             break

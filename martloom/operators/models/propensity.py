@@ -7,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martloom.functions.columns import named, or_else, or_zero, sum_if, total_if
+from martloom.functions.columns import or_else, or_zero, sum_if, total_if
 from martloom.functions.dates import local_date
 from martloom.functions.ratios import ratio
 from martloom.operators.web.sessions import any_event, is_event, per_session
@@ -44,16 +44,16 @@ def fit_propensity(sessions: DataFrame) -> PipelineModel | None:
     """
     examples = materialize(sessions.groupBy(*INPUTS, "is_purchase").agg(F.count("*").alias("copies")))
     copies, seconds, bought = F.col("copies"), F.col("engagement_seconds"), F.col("is_purchase") == 1
-    mean_seconds = or_zero(ratio(F.sum(seconds * copies), sum_if(seconds.isNotNull(), copies)))
-    overall = examples.agg(*named(size=F.sum(copies), buying=total_if(bought, copies), mean_seconds=mean_seconds)).first()
-    if not overall.size:
+    weighted_mean = or_zero(ratio(F.sum(seconds * copies), sum_if(seconds.isNotNull(), copies)))
+    size, buying, mean_seconds = examples.agg(F.sum(copies), total_if(bought, copies), weighted_mean).first()
+    if not size:
         return None
 
-    class_size = F.when(bought, overall.buying).otherwise(overall.size - overall.buying)
+    class_size = F.when(bought, buying).otherwise(size - buying)
     filling = f"""
         SELECT *,
             coalesce(concat('device ', device_category), 'no device') AS device_label,
-            coalesce(engagement_seconds, double('{overall.mean_seconds!r}')) AS filled_seconds
+            coalesce(engagement_seconds, double('{mean_seconds!r}')) AS filled_seconds
         FROM __THIS__
     """
     stages = [
@@ -63,7 +63,7 @@ def fit_propensity(sessions: DataFrame) -> PipelineModel | None:
         VectorAssembler(inputCols=["device_flags", *COUNTS, "filled_seconds"], outputCol="features"),
         LogisticRegression(labelCol="is_purchase", weightCol="weight", family="binomial", maxIter=200, tol=1e-7),
     ]
-    return Pipeline(stages=stages).fit(examples.withColumn("weight", copies / class_size * overall.size / 2))
+    return Pipeline(stages=stages).fit(examples.withColumn("weight", copies / class_size * size / 2))
 
 
 def purchase_propensity(sessions: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -48,7 +48,8 @@ def fit_series(days: pd.DataFrame, z_score: float, max_flagged_share: float) ->
     leave out more than ``max_flagged_share`` of the days.
     """
     days = days.sort_values("event_date")
-    revenue, count = days["actual_revenue"].to_numpy(), len(days)
+    typical, count = days["actual_revenue"].median(), len(days)
+    revenue = days["actual_revenue"].to_numpy() - typical
     seasonal = count >= MIN_DAYS_FOR_SEASON
     trend = np.arange(count) * (count >= MIN_DAYS_FOR_TREND)
     weekdays = np.eye(7)[days["weekday"]] * seasonal
@@ -63,12 +64,13 @@ def fit_series(days: pd.DataFrame, z_score: float, max_flagged_share: float) ->
     freedom = max(count - np.linalg.matrix_rank(terms) - len(lag_weights), 1)
     spread = np.sqrt(np.sum(np.minimum(errors, limit) ** 2) / freedom)
     widened = errors[count - 1 - int(count * max_flagged_share)] / z_score
-    rounding_margin = 1e-9 * (1 + np.abs(revenue).max())
+    # A perfectly explained series must not be flagged for rounding errors. A constant one has none.
+    rounding_margin = 1e-7 * np.ptp(revenue)
     level, slope, holiday_effect, *weekday_effects = coefficients
     model = {
         "series": days["series"].iloc[0],
         "first_date": days["event_date"].iloc[0],
-        "level": level,
+        "level": typical + level,
         "slope": slope,
         "holiday_effect": holiday_effect,
         "weekday_effects": weekday_effects,

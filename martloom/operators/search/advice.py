@@ -74,10 +74,8 @@ def search_risks(
     """Six checks of the account, each with its level, its measure and whether it ``fired``."""
     is_campaign = F.col("level") == "campaign"
     expensive = is_campaign & (settled("cpc_krw") > 5000) & (settled("roas") < rules.bands.healthy)
-    campaigns = rollup.agg(
-        or_zero(percent(F.max(F.when(is_campaign, F.col("revenue"))), total_if(~is_campaign, "revenue"))).alias("top_share"),
-        F.count_if(expensive).alias("expensive"),
-    )
+    top_share = or_zero(percent(F.max(F.when(is_campaign, F.col("revenue"))), total_if(~is_campaign, "revenue")))
+    campaigns = rollup.agg(*named(top_share=top_share, expensive=F.count_if(expensive)))
     wasted_share = or_zero(percent(total_if(rules.is_dead(), "cost_30d"), F.sum("cost_30d")))
     account = keywords.agg(wasted_share.alias("wasted_share")).withColumns(
         {"day": _latest_day(daily), "campaigns": single_row(campaigns)}

@@ -9,7 +9,7 @@ from martloom.functions.columns import named, or_zero, sums, total_if
 from martloom.functions.ratios import change_pct, percent, ratio, settled
 from martloom.functions.rules import first_match, labels_where
 from martloom.functions.text import is_blank
-from martloom.operators.joins import attach
+from martloom.operators.joins import attach, with_group_figures
 from martloom.operators.metrics import aggregate_levels
 from martloom.operators.ranking import TopList, highest, leader, top, top_lists
 from martloom.operators.search.keywords import KeywordRules
@@ -103,9 +103,8 @@ def campaign_diagnosis(changes: DataFrame, keywords: DataFrame, rules: KeywordRu
 
 def type_leader_pairs(rollup: DataFrame) -> DataFrame:
     """Pair every campaign with the one of its type that has the most revenue."""
-    campaigns = _campaigns(rollup)
-    leaders = campaigns.groupBy("campaign_type").agg(leader("campaign_name", "revenue")["name"].alias("leader_name"))
-    pairs = attach(campaigns, leaders, ["campaign_type"]).select("campaign_name", "leader_name")
+    best = named(leader_name=leader("campaign_name", "revenue")["name"])
+    pairs = with_group_figures(_campaigns(rollup), ["campaign_type"], best).select("campaign_name", "leader_name")
     return pairs.where(F.col("campaign_name") != F.col("leader_name"))
 
 
@@ -141,8 +140,10 @@ def campaign_compare(rollup: DataFrame, pairs: DataFrame, moved_share: float = 0
 
 def campaign_type_scorecard(stats: DataFrame, run_date: date, days: int = 90, size: int = 5) -> DataFrame:
     """Totals of each campaign type, with the names of its best-selling campaigns."""
-    campaigns = materialize(recent_stats(stats, run_date, days).groupBy("campaign_type", "campaign_name").agg(*search_sums()))
-    best = top(campaigns.where(F.col("campaign_name") != ""), [highest("revenue"), "campaign_name"], size, ["campaign_type"])
+    recent = recent_stats(stats, run_date, days)
+    campaigns = materialize(recent.groupBy("campaign_type", "campaign_name").agg(*search_sums()))
+    with_name = campaigns.where(F.col("campaign_name") != "")
+    best = top(with_name, [highest("revenue"), "campaign_name"], size, within=["campaign_type"])
     in_order = F.sort_array(F.collect_list(F.struct("place", "campaign_name")))["campaign_name"]
     return (
         campaigns.groupBy("campaign_type")

@@ -53,7 +53,8 @@ def keyword_action_lists(keywords: DataFrame, rules: KeywordRules = KeywordRules
         "HIGH_CPC": TopList("cpc_krw", 5, pricey),
     }
     list_totals = {"list_cost": "cost_30d", "list_revenue": "revenue_30d"}
-    capped = top_lists(keywords, lists, ["keyword", "campaign_name", "adgroup_name", "brand", "campaign_type"]).withColumns(
+    ties = ["keyword", "campaign_name", "adgroup_name", "brand", "campaign_type"]
+    capped = top_lists(keywords, lists, ties).withColumns(
         {name: F.sum(value).over(Window.partitionBy("list_name")) for name, value in list_totals.items()}
     )
     # This list has no limit, so its totals come from an aggregate instead of a window.
@@ -111,7 +112,8 @@ def keyword_movers(
     fewer than ``min_moved`` have such a change, sums over the account's last two weeks of dates are used instead.
     """
     newest_rows = top(keyword_series(stats, run_date), [F.desc("event_date"), F.desc("campaign_type")], 1, SERIES)
-    basis, changes = "trend", materialize(newest_rows.select(*SERIES, "revenue", F.col("rev_wow_pct").alias("change_pct")))
+    basis = "trend"
+    changes = materialize(newest_rows.select(*SERIES, "revenue", F.col("rev_wow_pct").alias("change_pct")))
     if changes.where(settled("change_pct") != 0).count() < min_moved:
         dates = recent_stats(stats, run_date, 90).select("event_date").distinct()
         newest_dates = [day for (day,) in dates.orderBy(F.desc("event_date")).take(14)]

@@ -103,8 +103,11 @@ def keyword_grades(
     cost, roas = settled("cost_krw"), settled("roas")
     star, healthy, losing = roas >= bands.star, roas >= bands.healthy, roas < bands.breakeven
     dead = (cost >= dead_cost) & (F.col("conversions") == 0)
-    grades = [(F.col("cost_krw") == 0, "INACTIVE"), (star, "STAR"), (healthy, "HEALTHY"), (dead, "DEAD"), (losing, "LOSING")]
-    actions = [(star, "RAISE_BID"), (dead, "EXCLUDE"), (losing & (cost >= lower_bid_cost), "LOWER_BID"), (healthy, "KEEP")]
+    idle, overbid = F.col("cost_krw") == 0, losing & (cost >= lower_bid_cost)
+    grades = [(idle, "INACTIVE"), (star, "STAR"), (healthy, "HEALTHY"), (dead, "DEAD"), (losing, "LOSING")]
+    actions = [(star, "RAISE_BID"), (dead, "EXCLUDE"), (overbid, "LOWER_BID"), (healthy, "KEEP")]
+    # With one bit per day, distinct days are counted without a second shuffle.
+    day_bit = F.expr("shiftleft(1L, unix_date(event_date) % 64)")
     period_figures = ("impressions", "clicks", "cost_krw", "conversions", "revenue", "avg_rank", "active_days")
     return (
         recent_stats(stats, run_date, 30)
@@ -113,7 +116,7 @@ def keyword_grades(
         .agg(
             F.min(first_filled("keyword_id")).alias("keyword_id"),
             *search_sums(),
-            *named(avg_rank=F.avg("avg_rank"), active_days=F.count_distinct("event_date")),
+            *named(avg_rank=F.avg("avg_rank"), active_days=F.bit_count(F.bit_or(day_bit)).cast("long")),
         )
         .withColumns(SEARCH.exact("ctr_pct", "cpc_krw", "cpa_krw", "roas"))
         .withColumn("keyword_grade", first_match(grades, "MONITORING"))

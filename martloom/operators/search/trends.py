@@ -69,7 +69,8 @@ def search_daily_comparison(stats: DataFrame, by_calendar: bool = False) -> Data
     return (
         _all_device_sums(stats, (), F.count_distinct("campaign_id").alias("active_campaigns"))
         .withColumns(DAILY.rounded("ctr_pct", "cpc_krw", "cpa_krw", "roas", "click_cvr_pct") | changes)
-        .withColumns({"alert_status": first_match(alerts, "NORMAL"), "recommended_action": first_match(actions, "MONITOR")})
+        .withColumn("alert_status", first_match(alerts, "NORMAL"))
+        .withColumn("recommended_action", first_match(actions, "MONITOR"))
         .withColumns({name: rounded(name, 1) for name in changes})
     )
 
@@ -90,18 +91,23 @@ def search_campaign_type(stats: DataFrame, bands: RoasBands = RoasBands(), by_ca
     )
 
 
-def keyword_series(stats: DataFrame, run_date: date, days: int = 30) -> DataFrame:
+def keyword_series(stats: DataFrame, run_date: date, days: int = 30, by_calendar: bool = False) -> DataFrame:
     """Recent daily sums of each keyword in each campaign, with unrounded seven-row averages and changes.
 
     The windows see the whole history before the recent days are picked. They hold one row per day and type.
     """
     series = Window.partitionBy(*SERIES).orderBy("event_date", "campaign_type")
     averages = {f"{short}_7d_avg": F.avg(name).over(series.rowsBetween(-6, 0)) for short, name in SUMS.items()}
+    keys = [*SERIES, "campaign_type"]
+
+    def week_earlier(name: str) -> Column:
+        return _earlier(name, 7, keys, by_calendar) if by_calendar else F.lag(name, 7).over(series)
+
     history = stats.where((F.col("keyword") != "") & DateRange(last=run_date).holds())
     return (
-        _all_device_sums(history, [*SERIES, "campaign_type"])
-        .withColumns(averages | _weekly_changes(lambda name: F.lag(name, 7).over(series)))
-        .withColumn("average_change_pct", change_pct("rev_7d_avg", F.lag("rev_7d_avg", 7).over(series)))
+        _all_device_sums(history, keys)
+        .withColumns(averages | _weekly_changes(week_earlier))
+        .withColumn("average_change_pct", change_pct("rev_7d_avg", week_earlier("rev_7d_avg")))
         .where(DateRange.since(run_date, days).holds())
     )
 
@@ -111,11 +117,12 @@ def keyword_trend(series: DataFrame, trend_pct: float = 15) -> DataFrame:
     digits = {f"{short}_7d_avg": 1 if short in ("clk", "pur") else 0 for short in SUMS}
     digits |= {name: 1 for name in series.columns if name.endswith("_wow_pct")}
     moved = settled("average_change_pct")
+    direction = first_match([(moved >= trend_pct, "RISING"), (moved <= -trend_pct, "FALLING")], "FLAT")
     return series.select(
         *("event_date", *SERIES, "campaign_type", *SUMS.values()),
         *named(DAILY.rounded("ctr_pct", "cpc_krw", "roas", "click_cvr_pct")),
         *named({name: rounded(name, places) for name, places in digits.items()}),
-        first_match([(moved >= trend_pct, "RISING"), (moved <= -trend_pct, "FALLING")], "FLAT").alias("trend_direction"),
+        direction.alias("trend_direction"),
     )
 
 
@@ -130,9 +137,12 @@ def search_weekly_insights(stats: DataFrame, status_pct: float = 15) -> DataFram
     }
     weeks = {"recent": "is_current", "prev": "is_previous"}
     weekly = {
-        f"{week}_7d_{figure}": sum_if(F.col(flag), source) for figure, source in sources.items() for week, flag in weeks.items()
+        f"{week}_7d_{figure}": sum_if(F.col(flag), source)
+        for figure, source in sources.items()
+        for week, flag in weeks.items()
     }
-    campaigns = Period().mark(stats).where(is_blank("device")).groupBy("campaign_name", "campaign_type").agg(*named(weekly))
+    fortnight = Period().mark(stats).where(is_blank("device"))
+    campaigns = fortnight.groupBy("campaign_name", "campaign_type").agg(*named(weekly))
 
     cost, previous_cost = or_zero("recent_7d_cost"), or_zero("prev_7d_cost")
     gain = or_zero("recent_7d_revenue") - or_zero("prev_7d_revenue")

@@ -9,10 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martloom.functions.columns import named, or_else, or_zero, totals
+from martloom.functions.columns import named, or_else, or_zero, sum_if, totals
 from martloom.functions.ratios import change_pct, percent, ratio, settled
 from martloom.functions.rules import first_match, labels_where, row_if, rows_that_hold
-from martloom.operators.joins import attach
+from martloom.operators.joins import with_group_figures
 from martloom.operators.metrics import aggregate_levels
 from martloom.operators.periods import Period
 from martloom.operators.ranking import leader
@@ -55,7 +55,8 @@ def creative_rollup(performance: DataFrame, catalog: DataFrame, period: Period =
     periods = labels_where({"current": F.col("is_current"), "previous": F.col("is_previous")})
     listed = period.mark(performance).join(catalog.select("ad_id", "adset_id"), "ad_id")
     figures = [
-        *totals("impressions", "clicks", "spend_krw", "meta_purchase_value", "ga_sessions", "ga_purchases", "ga_revenue"),
+        *totals("impressions", "clicks", "spend_krw", "meta_purchase_value"),
+        *totals("ga_sessions", "ga_purchases", "ga_revenue"),
         F.when(F.grouping("ad_id") == 0, F.max("reach")).alias("reach"),
         or_zero(ratio(F.sum(F.col("frequency") * F.col("impressions")), F.sum("impressions"))).alias("frequency"),
     ]
@@ -83,7 +84,6 @@ def creative_verdicts(rollup: DataFrame, rules: AdRules = AdRules()) -> DataFram
     """
     ads = rollup.where(F.col("level") == "ad")
     spend, roas = settled("spend_krw"), settled("ga_roas")
-    sets = ads.groupBy("adset_id", "period").agg(*named(peers=F.count("*"), best_roas=F.max(roas)))
     judged = (spend >= rules.judged_spend) & (F.col("peers") >= 2)
     wins, won = F.col("wins"), F.col("won")
     verdicts = [
@@ -93,7 +93,7 @@ def creative_verdicts(rollup: DataFrame, rules: AdRules = AdRules()) -> DataFram
         (rules.is_losing(), "LOSER"),
     ]
     return (
-        attach(ads, sets, ["adset_id", "period"])
+        with_group_figures(ads, ["adset_id", "period"], named(peers=F.count("*"), best_roas=F.max(roas)))
         .withColumn("wins", judged & (roas >= rules.winning_roas) & (roas == F.col("best_roas")))
         .withColumns({"won": _previous("wins"), "previous_ga_roas": _previous("ga_roas")})
         .where(_is_current())
@@ -110,14 +110,12 @@ def adset_findings(rollup: DataFrame, rules: AdRules = AdRules()) -> DataFrame:
         .withColumn("roas_change", F.when(F.col("previous_roas") > 0, change_pct("ga_roas", "previous_roas")))
     )
     is_ad = F.col("level") == "ad"
-    sets = (
-        rollup.where(is_ad & _is_current())
-        .groupBy("adset_id")
-        .agg(
-            *named(ads=F.count("*"), best_ad=leader("entity_id", "ga_roas")["name"]),
-            *named(lowest_roas=F.min("ga_roas"), set_spend=F.sum("spend_krw")),
-        )
-        .where(F.col("ads") >= 2)
+    ad_roas = F.when(is_ad, F.col("ga_roas"))
+    set_figures = named(
+        ads=F.count_if(is_ad),
+        best_ad=leader("entity_id", ad_roas)["name"],
+        lowest_roas=F.min(ad_roas),
+        set_spend=sum_if(is_ad, "spend_krw"),
     )
 
     def finding(name: str, holds: Column, measure: Column) -> Column:
@@ -142,4 +140,4 @@ def adset_findings(rollup: DataFrame, rules: AdRules = AdRules()) -> DataFrame:
         finding("SET_UP", ~is_ad & (settled(change) > rules.set_swing_pct), change),
         finding("SET_DOWN", ~is_ad & (settled(change) < -rules.set_swing_pct), change),
     )
-    return attach(current, sets, ["adset_id"], "inner").select("adset_id", findings)
+    return with_group_figures(current, ["adset_id"], set_figures).where(F.col("ads") >= 2).select("adset_id", findings)

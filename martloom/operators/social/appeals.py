@@ -27,7 +27,8 @@ def creative_appeal_tags(catalog: DataFrame, dictionary: Sequence[Rule], ignore_
     return (
         catalog.withColumn("copy", searchable("body_text", "title_text"))
         .withColumn("appeal_tags", labels_where(theme_matches("copy", dictionary, ignore_case)))
-        .select("ad_id", "appeal_tags", *named(appeal_count=F.size("appeal_tags"), creative_type=first_match(formats, "other")))
+        .withColumns({"appeal_count": F.size("appeal_tags"), "creative_type": first_match(formats, "other")})
+        .select("ad_id", "appeal_tags", "appeal_count", "creative_type")
     )
 
 

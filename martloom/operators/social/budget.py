@@ -32,7 +32,8 @@ def placement_budget_plan(
     The net saving, which can be negative, is shared equally by the boosted placements. There it earns
     ``marginal_return`` times their present ROAS, since more money on the same audience yields less.
     """
-    known = ~F.col("placement").contains(UNKNOWN) & (F.col("publisher_platform") != "") & (F.col("platform_position") != "")
+    has_both_parts = (F.col("publisher_platform") != "") & (F.col("platform_position") != "")
+    known = has_both_parts & ~F.col("placement").contains(UNKNOWN)
     spend, roas, purchases = settled("spend_krw"), settled("roas"), F.col("purchases")
     actions = [
         ((spend >= 5000) & (roas < 0.1) & (purchases == 0), "EXCLUDE"),

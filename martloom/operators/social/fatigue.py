@@ -13,7 +13,13 @@ from martloom.functions.rules import band, first_match, row
 from martloom.operators.ranking import TopList, top_lists
 
 # What each signal adds to the fatigue score, and the number of signals from which each grade applies.
-SIGNAL_POINTS = {"sig_high_freq": 25, "sig_ctr_decline": 30, "sig_cpc_rise": 15, "sig_cpm_rise": 10, "sig_long_running": 20}
+SIGNAL_POINTS = {
+    "sig_high_freq": 25,
+    "sig_ctr_decline": 30,
+    "sig_cpc_rise": 15,
+    "sig_cpm_rise": 10,
+    "sig_long_running": 20,
+}
 GRADE_SIGNALS = {"CRITICAL": 4, "HIGH": 3, "MEDIUM": 2, "LOW": 1, "HEALTHY": 0}
 
 HEADLINE_COLUMNS = (

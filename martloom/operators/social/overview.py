@@ -11,7 +11,7 @@ from martloom.functions.dates import DateRange
 from martloom.functions.ratios import change_pct, settled
 from martloom.functions.rules import row, row_if, rows_that_hold
 from martloom.functions.text import UNKNOWN
-from martloom.operators.metrics import standard_metrics
+from martloom.operators.metrics import Mean, standard_metrics
 from martloom.operators.periods import Period
 from martloom.operators.ranking import highest, top
 from martloom.operators.social.appeals import UNTAGGED
@@ -45,7 +45,8 @@ def account_overview(insights: DataFrame, catalog: DataFrame, run_date: date, da
         figure(name, metric.over(F.col("is_current")), metric.over(F.col("is_previous")))
         for name, metric in standard_metrics("spend_krw", "impressions", "purchases", "ctr_pct", "roas").items()
     ]
-    counted = [figure("total_ads", F.count("*"), F.lit(None)), figure("active_ads", F.count_if(_is_active()), F.lit(None))]
+    counts = {"total_ads": F.count("*"), "active_ads": F.count_if(_is_active())}
+    counted = [figure(name, count, F.lit(None)) for name, count in counts.items()]
     figures = delivery.agg(F.inline(F.array(*compared))).unionByName(catalog.agg(F.inline(F.array(*counted))))
     return figures.withColumn("change_pct", change_pct("current_value", "previous_value"))
 
@@ -54,7 +55,8 @@ def creative_leaderboard(
     insights: DataFrame, catalog: DataFrame, run_date: date, days: int = 7, size: int = 24
 ) -> DataFrame:
     """The best spending ads by platform ROAS, listed or not, together with every active ad."""
-    ads = ad_totals(insights, DateRange.through_yesterday(run_date, days)).withColumns(SOCIAL.or_zero("roas", "ctr_pct"))
+    recent = DateRange.through_yesterday(run_date, days)
+    ads = ad_totals(insights, recent).withColumns(SOCIAL.or_zero("roas", "ctr_pct"))
     best = top(ads.where(F.col("spend_krw") > 0), [highest("roas"), "ad_id"], size)
     listed = catalog.select("ad_id", "ad_name", "image_url", _is_active().alias("is_active"))
     return (
@@ -66,6 +68,27 @@ def creative_leaderboard(
     )
 
 
+def creative_gallery(performance: DataFrame, catalog: DataFrame, period: Period = Period()) -> DataFrame:
+    """A card for every listed ad: its site-measured funnel in a period, 0 without delivery, and the main changes."""
+    site = {
+        "ga_sessions": "sessions",
+        "ga_add_to_cart": "add_to_carts",
+        "ga_checkouts": "checkouts",
+        "ga_purchases": "purchases",
+        "ga_revenue": "revenue",
+    }
+    metrics = standard_metrics("spend_krw", "impressions", "clicks", *site.values(), "ctr_pct", "cpc", "cpm", "roas")
+    metrics["avg_engagement_sec"] = Mean("ga_avg_engagement_sec")
+    current = {name: metric.over(F.col("is_current")) for name, metric in metrics.items()}
+    changes = {
+        f"{name.split('_')[0]}_change_pct": change_pct(current[name], metrics[name].over(F.col("is_previous")))
+        for name in ("spend_krw", "impressions", "ctr_pct", "cpc", "purchases", "roas")
+    }
+    days = period.mark(performance).withColumnsRenamed(site).fillna(0, "ga_avg_engagement_sec")
+    cards = catalog.select("ad_id", "ad_name", "campaign_name", "adset_name", "effective_status", "image_url")
+    return cards.join(days.groupBy("ad_id").agg(*named(current | changes)), "ad_id", "left").fillna(0, list(current))
+
+
 def segment_ranking(
     demographics: DataFrame,
     placements: DataFrame,
@@ -104,7 +127,7 @@ def action_feed(
     spend, roas, purchases = settled("spend_krw"), settled("roas"), F.col("purchases")
 
     def actions(rows: DataFrame, subject: str, **rules: Column) -> DataFrame:
-        found = (row_if(holds, action=name, subject=F.col(subject), severity=SEVERITY[name]) for name, holds in rules.items())
+        found = (row_if(rules[name], action=name, subject=F.col(subject), severity=SEVERITY[name]) for name in rules)
         return rows.select(rows_that_hold(*found), "spend_krw", "roas")
 
     is_placement, is_age = (F.col("dimension") == name for name in ("placement", "age"))

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from martloom.functions.columns import named, sums
 from martloom.functions.ratios import ratio, rounded
-from martloom.functions.rules import row, row_if, rows_that_hold
+from martloom.functions.rules import row, row_if
+from martloom.operators.joins import attach
 from martloom.operators.web.sessions import CHANNEL, USER, is_event
 from martloom.sources.scratch import materialize
 
@@ -47,8 +48,9 @@ def multi_touch_attribution(
     purchases = moments.where("is_purchase").select(
         USER, F.col("hour").alias("block"), "event_date", "at", F.lit(_PURCHASE).alias("kind"), "copies", "revenue"
     )
-    touches = moments.where(~F.col("is_purchase")).select(USER, "hour", "at", "channel", "copies")
     blocks = purchases.groupBy(*_BLOCK).agg(F.sum("copies").alias("block_purchases"))
+    visits = moments.where(~F.col("is_purchase")).select(USER, "hour", "at", "channel", "copies")
+    touches = _near_a_purchase(visits, blocks, lookback_days)
     timeline = (
         _edge_touches(touches, blocks, lookback_days)
         .unionByName(_inner_touches(touches, blocks, lookback_days))
@@ -89,6 +91,17 @@ def _moments(events: DataFrame) -> DataFrame:
     )
 
 
+def _near_a_purchase(visits: DataFrame, blocks: DataFrame, lookback_days: int) -> DataFrame:
+    """Drop the visits of weeks that no lookback reaches. Most visitors never buy, so few are left."""
+
+    def week_of(hour: Column) -> Column:
+        return F.floor(hour / (7 * 24))
+
+    weeks = F.sequence(week_of(F.col("block") - lookback_days * 24), week_of(F.col("block")))
+    reached = blocks.select(USER, F.explode(weeks).alias("week")).distinct()
+    return attach(visits.withColumn("week", week_of(F.col("hour"))), reached, [USER, "week"], "left_semi").drop("week")
+
+
 def _edge_touches(touches: DataFrame, blocks: DataFrame, lookback_days: int) -> DataFrame:
     """Each touch in the block where it enters the lookback and in the one where it leaves, if those exist."""
     hours = lookback_days * 24
@@ -118,8 +131,9 @@ def _inner_touches(touches: DataFrame, blocks: DataFrame, lookback_days: int) ->
     return (
         wanted.join(totals, [USER, "day", "whole_day"])
         .where(F.col("whole_day") | hour_is_inside)
+        .groupBy(*blocks.columns, "channel")
+        .agg(*named(copies=F.sum("copies"), earliest=F.min("earliest"), latest=F.max("latest")))
         .withColumns({"at": F.col("latest"), "kind": F.lit(_ENTER)})
-        .drop("day", "whole_day", "hour")
     )
 
 
@@ -198,4 +212,4 @@ def _credits(timeline: DataFrame, end_share: float, keep_unattributed: bool) ->
 
     before, after = _running_windows()
     weighted = timeline.withColumn("later", weights(after)).withColumn("earlier", weights(before))
-    return weighted.select(*_BLOCK, "block_purchases", rows_that_hold(*credits))
+    return weighted.select(*_BLOCK, "block_purchases", F.inline(F.array(*credits))).dropna(subset="channel")

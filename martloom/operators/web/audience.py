@@ -82,7 +82,8 @@ def interest_ranking(interests: DataFrame, period: Period = Period(), size: int
         )
     )
     known = F.col("interest_value") != UNKNOWN
-    types = values.groupBy("interest_type").agg(*named(any_known=F.bool_or(known), known_users=total_if(known, "users")))
+    per_type = named(any_known=F.bool_or(known), known_users=total_if(known, "users"))
+    types = values.groupBy("interest_type").agg(*per_type)
     leading = top(values, [known.desc(), F.desc("users"), "interest_value"], size, within=["interest_type"])
     share = percent("users", F.when(known, F.col("known_users")).otherwise(F.col("users")))
     return (

@@ -37,18 +37,18 @@ def funnel_dropoff(
 
     The last two purchase steps are repeated per payment method, for the methods that got that far.
     """
-    tracked = list(dict.fromkeys((*purchase_steps, *login_steps, WALLET_EVENT)))
-    sessions = per_session(events.where(is_event(*tracked)), ["local_date"], {name: first_time(name) for name in tracked})
+    first_times = {name: first_time(name) for name in (*purchase_steps, *login_steps, WALLET_EVENT)}
+    sessions = per_session(events.where(is_event(*first_times)), ["local_date"], first_times)
     depths = sessions.select(
         *named(event_date="local_date", buying=steps_reached(purchase_steps), login=steps_reached(login_steps)),
         F.col(WALLET_EVENT).isNotNull().alias("wallet"),
     )
 
     def funnel(funnel_type: str, segment: str, steps: Sequence[str], depth: Column, first: int = 1) -> Column:
-        counts = [F.count_if(depth >= number) for number in range(first, len(steps) + 1)]
+        counts = F.array(*(F.count_if(depth >= number) for number in range(first, len(steps) + 1)))
         listed = counts[0] > 0 if first > 1 else F.lit(True)
         names = list(steps[first - 1 :])
-        return row_if(listed, funnel_type=funnel_type, segment=segment, first=first, names=names, counts=F.array(*counts))
+        return row_if(listed, funnel_type=funnel_type, segment=segment, first=first, names=names, counts=counts)
 
     buying, wallet, payment_step = F.col("buying"), F.col("wallet"), len(purchase_steps) - 1
     funnels = [
@@ -92,7 +92,8 @@ def funnel_diagnosis(
         .withColumn("dropoffs", F.transform(steps, dropoff))
         .withColumn("worst", F.array_max(F.filter("dropoffs", lambda step: step["pct"].isNotNull())))
     )
-    day_before = F.lag(F.struct("event_date", "cvr", "dropoffs")).over(Window.partitionBy(*FUNNEL).orderBy("event_date"))
+    by_day = Window.partitionBy(*FUNNEL).orderBy("event_date")
+    day_before = F.lag(F.struct("event_date", "cvr", "dropoffs")).over(by_day)
 
     def has_moved(step: Column, index: Column) -> Column:
         return settled(F.abs(step["pct"] - F.get("before.dropoffs", index)["pct"])) >= dropoff_move

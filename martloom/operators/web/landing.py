@@ -155,7 +155,8 @@ def landing_scorecard(sessions: DataFrame, run_date: date, days: int = 7, min_se
         cvr_pct=percent(F.sum("purchases"), count),
         aov=or_zero(ratio(F.sum("revenue"), F.sum("purchases"))),
     )
-    scored = aggregate_levels(_recent_pages(sessions, run_date, days), {"page": ["landing_url"], "overall": []}, figures)
+    levels = {"page": ["landing_url"], "overall": []}
+    scored = aggregate_levels(_recent_pages(sessions, run_date, days), levels, figures)
     bounce = F.col("bounce_rate_pct")
     return scored.where((F.col("level") == "overall") | (F.col("sessions") >= min_sessions)).withColumns(
         {

@@ -53,7 +53,8 @@ def heatmap_peaks(heatmap: DataFrame, extreme_multiple: float = 5) -> DataFrame:
     grid = heatmap.sparkSession.range(7 * 24, numPartitions=1).select(
         (F.col("id") / 24 + 1).cast("int").alias(WEEKDAY), (F.col("id") % 24).cast("int").alias(HOUR)
     )
-    cells = grid.join(heatmap, [WEEKDAY, HOUR], "left").unpivot([WEEKDAY, HOUR], list(HEATMAP_METRICS), "metric", "seen")
+    cell = [WEEKDAY, HOUR]
+    cells = grid.join(heatmap, cell, "left").unpivot(cell, list(HEATMAP_METRICS), "metric", "seen")
     whole_grid = Window.partitionBy("metric")
     value = or_zero("seen")
 

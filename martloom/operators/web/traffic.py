@@ -60,7 +60,7 @@ def daily_kpi_rollup(kpi: DataFrame, run_date: date, days: int = 90) -> DataFram
 
 
 def new_vs_returning(events: DataFrame, time_zone: str = SHOP_TIME_ZONE) -> DataFrame:
-    """Daily traffic and sales by visitor type. Visitors are new on the local day of their first touch, or without one."""
+    """Daily traffic and sales by visitor type: new on the local day of the first touch, or without one."""
     returning = local_date("first_touch_time", time_zone) != F.col("local_date")
     typed = events.withColumns(
         {"event_date": F.col("local_date"), "user_type": F.when(returning, "returning").otherwise("new")}

@@ -30,8 +30,8 @@ def _report_rows(ws: Workspace) -> DataFrame:
 def sync_search_stats(ws: Workspace) -> None:
     """Rewrite the days that the fetches span and empty those past the retention. Other days are not touched."""
     warehouse, retained = ws.warehouse, DateRange.since(ws.run_date, RETENTION_DAYS).holds()
-    unreadable = warehouse.replace(UNREADABLE_RESPONSES, search_reports.unreadable_responses(ws.given("search_reports")))
-    if count := unreadable.count():
+    unreadable = search_reports.unreadable_responses(ws.given("search_reports"))
+    if count := warehouse.replace(UNREADABLE_RESPONSES, unreadable).count():
         log.warning("skipped %d unreadable responses, kept in %s", count, warehouse.path(UNREADABLE_RESPONSES))
     rows = materialize(_report_rows(ws))
     warehouse.replace(LOAD_SUMMARY, search_reports.search_load_summary(rows))

@@ -2,21 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martloom.operators.ad_search import AdSearch, search_ads
 from martloom.operators.market import queues, winners
-from martloom.operators.market.ad_search import AdSearch, search_ads
-from martloom.plans.loads.social import CREATIVE_CATALOG
 from martloom.plans.market import marts
 from martloom.plans.social.marts import CREATIVE_APPEAL_TAGS
 from martloom.plans.workspace import Workspace
 from martloom.settings import Run
 
 WINNING_PILLOW_ADS = AdSearch(("page_name", "body_text"), "running_days", "Pillow", {"winner_grade": "WINNER"})
-ACTIVE_OWN_ADS = AdSearch(
-    ("ad_name", "campaign_name", "adset_name", "body_text", "title_text"),
-    "ad_name",
-    filters={"effective_status": "ACTIVE"},
-    descending=False,
-)
 
 
 def appeal_gap(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
@@ -38,14 +31,6 @@ def market_ad_search(
     return search_ads(graded, search).select("place", "ad_id", "page_name", "running_days", "body_text")
 
 
-def creative_search(
-    spark: SparkSession, input_dir: str, run: Run = Run(), search: AdSearch = ACTIVE_OWN_ADS
-) -> DataFrame:
-    """The shop's own ads that match a status and a text, by name: a page of the creative gallery."""
-    found = search_ads(Workspace(spark, input_dir, run).rows(CREATIVE_CATALOG), search)
-    return found.select("place", "ad_id", "ad_name", "campaign_name", "adset_name", "body_text", "image_url")
-
-
 def discovery_keywords(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
     """Words to search the ad library for: fixed ones, and those of the themes the shop spends most on."""
     ws = Workspace(spark, input_dir, run)

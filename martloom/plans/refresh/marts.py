@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martloom.functions.rules import row
@@ -74,19 +74,18 @@ def refresh(ws: Workspace, steps: Sequence[Sequence[Mart]]) -> DataFrame:
     A mart whose input failed derives that input again within its own plan, so it never reads a stale version.
     """
 
-    def rebuild(mart: Mart) -> tuple[str, str, int | None]:
+    def rebuild(mart: Mart) -> Column:
         try:
-            count = ws.store(mart).count()
+            status, count = "OK", ws.store(mart).count()
+            log.info("%s: %d rows", mart.table.name, count)
         except Exception:
+            status, count = "FAILED", None
             log.exception("%s failed", mart.table.name)
-            return mart.table.name, "FAILED", None
-        log.info("%s: %d rows", mart.table.name, count)
-        return mart.table.name, "OK", count
+        return row(table_name=mart.table.name, status=status, row_count=F.lit(count).cast("long"))
 
     with ThreadPoolExecutor(CONCURRENT_TABLES) as pool:
         outcomes = [outcome for step in steps for outcome in pool.map(rebuild, step)]
-    report = (row(table_name=name, status=status, row_count=F.lit(count).cast("long")) for name, status, count in outcomes)
-    return ws.spark.tvf.inline(F.array(*report))
+    return ws.spark.tvf.inline(F.array(*outcomes))
 
 
 def nightly_mart_refresh(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:

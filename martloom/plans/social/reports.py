@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from martloom.operators import metrics, periods
+from martloom.operators.ad_search import AdSearch, search_ads
 from martloom.operators.social import adsets, appeals, budget, fatigue, overview
 from martloom.plans.loads.social import CREATIVE_CATALOG
 from martloom.plans.social import marts
@@ -25,6 +26,11 @@ COMPARED_METRICS = (
     *("spend_krw", "sessions", "purchases", "ga_revenue"),
     *("cpc", "cpa_krw", "roas", "ctr_pct", "session_cvr_pct"),
 )
+ACTIVE_ADS_BY_SPEND = AdSearch(("ad_name",), "spend_krw", filters={"effective_status": "ACTIVE"})
+
+
+def _gallery(ws: Workspace) -> DataFrame:
+    return overview.creative_gallery(ws.shared(marts.CREATIVE_PERFORMANCE), ws.rows(CREATIVE_CATALOG))
 
 
 def _rollup(ws: Workspace) -> DataFrame:
@@ -114,6 +120,24 @@ def creative_leaderboard(spark: SparkSession, input_dir: str, run: Run = Run())
     return _leaderboard(Workspace(spark, input_dir, run))
 
 
+def creative_gallery(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
+    """Every listed ad with its funnel from impression to purchase in the latest week, and what changed."""
+    return _gallery(Workspace(spark, input_dir, run))
+
+
+def creative_search(
+    spark: SparkSession, input_dir: str, run: Run = Run(), search: AdSearch = ACTIVE_ADS_BY_SPEND
+) -> DataFrame:
+    """The gallery's ads that match a status and a text, the biggest spenders first."""
+    return search_ads(_gallery(Workspace(spark, input_dir, run)), search)
+
+
+def ad_daily_overlay(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
+    """Each ad's daily spend and revenue in the latest week, gaps filled, lined up with the week before."""
+    performance = Workspace(spark, input_dir, run).shared(marts.CREATIVE_PERFORMANCE)
+    return periods.period_overlay(performance, ["ad_id"], ["spend_krw", "meta_purchase_value", "ga_revenue"])
+
+
 def segment_ranking(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
     """Ages, genders, placements and regions ranked by last week's platform ROAS."""
     return _segments(Workspace(spark, input_dir, run))

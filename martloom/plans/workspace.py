@@ -39,6 +39,7 @@ class Workspace:
         self.run_date = run.run_date
         self.warehouse = Warehouse(spark, run.output_dir or new_folder(spark, "warehouse"))
         self._ready: dict[Mart, DataFrame] = {}
+        self._outdated: set[Mart] = set()
 
     def given(self, name: str) -> DataFrame:
         """An input table as it lies in the input folder."""
@@ -46,9 +47,12 @@ class Workspace:
 
     def current(self, name: str) -> DataFrame:
         """An input table that a load maintains: the warehouse's version once there is one, else the given one."""
-        if self.warehouse.exists(Table(name)):
-            return self.warehouse.read(Table(name)).select(*INPUT_TABLES[name].names)
-        return self.given(name)
+        loaded = Table(name)
+        if not self.warehouse.exists(loaded):
+            return self.given(name)
+        if self.warehouse.unfinished_rewrites(loaded):
+            raise RuntimeError(f"a load of {name} has not finished; if it was stopped, run it again")
+        return self.warehouse.read(loaded).select(*INPUT_TABLES[name].names)
 
     @cached_property
     def events(self) -> DataFrame:
@@ -66,7 +70,8 @@ class Workspace:
 
     def rows(self, mart: Mart) -> DataFrame:
         """A mart for use in another plan: as stored, if this run may use that, else derived within the plan."""
-        if mart not in self._ready and self.run.use_stored_marts and self.warehouse.exists(mart.table):
+        reusable = self.run.use_stored_marts and mart not in self._outdated
+        if mart not in self._ready and reusable and self.warehouse.exists(mart.table):
             self._ready[mart] = self.warehouse.read(mart.table)
         return self._ready[mart] if mart in self._ready else mart.build(self)
 
@@ -79,6 +84,7 @@ class Workspace:
 
     def store(self, mart: Mart) -> DataFrame:
         """Build a mart, replace its stored version and return it as read back. Later marts of this run read that."""
+        self._outdated.add(mart)
         rows = mart.build(self)
         if mart.keep_if_empty and self.warehouse.exists(mart.table) and rows.isEmpty():
             log.warning("%s came out empty; keeping the stored table", mart.table.name)

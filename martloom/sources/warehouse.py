@@ -92,11 +92,15 @@ class Warehouse:
 
     def recover(self, table: Table) -> None:
         """Finish a ``rewrite`` that was stopped. Call this before reading rows in order to rewrite them."""
-        for name in self._files.names(self.path(table), _PENDING):
-            pending = f"{self.path(table)}/{name}"
-            if self._files.exists(f"{pending}/emptied.json") and not self._files.exists(f"{pending}/applied"):
-                self._apply(table, pending)
-                self._files.create_text(f"{pending}/applied", "")
+        for pending in self.unfinished_rewrites(table):
+            self._apply(table, pending)
+            self._files.create_text(f"{pending}/applied", "")
+
+    def unfinished_rewrites(self, table: Table) -> list[str]:
+        """Staging folders that are complete but whose partitions may not all have been swapped in."""
+        exists = self._files.exists
+        folders = (f"{self.path(table)}/{name}" for name in self._files.names(self.path(table), _PENDING))
+        return [folder for folder in folders if exists(f"{folder}/emptied.json") and not exists(f"{folder}/applied")]
 
     def rewrite(self, table: Table, rows: DataFrame, may_empty: Collection[str] = ()) -> None:
         """Replace partitions with rows that were merged from their present content.

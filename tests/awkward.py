@@ -41,7 +41,8 @@ class Roughener:
         self.sometimes(row["device"], "category", ODD_TEXTS)
         for entries in filter(None, (row["event_params"], row["user_properties"])):
             for entry in filter(None, entries):
-                self.sometimes(entry["value"], "string_value", ODD_URLS if entry["key"] == "page_location" else ODD_TEXTS)
+                texts = ODD_URLS if entry["key"] == "page_location" else ODD_TEXTS
+                self.sometimes(entry["value"], "string_value", texts)
                 self.sometimes(entry, "key value", [None], 0.02)
             entries.insert(self.random.randrange(len(entries)), None)
 
@@ -56,8 +57,8 @@ class Roughener:
         except (TypeError, ValueError):
             return
         roughen_body(body)
-        row["payload"] = json.dumps(body)
-        self.sometimes(row, "payload", [*ODD_PAYLOADS, row["payload"] + " x", f"[{row['payload']}]", f" {row['payload']}\n"])
+        text = row["payload"] = json.dumps(body)
+        self.sometimes(row, "payload", [*ODD_PAYLOADS, f"{text} x", f"[{text}]", f" {text}\n"])
 
     def social_reports(self, row: dict) -> None:
         def roughen_body(body: dict) -> None:
