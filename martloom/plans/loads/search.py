@@ -10,7 +10,7 @@ from martloom.operators.ingest import search_reports
 from martloom.operators.joins import broadcast_if_small
 from martloom.plans.workspace import Workspace
 from martloom.settings import Run
-from martloom.sources.scratch import materialize
+from martloom.sources.scratch import staged
 from martloom.sources.warehouse import BY_DAY, Table
 
 log = logging.getLogger(__name__)
@@ -27,19 +27,14 @@ def _report_rows(ws: Workspace) -> DataFrame:
     return rows.where(ws.run.load_range.holds())
 
 
-def sync_search_stats(ws: Workspace) -> None:
+def _replace_ranges(ws: Workspace, rows: DataFrame) -> None:
     """Rewrite the days that the fetches span and empty those past the retention. Other days are not touched."""
     warehouse, retained = ws.warehouse, DateRange.since(ws.run_date, RETENTION_DAYS).holds()
-    unreadable = search_reports.unreadable_responses(ws.given("search_reports"))
-    if count := warehouse.replace(UNREADABLE_RESPONSES, unreadable).count():
-        log.warning("skipped %d unreadable responses, kept in %s", count, warehouse.path(UNREADABLE_RESPONSES))
-    rows = materialize(_report_rows(ws))
-    warehouse.replace(LOAD_SUMMARY, search_reports.search_load_summary(rows))
-
     if not warehouse.exists(SEARCH_STATS):
-        warehouse.replace(SEARCH_STATS, ws.given("search_stats").where(retained))
+        warehouse.replace(SEARCH_STATS, ws.starting_rows("search_stats").where(retained))
     warehouse.recover(SEARCH_STATS)
     stored = warehouse.read(SEARCH_STATS)
+
     first, last = rows.agg(F.min("event_date"), F.max("event_date")).first()
     spanned = DateRange(first, last).holds() if first else F.lit(False)
     ranges = broadcast_if_small(search_reports.fetch_ranges(rows))
@@ -47,6 +42,15 @@ def sync_search_stats(ws: Workspace) -> None:
     warehouse.rewrite(SEARCH_STATS, merged, may_empty=SEARCH_STATS.partitions_of(stored.where(spanned | ~retained)))
 
 
+def sync_search_stats(ws: Workspace) -> None:
+    unreadable = search_reports.unreadable_responses(ws.given("search_reports"))
+    if count := ws.warehouse.replace(UNREADABLE_RESPONSES, unreadable).count():
+        log.warning("skipped %d unreadable responses, kept in %s", count, ws.warehouse.path(UNREADABLE_RESPONSES))
+    with staged(_report_rows(ws)) as rows:
+        ws.warehouse.replace(LOAD_SUMMARY, search_reports.search_load_summary(rows))
+        _replace_ranges(ws, rows)
+
+
 def search_stats_sync(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
     """Load the landed fetches into the stored statistics, each replacing its date range for its brands.
 

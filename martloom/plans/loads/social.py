@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martloom.operators.ingest import creatives, social_reports
 from martloom.plans.workspace import Mart, Workspace
 from martloom.settings import Run
-from martloom.sources.scratch import materialize
+from martloom.sources.scratch import staged
 from martloom.sources.warehouse import BY_DAY, Table
 
 log = logging.getLogger(__name__)
@@ -26,20 +26,24 @@ CREATIVE_CATALOG = Mart(
 )
 
 
+def _set_rejects_aside(ws: Workspace, parsed: DataFrame, rejects: Table, load_id: str) -> DataFrame:
+    """Store the rejected records of one load and return the accepted ones."""
+    ws.warehouse.overwrite_partitions(rejects, social_reports.rejected(parsed).withColumn("load_id", F.lit(load_id)))
+    return social_reports.accepted(parsed, ws.run.load_range)
+
+
 def ensure_spend_table(ws: Workspace) -> None:
-    """Start the stored spend table as a copy of the given one."""
+    """Start the stored spend table as a copy of the given one, or empty."""
     if not ws.warehouse.exists(AD_SPEND):
-        ws.warehouse.replace(AD_SPEND, social_reports.unversioned(ws.given("ad_spend")))
+        ws.warehouse.replace(AD_SPEND, social_reports.unversioned(ws.starting_rows("ad_spend")))
 
 
 def apply_spend_reports(ws: Workspace, reports: DataFrame, load_id: str) -> None:
     """Upsert one batch of landed records and keep its rejects under ``load_id``. Doing so twice does no harm."""
-    parsed = materialize(social_reports.parse_spend_reports(reports))
-    rejects = social_reports.rejected(parsed).withColumn("load_id", F.lit(load_id))
-    ws.warehouse.overwrite_partitions(SPEND_REJECTS, rejects)
-    records = social_reports.accepted(parsed, ws.run.load_range)
-    rows = social_reports.spend_rows(records, creatives.ad_utm_map(ws.given("social_ads")))
-    ws.warehouse.upsert(AD_SPEND, rows, social_reports.merge_spend)
+    with staged(social_reports.parse_spend_reports(reports)) as parsed:
+        records = _set_rejects_aside(ws, parsed, SPEND_REJECTS, load_id)
+        rows = social_reports.spend_rows(records, creatives.ad_utm_map(ws.given("social_ads")))
+        ws.warehouse.upsert(AD_SPEND, rows, social_reports.merge_spend)
 
 
 def sync_ad_spend(ws: Workspace) -> None:
@@ -64,12 +68,10 @@ def ad_insights_load(spark: SparkSession, input_dir: str, run: Run = Run()) -> D
     """
     ws = Workspace(spark, input_dir, run)
     latest = social_reports.latest_insight_fetches(ws.given("social_reports"))
-    parsed = materialize(social_reports.parse_insight_reports(latest))
-    rejects = social_reports.rejected(parsed).withColumn("load_id", F.lit(run.run_date.isoformat()))
-    ws.warehouse.overwrite_partitions(INSIGHT_REJECTS, rejects)
-    records = social_reports.accepted(parsed, run.load_range)
-    rows = social_reports.insight_rows(records, ws.given("social_ads"), run.exchange_rate)
-    ws.warehouse.overwrite_partitions(AD_INSIGHTS, rows)
+    with staged(social_reports.parse_insight_reports(latest)) as parsed:
+        records = _set_rejects_aside(ws, parsed, INSIGHT_REJECTS, run.run_date.isoformat())
+        rows = social_reports.insight_rows(records, ws.given("social_ads"), run.exchange_rate)
+        ws.warehouse.overwrite_partitions(AD_INSIGHTS, rows)
     stored = ws.warehouse.read(AD_INSIGHTS)
     return stored.select("report_id", "breakdown", *stored.drop("report_id", "breakdown", "date_end").columns)
 

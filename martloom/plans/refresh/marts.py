@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +19,6 @@ from martloom.settings import Run
 
 log = logging.getLogger(__name__)
 
-# Tables built at the same time, so that one's last small stages do not leave the cluster idle.
-CONCURRENT_TABLES = 6
-
 # Each refresh is a sequence of steps. A mart reads only marts of earlier steps.
 NIGHTLY = (
     [
@@ -83,8 +79,7 @@ def refresh(ws: Workspace, steps: Sequence[Sequence[Mart]]) -> DataFrame:
             log.exception("%s failed", mart.table.name)
         return row(table_name=mart.table.name, status=status, row_count=F.lit(count).cast("long"))
 
-    with ThreadPoolExecutor(CONCURRENT_TABLES) as pool:
-        outcomes = [outcome for step in steps for outcome in pool.map(rebuild, step)]
+    outcomes = [outcome for step in steps for outcome in ws.side_by_side(rebuild, step)]
     return ws.spark.tvf.inline(F.array(*outcomes))
 
 

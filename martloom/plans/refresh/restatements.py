@@ -22,7 +22,7 @@ def spend_reports_to_channel_returns(spark: SparkSession, input_dir: str, run: R
     ws.store(CHANNEL_DEEP)
     key = ["event_date", "meta_campaign"]
     figures = ("impressions", "clicks", "spend_krw", "platform_revenue", "sessions", "purchases", "ga_revenue")
-    before = channels.campaign_spend(ws.given("ad_spend"), ws.run_date)
+    before = channels.campaign_spend(ws.starting_rows("ad_spend"), ws.run_date)
     return (
         ws.store(CHANNEL_WITH_SPEND)
         .dropna(subset="meta_campaign")
@@ -35,5 +35,5 @@ def search_reports_to_keyword_grades(spark: SparkSession, input_dir: str, run: R
     """Load the search responses, rebuild the keyword grades, and set them against those of the given statistics."""
     ws = Workspace(spark, input_dir, run)
     sync_search_stats(ws)
-    before = performance.keyword_grades(ws.given("search_stats"), ws.run_date)
+    before = performance.keyword_grades(ws.starting_rows("search_stats"), ws.run_date)
     return performance.keyword_grade_changes(ws.store(KEYWORD_GRADES), before)

@@ -2,22 +2,27 @@
 
 import logging
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from martloom.operators.ingest.events import flatten_events
 from martloom.settings import Run
+from martloom.sources.files import Files
 from martloom.sources.lookups import Rule, load_rule_sets
 from martloom.sources.schemas import INPUT_TABLES
 from martloom.sources.scratch import materialize, new_folder
-from martloom.sources.tables import read_table, scan_events
+from martloom.sources.tables import read_table, scan_events, table_path
 from martloom.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
+CONCURRENT_TABLES = 6
+
 
 @dataclass(frozen=True)
 class Mart:
@@ -45,6 +50,12 @@ class Workspace:
         """An input table as it lies in the input folder."""
         return read_table(self.spark, self.input_dir, name)
 
+    def starting_rows(self, name: str) -> DataFrame:
+        """What a load starts its table from: the given table, or no rows for a shop without any history."""
+        if Files(self.spark).exists(table_path(self.input_dir, name)):
+            return self.given(name)
+        return self.spark.createDataFrame([], INPUT_TABLES[name])
+
     def current(self, name: str) -> DataFrame:
         """An input table that a load maintains: the warehouse's version once there is one, else the given one."""
         loaded = Table(name)
@@ -92,3 +103,9 @@ class Workspace:
         else:
             self._ready[mart] = self.warehouse.replace(mart.table, rows)
         return self._ready[mart]
+
+    def side_by_side(self, work: Callable, items: Iterable) -> list:
+        """Do the work for several tables at once, so that one's last small stages do not leave the cluster idle."""
+        with ThreadPoolExecutor(CONCURRENT_TABLES) as pool:
+            started = [pool.submit(inheritable_thread_target(self.spark)(work), item) for item in items]
+        return [task.result() for task in started]

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martloom.sources.scratch import materialize
+from martloom.sources.scratch import staged
 
 EXTRACT = "extract"
 
@@ -20,9 +20,11 @@ def publish_extract(rows: DataFrame, root: str, name: str, order: Sequence[Colum
     Each extract is written as a partition of the root. Spark then stages the files and swaps the folder only when
     all are complete, so an export that fails leaves the previous one in place.
     """
-    chosen = materialize(rows.orderBy(*order).limit(limit) if limit else rows.repartitionByRange(*order))
-    if chosen.isEmpty():
-        chosen.write.mode("overwrite").json(extract_path(root, name))
-        return
-    writer = chosen.withColumn(EXTRACT, F.lit(name)).sortWithinPartitions(EXTRACT, *order).write.partitionBy(EXTRACT)
-    writer.option("partitionOverwriteMode", "dynamic").json(root, mode="overwrite", ignoreNullFields=False)
+    with staged(rows.orderBy(*order).limit(limit) if limit else rows) as chosen:
+        if chosen.isEmpty():
+            chosen.write.mode("overwrite").json(extract_path(root, name))
+            return
+        ranges = chosen.coalesce(1) if limit else chosen.repartitionByRange(*order)
+        ordered = ranges.withColumn(EXTRACT, F.lit(name)).sortWithinPartitions(EXTRACT, *order)
+        writer = ordered.write.partitionBy(EXTRACT).option("partitionOverwriteMode", "dynamic")
+        writer.json(root, mode="overwrite", ignoreNullFields=False)

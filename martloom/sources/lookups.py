@@ -17,7 +17,7 @@ def load_rule_sets(lookup_rules: DataFrame, max_rules: int = MAX_RULES) -> defau
     """The rules of each set, in order of precedence; an unknown set is empty.
 
     Operators turn rules into literal expressions. A pattern is then compiled once per task, and no fact table is
-    joined to a dictionary. That suits a table kept by hand, so its size is checked before it reaches the driver.
+    joined to a dictionary. That suits a table kept by hand, so no more than ``max_rules`` are ever collected.
     """
     rows = lookup_rules.orderBy("rule_id").limit(max_rules + 1).collect()
     if len(rows) > max_rules:

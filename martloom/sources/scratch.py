@@ -1,10 +1,14 @@
 """Working space that every executor can reach and that outlives the loss of any of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martloom.sources.files import Files
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``. Only a local session may do without the setting."""
@@ -23,6 +27,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, into the shared folder, for a plan that reads them several times."""
+    """Compute rows once, into the shared folder, for a lazy plan that reads them several times."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for work that ends within the block. It leaves nothing behind, so streams can use it."""
+    spark = rows.sparkSession
+    with Files(spark).work_folder(shared_folder(spark), "staged-") as folder:
+        rows.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable, Collection
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martloom.sources.files import Files
-from martloom.sources.scratch import materialize
+from martloom.sources.scratch import staged
 
 BY_DAY = ("event_date",)
 
@@ -61,9 +62,8 @@ class Warehouse:
 
         A previous version stays until the new rows are fully computed, so a failing query leaves it intact.
         """
-        if self.exists(table):
-            rows = materialize(rows)
-        self._writer(table, rows, "static").parquet(self.path(table))
+        with staged(rows) if self.exists(table) else nullcontext(rows) as computed:
+            self._writer(table, computed, "static").parquet(self.path(table))
         self._files.create_text(f"{self.path(table)}/{_SCHEMA}", rows.schema.json())
         return self.read(table)
 
@@ -86,9 +86,9 @@ class Warehouse:
             self.replace(table, changes)
             return
         self.recover(table)
-        changes = materialize(changes)
-        if touched := table.partitions_of(changes):
-            self.rewrite(table, merge(self.read(table, touched), changes))
+        with staged(changes) as computed:
+            if touched := table.partitions_of(computed):
+                self.rewrite(table, merge(self.read(table, touched), computed))
 
     def recover(self, table: Table) -> None:
         """Finish a ``rewrite`` that was stopped. Call this before reading rows in order to rewrite them."""
@@ -111,8 +111,8 @@ class Warehouse:
         """
         with self._files.work_folder(self.path(table), _PENDING, keep_on_error=True) as pending:
             rows.write.parquet(f"{pending}/rows")
-            staged = self.spark.read.schema(rows.schema).parquet(f"{pending}/rows")
-            emptied = set(may_empty) - table.partitions_of(staged) if may_empty else ()
+            written = self.spark.read.schema(rows.schema).parquet(f"{pending}/rows")
+            emptied = set(may_empty) - table.partitions_of(written) if may_empty else ()
             self._files.create_text(f"{pending}/emptied.json", json.dumps(sorted(emptied)))
             self._apply(table, pending)
 

@@ -10,7 +10,7 @@ from martloom.operators.web.sessions import SESSION, is_event, per_session
 from martloom.operators.web.traffic import KPI_KEYS, KPI_MEASURES, kpi_from_sessions, kpi_sessions
 from martloom.plans.workspace import Workspace
 from martloom.settings import Run
-from martloom.sources.scratch import materialize
+from martloom.sources.scratch import staged
 from martloom.sources.tables import in_final_shards
 from martloom.sources.warehouse import BY_DAY, Table
 from martloom.streaming.runner import keep_current
@@ -32,9 +32,9 @@ def stream_daily_kpi(spark: SparkSession, input_dir: str, run: Run = Run()) -> D
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         events = flatten_events(batch.where(in_final_shards()), run.time_zone)
-        parts = materialize(kpi_sessions(events).withColumn("batch_id", F.lit(batch_id).cast("long")))
-        ws.warehouse.overwrite_partitions(KPI_SESSION_PARTS, parts)
-        touched_days = ws.warehouse.read(KPI_SESSION_PARTS, KPI_SESSION_PARTS.partitions_of(parts))
+        with staged(kpi_sessions(events).withColumn("batch_id", F.lit(batch_id).cast("long"))) as parts:
+            ws.warehouse.overwrite_partitions(KPI_SESSION_PARTS, parts)
+            touched_days = ws.warehouse.read(KPI_SESSION_PARTS, KPI_SESSION_PARTS.partitions_of(parts))
         kpi = kpi_from_sessions(touched_days.groupBy(*KPI_KEYS, *SESSION).agg(*sums(*KPI_MEASURES)))
         ws.warehouse.overwrite_partitions(LIVE_KPI, kpi.select(*KPI_KEYS, "users", "sessions", *KPI_MEASURES))
 

@@ -40,11 +40,12 @@ def frame(spark: SparkSession, columns: str, tuples: list[tuple]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def write_inputs(folder: Path, **records: list[dict]) -> str:
-    """An input folder in which the tables that are not given are empty."""
+def write_inputs(folder: Path, **records: list[dict] | None) -> str:
+    """An input folder in which the tables that are not given are empty, and those given as None absent."""
     folder.mkdir(parents=True)
     for name in INPUT_TABLES:
-        pq.write_table(arrow_table(name, records.get(name, [])), folder / f"{name}.parquet")
+        if (given := records.get(name, [])) is not None:
+            pq.write_table(arrow_table(name, given), folder / f"{name}.parquet")
     return str(folder)
 
 

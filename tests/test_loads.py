@@ -165,6 +165,17 @@ def test_search_sync_replaces_ranges_in_fetch_order(spark, tmp_path, run):
     assert rows(tomorrow, "brand event_date cost_krw") == expected[1:]
 
 
+def test_a_shop_without_history_starts_its_tables_from_the_first_reports(spark, tmp_path, run):
+    landing = {
+        "social_reports": [landed(1, "spend", body("a", 1, spend="7"))],
+        "search_reports": [daily(1, "c1", 0, {1: 8})],
+        "search_entities": ENTITIES,
+    }
+    inputs = write_inputs(tmp_path / "in", **landing, ad_spend=None, search_stats=None)
+    assert rows(social.ad_spend_sync(spark, inputs, run), "spend_krw") == [7]
+    assert rows(search.search_stats_sync(spark, inputs, run), "cost_krw") == [8]
+
+
 def responses(spark, report: str, answers: list[tuple[str, object]]) -> tuple:
     period = {"period_start": days_ago(7), "period_end": days_ago(1)}
     reports = [landed(n, report, payload, entity_id=entity, **period) for n, (entity, payload) in enumerate(answers)]
