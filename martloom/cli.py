@@ -5,8 +5,6 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import functions as F
-
 from martloom.catalog import AREAS, jobs
 from martloom.functions.dates import DateRange
 from martloom.session import build_session
@@ -14,6 +12,15 @@ from martloom.settings import Run
 from martloom.sources.warehouse import Table, Warehouse
 
 
+class _FailureWatch(logging.Handler):
+    """Notices the failures that a refresh or an export logs before it goes on with the other tables."""
+
+    failed = False
+
+    def emit(self, record: logging.LogRecord) -> None:
+        self.failed = True
+
+
 def _job_list() -> str:
     lines = []
     for area in AREAS:
@@ -44,10 +51,12 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and show the start of its result. The exit status is 1 if a refresh had a failed table."""
+    """Run one job and show the start of its result. The exit status is 1 if any table or extract failed."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("martloom").setLevel(logging.INFO)
+    log, watch = logging.getLogger("martloom"), _FailureWatch(logging.ERROR)
+    log.setLevel(logging.INFO)
+    log.addHandler(watch)
     run = Run(
         run_date=options.run_date,
         output_dir=options.output,
@@ -64,5 +73,4 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if options.save:
         result = Warehouse(spark, options.output).replace(Table(f"reports/{options.job}"), result)
     result.show(30, truncate=40)
-    is_refresh = "table_name" in result.columns
-    return int(is_refresh and not result.where(F.col("status") == "FAILED").isEmpty())
+    return int(watch.failed)

@@ -13,7 +13,8 @@ from martloom.operators.web.sessions import USER, is_event
 from martloom.sources.scratch import materialize
 
 FEATURES = ["recency_days", "frequency", "monetary"]
-BUYERS_PER_PARTITION = 1_000_000
+BUYERS_PER_PARTITION = 500_000
+MIN_PARTITIONS = 4
 MAX_SEEDS = 10
 
 
@@ -33,7 +34,7 @@ def fit_clusters(buyers: DataFrame, k: int = 4, seed: int = 1) -> PipelineModel
     count = buyers.count()
     if not count:
         return None
-    laid_out = buyers.repartition(count // BUYERS_PER_PARTITION + 1, USER).sortWithinPartitions(USER)
+    laid_out = buyers.repartition(count // BUYERS_PER_PARTITION + MIN_PARTITIONS, USER).sortWithinPartitions(USER)
     points = materialize(laid_out.select(*FEATURES))
     scaling = Pipeline(
         stages=[

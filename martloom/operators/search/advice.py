@@ -5,7 +5,7 @@ Arguments are the marts ``search_daily_comparison`` (daily), ``keyword_grades``
 ``search_weekly_insights`` (weekly) and ``search_campaign_type`` (types).
 """
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,26 @@ from martloom.operators.search.keywords import KeywordRules
 from martloom.operators.search.trends import daily_changes
 
 
+@dataclass(frozen=True)
+class AdviceRules:
+    """Limits of the briefings. Those named ``risk_`` raise an alarm; the milder ``cause_`` ones explain a decline."""
+
+    keywords: KeywordRules = KeywordRules()
+    strong_roas: float = 3
+    fair_roas: float = 2
+    weekly_revenue_pct: float = 10
+    risk_daily_drop_pct: float = 20
+    risk_cost_rise_pct: float = 30
+    risk_wasted_pct: float = 15
+    risk_concentration_pct: float = 50
+    risk_cpc: float = 5000
+    cause_cost_move_pct: float = 10
+    cause_wasted_cost: float = 5000
+    cause_campaign_drop_pct: float = 20
+    cause_campaign_revenue: float = 50_000
+    type_lead_factor: float = 1.3
+
+
 def _latest_day(daily: DataFrame) -> Column:
     """The latest day's unrounded ROAS and changes as a struct; whatever is undefined counts as 0."""
     changes = daily_changes()
@@ -28,8 +48,8 @@ def _latest_day(daily: DataFrame) -> Column:
     return single_row(daily.withColumns(figures).agg(*named(latest)))
 
 
-def _has_weak_roas(rules: KeywordRules) -> Column:
-    return (F.col("day.roas") > 0) & (settled("day.roas") < rules.bands.healthy)
+def _has_weak_roas(rules: AdviceRules) -> Column:
+    return (F.col("day.roas") > 0) & (settled("day.roas") < rules.fair_roas)
 
 
 def _cost_outruns_revenue(min_rise_pct: float) -> Column:
@@ -37,7 +57,7 @@ def _cost_outruns_revenue(min_rise_pct: float) -> Column:
 
 
 def search_summary(
-    daily: DataFrame, keywords: DataFrame, weekly: DataFrame, rules: KeywordRules = KeywordRules()
+    daily: DataFrame, keywords: DataFrame, weekly: DataFrame, rules: AdviceRules = AdviceRules()
 ) -> DataFrame:
     """One row: the latest day, the last seven reported days against the seven before, keywords and campaigns."""
     this_week = F.col("place") <= 7
@@ -56,11 +76,14 @@ def search_summary(
         revenue_change_pct=or_zero(change_pct(revenue, previous_revenue)),
         cost_change_pct=or_zero(change_pct(cost, previous_cost)),
     )
-    counts = named(dead_keywords=F.count_if(rules.is_dead()), star_keywords=F.count_if(rules.returns_like_a_star()))
-    change = settled("revenue_change_pct")
+    counts = named(
+        dead_keywords=F.count_if(rules.keywords.is_dead()),
+        star_keywords=F.count_if(rules.keywords.returns_like_a_star()),
+    )
+    change, notable = settled("revenue_change_pct"), rules.weekly_revenue_pct
     verdicts = {
-        "revenue_status": first_match([(change > 10, "GROWTH"), (change < -10, "WARNING")], "STABLE"),
-        "roas_band": band("week_roas", {"STRONG": 3, "FAIR": 2}, "WEAK"),
+        "revenue_status": first_match([(change > notable, "GROWTH"), (change < -notable, "WARNING")], "STABLE"),
+        "roas_band": band("week_roas", {"STRONG": rules.strong_roas, "FAIR": rules.fair_roas}, "WEAK"),
         "keywords": single_row(keywords.agg(*counts)),
         "campaigns": single_row(weekly.select("top_revenue_campaign", "best_roas_campaign")),
     }
@@ -69,14 +92,14 @@ def search_summary(
 
 
 def search_risks(
-    daily: DataFrame, keywords: DataFrame, rollup: DataFrame, rules: KeywordRules = KeywordRules()
+    daily: DataFrame, keywords: DataFrame, rollup: DataFrame, rules: AdviceRules = AdviceRules()
 ) -> DataFrame:
     """Six checks of the account, each with its level, its measure and whether it ``fired``."""
     is_campaign = F.col("level") == "campaign"
-    expensive = is_campaign & (settled("cpc_krw") > 5000) & (settled("roas") < rules.bands.healthy)
+    expensive = is_campaign & (settled("cpc_krw") > rules.risk_cpc) & (settled("roas") < rules.fair_roas)
     top_share = or_zero(percent(F.max(F.when(is_campaign, F.col("revenue"))), total_if(~is_campaign, "revenue")))
     campaigns = rollup.agg(*named(top_share=top_share, expensive=F.count_if(expensive)))
-    wasted_share = or_zero(percent(total_if(rules.is_dead(), "cost_30d"), F.sum("cost_30d")))
+    wasted_share = or_zero(percent(total_if(rules.keywords.is_dead(), "cost_30d"), F.sum("cost_30d")))
     account = keywords.agg(wasted_share.alias("wasted_share")).withColumns(
         {"day": _latest_day(daily), "campaigns": single_row(campaigns)}
     )
@@ -84,22 +107,23 @@ def search_risks(
     def risk(name: str, level: str, measure: str, fired: Column) -> Column:
         return row(risk=name, level=level, measure=F.col(measure).cast("double"), fired=fired)
 
+    concentrated = settled("campaigns.top_share") > rules.risk_concentration_pct
     risks = F.array(
-        risk("REVENUE_DROP", "CRITICAL", "day.rev_dod_pct", settled("day.rev_dod_pct") < -20),
-        risk("WASTED_SPEND", "HIGH", "wasted_share", settled("wasted_share") > 15),
-        risk("CONCENTRATION", "HIGH", "campaigns.top_share", settled("campaigns.top_share") > 50),
+        risk("REVENUE_DROP", "CRITICAL", "day.rev_dod_pct", settled("day.rev_dod_pct") < -rules.risk_daily_drop_pct),
+        risk("WASTED_SPEND", "HIGH", "wasted_share", settled("wasted_share") > rules.risk_wasted_pct),
+        risk("CONCENTRATION", "HIGH", "campaigns.top_share", concentrated),
         risk("LOW_ROAS", "HIGH", "day.roas", _has_weak_roas(rules)),
-        risk("COST_OUTRUNS_REVENUE", "MEDIUM", "day.cost_dod_pct", _cost_outruns_revenue(30)),
+        risk("COST_OUTRUNS_REVENUE", "MEDIUM", "day.cost_dod_pct", _cost_outruns_revenue(rules.risk_cost_rise_pct)),
         risk("EXPENSIVE_CLICKS", "MEDIUM", "campaigns.expensive", F.col("campaigns.expensive") > 0),
     )
     return account.select(F.inline(risks))
 
 
 def revenue_decline_causes(
-    daily: DataFrame, keywords: DataFrame, weekly: DataFrame, changes: DataFrame, rules: KeywordRules = KeywordRules()
+    daily: DataFrame, keywords: DataFrame, weekly: DataFrame, changes: DataFrame, rules: AdviceRules = AdviceRules()
 ) -> DataFrame:
     """Likely causes of falling revenue, with every established campaign of ``campaign_changes`` that is in decline."""
-    wasteful = replace(rules, min_cost=5000).is_dead()
+    wasteful = replace(rules.keywords, min_cost=rules.cause_wasted_cost).is_dead()
     account = keywords.agg(*sums(wasted_cost=F.when(wasteful, F.col("cost_30d")))).withColumns(
         {"day": _latest_day(daily), "week": single_row(weekly.select("worst_revenue_campaign", "worst_revenue_delta"))}
     )
@@ -110,21 +134,21 @@ def revenue_decline_causes(
     worst = F.col("week.worst_revenue_campaign")
     account_causes = rows_that_hold(
         cause("DAILY_DROP", "day.rev_dod_pct", settled("day.rev_dod_pct") < 0),
-        cause("WEEKLY_DROP", "day.rev_wow_pct", settled("day.rev_wow_pct") < -10),
-        cause("COST_CUT", "day.cost_dod_pct", settled("day.cost_dod_pct") < -10),
-        cause("COST_OUTRUNS_REVENUE", "day.cost_dod_pct", _cost_outruns_revenue(10)),
+        cause("WEEKLY_DROP", "day.rev_wow_pct", settled("day.rev_wow_pct") < -rules.weekly_revenue_pct),
+        cause("COST_CUT", "day.cost_dod_pct", settled("day.cost_dod_pct") < -rules.cause_cost_move_pct),
+        cause("COST_OUTRUNS_REVENUE", "day.cost_dod_pct", _cost_outruns_revenue(rules.cause_cost_move_pct)),
         cause("WASTED_SPEND", "wasted_cost", F.col("wasted_cost").isNotNull()),
         cause("WORST_CAMPAIGN", "week.worst_revenue_delta", worst != "", worst),
     )
-    established = (F.col("days") >= 14) & (settled("previous_revenue") > 50_000)
-    declining = changes.where(established & (settled("revenue_change_pct") < -20)).select(
+    established = (F.col("days") >= 14) & (settled("previous_revenue") > rules.cause_campaign_revenue)
+    declining = changes.where(established & (settled("revenue_change_pct") < -rules.cause_campaign_drop_pct)).select(
         *named(cause=F.lit("DECLINING_CAMPAIGN"), subject="campaign_name", measure="revenue_change_pct")
     )
     return account.select(account_causes).unionByName(declining)
 
 
 def search_action_plan(
-    daily: DataFrame, keywords: DataFrame, weekly: DataFrame, types: DataFrame, rules: KeywordRules = KeywordRules()
+    daily: DataFrame, keywords: DataFrame, weekly: DataFrame, types: DataFrame, rules: AdviceRules = AdviceRules()
 ) -> DataFrame:
     """Next week's actions, one row for each rule that holds."""
     type_returns = (
@@ -141,9 +165,9 @@ def search_action_plan(
         return row(size=F.count_if(members), total=total_if(members, measure))
 
     groups = named(
-        dead=keyword_group(rules.is_dead(), "cost_30d"),
-        stars=keyword_group(rules.is_star(), "revenue_30d"),
-        losing=keyword_group(rules.is_losing(), "cost_30d"),
+        dead=keyword_group(rules.keywords.is_dead(), "cost_30d"),
+        stars=keyword_group(rules.keywords.is_star(), "revenue_30d"),
+        losing=keyword_group(rules.keywords.is_losing(), "cost_30d"),
     )
     spike = weekly.select(*named(campaign="top_cost_increase_campaign", pct="top_cost_increase_pct"))
     account = keywords.agg(*groups).withColumns(
@@ -157,13 +181,14 @@ def search_action_plan(
     def on_keywords(name: str, priority: str, group: str) -> Column:
         return action(name, priority, F.col(f"{group}.size") > 0, f"{group}.total", keywords=F.col(f"{group}.size"))
 
-    far_ahead = settled("types.best_roas") > settled(F.col("types.second_roas") * 1.3)
+    far_ahead = settled("types.best_roas") > settled(F.col("types.second_roas") * rules.type_lead_factor)
+    spiked = F.col("spike.pct") > rules.risk_cost_rise_pct
     actions = rows_that_hold(
         on_keywords("DROP_DEAD", "HIGH", "dead"),
         on_keywords("SCALE_STARS", "HIGH", "stars"),
         action("DEFEND_ROAS", "HIGH", _has_weak_roas(rules), "day.roas"),
         on_keywords("LOWER_LOSING", "MEDIUM", "losing"),
-        action("CHECK_COST_SPIKE", "MEDIUM", F.col("spike.pct") > 30, "spike.pct", subject=F.col("spike.campaign")),
+        action("CHECK_COST_SPIKE", "MEDIUM", spiked, "spike.pct", subject=F.col("spike.campaign")),
         action("SHIFT_TYPE_BUDGET", "MEDIUM", far_ahead, "types.best_roas", subject=F.col("types.best")),
     )
     return account.select(actions)

@@ -1,5 +1,6 @@
 """Search campaigns in total, in rank and against each other. A campaign is known by its name, across brands."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +21,26 @@ FIGURES = ("impressions", "clicks", "cost_krw", "conversions", "revenue")
 COMPARED = ("cost_krw", "revenue", "roas", "impressions", "clicks", "ctr_pct", "cpc_krw", "conversions", "cvr_pct")
 
 
+@dataclass(frozen=True)
+class LeaderboardLimits:
+    """What a campaign must exceed to be listed, which keeps tiny ones off the boards."""
+
+    roas_cost: float = 5000
+    cpc_cost: float = 3000
+    cpc: float = 2000
+    cvr_clicks: int = 50
+
+
+@dataclass(frozen=True)
+class DiagnosisLimits:
+    """Changes, in percent, beyond which revenue has a ``trend`` or needs ``action``, and a figure is a ``cause``."""
+
+    trend: float = 5
+    action: float = 10
+    cause: float = 15
+    cheaper_clicks: float = 10
+
+
 def campaign_days(stats: DataFrame, run_date: date, days: int = 90) -> DataFrame:
     """Daily sums of each named campaign: the small table that the campaign reports start from."""
     named_campaigns = recent_stats(stats, run_date, days).where(F.col("campaign_name") != "")
@@ -41,12 +62,12 @@ def _campaigns(rollup: DataFrame) -> DataFrame:
     return rollup.where(F.col("level") == "campaign")
 
 
-def campaign_leaderboards(rollup: DataFrame, min_clicks: int = 50) -> DataFrame:
-    """The best and worst campaigns by return, click price, conversion rate and cost, ignoring tiny ones."""
-    cost, clicked = settled("cost_krw"), F.col("clicks") > min_clicks
+def campaign_leaderboards(rollup: DataFrame, limits: LeaderboardLimits = LeaderboardLimits()) -> DataFrame:
+    """The best and worst campaigns by return, click price, conversion rate and cost."""
+    cost, clicked = settled("cost_krw"), F.col("clicks") > limits.cvr_clicks
     lists = {
-        "top_roas": TopList("roas", 10, cost > 5000),
-        "top_cpc": TopList("cpc_krw", 10, (cost > 3000) & (settled("cpc_krw") > 2000)),
+        "top_roas": TopList("roas", 10, cost > limits.roas_cost),
+        "top_cpc": TopList("cpc_krw", 10, (cost > limits.cpc_cost) & (settled("cpc_krw") > limits.cpc)),
         "low_cvr": TopList("cvr_pct", 10, clicked, lowest=True),
         "top_cvr": TopList("cvr_pct", 5, clicked),
         "top_cost": TopList("cost_krw", 8),
@@ -79,7 +100,12 @@ def campaign_changes(daily: DataFrame, dates: int = 7) -> DataFrame:
     )
 
 
-def campaign_diagnosis(changes: DataFrame, keywords: DataFrame, rules: KeywordRules = KeywordRules()) -> DataFrame:
+def campaign_diagnosis(
+    changes: DataFrame,
+    keywords: DataFrame,
+    rules: KeywordRules = KeywordRules(),
+    limits: DiagnosisLimits = DiagnosisLimits(),
+) -> DataFrame:
     """The trend of each campaign in ``campaign_changes``, its likely causes, and whether to defend, scale or tune."""
     keyword_flags = keywords.groupBy("campaign_name").agg(
         *named(has_dead=F.bool_or(rules.is_dead()), has_star=F.bool_or(rules.returns_like_a_star()))
@@ -87,16 +113,22 @@ def campaign_diagnosis(changes: DataFrame, keywords: DataFrame, rules: KeywordRu
     revenue, impressions, cpc, ctr, cvr = (
         settled(f"{name}_change_pct") for name in ("revenue", "impressions", "cpc", "ctr", "cvr")
     )
-    down, up = revenue < -5, revenue > 5
+    down, up = revenue < -limits.trend, revenue > limits.trend
     shifts = {"IMPRESSIONS": impressions, "CPC": cpc, "CTR": ctr, "CVR": cvr}
-    of_a_fall = {cause: F.abs(shift) > 15 for cause, shift in shifts.items()} | {"DEAD_KEYWORDS": F.col("has_dead")}
-    of_a_rise = {"IMPRESSIONS": impressions > 15, "CVR": cvr > 15, "CPC": cpc < -10, "STAR_KEYWORDS": F.col("has_star")}
+    of_a_fall = {cause: F.abs(shift) > limits.cause for cause, shift in shifts.items()}
+    of_a_fall["DEAD_KEYWORDS"] = F.col("has_dead")
+    of_a_rise = {
+        "IMPRESSIONS": impressions > limits.cause,
+        "CVR": cvr > limits.cause,
+        "CPC": cpc < -limits.cheaper_clicks,
+        "STAR_KEYWORDS": F.col("has_star"),
+    }
     return changes.join(keyword_flags, "campaign_name", "left").select(
         *changes.drop("days").columns,
         *named(
             trend=first_match([(down, "DOWN"), (up, "UP")], "FLAT"),
             causes=first_match([(down, labels_where(of_a_fall)), (up, labels_where(of_a_rise))], F.array()),
-            action=first_match([(revenue < -10, "DEFEND"), (revenue > 10, "SCALE")], "TUNE"),
+            action=first_match([(revenue < -limits.action, "DEFEND"), (revenue > limits.action, "SCALE")], "TUNE"),
         ),
     )
 

@@ -23,6 +23,10 @@ class KeywordRules:
     bands: RoasBands = RoasBands()
     min_cost: float = 3000
     star_conversions: int = 2
+    high_cpc: float = 3000
+    roas_worth_high_cpc: float = 3
+    min_clicks: int = 50
+    low_cvr_pct: float = 2
 
     def returns_like_a_star(self) -> Column:
         return settled("roas") >= self.bands.star
@@ -40,17 +44,22 @@ class KeywordRules:
     def is_dead(self) -> Column:
         return (settled("cost_30d") > self.min_cost) & (settled("roas") < self.bands.breakeven)
 
+    def is_pricey(self) -> Column:
+        return (settled("cpc_krw") > self.high_cpc) & (settled("roas") < self.roas_worth_high_cpc)
+
+    def seldom_converts(self) -> Column:
+        return (F.col("clicks_30d") > self.min_clicks) & (percent("conversions_30d", "clicks_30d") < self.low_cvr_pct)
+
 
 def keyword_action_lists(keywords: DataFrame, rules: KeywordRules = KeywordRules(), size: int = 15) -> DataFrame:
     """Top lists of ``keyword_grades`` to act on, and all keywords that are clicked but seldom convert, with totals."""
     keywords = keywords.fillna(0, ["roas", "cpc_krw"])
-    pricey = (settled("cpc_krw") > 3000) & (settled("roas") < 3)
     lists = {
         "STAR": TopList("revenue_30d", size, rules.is_star()),
         "HEALTHY": TopList("revenue_30d", size, rules.is_healthy()),
         "DEAD": TopList("cost_30d", size, rules.is_dead()),
         "LOSING": TopList("cost_30d", size, rules.is_losing()),
-        "HIGH_CPC": TopList("cpc_krw", 5, pricey),
+        "HIGH_CPC": TopList("cpc_krw", 5, rules.is_pricey()),
     }
     list_totals = {"list_cost": "cost_30d", "list_revenue": "revenue_30d"}
     ties = ["keyword", "campaign_name", "adgroup_name", "brand", "campaign_type"]
@@ -58,7 +67,7 @@ def keyword_action_lists(keywords: DataFrame, rules: KeywordRules = KeywordRules
         {name: F.sum(value).over(Window.partitionBy("list_name")) for name, value in list_totals.items()}
     )
     # This list has no limit, so its totals come from an aggregate instead of a window.
-    seldom = keywords.where((F.col("clicks_30d") > 50) & (percent("conversions_30d", "clicks_30d") < 2))
+    seldom = keywords.where(rules.seldom_converts())
     unlimited = (
         seldom.withColumn("totals", single_row(seldom.agg(*sums(**list_totals))))
         .withColumns({"list_name": F.lit("LOW_CVR"), "place": F.lit(None).cast("int")})

@@ -5,6 +5,7 @@ days back instead and get null across a gap.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,6 +28,15 @@ SUMS = {"imp": "impressions", "clk": "clicks", "cost": "cost_krw", "pur": "purch
 LOOKBACKS = {"dod": 1, "wow": 7, "mom": 30}
 
 
+@dataclass(frozen=True)
+class AlertLimits:
+    """Weekly moves, in percent, from which a day raises an alert."""
+
+    revenue: float = 20
+    cost: float = 30
+    roas: float = 15
+
+
 def _all_device_sums(stats: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
     figures = sums("impressions", "clicks", "cost_krw", purchases="conversions", revenue="conversion_value")
     return stats.where(is_blank("device")).groupBy("event_date", *keys).agg(*figures, *more)
@@ -48,15 +58,17 @@ def daily_changes(by_calendar: bool = False) -> dict[str, Column]:
     }
 
 
-def search_daily_comparison(stats: DataFrame, by_calendar: bool = False) -> DataFrame:
+def search_daily_comparison(
+    stats: DataFrame, by_calendar: bool = False, limits: AlertLimits = AlertLimits()
+) -> DataFrame:
     """Account totals per day with their changes, and an alert and an action drawn from the weekly ones."""
     revenue, cost, roas = (settled(f"{short}_wow_pct") for short in ("rev", "cost", "roas"))
-    revenue_down, cost_up, roas_down = revenue <= -20, cost >= 30, roas <= -15
+    revenue_down, cost_up, roas_down = revenue <= -limits.revenue, cost >= limits.cost, roas <= -limits.roas
     alerts = [
         (revenue_down, "REVENUE_DOWN"),
-        (revenue >= 20, "REVENUE_UP"),
+        (revenue >= limits.revenue, "REVENUE_UP"),
         (cost_up, "COST_UP"),
-        (cost <= -30, "COST_DOWN"),
+        (cost <= -limits.cost, "COST_DOWN"),
         (roas_down, "ROAS_DOWN"),
     ]
     actions = [

@@ -14,6 +14,7 @@ from martloom.functions.text import searchable
 from martloom.functions.themes import theme_matches
 from martloom.operators.periods import Period
 from martloom.operators.ranking import highest, leader, top
+from martloom.operators.social.adsets import AdRules
 from martloom.operators.social.delivery import SOCIAL
 from martloom.sources.lookups import Rule
 
@@ -61,13 +62,12 @@ def appeal_scorecard(
     appeals: DataFrame,
     period: Period = Period(days=30),
     creative_type: str | None = None,
-    min_spend: float = 10_000,
-    retire_spend: float = 50_000,
+    rules: AdRules = AdRules(),
 ) -> DataFrame:
-    """Rank the themes of ``appeal_performance`` that spent more than ``min_spend``, if at least two did.
+    """Rank the themes of ``appeal_performance`` that spent enough to be judged, if at least two did.
 
-    A theme draws ``clicks_without_sales`` if its click rate is above the middle one's and it returns under 0.3. The
-    worst is to ``retire`` if it returns under 0.2 on more than ``retire_spend``.
+    A theme draws ``clicks_without_sales`` if its click rate is above the middle one's while its return is weak. The
+    worst is to ``retire`` if it would count as a losing ad.
     """
     recent = period.current(appeals)
     if creative_type:
@@ -88,19 +88,19 @@ def appeal_scorecard(
 
     # One row per theme of the dictionary is left, so these windows need no partitioning.
     everything = Window.partitionBy()
-    spend, roas = settled("spend_krw"), settled("ga_roas")
-    contenders = F.count_if(spend > min_spend).over(everything)
+    contends, weak = settled("spend_krw") > rules.judged_spend, settled("ga_roas") < rules.weak_roas
+    contenders = F.count_if(contends).over(everything)
     ranks = {
         rank: F.when(
-            (spend > min_spend) & (contenders >= 2),
-            F.row_number().over(Window.orderBy((spend > min_spend).desc(), highest(rate), "appeal_tag")),
+            contends & (contenders >= 2),
+            F.row_number().over(Window.orderBy(contends.desc(), highest(rate), "appeal_tag")),
         )
         for rank, rate in zip(("roas_rank", "ctr_rank", "cvr_rank"), rates, strict=True)
     }
     middle_ctr = F.max(F.when(F.col("ctr_rank") == F.floor(contenders / 2) + 1, F.col("ctr_pct"))).over(everything)
     flags = {
-        "clicks_without_sales": F.col("ctr_rank").isNotNull() & (roas < 0.3) & (F.col("ctr_pct") > middle_ctr),
-        "retire": (F.col("roas_rank") == contenders) & (spend > retire_spend) & (roas < 0.2),
+        "clicks_without_sales": F.col("ctr_rank").isNotNull() & weak & (F.col("ctr_pct") > middle_ctr),
+        "retire": (F.col("roas_rank") == contenders) & rules.is_losing(),
     }
     return themes.withColumns(ranks).withColumns({name: or_else(flag, False) for name, flag in flags.items()})
 

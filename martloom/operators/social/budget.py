@@ -1,5 +1,6 @@
 """Where next week's social budget should go."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,11 +13,23 @@ from martloom.functions.rules import band, first_match
 from martloom.functions.text import UNKNOWN
 from martloom.operators.joins import single_row
 from martloom.operators.ranking import highest, top
-from martloom.operators.social.delivery import SOCIAL
+from martloom.operators.social.delivery import SOCIAL, Results
 from martloom.sources.scratch import materialize
 
-# What each action does to a placement's budget.
-BUDGET_FACTORS = {"EXCLUDE": 0.0, "CUT": 0.5, "BOOST": 1.2, "HOLD": 1.0}
+
+@dataclass(frozen=True)
+class BudgetRules:
+    """When a placement is excluded, cut or boosted, and what that does to its budget.
+
+    Money added to a placement earns ``marginal_return`` times its ROAS, since more of the same audience yields less.
+    """
+
+    exclude: Results = Results(5000, roas_below=0.1, max_purchases=0)
+    cut: Results = Results(5000, roas_below=0.3, max_purchases=1)
+    boost: Results = Results(100_000, min_roas=0.6, min_purchases=3)
+    cut_factor: float = 0.5
+    boost_factor: float = 1.2
+    marginal_return: float = 0.9
 
 
 def _returns(mart: DataFrame, by: list[str], run_date: date, days: int) -> DataFrame:
@@ -25,25 +38,20 @@ def _returns(mart: DataFrame, by: list[str], run_date: date, days: int) -> DataF
 
 
 def placement_budget_plan(
-    placements: DataFrame, run_date: date, days: int = 7, marginal_return: float = 0.9
+    placements: DataFrame, run_date: date, days: int = 7, rules: BudgetRules = BudgetRules()
 ) -> DataFrame:
     """Scale each known placement of ``creative_placement`` by its results and project spend and revenue.
 
-    The net saving, which can be negative, is shared equally by the boosted placements. There it earns
-    ``marginal_return`` times their present ROAS, since more money on the same audience yields less.
+    The net saving, which can be negative, is shared equally by the boosted placements.
     """
     has_both_parts = (F.col("publisher_platform") != "") & (F.col("platform_position") != "")
     known = has_both_parts & ~F.col("placement").contains(UNKNOWN)
-    spend, roas, purchases = settled("spend_krw"), settled("roas"), F.col("purchases")
-    actions = [
-        ((spend >= 5000) & (roas < 0.1) & (purchases == 0), "EXCLUDE"),
-        ((spend >= 5000) & (roas < 0.3) & (purchases <= 1), "CUT"),
-        ((spend >= 100_000) & (roas >= 0.6) & (purchases >= 3), "BOOST"),
-    ]
+    actions = [(rules.exclude.met(), "EXCLUDE"), (rules.cut.met(), "CUT"), (rules.boost.met(), "BOOST")]
+    factors = {"EXCLUDE": 0.0, "CUT": rules.cut_factor, "BOOST": rules.boost_factor, "HOLD": 1.0}
     planned = materialize(
         _returns(placements.where(known), ["placement"], run_date, days)
         .withColumn("action", first_match(actions, "HOLD"))
-        .withColumn("factor", first_match((F.col("action") == name, factor) for name, factor in BUDGET_FACTORS.items()))
+        .withColumn("factor", first_match((F.col("action") == name, factor) for name, factor in factors.items()))
     )
     boosted, factor = F.col("action") == "BOOST", F.col("factor")
     saving = planned.agg(ratio(F.sum(F.col("spend_krw") * (1 - factor)), F.count_if(boosted)).alias("per_boost"))
@@ -51,7 +59,7 @@ def placement_budget_plan(
     return planned.withColumns(
         {
             "new_spend": F.col("spend_krw") * factor + share,
-            "new_revenue": F.col("revenue") * factor + share * F.col("roas") * marginal_return,
+            "new_revenue": F.col("revenue") * factor + share * F.col("roas") * rules.marginal_return,
         }
     )
 
@@ -67,7 +75,14 @@ def placement_budget_totals(plan: DataFrame) -> DataFrame:
 
 
 def audience_expansion(
-    demographics: DataFrame, run_date: date, days: int = 7, size: int = 10, min_spend: float = 5000
+    demographics: DataFrame,
+    run_date: date,
+    days: int = 7,
+    size: int = 10,
+    min_spend: float = 5000,
+    expand_roas: float = 1,
+    test_roas: float = 0.8,
+    keep_roas: float = 0.6,
 ) -> DataFrame:
     """The known age and gender cells of ``creative_demographics`` with the best ROAS, each with a proposal."""
     cell = ["age_bracket", "gender"]
@@ -75,5 +90,6 @@ def audience_expansion(
     cells = _returns(demographics.where(known), cell, run_date, days).where(settled("spend_krw") >= min_spend)
     return top(cells, [highest("roas"), *cell], size).select(
         *(*cell, "place", "spend_krw", "purchases", "revenue", "roas"),
-        *named(proposal=band("roas", {"EXPAND": 1, "KEEP": 0.6}, "ISOLATE"), test_candidate=settled("roas") >= 0.8),
+        band("roas", {"EXPAND": expand_roas, "KEEP": keep_roas}, "ISOLATE").alias("proposal"),
+        (settled("roas") >= test_roas).alias("test_candidate"),
     )

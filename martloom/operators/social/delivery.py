@@ -1,14 +1,16 @@
 """Daily delivery and return of each ad: whole, and by audience, placement and region."""
 
+from dataclasses import dataclass
 from datetime import date
+from math import inf
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martloom.functions.columns import named, sums
 from martloom.functions.dates import DateRange
 from martloom.functions.efficiency import Efficiency
-from martloom.functions.ratios import percent, ratio, rounded
+from martloom.functions.ratios import percent, ratio, rounded, settled
 from martloom.functions.text import UNKNOWN
 from martloom.operators.web.sessions import any_event, audience, distinct_session_ids, is_event, per_session, purchased
 from martloom.sources.tables import in_final_shards
@@ -30,6 +32,22 @@ SESSIONS_WITH = {
 _SALES = {"purchases": "meta_purchases", "revenue": "meta_purchase_value"}
 
 
+@dataclass(frozen=True)
+class Results:
+    """A rule's test of ``spend_krw``, ``roas`` and ``purchases``. Only ``roas_below`` excludes its own value."""
+
+    min_spend: float
+    min_roas: float = -inf
+    roas_below: float = inf
+    min_purchases: float = -inf
+    max_purchases: float = inf
+
+    def met(self) -> Column:
+        returned = (settled("roas") >= self.min_roas) & (settled("roas") < self.roas_below)
+        sold = F.col("purchases").between(self.min_purchases, self.max_purchases)
+        return (settled("spend_krw") >= self.min_spend) & returned & sold
+
+
 def breakdown(insights: DataFrame, name: str) -> DataFrame:
     """One of the four views of the same delivery. They must never be added to each other."""
     return insights.where(F.col("breakdown") == name)

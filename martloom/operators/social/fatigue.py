@@ -42,6 +42,7 @@ class FatigueRules:
     long_run_days: int = 30
     long_run_frequency: float = 2.5
     min_spend: float = 10_000
+    falling_ctr_share: float = 0.95
     worn_out_ctr_share: float = 0.3
 
 
@@ -87,8 +88,8 @@ def _ad_lives(performance: DataFrame, run_date: date) -> DataFrame:
 def creative_fatigue(performance: DataFrame, run_date: date, rules: FatigueRules = FatigueRules()) -> DataFrame:
     """Signals, score and grade of wear for each ad of ``creative_performance``, under its latest names.
 
-    Where the click rate has fallen by 5% or more, ``estimated_days_remaining`` extends that fall in a straight line
-    to the day when only ``worn_out_ctr_share`` of the first week's rate is left.
+    Once the click rate is down to ``falling_ctr_share`` of the first week's, ``estimated_days_remaining`` extends
+    that fall in a straight line to the day when only ``worn_out_ctr_share`` is left.
     """
     frequency = settled("r7_freq")
     signals = {
@@ -108,7 +109,7 @@ def creative_fatigue(performance: DataFrame, run_date: date, rules: FatigueRules
     verdicts = {
         "fatigue_grade": first_match(unjudged, band("signal_count", GRADE_SIGNALS)),
         "estimated_days_remaining": F.when(
-            settled(share_left) <= 0.95, F.greatest(rounded(days_left), F.lit(0)).cast("long")
+            settled(share_left) <= rules.falling_ctr_share, F.greatest(rounded(days_left), F.lit(0)).cast("long")
         ),
         "snapshot_date": F.lit(run_date),
     }
@@ -138,14 +139,21 @@ def fatigue_summary(fatigue: DataFrame) -> DataFrame:
     return fatigue.agg(F.inline(F.array(*(tally(*bucket) for bucket in buckets))))
 
 
-def fatigue_watchlist(fatigue: DataFrame, big_spend: float = 50_000, min_spend: float = 10_000) -> DataFrame:
+def fatigue_watchlist(
+    fatigue: DataFrame,
+    big_spend: float = 50_000,
+    min_spend: float = 10_000,
+    steep_ctr_change: float = -40,
+    steep_cpc_change: float = 50,
+) -> DataFrame:
     """Five short lists of the most worn ads, each ad with what to do about it."""
     grade, signals = F.col("fatigue_grade"), F.col("signal_count")
     spending = settled("r7_spend") > big_spend
+    ctr_fell, cpc_rose = settled("ctr_change_pct") <= steep_ctr_change, settled("cpc_change_pct") >= steep_cpc_change
     lists = {
         "critical": TopList("fatigue_score", 3, grade == "CRITICAL"),
-        "ctr_fall": TopList("ctr_change_pct", 3, spending & (settled("ctr_change_pct") <= -40), lowest=True),
-        "cpc_rise": TopList("cpc_change_pct", 3, spending & (settled("cpc_change_pct") >= 50)),
+        "ctr_fall": TopList("ctr_change_pct", 3, spending & ctr_fell, lowest=True),
+        "cpc_rise": TopList("cpc_change_pct", 3, spending & cpc_rose),
         "worst_ctr": TopList("ctr_change_pct", 15, settled("life_spend") > min_spend, lowest=True),
         "top_score": TopList("fatigue_score", 15),
     }

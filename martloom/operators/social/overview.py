@@ -1,5 +1,6 @@
 """Last week in the social account: headline figures, the best ads and segments, and what to do next."""
 
+from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import reduce
 
@@ -15,7 +16,7 @@ from martloom.operators.metrics import Mean, standard_metrics
 from martloom.operators.periods import Period
 from martloom.operators.ranking import highest, top
 from martloom.operators.social.appeals import UNTAGGED
-from martloom.operators.social.delivery import SOCIAL, ad_totals, base_delivery
+from martloom.operators.social.delivery import SOCIAL, Results, ad_totals, base_delivery
 
 FIGURES = ("spend_krw", "impressions", "clicks", "purchases", "revenue")
 # 0 is the most urgent.
@@ -29,6 +30,19 @@ SEVERITY = {
 }
 
 
+@dataclass(frozen=True)
+class FeedRules:
+    """The results that call for each action of the feed."""
+
+    exclude_placement: Results = Results(5000, roas_below=0.2, max_purchases=0)
+    raise_placement: Results = Results(100_000, min_roas=0.5, min_purchases=3)
+    widen_age: Results = Results(10_000, min_roas=0.8)
+    extend_appeal: Results = Results(50_000, min_purchases=2)
+    check_landing: Results = Results(100_000, roas_below=1)
+    check_landing_ctr_pct: float = 3
+    replace_ad_signals: int = 3
+
+
 def _is_active() -> Column:
     return F.col("effective_status") == "ACTIVE"
 
@@ -121,33 +135,38 @@ def segment_ranking(
 
 
 def action_feed(
-    segments: DataFrame, fatigue: DataFrame, leaderboard: DataFrame, appeals: DataFrame, run_date: date, days: int = 7
+    segments: DataFrame,
+    fatigue: DataFrame,
+    leaderboard: DataFrame,
+    appeals: DataFrame,
+    run_date: date,
+    days: int = 7,
+    rules: FeedRules = FeedRules(),
 ) -> DataFrame:
     """Recommended actions from ``segment_ranking``, ``creative_fatigue``, ``creative_leaderboard`` and the themes."""
-    spend, roas, purchases = settled("spend_krw"), settled("roas"), F.col("purchases")
 
-    def actions(rows: DataFrame, subject: str, **rules: Column) -> DataFrame:
-        found = (row_if(rules[name], action=name, subject=F.col(subject), severity=SEVERITY[name]) for name in rules)
+    def actions(rows: DataFrame, subject: str, **due: Column) -> DataFrame:
+        found = (row_if(due[name], action=name, subject=F.col(subject), severity=SEVERITY[name]) for name in due)
         return rows.select(rows_that_hold(*found), "spend_krw", "roas")
 
     is_placement, is_age = (F.col("dimension") == name for name in ("placement", "age"))
     on_segments = actions(
         segments,
         "segment",
-        EXCLUDE_PLACEMENT=is_placement & (spend >= 5000) & (roas < 0.2) & (purchases == 0),
-        RAISE_PLACEMENT=is_placement & (spend >= 100_000) & (roas >= 0.5) & (purchases >= 3),
-        WIDEN_AGE=is_age & (spend >= 10_000) & (roas >= 0.8),
+        EXCLUDE_PLACEMENT=is_placement & rules.exclude_placement.met(),
+        RAISE_PLACEMENT=is_placement & rules.raise_placement.met(),
+        WIDEN_AGE=is_age & rules.widen_age.met(),
     )
     without_figures = fatigue.withColumns(dict.fromkeys(("spend_krw", "roas"), F.lit(None).cast("double")))
-    on_worn_ads = actions(without_figures, "ad_id", REPLACE_AD=F.col("signal_count") >= 3)
-    clicked_not_bought = (spend >= 100_000) & (roas < 1) & (settled("ctr_pct") >= 3)
+    on_worn_ads = actions(without_figures, "ad_id", REPLACE_AD=F.col("signal_count") >= rules.replace_ad_signals)
+    clicked_not_bought = rules.check_landing.met() & (settled("ctr_pct") >= rules.check_landing_ctr_pct)
     on_active_ads = actions(leaderboard, "ad_id", CHECK_LANDING=F.col("is_active") & clicked_not_bought)
     best_theme = (
         appeals.where(DateRange.through_today(run_date, days).holds() & (F.col("appeal_tag") != UNTAGGED))
         .groupBy("appeal_tag")
         .agg(*sums("spend_krw", purchases="meta_purchases", revenue="meta_purchase_value"))
         .withColumns(SOCIAL.exact("roas"))
-        .where((spend >= 50_000) & (purchases >= 2))
+        .where(rules.extend_appeal.met())
         .orderBy(highest("roas"), "appeal_tag")
         .limit(1)
     )

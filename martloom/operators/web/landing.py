@@ -1,14 +1,17 @@
 """Landing pages: what the sessions that start on each one go on to do."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date
+from operator import ge, le
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martloom.functions.columns import named, or_zero, sum_if, sums
 from martloom.functions.dates import DateRange
-from martloom.functions.ratios import percent, ratio, rounded
-from martloom.functions.rules import band, first_match, row
+from martloom.functions.ratios import percent, ratio, rounded, settled
+from martloom.functions.rules import first_match, row
 from martloom.functions.text import first_filled
 from martloom.operators.metrics import aggregate_levels
 from martloom.operators.ranking import leader
@@ -37,6 +40,16 @@ SCROLL_FUNNEL = {
 }
 
 
+@dataclass(frozen=True)
+class PageStandards:
+    """The (GOOD, WARN) limits of each measure: floors, except for the bounce rate's ceilings."""
+
+    seconds: tuple[float, float] = (30, 10)
+    cvr_pct: tuple[float, float] = (1, 0.3)
+    scroll_pct: tuple[float, float] = (50, 30)
+    bounce_pct: tuple[float, float] = (40, 70)
+
+
 def _scroll_depth() -> Column:
     def reports(depth: int) -> Column:
         if depth == STANDARD_SCROLL_DEPTH:
@@ -140,7 +153,9 @@ def _recent_pages(rows: DataFrame, run_date: date, days: int) -> DataFrame:
     return rows.where(DateRange.since(run_date, days).holds() & (F.col("landing_url") != ""))
 
 
-def landing_scorecard(sessions: DataFrame, run_date: date, days: int = 7, min_sessions: int = 10) -> DataFrame:
+def landing_scorecard(
+    sessions: DataFrame, run_date: date, days: int = 7, min_sessions: int = 10, limits: PageStandards = PageStandards()
+) -> DataFrame:
     """Rate each page with enough ``landing_sessions``, and the whole site, as GOOD, WARN or BAD on four measures."""
     count = F.count("*")
     figures = named(
@@ -157,13 +172,16 @@ def landing_scorecard(sessions: DataFrame, run_date: date, days: int = 7, min_se
     )
     levels = {"page": ["landing_url"], "overall": []}
     scored = aggregate_levels(_recent_pages(sessions, run_date, days), levels, figures)
-    bounce = F.col("bounce_rate_pct")
+
+    def rating(measure: str, meets: Callable, good: float, warn: float) -> Column:
+        return first_match([(meets(settled(measure), good), "GOOD"), (meets(settled(measure), warn), "WARN")], "BAD")
+
     return scored.where((F.col("level") == "overall") | (F.col("sessions") >= min_sessions)).withColumns(
         {
-            "engagement_band": band("avg_engagement_sec", {"GOOD": 30, "WARN": 10}, "BAD"),
-            "cvr_band": band("cvr_pct", {"GOOD": 1, "WARN": 0.3}, "BAD"),
-            "scroll_band": band("avg_scroll_pct", {"GOOD": 50, "WARN": 30}, "BAD"),
-            "bounce_band": first_match([(bounce <= 40, "GOOD"), (bounce <= 70, "WARN")], "BAD"),
+            "engagement_band": rating("avg_engagement_sec", ge, *limits.seconds),
+            "cvr_band": rating("cvr_pct", ge, *limits.cvr_pct),
+            "scroll_band": rating("avg_scroll_pct", ge, *limits.scroll_pct),
+            "bounce_band": rating("bounce_rate_pct", le, *limits.bounce_pct),
         }
     )
 

@@ -63,6 +63,7 @@ def heatmap_peaks(heatmap: DataFrame, extreme_multiple: float = 5) -> DataFrame:
         return F.dense_rank().over(whole_grid.orderBy(highest(line_total), line))
 
     multiple_of_mean = _multiple_of(value, F.avg("seen").over(whole_grid))
+    # One shuffle by metric serves all the windows.
     return cells.repartition("metric").select(
         *("metric", WEEKDAY, HOUR),
         value.alias("metric_value"),

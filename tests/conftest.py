@@ -5,11 +5,17 @@ import pytest
 
 from martloom.session import build_session
 
+SETTINGS = {
+    # A zone far from both UTC and the shop's, with daylight saving, shows any dependence on the session's zone.
+    "spark.sql.session.timeZone": "America/Los_Angeles",
+    # Thousands of tiny queries finish before the optimizing compiler could pay off.
+    "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone far from both UTC and the shop's, with daylight saving, shows any dependence on the session's zone.
-    session = build_session("martloom-tests", 8, {"spark.sql.session.timeZone": "America/Los_Angeles"})
+    session = build_session("martloom-tests", 8, SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

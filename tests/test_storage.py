@@ -129,6 +129,7 @@ def test_the_command_line_reports_from_stored_marts(spark, tmp_path, monkeypatch
     assert run("keyword_budget_shift", missing, "--use-stored-marts", "--save") == 0
     assert rows(spark.read.parquet(str(tmp_path / "out" / "reports" / "keyword_budget_shift")), "wasted_cost") == [4000]
     assert run("market_mart_refresh", missing) == 1
+    assert run("dashboard_extracts_export", missing) == 1
 
 
 def test_oversized_dictionaries_are_refused(spark):
