@@ -1,66 +1,82 @@
 """Multi-touch attribution without pairing purchases with visits.
 
 Joining each purchase to its buyer's earlier visits is quadratic for a shared browser id. Here a buyer's purchases
-are taken one clock hour at a time, called a block. Seen from a block, a visit (a touch) is one of three things:
+are taken one block of time at a time, normally a clock hour. Seen from a block, a visit (a touch) is one of three
+things:
 
-* it *enters* the lookback during that hour, because it happens then;
-* it *leaves* the lookback during that hour, because it happened exactly one lookback earlier;
+* it *enters* the lookback during the block, because it happens then;
+* it *leaves* the lookback during the block, because it happened exactly one lookback earlier;
 * it lies in between and counts for all the block's purchases. Such touches are needed only as totals per channel
   and day, or per hour on the two partly covered days, and they enter before the block begins.
 
 Running sums over a block's timeline give each purchase its number of touches and its first and last one. A second
-pair of running sums hands the purchases' weights back to the touches. Each touch is read in two blocks at most,
-and no task needs more than two hours of one user's visits.
+pair of running sums hands the purchases' weights back to the touches. Each touch is read in two blocks at most.
+If some user packs too many events into an hour for one task, blocks shrink to minutes or seconds.
 """
 
+from collections.abc import Sequence
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from martloom.functions.columns import named, sums
 from martloom.functions.ratios import ratio, rounded
 from martloom.functions.rules import row, row_if
-from martloom.operators.joins import attach
+from martloom.operators.joins import HOT_GROUP_ROWS, attach
 from martloom.operators.web.sessions import CHANNEL, USER, is_event
 from martloom.sources.scratch import materialize
 
 MODELS = ("first_touch_revenue", "last_touch_revenue", "linear_revenue", "position_based_revenue")
 UNATTRIBUTED = "(unattributed)"
 
-_MICROS_PER_HOUR = 3_600_000_000
-# A block carries its local date, because in some time zones midnight falls inside a clock hour.
+# All times are microseconds.
+_SECOND = 1_000_000
+_MINUTE = 60 * _SECOND
+_HOUR = 60 * _MINUTE
+_DAY = 24 * _HOUR
+_WEEK = 7 * _DAY
+# A block is named by its start and carries its local date, since in some zones midnight falls inside a clock hour.
 _BLOCK = (USER, "block", "event_date")
 # Order at equal times. It makes both ends of the lookback inclusive.
 _ENTER, _PURCHASE, _LEAVE = range(3)
 
 
 def multi_touch_attribution(
-    events: DataFrame, lookback_days: int = 30, end_share: float = 0.4, keep_unattributed: bool = False
+    events: DataFrame,
+    lookback_days: int = 30,
+    end_share: float = 0.4,
+    keep_unattributed: bool = False,
+    max_block_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Credit dollar revenue to the channels of the buyer's visits in the lookback, per local purchase day.
 
     Revenue goes wholly to the first touch, wholly to the last, equally to all, or by position: ``end_share`` each
     to the first and last and the rest equally to those between. Purchases without a touch are left out, or
-    reported under the channel ``(unattributed)`` with ``keep_unattributed``.
+    reported under the channel ``(unattributed)`` with ``keep_unattributed``. ``max_block_rows`` only decides how
+    the work is divided.
     """
     if lookback_days < 1:
         raise ValueError("lookback_days must be at least 1")
+    lookback = lookback_days * _DAY
     moments = materialize(_moments(events))
+    spans = _spans(moments, max_block_rows)
     purchases = moments.where("is_purchase").select(
-        USER, F.col("hour").alias("block"), "event_date", "at", F.lit(_PURCHASE).alias("kind"), "copies", "revenue"
+        USER, "event_date", "at", "copies", "revenue", *named(block=_start("at", spans[-1]), kind=F.lit(_PURCHASE))
     )
     blocks = purchases.groupBy(*_BLOCK).agg(F.sum("copies").alias("block_purchases"))
-    visits = moments.where(~F.col("is_purchase")).select(USER, "hour", "at", "channel", "copies")
-    touches = _near_a_purchase(visits, blocks, lookback_days)
+    visits = moments.where(~F.col("is_purchase")).select(USER, "at", "channel", "copies")
+    touches = _near_a_purchase(visits, blocks, lookback)
     timeline = (
-        _edge_touches(touches, blocks, lookback_days)
-        .unionByName(_inner_touches(touches, blocks, lookback_days))
+        _edge_touches(touches, blocks, lookback, spans[-1])
+        .unionByName(_inner_touches(touches, blocks, lookback, spans))
         .unionByName(purchases, allowMissingColumns=True)
     )
-    credits = _credits(_with_touches_per_purchase(timeline), end_share, keep_unattributed)
+    shares = _credits(_with_touches_per_purchase(timeline), end_share, keep_unattributed)
 
     # Entering touches reach a block's last purchases and leaving ones its first; together they reach all at most.
     touched = F.least(F.max("block_purchases"), F.max("reach_entering") + F.max("reach_leaving"))
-    per_block = credits.groupBy(*_BLOCK, "channel").agg((touched + F.sum("untouched")).alias("touched"), *sums(*MODELS))
+    per_block = shares.groupBy(*_BLOCK, "channel").agg((touched + F.sum("untouched")).alias("touched"), *sums(*MODELS))
     return (
         per_block.where(F.col("touched") > 0)
         .select("*", "channel.*")
@@ -69,68 +85,68 @@ def multi_touch_attribution(
     )
 
 
+def _start(time: str, span: Column | int) -> Column:
+    """The start of the day, hour or other span that holds the time."""
+    return F.col(time) - F.pmod(time, F.lit(span))
+
+
 def _moments(events: DataFrame) -> DataFrame:
     """Touches and purchases of known users, with identical ones counted in ``copies`` before any shuffle."""
     counts = is_event("session_start") | (is_event("purchase") & F.col("revenue_usd").isNotNull())
+    moment = named(is_purchase=is_event("purchase"), event_date="local_date", at=F.unix_micros("event_time"))
     return (
         events.where(counts & F.col(USER).isNotNull())
-        .groupBy(USER, "event_name", "event_time", "local_date", *CHANNEL)
-        .agg(*named(copies=F.count("*"), revenue=F.sum("revenue_usd")))
-        .select(
-            USER,
-            *named(
-                is_purchase=is_event("purchase"),
-                event_date="local_date",
-                at=F.unix_micros("event_time"),
-                hour=F.floor(F.unix_seconds("event_time") / 3600),
-                channel=F.struct(*CHANNEL),
-            ),
-            "copies",
-            "revenue",
-        )
+        .groupBy(USER, *moment, *CHANNEL)
+        .agg(*named(channel=F.struct(*CHANNEL), copies=F.count("*"), revenue=F.sum("revenue_usd")))
+        .drop(*CHANNEL)
     )
 
 
-def _near_a_purchase(visits: DataFrame, blocks: DataFrame, lookback_days: int) -> DataFrame:
-    """Drop the visits of weeks that no lookback reaches. Most visitors never buy, so few are left."""
+def _spans(moments: DataFrame, max_block_rows: int) -> list[int]:
+    """Ever shorter spans, each dividing the one before, from a day down to the length of a block."""
+    spans = [_DAY, _HOUR]
+    for shorter in (_MINUTE, _SECOND):
+        (fullest,) = moments.groupBy(USER, _start("at", spans[-1])).count().agg(F.max("count")).first()
+        if (fullest or 0) <= max_block_rows:
+            break
+        spans.append(shorter)
+    return spans
 
-    def week_of(hour: Column) -> Column:
-        return F.floor(hour / (7 * 24))
 
-    weeks = F.sequence(week_of(F.col("block") - lookback_days * 24), week_of(F.col("block")))
-    reached = blocks.select(USER, F.explode(weeks).alias("week")).distinct()
-    return attach(visits.withColumn("week", week_of(F.col("hour"))), reached, [USER, "week"], "left_semi").drop("week")
+def _near_a_purchase(visits: DataFrame, blocks: DataFrame, lookback: int) -> DataFrame:
+    """Drop the visits of weeks that no lookback reaches. Most visitors never buy, so few are left."""
+    weeks = F.explode(F.sequence(_start("opens", _WEEK), _start("block", _WEEK), F.lit(_WEEK)))
+    reached = blocks.withColumn("opens", F.col("block") - lookback).select(USER, weeks.alias("week")).distinct()
+    return attach(visits.withColumn("week", _start("at", _WEEK)), reached, [USER, "week"], "left_semi").drop("week")
 
 
-def _edge_touches(touches: DataFrame, blocks: DataFrame, lookback_days: int) -> DataFrame:
+def _edge_touches(touches: DataFrame, blocks: DataFrame, lookback: int, block_span: int) -> DataFrame:
     """Each touch in the block where it enters the lookback and in the one where it leaves, if those exist."""
-    hours = lookback_days * 24
-    edges = F.array(
-        row(block=F.col("hour"), at=F.col("at"), kind=_ENTER),
-        row(block=F.col("hour") + hours, at=F.col("at") + hours * _MICROS_PER_HOUR, kind=_LEAVE),
-    )
+    edges = F.array(row(at=F.col("at"), kind=_ENTER), row(at=F.col("at") + lookback, kind=_LEAVE))
     placed = touches.select(USER, "channel", "copies", *named(earliest="at", latest="at"), F.inline(edges))
-    return placed.join(blocks, [USER, "block"])
+    return placed.withColumn("block", _start("at", block_span)).join(blocks, [USER, "block"])
+
 
+def _inner_touches(touches: DataFrame, blocks: DataFrame, lookback: int, spans: Sequence[int]) -> DataFrame:
+    """For each block, channel totals of the time that lies wholly inside the lookback of all its purchases.
 
-def _inner_touches(touches: DataFrame, blocks: DataFrame, lookback_days: int) -> DataFrame:
-    """For each block, channel totals of the hours that lie wholly inside the lookback of all its purchases."""
-    daily = [USER, "day", "channel"]
+    That time is tiled with whole days, then with hours in the two days at its ends, and so on down the spans. A
+    block looks a tile up by its ``anchor``: a day by itself, anything shorter by the longer span around it.
+    """
+    nested = list(pairwise(spans))
+    tiles = [row(span=span, anchor=_start("at", outer)) for outer, span in [(_DAY, _DAY), *nested]]
     totals = (
-        touches.withColumn("day", F.floor(F.col("hour") / 24))
-        .groupingSets([daily, [*daily, "hour"]], *daily, "hour")
+        touches.select("*", F.inline(F.array(*tiles)))
+        .groupBy(USER, "span", "anchor", _start("at", F.col("span")).alias("start"), "channel")
         .agg(*named(copies=F.sum("copies"), earliest=F.min("at"), latest=F.max("at")))
-        .withColumn("whole_day", F.col("hour").isNull())
-    )
-    last_day = F.floor(F.col("block") / 24)
-    first_day = last_day - lookback_days
-    wanted = blocks.withColumn("day", F.explode(F.sequence(first_day, last_day))).withColumn(
-        "whole_day", F.col("day").between(first_day + 1, last_day - 1)
     )
-    hour_is_inside = (F.col("block") - F.col("hour")).between(1, lookback_days * 24 - 1)
+    lookups = [row(span=_DAY, outer=_DAY, back=back) for back in range(_DAY, lookback, _DAY)]
+    lookups += [row(span=span, outer=outer, back=back) for outer, span in nested for back in (0, lookback)]
     return (
-        wanted.join(totals, [USER, "day", "whole_day"])
-        .where(F.col("whole_day") | hour_is_inside)
+        blocks.select("*", F.inline(F.array(*lookups)))
+        .withColumn("anchor", _start("block", F.col("outer")) - F.col("back"))
+        .join(totals, [USER, "span", "anchor"])
+        .where((_start("block", F.col("span")) - F.col("start")).between(1, lookback - 1))
         .groupBy(*blocks.columns, "channel")
         .agg(*named(copies=F.sum("copies"), earliest=F.min("earliest"), latest=F.max("latest")))
         .withColumns({"at": F.col("latest"), "kind": F.lit(_ENTER)})
@@ -199,7 +215,7 @@ def _credits(timeline: DataFrame, end_share: float, keep_unattributed: bool) ->
         )
 
     attributed = (kind == _PURCHASE) & (touches > 0)
-    credits = [
+    candidates = [
         touch_credit(_ENTER, "later", "reach_entering"),
         touch_credit(_LEAVE, "earlier", "reach_leaving"),
         credit(attributed, F.col("first"), first_touch_revenue=revenue, position_based_revenue=top_up),
@@ -208,8 +224,8 @@ def _credits(timeline: DataFrame, end_share: float, keep_unattributed: bool) ->
     if keep_unattributed:
         nowhere = row(**dict.fromkeys(CHANNEL, UNATTRIBUTED))
         untouched = (kind == _PURCHASE) & (touches == 0)
-        credits.append(credit(untouched, nowhere, untouched=copies, **dict.fromkeys(MODELS, revenue)))
+        candidates.append(credit(untouched, nowhere, untouched=copies, **dict.fromkeys(MODELS, revenue)))
 
     before, after = _running_windows()
     weighted = timeline.withColumn("later", weights(after)).withColumn("earlier", weights(before))
-    return weighted.select(*_BLOCK, "block_purchases", F.inline(F.array(*credits))).dropna(subset="channel")
+    return weighted.select(*_BLOCK, "block_purchases", F.inline(F.array(*candidates))).dropna(subset="channel")

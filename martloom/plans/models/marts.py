@@ -23,7 +23,7 @@ def _stored(ws: Workspace, name: str, model: PipelineModel | None) -> PipelineMo
     """Save a model in place of the previous one and load it again."""
     if model is None:
         return None
-    path = ws.warehouse.path(_model_table(name))
+    path = ws.warehouse.claim(_model_table(name))
     model.write().overwrite().save(path)
     return PipelineModel.load(path)
 

@@ -48,6 +48,15 @@ class Warehouse:
         """Whether the table was written completely; its schema file is the last thing to appear."""
         return self._files.exists(f"{self.path(table)}/{_SCHEMA}")
 
+    def claim(self, table: Table) -> str:
+        """The table's path, after making sure that overwriting it cannot destroy somebody else's folder."""
+        path, claim = self.path(table), f"{self.root}/_tables/{table.name}"
+        if not self._files.exists(claim):
+            if self._files.exists(path) and not self.exists(table):
+                raise FileExistsError(f"{path} was not written by these jobs; move it or choose another output folder")
+            self._files.create_text(claim, "")
+        return path
+
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The whole table, or some partitions without listing the files of the others."""
         path = self.path(table)
@@ -62,9 +71,10 @@ class Warehouse:
 
         A previous version stays until the new rows are fully computed, so a failing query leaves it intact.
         """
+        path = self.claim(table)
         with staged(rows) if self.exists(table) else nullcontext(rows) as computed:
-            self._writer(table, computed, "static").parquet(self.path(table))
-        self._files.create_text(f"{self.path(table)}/{_SCHEMA}", rows.schema.json())
+            self._writer(table, computed, "static").parquet(path)
+        self._files.create_text(f"{path}/{_SCHEMA}", rows.schema.json())
         return self.read(table)
 
     def overwrite_partitions(self, table: Table, rows: DataFrame) -> None:

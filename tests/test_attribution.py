@@ -51,19 +51,38 @@ def attribute_pairwise(touches: list, purchases: list, lookback: timedelta, zone
     return credits
 
 
-@pytest.mark.parametrize(("lookback_days", "zone"), [(1, "Asia/Seoul"), (3, "Asia/Kolkata"), (8, "UTC")])
-def test_dense_histories_with_ties_and_copies_match_brute_force(spark, lookback_days, zone):
+def steadily(chance: random.Random) -> timedelta:
+    return timedelta(minutes=15 * chance.randrange(1000))
+
+
+def in_bursts(chance: random.Random) -> timedelta:
+    days, hours, minutes = (chance.randrange(3) for _ in range(3))
+    return timedelta(days, hours=hours, minutes=minutes, seconds=chance.randrange(6) / 2)
+
+
+@pytest.mark.parametrize(
+    ("age", "lookback_days", "zone", "max_block_rows"),
+    [
+        (steadily, 1, "Asia/Seoul", 1000),
+        (steadily, 3, "Asia/Kolkata", 1000),
+        (steadily, 8, "UTC", 1000),
+        (in_bursts, 2, "UTC", 60),
+        (in_bursts, 1, "UTC", 1),
+    ],
+)
+def test_dense_histories_with_ties_and_copies_match_brute_force(spark, age, lookback_days, zone, max_block_rows):
     chance = random.Random(lookback_days)
 
     def moments(count: int, values: list) -> list[tuple]:
-        times = (NOON - timedelta(minutes=15 * chance.randrange(1000)) for _ in range(count))
+        times = (NOON - age(chance) for _ in range(count))
         drawn = [(chance.choice("hhhhhhabc"), at, chance.choice(values)) for at in times]
         return drawn + drawn[: count // 5]
 
     touches, purchases = moments(900, list("aaaaaaaaaabcdefghijklmnop")), moments(400, [0, 10, 250, 999])
     visits = [event("session_start", user, at=at, via=source) for user, at, source in touches]
     visits += [event("purchase", user, at=at, revenue=revenue) for user, at, revenue in purchases]
-    result = multi_touch_attribution(events(spark, *visits, time_zone=zone), lookback_days)
+    history = events(spark, *visits, time_zone=zone)
+    result = multi_touch_attribution(history, lookback_days, max_block_rows=max_block_rows)
     expected = attribute_pairwise(touches, purchases, timedelta(lookback_days), ZoneInfo(zone))
     assert {(day, source): credits for day, source, *credits in rows(result, f"event_date {CREDITS}")} == {
         key: pytest.approx(credits, abs=0.00501) for key, credits in expected.items()

@@ -46,6 +46,19 @@ def test_a_failing_query_leaves_the_stored_table(spark, warehouse):
     assert rows(warehouse.read(NUMBERS), "value") == [1]
 
 
+def test_a_foreign_folder_is_never_overwritten_but_a_half_written_table_is(spark, warehouse, tmp_path):
+    (tmp_path / "notes").mkdir()
+    (tmp_path / "notes" / "mine.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        warehouse.replace(Table("notes"), numbers(spark, (1, 1)))
+    assert (tmp_path / "notes" / "mine.txt").read_text() == "keep"
+
+    with pytest.raises(PySparkException, match="boom"):
+        warehouse.replace(Table("new"), failing(spark))
+    assert (tmp_path / "new").exists()
+    assert rows(warehouse.replace(Table("new"), numbers(spark, (1, 1))), "value") == [1]
+
+
 def test_an_upsert_leaves_other_partitions_untouched(spark, warehouse, tmp_path):
     warehouse.upsert(NUMBERS, numbers(spark, (1, 1), (2, 2)), DataFrame.unionByName)
     untouched = set((tmp_path / "numbers" / "part=1").iterdir())
