@@ -44,3 +44,8 @@ def sum_if(condition: Column, value: ColumnOrName) -> Column:
 def total_if(condition: Column, value: ColumnOrName) -> Column:
     """Sum over the rows that meet the condition; 0 without any."""
     return or_zero(sum_if(condition, value))
+
+
+def computed_once(value: Column) -> Column:
+    """For ``withColumn``: keep the optimizer from copying a costly expression into every filter that uses it."""
+    return F.explode(F.array(value))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martloom.functions.columns import named, or_else, or_zero, sums
+from martloom.functions.columns import computed_once, named, or_else, or_zero, sums
 from martloom.functions.parsing import parse_day, parse_json_number, parse_json_object
 from martloom.functions.ratios import ratio
 from martloom.functions.rules import first_match
@@ -66,11 +66,9 @@ def unreadable_responses(reports: DataFrame) -> DataFrame:
     """Statistics responses that hold no data list: cut off, not JSON, or an error message."""
     body = F.col("body")
     reason = first_match([(body.isNull(), "not a complete JSON object"), (body["data"].isNull(), "no data list")])
-    # A generator keeps the optimizer from copying the parse into the filter.
-    parsed_once = F.explode(F.array(parse_json_object("payload", schemas.SEARCH_PAYLOAD)))
     return (
         _statistics_responses(reports)
-        .withColumn("body", parsed_once)
+        .withColumn("body", computed_once(parse_json_object("payload", schemas.SEARCH_PAYLOAD)))
         .select("report_id", "fetched_at", "report", "entity_id", reason.alias("reject_reason"), "payload")
         .dropna(subset="reject_reason")
     )

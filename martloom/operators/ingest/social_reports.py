@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martloom.functions.columns import ColumnOrName, named, or_else
+from martloom.functions.columns import ColumnOrName, computed_once, named, or_else
 from martloom.functions.dates import DateRange
 from martloom.functions.parsing import parse_day, parse_json_object, parse_number
 from martloom.functions.rules import first_match
@@ -61,7 +61,7 @@ def _validated(records: DataFrame, payload: StructType, texts: Mapping, numbers:
     ]
     identity = named(unreadable=F.col("body").isNull(), ad_id="body.ad_id", event_date=parse_day("body.date_start"))
     return (
-        records.withColumn("body", parse_json_object("payload", payload))
+        records.withColumn("body", computed_once(parse_json_object("payload", payload)))
         .select(*VERSION, "report", "payload", *identity, *named(texts), *named(numbers))
         .withColumn("reject_reason", first_match(faults))
         .withColumn("payload", F.when(F.col("reject_reason").isNotNull(), F.col("payload")))

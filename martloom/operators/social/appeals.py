@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martloom.functions.columns import named, or_else, or_zero, sum_if, sums, totals
+from martloom.functions.columns import computed_once, named, or_else, or_zero, sum_if, sums, totals
 from martloom.functions.dates import DateRange
 from martloom.functions.ratios import percent, ratio, rounded, settled
 from martloom.functions.rules import first_match, labels_where
@@ -27,7 +27,7 @@ def creative_appeal_tags(catalog: DataFrame, dictionary: Sequence[Rule], ignore_
     formats = [(F.col("video_id").isNotNull(), "video"), (F.col("image_url").isNotNull(), "image")]
     return (
         catalog.withColumn("copy", searchable("body_text", "title_text"))
-        .withColumn("appeal_tags", labels_where(theme_matches("copy", dictionary, ignore_case)))
+        .withColumn("appeal_tags", computed_once(labels_where(theme_matches("copy", dictionary, ignore_case))))
         .withColumns({"appeal_count": F.size("appeal_tags"), "creative_type": first_match(formats, "other")})
         .select("ad_id", "appeal_tags", "appeal_count", "creative_type")
     )

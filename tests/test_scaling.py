@@ -82,6 +82,14 @@ def test_event_scans_are_pruned_and_filtered(plans):
     assert "GreaterThanOrEqual(shard,20250630)" in plans["engagement_tiers"]
 
 
+@pytest.mark.parametrize(
+    ("name", "scans"), [("rejected_reports", 2), ("search_report_rows", 1), ("shopping_search_terms", 1)]
+)
+def test_a_payload_is_parsed_once_however_many_fields_are_checked(spark, data_root, name, scans):
+    result = jobs()[name](session_with(spark, debug_maxToStringFields=1000), str(data_root / "sf0.001"))
+    assert plan_of(result).count("from_json(") == scans
+
+
 def test_only_the_wanted_shard_folders_are_read(spark, tmp_path):
     shards = ["20250628", "20250629", "20250630", "intraday_20250630"]
     visits = arrow_table("web_events", [event("page_view", shard=shard) for shard in shards])
