@@ -12,7 +12,7 @@ from martloom.functions.efficiency import Efficiency
 from martloom.functions.ratios import percent, ratio, settled
 from martloom.functions.rules import band, first_match
 from martloom.functions.text import first_filled
-from martloom.operators.joins import attach
+from martloom.operators.joins import attach, broadcast_if_small
 
 SEARCH = Efficiency(cost="cost_krw", orders="conversions")
 KEYWORD = ("brand", "campaign_type", "campaign_name", "adgroup_name", "keyword")
@@ -65,7 +65,7 @@ def search_performance(
     )
     below_breakeven = F.when(F.col("cost_krw") > 0, "LOSS").otherwise("NO_SPEND")
     return (
-        attach(results, site, ["event_date", "campaign"])
+        attach(results, broadcast_if_small(site), ["event_date", "campaign"])
         .drop("campaign")
         .withColumns(SEARCH.exact("ctr_pct", "cpc_krw", "cpa_krw", "roas"))
         .withColumns(

@@ -37,6 +37,8 @@ class Mart:
 
 
 class Workspace:
+    """One run's view of the tables. It remembers the marts it has stored, so later ones build on them."""
+
     def __init__(self, spark: SparkSession, input_dir: str, run: Run) -> None:
         self.spark = spark
         self.input_dir = input_dir

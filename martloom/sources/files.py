@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 
 class Files:
+    """Paths are resolved with the session's Hadoop configuration."""
+
     def __init__(self, spark: SparkSession) -> None:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
