@@ -143,7 +143,10 @@ def action_feed(
     days: int = 7,
     rules: FeedRules = FeedRules(),
 ) -> DataFrame:
-    """Recommended actions from ``segment_ranking``, ``creative_fatigue``, ``creative_leaderboard`` and the themes."""
+    """Recommended actions, the most urgent first.
+
+    The inputs are ``segment_ranking``, ``creative_fatigue``, ``creative_leaderboard`` and ``appeal_performance``.
+    """
 
     def actions(rows: DataFrame, subject: str, **due: Column) -> DataFrame:
         found = (row_if(due[name], action=name, subject=F.col(subject), severity=SEVERITY[name]) for name in due)
@@ -171,4 +174,5 @@ def action_feed(
         .limit(1)
     )
     on_theme = actions(best_theme, "appeal_tag", EXTEND_APPEAL=F.lit(True))
-    return reduce(DataFrame.unionByName, (on_segments, on_worn_ads, on_active_ads, on_theme))
+    feed = reduce(DataFrame.unionByName, (on_segments, on_worn_ads, on_active_ads, on_theme))
+    return feed.orderBy("severity", "action", "subject")

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martloom.functions.dates import DateRange
 from martloom.operators import periods
 from martloom.operators.ingest import events
 from martloom.operators.web import audience, buyers, funnel, landing, patterns
 from martloom.plans.web import marts
 from martloom.plans.workspace import Workspace
 from martloom.settings import Run
-from martloom.sources.tables import scan_events
+from martloom.sources.tables import reported_on, scan_events
 
 
 def flatten_events(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
@@ -57,10 +58,11 @@ def landing_rates(spark: SparkSession, input_dir: str, run: Run = Run()) -> Data
     return landing.landing_rates(Workspace(spark, input_dir, run).rows(marts.LANDING_PERFORMANCE))
 
 
-def landing_scorecard(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
+def landing_scorecard(spark: SparkSession, input_dir: str, run: Run = Run(), days: int = 7) -> DataFrame:
     """Each landing page and the whole site, rated on last week's engagement, bounce and conversion."""
-    ws = Workspace(spark, input_dir, run)
-    return landing.landing_scorecard(landing.landing_sessions(ws.events, ws.run_date), ws.run_date)
+    recent = scan_events(spark, input_dir).where(reported_on(DateRange.since(run.run_date, days)))
+    sessions = landing.landing_sessions(events.flatten_events(recent, run.time_zone), run.run_date)
+    return landing.landing_scorecard(sessions, run.run_date, days)
 
 
 def landing_scroll_funnel(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:

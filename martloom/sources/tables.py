@@ -23,14 +23,23 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     return reader.parquet(table_path(folder, name))
 
 
+def _compact_days(column: str, days: DateRange) -> Column:
+    first, last = (day.isoformat().replace("-", "") for day in (days.first or date.min, days.last or date.max))
+    return F.col(column).between(first, last)
+
+
 def in_final_shards(days: DateRange = DateRange()) -> Column:
     """Whether an event was delivered in the final export of one of these days.
 
     Final shards are named yyyyMMdd and provisional ones intraday_yyyyMMdd, which sorts after every date. One range
     condition on the partition column therefore prunes both the other days and the provisional shards.
     """
-    first, last = (day.isoformat().replace("-", "") for day in (days.first or date.min, days.last or date.max))
-    return F.col("shard").between(first, last)
+    return _compact_days("shard", days)
+
+
+def reported_on(days: DateRange) -> Column:
+    """Whether a nested event's reported day is one of these. Parquet can skip row groups by it, before flattening."""
+    return _compact_days("event_date", days)
 
 
 def scan_events(spark: SparkSession, folder: str, days: DateRange | date = DateRange()) -> DataFrame:

@@ -80,6 +80,12 @@ def test_event_scans_are_pruned_and_filtered(plans):
     assert "event_params" not in plans["cohort_retention"]
     assert "EqualTo(event_name,purchase)" in plans["user_rfm"]
     assert "GreaterThanOrEqual(shard,20250630)" in plans["engagement_tiers"]
+    assert "GreaterThanOrEqual(event_date,20250624)" in plans["landing_scorecard"]
+
+
+def test_reports_without_site_figures_do_not_read_the_events(plans):
+    platform_only = {"action_feed", "appeal_by_format", "fatigue_summary", "fatigue_watchlist"}
+    assert not platform_only & jobs_matching(plans, r"web_events\.parquet")
 
 
 @pytest.mark.parametrize(

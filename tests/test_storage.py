@@ -2,6 +2,7 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
@@ -39,6 +40,15 @@ def test_replacing_drops_old_partitions_and_keeps_the_schema_when_empty(spark, w
     assert emptied.columns == ["part", "value"]
 
 
+def test_files_are_partitioned_and_sorted_as_declared(spark, warehouse, tmp_path):
+    warehouse.replace(NUMBERS, spark.range(3000).selectExpr("int(id % 3) AS part", "hash(id) AS value"))
+    files = list((tmp_path / "numbers").glob("*/*.parquet"))
+    assert {file.parent.name for file in files} == {"part=0", "part=1", "part=2"}
+    for file in files:
+        values = pq.ParquetFile(file).read()["value"].to_pylist()
+        assert values == sorted(values)
+
+
 def test_a_failing_query_leaves_the_stored_table(spark, warehouse):
     warehouse.replace(NUMBERS, numbers(spark, (1, 1)))
     with pytest.raises(PySparkException, match="boom"):
