@@ -1,6 +1,7 @@
 """Loads of the social platform's ad list, spend reports and delivery reports."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +44,8 @@ def apply_spend_reports(ws: Workspace, reports: DataFrame, load_id: str) -> None
     with staged(social_reports.parse_spend_reports(reports)) as parsed:
         records = _set_rejects_aside(ws, parsed, SPEND_REJECTS, load_id)
         rows = social_reports.spend_rows(records, creatives.ad_utm_map(ws.given("social_ads")))
-        ws.warehouse.upsert(AD_SPEND, rows, social_reports.merge_spend)
+        merge = partial(social_reports.merge_spend, incoming=rows)
+        ws.warehouse.upsert(AD_SPEND, AD_SPEND.partitions_of(records), merge)
 
 
 def sync_ad_spend(ws: Workspace) -> None:

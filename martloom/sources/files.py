@@ -27,6 +27,18 @@ class Files:
         system, pattern = self._locate(f"{folder}/{prefix}*")
         return [status.getPath().getName() for status in system.globStatus(pattern) or ()]
 
+    def size(self, folder: str) -> int:
+        """The bytes of all files under a folder."""
+        system, location = self._locate(folder)
+        return system.getContentSummary(location).getLength()
+
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a name that is not in use yet."""
+        system, location = self._locate(target)
+        system.mkdirs(location.getParent())
+        if system.exists(location) or not system.rename(self._path(source), location):
+            raise OSError(f"could not move {source} to {target}")
+
     def read_text(self, path: str) -> str:
         system, location = self._locate(path)
         stream = system.open(location)
@@ -37,14 +49,14 @@ class Files:
 
     def create_text(self, path: str, text: str) -> None:
         """Write a new file that appears under its name only once it is complete."""
-        system, draft = self._locate(f"{path}.{uuid4().hex}")
-        stream = system.create(draft, False)
+        draft = f"{path}.{uuid4().hex}"
+        system, location = self._locate(draft)
+        stream = system.create(location, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not system.rename(draft, self._path(path)):
-            raise OSError(f"could not create {path}")
+        self.move(draft, path)
 
     @contextmanager
     def work_folder(self, parent: str, prefix: str, keep_on_error: bool = False) -> Iterator[str]:

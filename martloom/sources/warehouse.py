@@ -1,16 +1,15 @@
-"""Stored tables: plain Parquet folders, replaced whole or by partition through Spark's own writer."""
+"""Stored tables: plain Parquet folders, replaced whole or by partition."""
 
 import json
 from collections.abc import Callable, Collection
-from contextlib import nullcontext
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martloom.sources.files import Files
-from martloom.sources.scratch import staged
 
 BY_DAY = ("event_date",)
 
@@ -48,8 +47,8 @@ class Warehouse:
         """Whether the table was written completely; its schema file is the last thing to appear."""
         return self._files.exists(f"{self.path(table)}/{_SCHEMA}")
 
-    def claim(self, table: Table) -> str:
-        """The table's path, after making sure that overwriting it cannot destroy somebody else's folder."""
+    def _claim(self, table: Table) -> str:
+        """The table's path, after making sure that it is not somebody else's folder."""
         path, claim = self.path(table), f"{self.root}/_tables/{table.name}"
         if not self._files.exists(claim):
             if self._files.exists(path) and not self.exists(table):
@@ -57,48 +56,60 @@ class Warehouse:
             self._files.create_text(claim, "")
         return path
 
+    def publish(self, table: Table, write: Callable[[str], None]) -> str:
+        """Let ``write`` create a new folder and, once it has finished, put that in the table's place.
+
+        The data is written once, and a failure at any point leaves the previous version where it was. After the switch
+        that version lies under ``_replaced``.
+        """
+        path, files = self._claim(table), self._files
+        with files.work_folder(f"{self.root}/_incoming", "") as folder:
+            write(f"{folder}/new")
+            previous = f"{self.root}/_replaced/{table.name}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+            if had_version := files.exists(path):
+                files.move(path, previous)
+            try:
+                files.move(f"{folder}/new", path)
+            except BaseException:
+                if had_version:
+                    files.move(previous, path)
+                raise
+        return path
+
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The whole table, or some partitions without listing the files of the others."""
         path = self.path(table)
         schema = StructType.fromJson(json.loads(self._files.read_text(f"{path}/{_SCHEMA}")))
-        folders = [path]
-        if partitions is not None:
-            folders = filter(self._files.exists, (self._partition_path(table, value) for value in partitions))
+        folders = [path] if partitions is None else self._partition_folders(table, partitions)
         return self.spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Store the rows in place of the table and return them as read back.
+        """``publish`` the rows in place of the table and return them as read back."""
 
-        A previous version stays until the new rows are fully computed, so a failing query leaves it intact.
-        """
-        path = self.claim(table)
-        with staged(rows) if self.exists(table) else nullcontext(rows) as computed:
-            self._writer(table, computed, "static").parquet(path)
-        self._files.create_text(f"{path}/{_SCHEMA}", rows.schema.json())
+        def write(folder: str) -> None:
+            self._writer(table, rows, "static").parquet(folder)
+            self._files.create_text(f"{folder}/{_SCHEMA}", rows.schema.json())
+
+        self.publish(table, write)
         return self.read(table)
 
-    def overwrite_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Replace the partitions that occur in the rows and keep all others.
+    def overwrite_partitions(self, table: Table, rows: DataFrame, emptied: Collection[str] = ()) -> None:
+        """Replace the partitions that occur in the rows, clear the ``emptied`` ones and keep all others.
 
         This is for rows that a rerun can derive again. Rows merged from the table itself need ``rewrite``.
         """
-        if self.exists(table):
-            self._writer(table, rows, "dynamic").parquet(self.path(table))
-        else:
-            self.replace(table, rows)
-
-    def upsert(self, table: Table, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the partitions that the changes touch with ``merge(their stored rows, changes)``.
-
-        Other partitions are neither read nor written. An absent table is created from the changes.
-        """
         if not self.exists(table):
-            self.replace(table, changes)
+            self.replace(table, rows)
             return
+        self._writer(table, rows, "dynamic").parquet(self.path(table))
+        for folder in self._partition_folders(table, emptied):
+            rows.limit(0).drop(*table.partition_by).write.mode("overwrite").parquet(folder)
+
+    def upsert(self, table: Table, touched: Collection[str], merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the touched partitions with ``merge(their stored rows)``. Others are neither read nor written."""
         self.recover(table)
-        with staged(changes) as computed:
-            if touched := table.partitions_of(computed):
-                self.rewrite(table, merge(self.read(table, touched), computed))
+        if touched:
+            self.rewrite(table, merge(self.read(table, touched)))
 
     def recover(self, table: Table) -> None:
         """Finish a ``rewrite`` that was stopped. Call this before reading rows in order to rewrite them."""
@@ -127,13 +138,12 @@ class Warehouse:
             self._apply(table, pending)
 
     def _apply(self, table: Table, pending: str) -> None:
-        no_rows = self.read(table, partitions=())
-        self.overwrite_partitions(table, self.spark.read.schema(no_rows.schema).parquet(f"{pending}/rows"))
-        for value in json.loads(self._files.read_text(f"{pending}/emptied.json")):
-            no_rows.drop(*table.partition_by).write.mode("overwrite").parquet(self._partition_path(table, value))
+        rows = self.spark.read.schema(self.read(table, partitions=()).schema).parquet(f"{pending}/rows")
+        self.overwrite_partitions(table, rows, json.loads(self._files.read_text(f"{pending}/emptied.json")))
 
-    def _partition_path(self, table: Table, value: str) -> str:
-        return f"{self.path(table)}/{table.partition_by[0]}={value}"
+    def _partition_folders(self, table: Table, values: Collection[str]) -> list[str]:
+        folders = (f"{self.path(table)}/{table.partition_by[0]}={value}" for value in values)
+        return list(filter(self._files.exists, folders))
 
     @staticmethod
     def _writer(table: Table, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:

@@ -1,17 +1,19 @@
 """Stored tables, extracts and refreshes, above all when something fails or is stopped."""
 
 import json
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from martloom import Run, cli
 from martloom.plans.refresh.marts import refresh
 from martloom.plans.workspace import Mart, Workspace
 from martloom.sources.extracts import publish_extract
+from martloom.sources.files import Files
 from martloom.sources.lookups import load_rule_sets
 from martloom.sources.warehouse import Table, Warehouse
 from tests.builders import frame, rows, stat, table, write_inputs
@@ -56,7 +58,30 @@ def test_a_failing_query_leaves_the_stored_table(spark, warehouse):
     assert rows(warehouse.read(NUMBERS), "value") == [1]
 
 
-def test_a_foreign_folder_is_never_overwritten_but_a_half_written_table_is(spark, warehouse, tmp_path):
+@pytest.mark.parametrize("step", ["_schema.json", "numbers"])
+def test_a_failure_after_the_rows_are_written_leaves_the_stored_table(spark, warehouse, monkeypatch, step):
+    def move_unless_new(files: Files, source: str, target: str, move=Files.move) -> None:
+        if "_incoming" in source and target.endswith(step):
+            raise OSError("disk full")
+        move(files, source, target)
+
+    warehouse.replace(NUMBERS, numbers(spark, (1, 1)))
+    monkeypatch.setattr(Files, "move", move_unless_new)
+    with pytest.raises(OSError, match="disk full"):
+        warehouse.replace(NUMBERS, numbers(spark, (2, 2)))
+    assert rows(warehouse.read(NUMBERS), "value") == [1]
+
+
+def test_a_rerun_writes_once_and_sets_the_previous_version_aside(spark, warehouse, tmp_path):
+    warehouse.replace(NUMBERS, numbers(spark, (1, 1)))
+    with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
+        warehouse.replace(NUMBERS, numbers(spark, (2, 2)))
+    (previous,) = (tmp_path / "_replaced" / "numbers").iterdir()
+    assert write.call_count == 1
+    assert rows(spark.read.parquet(str(previous)), "value") == [1]
+
+
+def test_a_foreign_folder_is_never_replaced_and_a_half_written_table_never_shows(spark, warehouse, tmp_path):
     (tmp_path / "notes").mkdir()
     (tmp_path / "notes" / "mine.txt").write_text("keep")
     with pytest.raises(FileExistsError):
@@ -65,21 +90,21 @@ def test_a_foreign_folder_is_never_overwritten_but_a_half_written_table_is(spark
 
     with pytest.raises(PySparkException, match="boom"):
         warehouse.replace(Table("new"), failing(spark))
-    assert (tmp_path / "new").exists()
+    assert not (tmp_path / "new").exists()
     assert rows(warehouse.replace(Table("new"), numbers(spark, (1, 1))), "value") == [1]
 
 
 def test_an_upsert_leaves_other_partitions_untouched(spark, warehouse, tmp_path):
-    warehouse.upsert(NUMBERS, numbers(spark, (1, 1), (2, 2)), DataFrame.unionByName)
+    warehouse.replace(NUMBERS, numbers(spark, (1, 1), (2, 2)))
     untouched = set((tmp_path / "numbers" / "part=1").iterdir())
-    warehouse.upsert(NUMBERS, numbers(spark, (2, 3), (3, 4)), DataFrame.unionByName)
+    warehouse.upsert(NUMBERS, {"2", "3"}, numbers(spark, (2, 3), (3, 4)).unionByName)
     assert rows(warehouse.read(NUMBERS), "value") == [1, 2, 3, 4]
     assert set((tmp_path / "numbers" / "part=1").iterdir()) == untouched
 
 
 def test_a_stop_between_removing_and_adding_a_partition_loses_nothing(spark, warehouse, tmp_path, monkeypatch):
-    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return stored.unionByName(changes).distinct()
+    def insert(value: int) -> None:
+        warehouse.upsert(NUMBERS, {"1"}, lambda stored: stored.unionByName(numbers(spark, (1, value))).distinct())
 
     def stop_half_way(*_):
         numbers(spark).drop("part").write.mode("overwrite").parquet(str(tmp_path / "numbers" / "part=1"))
@@ -88,13 +113,13 @@ def test_a_stop_between_removing_and_adding_a_partition_loses_nothing(spark, war
     warehouse.replace(NUMBERS, numbers(spark, (1, 1)))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(warehouse, "overwrite_partitions", stop_half_way)
-        warehouse.upsert(NUMBERS, numbers(spark, (1, 2)), merge)
+        insert(2)
     assert warehouse.read(NUMBERS).isEmpty()
     with pytest.raises(RuntimeError, match="run it again"):
         Workspace(spark, "unused", Run(output_dir=warehouse.root)).current("numbers")
 
     for value in (2, 3):
-        warehouse.upsert(NUMBERS, numbers(spark, (1, value)), merge)
+        insert(value)
     warehouse.recover(NUMBERS)
     assert rows(warehouse.read(NUMBERS), "value") == [1, 2, 3]
 
