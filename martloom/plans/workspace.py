@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -44,10 +45,21 @@ class Workspace:
         self.input_dir = input_dir
         self.run = run
         self.run_date = run.run_date
-        self.warehouse = Warehouse(spark, run.output_dir or new_folder(spark, "warehouse"))
+        self._warehouse = Warehouse(spark, run.output_dir) if run.output_dir else None
+        self._opening = Lock()
         self._ready: dict[Mart, DataFrame] = {}
         self._outdated: set[Mart] = set()
 
+    @property
+    def warehouse(self) -> Warehouse:
+        """The output folder. A run without one gets its own when it first writes, so reports need none."""
+        with self._opening:
+            self._warehouse = self._warehouse or Warehouse(self.spark, new_folder(self.spark, "warehouse"))
+        return self._warehouse
+
+    def _is_stored(self, table: Table) -> bool:
+        return self._warehouse is not None and self._warehouse.exists(table)
+
     def given(self, name: str) -> DataFrame:
         """An input table as it lies in the input folder."""
         return read_table(self.spark, self.input_dir, name)
@@ -61,7 +73,7 @@ class Workspace:
     def current(self, name: str) -> DataFrame:
         """An input table that a load maintains: the warehouse's version once there is one, else the given one."""
         loaded = Table(name)
-        if not self.warehouse.exists(loaded):
+        if not self._is_stored(loaded):
             return self.given(name)
         if self.warehouse.unfinished_rewrites(loaded):
             raise RuntimeError(f"a load of {name} has not finished; if it was stopped, run it again")
@@ -79,12 +91,12 @@ class Workspace:
 
     @cached_property
     def rules(self) -> defaultdict[str, list[Rule]]:
-        return load_rule_sets(self.given("lookup_rules"))
+        return load_rule_sets(self.given("lookup_rules"), self.run.max_rules)
 
     def rows(self, mart: Mart) -> DataFrame:
         """A mart for use in another plan: as stored, if this run may use that, else derived within the plan."""
         reusable = self.run.use_stored_marts and mart not in self._outdated
-        if mart not in self._ready and reusable and self.warehouse.exists(mart.table):
+        if mart not in self._ready and reusable and self._is_stored(mart.table):
             self._ready[mart] = self.warehouse.read(mart.table)
         return self._ready[mart] if mart in self._ready else mart.build(self)
 
@@ -99,7 +111,7 @@ class Workspace:
         """Build a mart, replace its stored version and return it as read back. Later marts of this run read that."""
         self._outdated.add(mart)
         rows = mart.build(self)
-        if mart.keep_if_empty and self.warehouse.exists(mart.table) and rows.isEmpty():
+        if mart.keep_if_empty and self._is_stored(mart.table) and rows.isEmpty():
             log.warning("%s came out empty; keeping the stored table", mart.table.name)
             self._ready[mart] = self.warehouse.read(mart.table)
         else:

@@ -5,15 +5,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-MAX_RULES = 10_000
-
 
 class Rule(NamedTuple):
     pattern: str
     label: str
 
 
-def load_rule_sets(lookup_rules: DataFrame, max_rules: int = MAX_RULES) -> defaultdict[str, list[Rule]]:
+def load_rule_sets(lookup_rules: DataFrame, max_rules: int) -> defaultdict[str, list[Rule]]:
     """The rules of each set, in order of precedence; an unknown set is empty.
 
     Operators turn rules into literal expressions. A pattern is then compiled once per task, and no fact table is
@@ -21,7 +19,7 @@ def load_rule_sets(lookup_rules: DataFrame, max_rules: int = MAX_RULES) -> defau
     """
     rows = lookup_rules.orderBy("rule_id").limit(max_rules + 1).collect()
     if len(rows) > max_rules:
-        raise ValueError(f"lookup_rules holds more than {max_rules} rules; it is meant for hand-kept dictionaries")
+        raise ValueError(f"lookup_rules holds more than {max_rules} rules; raise max_rules if that is intended")
     rule_sets = defaultdict(list)
     for row in rows:
         rule_sets[row.rule_set].append(Rule(row.pattern, row.label))

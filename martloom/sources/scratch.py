@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from martloom.sources.files import Files
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A folder of this process's own, which is removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="martloom-", ignore_cleanup_errors=True)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``. Only a local session may do without the setting."""
     context = spark.sparkContext
@@ -17,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="martloom-"))
+        context.setCheckpointDir(configured or _local_folder().name)
     return context.getCheckpointDir()
 
 

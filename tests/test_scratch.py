@@ -2,6 +2,8 @@ from unittest.mock import Mock
 
 import pytest
 
+from martloom.plans.search.reports import weekday_roas
+from martloom.sources import scratch
 from martloom.sources.files import Files
 from martloom.sources.scratch import shared_folder, staged
 
@@ -34,3 +36,8 @@ def test_staged_rows_are_removed_even_after_an_error(spark):
         raise InterruptedError
     assert written
     assert not any(map(Files(spark).exists, written))
+
+
+def test_a_report_that_writes_nothing_needs_no_shared_folder(spark, data_root, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", Mock(side_effect=RuntimeError))
+    assert weekday_roas(spark, str(data_root / "sf0.001")).count() == 7
