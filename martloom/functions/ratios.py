@@ -24,9 +24,12 @@ def settled(value: ColumnOrName) -> Column:
     """The value as thresholds and rankings should see it.
 
     A rate that falls from 4/300 to 3/300 has dropped exactly 25%, yet doubles make that 25.000000000000004 or
-    24.999999999999996. Rounding far below any meaningful digit puts such values back on the threshold.
+    24.999999999999996. Rounding to 13 significant digits, and 12 decimals at most, puts such values back on the
+    threshold, and makes large sums tie whatever the order they were added in.
     """
-    return F.rint(as_column(value) * 1e9) / 1e9
+    value = as_column(value)
+    scale = F.pow(10, 12 - F.floor(F.log10(F.least(F.greatest(F.abs(value), F.lit(1.0)), F.lit(1e12)))))
+    return F.rint(value * scale) / scale
 
 
 def rounded(value: ColumnOrName, digits: int = 0) -> Column:

@@ -61,6 +61,11 @@ def test_a_change_between_rates_sits_exactly_on_its_threshold(spark):
     check(spark, settled(change), dict.fromkeys(range(7, 400), -25.0), "int")
 
 
+def test_large_sums_tie_and_small_real_differences_stay(spark):
+    cases = {30_000_000.1 + 0.1: 30_000_000.2, 4.9999999997: 4.9999999997, 0.1 + 0.2 - 0.3: 0, 2.0**52 + 1: 2.0**52 + 1}
+    check(spark, settled("x"), cases | {None: None}, "double")
+
+
 def test_halves_round_away_from_zero(spark):
     cases = {1.005: "1.01", -1.005: "-1.01", 0.125: "0.13", 1.0049: "1.0", -0.001: "0.0", 1e12 + 1: "1.000000000001E12"}
     check(spark, rounded("x", 2).cast("string"), cases | {None: None}, "double")
