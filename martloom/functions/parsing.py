@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from martloom.functions.columns import ColumnOrName, as_column
 
@@ -12,6 +12,7 @@ _RENDERED_DOUBLE = r"^-?[0-9]\.[0-9]+E-?[0-9]+\z"
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME_WITH_OFFSET = r"T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = "_seal"
 
 
 def parse_number(text: ColumnOrName, data_type: str = "double") -> Column:
@@ -44,9 +45,16 @@ def parse_instant(text: ColumnOrName) -> Column:
 def parse_json_object(text: ColumnOrName, schema: StructType) -> Column:
     """The declared fields of a text that is exactly one complete JSON object.
 
-    ``from_json`` alone would accept trailing garbage and turn a cut-off payload into a struct of nulls. Reading the
-    text as the sole element of a list rules out both.
+    ``from_json`` alone would accept trailing garbage and turn a cut-off payload into a struct of nulls. So the text is
+    read as the first element of a list whose second must be a seal: the text's own hash, which it cannot contain.
     """
     text = as_column(text)
-    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.when(text.rlike(r"^\s*\{") & is_one_value, F.from_json(text, schema, _STRICT_JSON))
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
+    elements = F.from_json(sealed, ArrayType(StructType([*schema]).add(_SEAL, "string")), _STRICT_JSON)
+
+    def unsealed(pair: Column) -> Column:
+        return F.when(F.get(pair, 1)[_SEAL] == seal, F.get(pair, 0).dropFields(_SEAL))
+
+    # Mapping over an array of one element names the list, so that the text is parsed once.
+    return F.transform(F.array(elements), unsealed)[0]

@@ -37,6 +37,12 @@ def _figures(**stand_ins: str) -> dict[str, Column]:
     return figures
 
 
+def _items(reports: DataFrame, payload: Column) -> DataFrame:
+    """One row per element of each payload's data list, as ``item``. An element that is no object has no fields."""
+    elements = reports.withColumn("item", F.explode(parse_json_object(payload, schemas.SEARCH_PAYLOAD)["data"]))
+    return elements.withColumn("item", computed_once(F.from_json("item", schemas.SEARCH_ITEM)))
+
+
 def _campaigns(entities: DataFrame) -> DataFrame:
     return entities.where(F.col("entity_type") == "campaign").select(
         "brand", "customer_id", *named(campaign_id="entity_id", campaign_name="name"), "campaign_type"
@@ -91,8 +97,7 @@ def search_report_rows(reports: DataFrame, entities: DataFrame) -> DataFrame:
     row_level = first_match((F.col("report") == report, level) for report, level in ROW_LEVELS.items())
     event_date = F.when(row_level == "campaign", parse_day("item.dateStart")).otherwise(F.col("period_start"))
     items = (
-        _statistics_responses(reports)
-        .withColumn("item", F.explode(parse_json_object("payload", schemas.SEARCH_PAYLOAD)["data"]))
+        _items(_statistics_responses(reports), F.col("payload"))
         .select("report_id", "fetched_at", "entity_id", *named(_figures(), row_level=row_level, event_date=event_date))
         .dropna(subset="event_date")
     )
@@ -117,8 +122,7 @@ def shopping_search_terms(reports: DataFrame, entities: DataFrame) -> DataFrame:
         bid_amt=F.lit(0.0),
     )
     terms = (
-        reports.where(F.col("report") == "shopping_terms")
-        .withColumn("item", F.explode(parse_json_object(as_object, schemas.SEARCH_PAYLOAD)["data"]))
+        _items(reports.where(F.col("report") == "shopping_terms"), as_object)
         .select("report_id", *term, *named(_figures(conversions="ccnt", conversion_value="convAmt")))
         .dropna(subset="keyword")
     )

@@ -27,9 +27,17 @@ CREATIVE_CATALOG = Mart(
 )
 
 
-def _set_rejects_aside(ws: Workspace, parsed: DataFrame, rejects: Table, load_id: str) -> DataFrame:
-    """Store the rejected records of one load and return the accepted ones."""
-    ws.warehouse.overwrite_partitions(rejects, social_reports.rejected(parsed).withColumn("load_id", F.lit(load_id)))
+def _set_rejects_aside(ws: Workspace, parsed: DataFrame, table: Table, load_id: str | None = None) -> DataFrame:
+    """Store the rejected records and return the accepted ones.
+
+    Rejects replace those of the same ``load_id``, which is by default the report and its fetch. So other fetches keep
+    theirs, and a fetch that now loads cleanly loses its old ones.
+    """
+    fetch = F.concat_ws("-", "report", F.unix_micros("fetched_at"))
+    key = F.lit(load_id) if load_id else fetch
+    rejects = social_reports.rejected(parsed).withColumn("load_id", key)
+    clean = parsed.groupBy(key.alias("load_id")).agg(F.count("reject_reason").alias("rejects")).where("rejects = 0")
+    ws.warehouse.overwrite_partitions(table, rejects, table.partitions_of(clean) if ws.warehouse.exists(table) else ())
     return social_reports.accepted(parsed, ws.run.load_range)
 
 
@@ -39,8 +47,8 @@ def ensure_spend_table(ws: Workspace) -> None:
         ws.warehouse.replace(AD_SPEND, social_reports.unversioned(ws.starting_rows("ad_spend")))
 
 
-def apply_spend_reports(ws: Workspace, reports: DataFrame, load_id: str) -> None:
-    """Upsert one batch of landed records and keep its rejects under ``load_id``. Doing so twice does no harm."""
+def apply_spend_reports(ws: Workspace, reports: DataFrame, load_id: str | None = None) -> None:
+    """Upsert one batch of landed records and keep its rejects aside. Doing so twice does no harm."""
     with staged(social_reports.parse_spend_reports(reports)) as parsed:
         records = _set_rejects_aside(ws, parsed, SPEND_REJECTS, load_id)
         rows = social_reports.spend_rows(records, creatives.ad_utm_map(ws.given("social_ads")))
@@ -50,7 +58,7 @@ def apply_spend_reports(ws: Workspace, reports: DataFrame, load_id: str) -> None
 
 def sync_ad_spend(ws: Workspace) -> None:
     ensure_spend_table(ws)
-    apply_spend_reports(ws, ws.given("social_reports"), ws.run_date.isoformat())
+    apply_spend_reports(ws, ws.given("social_reports"))
 
 
 def ad_spend_sync(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
@@ -71,7 +79,7 @@ def ad_insights_load(spark: SparkSession, input_dir: str, run: Run = Run()) -> D
     ws = Workspace(spark, input_dir, run)
     latest = social_reports.latest_insight_fetches(ws.given("social_reports"))
     with staged(social_reports.parse_insight_reports(latest)) as parsed:
-        records = _set_rejects_aside(ws, parsed, INSIGHT_REJECTS, run.run_date.isoformat())
+        records = _set_rejects_aside(ws, parsed, INSIGHT_REJECTS)
         rows = social_reports.insight_rows(records, ws.given("social_ads"), run.exchange_rate)
         ws.warehouse.overwrite_partitions(AD_INSIGHTS, rows)
     stored = ws.warehouse.read(AD_INSIGHTS)
@@ -82,7 +90,8 @@ def rejected_reports(spark: SparkSession, input_dir: str, run: Run = Run()) -> D
     """Every landed social report that a load would refuse, with the reason: a dry run of both loads."""
     reports = Workspace(spark, input_dir, run).given("social_reports")
     spend = social_reports.rejected(social_reports.parse_spend_reports(reports))
-    return spend.unionByName(social_reports.rejected(social_reports.parse_insight_reports(reports)))
+    delivery = social_reports.parse_insight_reports(social_reports.latest_insight_fetches(reports))
+    return spend.unionByName(social_reports.rejected(delivery))
 
 
 def creative_catalog_load(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:

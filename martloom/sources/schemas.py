@@ -135,12 +135,13 @@ SEARCH_REPORTS = _record(
     ("report entity_id payload", TEXT),
 )
 
-_SEARCH_FIGURES = _record(
+SEARCH_ITEM = _record(
     ("impCnt clkCnt salesAmt purchaseCcnt purchaseConvAmt ctr cpc avgRnk dateStart", TEXT),
     ("searchKeyword keyword nccKeywordId date ccnt convAmt", TEXT),
 )
 
-SEARCH_PAYLOAD = _record(("data", ArrayType(_SEARCH_FIGURES)))
+# Elements stay text until they are read one by one, so that one which is no object cannot spoil the list.
+SEARCH_PAYLOAD = _record(("data", ArrayType(TEXT)))
 
 SEARCH_STATS = _record(
     ("event_date", DAY),

@@ -31,6 +31,7 @@ def test_unquoted_json_numbers_of_any_size_are_read(spark):
 def test_a_payload_must_be_exactly_one_object(spark):
     # Deliberately corrupted payloads, made up for this test.
     broken = [None, "", "null", '{"n": "1"', '{"n": "1"} x', '[{"n": "1"}]', "{}{}", "{},{}", "<html>"]
+    broken += ['{"n": "1"}] junk', '{"n": "1"}]', '{}, {"_seal": "0"}]', '"text"', "7"]
     parsed = parse_json_object("x", StructType.fromDDL("n string"))
     check(spark, parsed.isNotNull(), {' {"n": "1", "new": []}\n': True, "{}": True} | dict.fromkeys(broken, False))
 

@@ -134,6 +134,23 @@ def test_insight_load(spark, tmp_path, run):
     assert rows(social.ad_insights_load(spark, only_base, run), "breakdown report_id") == [("base", 5), ("demo", 4)]
 
 
+def test_rejects_are_kept_by_fetch_and_the_dry_run_lists_the_same(spark, tmp_path, run):
+    def stored_after_loading(name: str, *reports: dict) -> list:
+        inputs, warehouse = write_inputs(tmp_path / name, social_reports=list(reports)), Warehouse(spark, run.output_dir)
+        social.ad_spend_sync(spark, inputs, run)
+        social.ad_insights_load(spark, inputs, run)
+        return rows(warehouse.read(social.SPEND_REJECTS).union(warehouse.read(social.INSIGHT_REJECTS)), "report_id")
+
+    morning = [landed(1, "spend", '{"ad_id": "a"}] junk', 1), landed(2, "base", "{", 0), landed(3, "base", "{", 1)]
+    assert stored_after_loading("morning", *morning) == [1, 3]
+    assert rows(social.rejected_reports(spark, str(tmp_path / "morning")), "report_id reject_reason") == [
+        (1, "not a complete JSON object"),
+        (3, "not a complete JSON object"),
+    ]
+    assert stored_after_loading("evening", landed(4, "spend", "", 9), landed(5, "base", "", 9)) == [1, 3, 4, 5]
+    assert stored_after_loading("mended", landed(1, "spend", body("a", 1), 1)) == [3, 4, 5]
+
+
 def daily(number: int, campaign: str, hour: int, costs: dict[int, int]) -> dict:
     data = [{"dateStart": days_ago(age).isoformat(), "salesAmt": cost} for age, cost in costs.items()]
     return landed(number, "campaign_daily", {"data": data}, hour, entity_id=campaign)
@@ -191,6 +208,13 @@ def test_keyword_totals_need_their_whole_hierarchy(spark):
     ]
 
 
+def test_an_element_that_is_no_object_does_not_spoil_its_list(spark):
+    payload = {"data": [{"impCnt": 1, "keyword": "a"}, "x", [7], {"impCnt": 2, "keyword": "b"}]}
+    totals = search_reports.search_report_rows(*responses(spark, "keyword_total", [("k", payload)]))
+    terms = search_reports.shopping_search_terms(*responses(spark, "shopping_terms", [("g", payload)]))
+    assert (rows(totals, "impressions"), rows(terms, "impressions")) == ([0, 0, 1, 2], [1, 2])
+
+
 def test_shopping_terms_come_in_two_shapes_with_two_sets_of_names(spark):
     terms = [{"searchKeyword": "", "keyword": " a", "ccnt": 2}, {"searchKeyword": "b", "purchaseCcnt": "", "ccnt": 2}]
     answers = [("g", [*terms, {}]), ("g", {"data": terms[:1]}), ("g", '[{"keyword": "cut"}')]

@@ -88,12 +88,11 @@ def test_reports_without_site_figures_do_not_read_the_events(plans):
     assert not platform_only & jobs_matching(plans, r"web_events\.parquet")
 
 
-@pytest.mark.parametrize(
-    ("name", "scans"), [("rejected_reports", 2), ("search_report_rows", 1), ("shopping_search_terms", 1)]
-)
-def test_a_payload_is_parsed_once_however_many_fields_are_checked(spark, data_root, name, scans):
+@pytest.mark.parametrize("name", ["rejected_reports", "search_report_rows", "shopping_search_terms"])
+def test_a_payload_is_parsed_once_however_many_fields_are_checked(spark, data_root, name):
+    """Each job has two parsers: for spend and delivery records, or for a response and its elements."""
     result = jobs()[name](session_with(spark, debug_maxToStringFields=1000), str(data_root / "sf0.001"))
-    assert plan_of(result).count("from_json(") == scans
+    assert plan_of(result).count("from_json(") == 2
 
 
 def test_only_the_wanted_shard_folders_are_read(spark, tmp_path):
