@@ -6,8 +6,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martloom.functions.columns import or_else
+from martloom.functions.ratios import settled
 from martloom.functions.text import searchable
-from martloom.operators.ranking import top
+from martloom.operators.ranking import top, with_position
 
 
 @dataclass(frozen=True)
@@ -20,7 +22,8 @@ class AdSearch:
         text: Plain text that must occur, in any case.
         filters: Values that columns must equal.
         descending: Whether the highest ``sort_by`` comes first.
-        limit: Number of results.
+        limit: Most results to return; all of them by default.
+        null_sorts_as: The value that a null ``sort_by`` stands for; by default such rows come last.
     """
 
     text_columns: Sequence[str]
@@ -28,14 +31,21 @@ class AdSearch:
     text: str = ""
     filters: Mapping[str, object] = field(default_factory=dict)
     descending: bool = True
-    limit: int = 200
+    limit: int | None = None
+    null_sorts_as: float | None = None
 
 
 def search_ads(ads: DataFrame, search: AdSearch) -> DataFrame:
-    """The first matching rows, numbered in ``place``."""
+    """The matching rows, numbered from 1 in ``place``. Without a limit they are numbered by a distributed sort."""
     matches = searchable(*search.text_columns).contains(F.lower(F.lit(search.text)))
     for column, value in search.filters.items():
         matches &= F.col(column).eqNullSafe(value)
-    first = F.desc_nulls_last if search.descending else F.asc_nulls_last
-    order = [first(search.sort_by), *map(F.asc_nulls_last, ("ad_id", *search.text_columns))]
-    return top(ads.where(matches), order, search.limit).select("place", *ads.columns)
+    key = or_else(search.sort_by, search.null_sorts_as)
+    if dict(ads.dtypes)[search.sort_by] == "double":
+        key = settled(key)
+    first = key.desc_nulls_last() if search.descending else key.asc_nulls_last()
+    order = [first, *map(F.asc_nulls_last, ("ad_id", *search.text_columns))]
+    if search.limit is not None:
+        return top(ads.where(matches), order, search.limit).select("place", *ads.columns)
+    numbered, _ = with_position(ads.where(matches), order)
+    return numbered.select((F.col("position") + 1).cast("int").alias("place"), *ads.columns)

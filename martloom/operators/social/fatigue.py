@@ -10,6 +10,7 @@ from martloom.functions.columns import named, or_else, or_zero, sum_if, sums, to
 from martloom.functions.dates import DateRange
 from martloom.functions.ratios import change_pct, percent, ratio, rounded, settled
 from martloom.functions.rules import band, first_match, row
+from martloom.operators.ad_search import AdSearch, search_ads
 from martloom.operators.ranking import TopList, top_lists
 
 # What each signal adds to the fatigue score, and the number of signals from which each grade applies.
@@ -29,6 +30,7 @@ HEADLINE_COLUMNS = (
     *("ctr_change_pct", "cpc_change_pct", "cpm_change_pct"),
     *("signal_count", "fatigue_score", "fatigue_grade", "estimated_days_remaining"),
 )
+SORT_COLUMNS = ("fatigue_score", "r7_spend", "running_days", "r7_freq", "ctr_change_pct")
 
 
 @dataclass(frozen=True)
@@ -165,3 +167,24 @@ def fatigue_watchlist(
     return top_lists(fatigue, lists, ["ad_id"]).select(
         "list_name", "place", "ad_id", "measure", "fatigue_grade", first_match(actions, "KEEP").alias("action")
     )
+
+
+@dataclass(frozen=True)
+class FatigueSearch:
+    """Ads of one grade, or any, whose name holds a text, ordered by one of ``SORT_COLUMNS``."""
+
+    grade: str | None = None
+    text: str | None = None
+    sort_by: str = "fatigue_score"
+
+    def __post_init__(self) -> None:
+        if self.sort_by not in SORT_COLUMNS:
+            raise ValueError(f"sort_by must be one of {', '.join(SORT_COLUMNS)}")
+
+
+def fatigue_search(fatigue: DataFrame, search: FatigueSearch) -> DataFrame:
+    """Every matching ad, the worst first: the steepest fall of the click rate, or the highest value of anything else."""
+    filters = {} if search.grade is None else {"fatigue_grade": search.grade}
+    descending = search.sort_by != "ctr_change_pct"
+    wanted = AdSearch(["ad_name"], search.sort_by, search.text or "", filters, descending, null_sorts_as=0)
+    return search_ads(fatigue, wanted)

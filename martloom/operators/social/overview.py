@@ -12,7 +12,7 @@ from martloom.functions.dates import DateRange
 from martloom.functions.ratios import change_pct, settled
 from martloom.functions.rules import row, row_if, rows_that_hold
 from martloom.functions.text import UNKNOWN
-from martloom.operators.metrics import Mean, standard_metrics
+from martloom.operators.metrics import Mean, Ratio, standard_metrics
 from martloom.operators.periods import Period
 from martloom.operators.ranking import highest, top
 from martloom.operators.social.appeals import UNTAGGED
@@ -83,7 +83,10 @@ def creative_leaderboard(
 
 
 def creative_gallery(performance: DataFrame, catalog: DataFrame, period: Period = Period()) -> DataFrame:
-    """A card for every listed ad: its site-measured funnel in a period, 0 without delivery, and the main changes."""
+    """A card for every listed ad: its site-measured funnel in a period, 0 without delivery, and the main changes.
+
+    People reached on different days overlap, so ``reach`` is the best day's. ``frequency`` is weighted by impressions.
+    """
     site = {
         "ga_sessions": "sessions",
         "ga_add_to_cart": "add_to_carts",
@@ -94,11 +97,14 @@ def creative_gallery(performance: DataFrame, catalog: DataFrame, period: Period
     metrics = standard_metrics("spend_krw", "impressions", "clicks", *site.values(), "ctr_pct", "cpc", "cpm", "roas")
     metrics["avg_engagement_sec"] = Mean("ga_avg_engagement_sec")
     current = {name: metric.over(F.col("is_current")) for name, metric in metrics.items()}
+    frequency = Ratio("exposures", "impressions").over(F.col("is_current"))
+    current |= {"reach": F.max(F.when(F.col("is_current"), F.col("reach"))), "frequency": frequency}
     changes = {
         f"{name.split('_')[0]}_change_pct": change_pct(current[name], metrics[name].over(F.col("is_previous")))
         for name in ("spend_krw", "impressions", "ctr_pct", "cpc", "purchases", "roas")
     }
     days = period.mark(performance).withColumnsRenamed(site).fillna(0, "ga_avg_engagement_sec")
+    days = days.withColumn("exposures", F.col("frequency") * F.col("impressions"))
     cards = catalog.select("ad_id", "ad_name", "campaign_name", "adset_name", "effective_status", "image_url")
     return cards.join(days.groupBy("ad_id").agg(*named(current | changes)), "ad_id", "left").fillna(0, list(current))
 

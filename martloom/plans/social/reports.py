@@ -1,8 +1,11 @@
 """Reports on the social-ad marts. They store nothing."""
 
 import logging
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martloom.operators import metrics, periods
 from martloom.operators.ad_search import AdSearch, search_ads
@@ -26,7 +29,12 @@ COMPARED_METRICS = (
     *("spend_krw", "sessions", "purchases", "ga_revenue"),
     *("cpc", "cpa_krw", "roas", "ctr_pct", "session_cvr_pct"),
 )
-ACTIVE_ADS_BY_SPEND = AdSearch(("ad_name",), "spend_krw", filters={"effective_status": "ACTIVE"})
+ACTIVE_STILLS = AdSearch(("ad_name",), "spend_krw", "Still", {"effective_status": "ACTIVE"})
+FATIGUE_SEARCHES = {
+    "all": fatigue.FatigueSearch(),
+    "critical": fatigue.FatigueSearch("CRITICAL", sort_by="ctr_change_pct"),
+    "healthy_stills": fatigue.FatigueSearch("HEALTHY", "Still", "r7_spend"),
+}
 
 
 def _gallery(ws: Workspace) -> DataFrame:
@@ -109,6 +117,22 @@ def fatigue_watchlist(spark: SparkSession, input_dir: str, run: Run = Run()) ->
     return fatigue.fatigue_watchlist(Workspace(spark, input_dir, run).rows(marts.CREATIVE_FATIGUE))
 
 
+def fatigue_search(
+    spark: SparkSession,
+    input_dir: str,
+    run: Run = Run(),
+    searches: Mapping[str, fatigue.FatigueSearch] = FATIGUE_SEARCHES,
+) -> DataFrame:
+    """Named searches of the fatigue mart by grade and ad name, each with every match in its chosen order."""
+    worn = Workspace(spark, input_dir, run).rows(marts.CREATIVE_FATIGUE)
+    ads = materialize(worn.select("ad_id", "ad_name", "fatigue_grade", *fatigue.SORT_COLUMNS))
+    answers = (
+        fatigue.fatigue_search(ads, search).select(F.lit(name).alias("search_name"), "*")
+        for name, search in searches.items()
+    )
+    return reduce(DataFrame.unionByName, answers)
+
+
 def account_overview(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
     """The social account's headline figures for last week against the week before."""
     ws = Workspace(spark, input_dir, run)
@@ -126,9 +150,9 @@ def creative_gallery(spark: SparkSession, input_dir: str, run: Run = Run()) -> D
 
 
 def creative_search(
-    spark: SparkSession, input_dir: str, run: Run = Run(), search: AdSearch = ACTIVE_ADS_BY_SPEND
+    spark: SparkSession, input_dir: str, run: Run = Run(), search: AdSearch = ACTIVE_STILLS
 ) -> DataFrame:
-    """The gallery's ads that match a status and a text, the biggest spenders first."""
+    """All of the gallery's ads that match a status and a text, the biggest spenders first."""
     return search_ads(_gallery(Workspace(spark, input_dir, run)), search)
 
 

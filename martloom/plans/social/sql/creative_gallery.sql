@@ -15,7 +15,9 @@ WITH weeks AS (
         sum(spend_krw) / nullif(sum(clicks), 0) AS cpc,
         sum(spend_krw) * 1000 / nullif(sum(impressions), 0) AS cpm,
         sum(ga_revenue) / nullif(sum(spend_krw), 0) AS roas,
-        avg(coalesce(ga_avg_engagement_sec, 0)) AS avg_engagement_sec
+        avg(coalesce(ga_avg_engagement_sec, 0)) AS avg_engagement_sec,
+        max(reach) AS reach,
+        sum(frequency * impressions) / nullif(sum(impressions), 0) AS frequency
     FROM (SELECT *, (max(event_date) OVER () - event_date) // 7 AS weeks_back FROM {{creative_performance}})
     GROUP BY ALL
 )
@@ -34,6 +36,8 @@ SELECT
     coalesce(c.cpm, 0) AS cpm,
     coalesce(c.roas, 0) AS roas,
     coalesce(c.avg_engagement_sec, 0) AS avg_engagement_sec,
+    coalesce(c.reach, 0) AS reach,
+    coalesce(c.frequency, 0) AS frequency,
     (coalesce(c.spend_krw, 0) - p.spend_krw) * 100 / nullif(p.spend_krw, 0) AS spend_change_pct,
     (coalesce(c.impressions, 0) - p.impressions) * 100 / nullif(p.impressions, 0) AS impressions_change_pct,
     (coalesce(c.ctr_pct, 0) - p.ctr_pct) * 100 / nullif(p.ctr_pct, 0) AS ctr_change_pct,

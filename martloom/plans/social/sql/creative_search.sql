@@ -1,5 +1,4 @@
--- The active ads that spent most.
-SELECT (rank() OVER (ORDER BY spend_krw DESC, ad_id))::INTEGER AS place, *
+-- The active ads with "still" in their name, by spend.
+SELECT (rank() OVER (ORDER BY round(spend_krw, 6) DESC, ad_id))::INTEGER AS place, *
 FROM {{creative_gallery}}
-WHERE effective_status = 'ACTIVE'
-QUALIFY place <= 200
+WHERE effective_status = 'ACTIVE' AND contains(lower(ad_name), 'still')
