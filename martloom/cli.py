@@ -43,6 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--exchange-rate", type=float, default=Run.exchange_rate, help="won per unit of a foreign account currency")
     add("--use-stored-marts", action="store_true", help="read upstream marts from the output folder where they exist")
     add("--max-rules", type=int, default=Run.max_rules, help="most rows that the rule table may hold")
+    add("--model-partitions", type=int, default=Run.model_partitions, help="tasks that share the clustering of buyers")
     add("--landing", help="folder that a stream watches, if not the input folder")
     add("--files-per-batch", type=int, default=Run.files_per_batch, help="most files in one batch of a stream")
     add("--poll-seconds", type=int, help="keep a stream running and look for new files this often")
@@ -66,6 +67,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         exchange_rate=options.exchange_rate,
         use_stored_marts=options.use_stored_marts,
         max_rules=options.max_rules,
+        model_partitions=options.model_partitions,
         landing_dir=options.landing,
         files_per_batch=options.files_per_batch,
         poll_seconds=options.poll_seconds,

@@ -1,5 +1,6 @@
 """K-means groups of buyers by recency, purchase count and revenue."""
 
+import logging
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -12,9 +13,9 @@ from martloom.functions.columns import named, totals
 from martloom.operators.web.sessions import USER, is_event
 from martloom.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 FEATURES = ["recency_days", "frequency", "monetary"]
-BUYERS_PER_PARTITION = 500_000
-MIN_PARTITIONS = 4
 MAX_SEEDS = 10
 
 
@@ -25,17 +26,22 @@ def buyer_features(events: DataFrame, run_date: date) -> DataFrame:
     return purchases.agg(*named(recency_days=recency, frequency=F.count("*")), *totals(monetary="revenue_krw"))
 
 
-def fit_clusters(buyers: DataFrame, k: int = 4, seed: int = 1) -> PipelineModel | None:
-    """Standardize ``buyer_features`` and run k-means until it converges; None without buyers.
+def laid_out(buyers: DataFrame, partitions: int) -> DataFrame:
+    """The buyers, computed once, in a layout that depends on nothing but their ids and the number of partitions.
+
+    K-means samples its starting centres per partition, so this makes a fit repeatable on any cluster.
+    """
+    return materialize(buyers.repartition(partitions, USER).sortWithinPartitions(USER))
+
+
+def fit_clusters(buyers: DataFrame, k: int = 4, seed: int = 1, max_iterations: int = 300) -> PipelineModel | None:
+    """Standardize ``laid_out`` buyers and run k-means until it converges; None without buyers.
 
-    The starting centres are sampled per partition, so the buyers are first laid out in a way that depends on
-    nothing but their content. In the rare case that a cluster ends up empty, the next seed is tried.
+    In the rare case that a cluster ends up empty, the next seed is tried. A fit that falls short is logged.
     """
-    count = buyers.count()
-    if not count:
+    if buyers.isEmpty():
         return None
-    laid_out = buyers.repartition(count // BUYERS_PER_PARTITION + MIN_PARTITIONS, USER).sortWithinPartitions(USER)
-    points = materialize(laid_out.select(*FEATURES))
+    points = buyers.select(*FEATURES)
     scaling = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="unscaled"),
@@ -43,10 +49,15 @@ def fit_clusters(buyers: DataFrame, k: int = 4, seed: int = 1) -> PipelineModel
         ]
     ).fit(points)
     for attempt in range(MAX_SEEDS):
-        kmeans = KMeans(k=k, seed=seed + attempt, initSteps=3, maxIter=300, solver="row").fit(scaling.transform(points))
+        search = KMeans(k=k, seed=seed + attempt, initSteps=3, maxIter=max_iterations, solver="row")
+        kmeans = search.fit(scaling.transform(points))
         filled = sum(size > 0 for size in kmeans.summary.clusterSizes)
         if filled == k or filled == points.distinct().count():
             break
+    else:
+        log.warning("k-means filled only %d of %d clusters after %d seeds", filled, k, MAX_SEEDS)
+    if kmeans.summary.numIter >= max_iterations:
+        log.warning("k-means did not converge in %d iterations", max_iterations)
     return PipelineModel([*scaling.stages, kmeans])
 
 

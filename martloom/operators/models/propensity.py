@@ -1,5 +1,7 @@
 """How much a session looks like one that buys, for retargeting the ones that did not."""
 
+import logging
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
@@ -13,6 +15,8 @@ from martloom.functions.ratios import ratio
 from martloom.operators.web.sessions import any_event, is_event, per_session
 from martloom.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 COUNTS = ("is_new_user", "pageviews", "add_to_cart_events")
 INPUTS = ("device_category", *COUNTS, "engagement_seconds")
 
@@ -36,7 +40,7 @@ def session_features(events: DataFrame) -> DataFrame:
     return per_session(events, [], features)
 
 
-def fit_propensity(sessions: DataFrame) -> PipelineModel | None:
+def fit_propensity(sessions: DataFrame, max_iterations: int = 200) -> PipelineModel | None:
     """An unpenalized logistic regression on ``session_features`` with both classes weighted equally; None if empty.
 
     Sessions with the same inputs and label are folded into one weighted row. The fit is the same, and every
@@ -61,9 +65,14 @@ def fit_propensity(sessions: DataFrame) -> PipelineModel | None:
         StringIndexer(inputCol="device_label", outputCol="device_index", handleInvalid="keep"),
         OneHotEncoder(inputCol="device_index", outputCol="device_flags"),
         VectorAssembler(inputCols=["device_flags", *COUNTS, "filled_seconds"], outputCol="features"),
-        LogisticRegression(labelCol="is_purchase", weightCol="weight", family="binomial", maxIter=200, tol=1e-7),
+        LogisticRegression(
+            labelCol="is_purchase", weightCol="weight", family="binomial", maxIter=max_iterations, tol=1e-7
+        ),
     ]
-    return Pipeline(stages=stages).fit(examples.withColumn("weight", copies / class_size * size / 2))
+    model = Pipeline(stages=stages).fit(examples.withColumn("weight", copies / class_size * size / 2))
+    if model.stages[-1].summary.totalIterations >= max_iterations:
+        log.warning("the propensity model did not converge in %d iterations", max_iterations)
+    return model
 
 
 def purchase_propensity(sessions: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -4,8 +4,10 @@ import numpy as np
 import pandas as pd
 
 MAX_LAGS = 3
-MIN_DAYS_FOR_TREND = 14
-MIN_DAYS_FOR_SEASON = 28
+# Ridge penalties to choose from, in days of evidence that a term is zero.
+PENALTIES = (1e6, 100, 10, 1, 0.1, 1e-3, 1e-9)
+# The share of flagged days is limited over this many days at least, since a few days say little about a rate.
+FLAG_RATE_DAYS = 60
 
 MODEL_SCHEMA = (
     "series string, first_date date, level double, slope double, holiday_effect double, "
@@ -19,30 +21,45 @@ def _outlier_limit(residuals: np.ndarray) -> float:
     return 3 * max(np.quantile(sizes, 0.9) / 1.645, sizes.mean() * np.sqrt(np.pi / 2), np.finfo(float).tiny)
 
 
-def _robust_regression(terms: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Huber regression by reweighted least squares, so that the days to be flagged do not bend the baseline."""
+def _ridge(terms: np.ndarray, values: np.ndarray, penalty: float) -> tuple[float, np.ndarray, float]:
+    """Leave-one-out error, coefficients and effective number of terms. The first term, the level, is not penalized."""
+    penalties = np.diag([0.0, *[penalty] * (terms.shape[1] - 1)])
+    solver = np.linalg.solve(terms.T @ terms + penalties, terms.T)
+    coefficients, leverage = solver @ values, np.einsum("ij,ji->i", terms, solver)
+    left_out = (values - terms @ coefficients) / np.maximum(1 - leverage, 1e-12)
+    return np.sum(left_out**2), coefficients, leverage.sum()
+
+
+def _robust_regression(terms: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, float]:
+    """Huber regression by reweighted least squares, so that the days to be flagged do not bend the baseline.
+
+    The penalty is the one that predicts left-out days best. It shrinks the terms away if the days cannot support them.
+    """
     weights = np.ones(len(values))
     for _ in range(10):
-        coefficients = np.linalg.lstsq(terms * weights[:, None], values * weights)[0]
+        fits = (_ridge(terms * weights[:, None], values * weights, penalty) for penalty in PENALTIES)
+        _, coefficients, used_terms = min(fits, key=lambda fit: fit[0])
         residuals = values - terms @ coefficients
         limit = _outlier_limit(residuals)
         weights = np.sqrt(limit / np.maximum(np.abs(residuals), limit))
-    return coefficients
+    return coefficients, used_terms
 
 
-def _autoregression(residuals: np.ndarray, max_lags: int) -> tuple[np.ndarray, np.ndarray]:
-    """Weights of the previous days' residuals, their number chosen by AIC, and what they predict for each day."""
+def _autoregression(residuals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of the previous days' residuals, their number chosen by AICc, and what they predict for each day."""
     days = len(residuals)
     lagged = np.column_stack([np.r_[np.zeros(lag), residuals][:days] for lag in range(1, MAX_LAGS + 1)])
     fits = []
-    for order in range(max_lags + 1):
+    for order in range(MAX_LAGS + 1):
         weights = np.linalg.lstsq(lagged[:, :order], residuals)[0]
-        fits.append((weights, lagged[:, :order] @ weights))
-    return min(fits, key=lambda fit: np.sum((residuals - fit[1]) ** 2) * np.exp(2 * len(fit[0]) / days))
+        predicted = lagged[:, :order] @ weights
+        criterion = np.sum((residuals - predicted) ** 2) * np.exp(2 * (order + 1) / max(days - order - 2, 0.1))
+        fits.append((criterion, weights, predicted))
+    return min(fits, key=lambda fit: fit[0])[1:]
 
 
 def fit_series(days: pd.DataFrame, z_score: float, max_flagged_share: float) -> pd.DataFrame:
-    """The model row of one series. Terms that so few days cannot support stay 0.
+    """The model row of one series. Series of every length get the same terms.
 
     Sparse revenue is far from normal, so ``sigma`` is widened where a range of ``z_score`` sigmas would otherwise
     leave out more than ``max_flagged_share`` of the days.
@@ -50,20 +67,17 @@ def fit_series(days: pd.DataFrame, z_score: float, max_flagged_share: float) ->
     days = days.sort_values("event_date")
     typical, count = days["actual_revenue"].median(), len(days)
     revenue = days["actual_revenue"].to_numpy() - typical
-    seasonal = count >= MIN_DAYS_FOR_SEASON
-    trend = np.arange(count) * (count >= MIN_DAYS_FOR_TREND)
-    weekdays = np.eye(7)[days["weekday"]] * seasonal
-    terms = np.column_stack([np.ones(count), trend, days["is_holiday"].to_numpy() * seasonal, weekdays])
+    terms = np.column_stack([np.ones(count), np.arange(count), days["is_holiday"], np.eye(7)[days["weekday"]]])
 
-    coefficients = _robust_regression(terms, revenue)
+    coefficients, used_terms = _robust_regression(terms, revenue)
     residuals = revenue - terms @ coefficients
     limit = _outlier_limit(residuals)
-    lag_weights, carried_over = _autoregression(np.clip(residuals, -limit, limit), MAX_LAGS * seasonal)
+    lag_weights, carried_over = _autoregression(np.clip(residuals, -limit, limit))
 
     errors = np.sort(np.abs(residuals - carried_over))
-    freedom = max(count - np.linalg.matrix_rank(terms) - len(lag_weights), 1)
-    spread = np.sqrt(np.sum(np.minimum(errors, limit) ** 2) / freedom)
-    widened = errors[count - 1 - int(count * max_flagged_share)] / z_score
+    spread = np.sqrt(np.sum(np.minimum(errors, limit) ** 2) / max(count - used_terms - len(lag_weights), 1))
+    may_flag = int(max(count, FLAG_RATE_DAYS) * max_flagged_share)
+    widened = errors[: max(count - may_flag, 0)].max(initial=0) / z_score
     # A perfectly explained series must not be flagged for rounding errors. A constant one has none.
     rounding_margin = 1e-7 * np.ptp(revenue)
     level, slope, holiday_effect, *weekday_effects = coefficients

@@ -36,7 +36,7 @@ def _anomalies(ws: Workspace, model_name: str, by_source: bool) -> DataFrame:
 
 
 def _clusters(ws: Workspace) -> DataFrame:
-    buyers = materialize(clusters.buyer_features(ws.model_events, ws.run_date))
+    buyers = clusters.laid_out(clusters.buyer_features(ws.model_events, ws.run_date), ws.run.model_partitions)
     return clusters.user_clusters(buyers, _stored(ws, "user_clusters", clusters.fit_clusters(buyers)))
 
 

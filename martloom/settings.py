@@ -22,6 +22,7 @@ class Run:
         exchange_rate: Won per unit of a foreign ad-account currency.
         use_stored_marts: Read upstream marts that an earlier run left in ``output_dir`` instead of deriving them.
         max_rules: Most rows that ``lookup_rules`` may hold. They become literals in the plans; more are an error.
+        model_partitions: Tasks that share the clustering of buyers; allow one per million. It also seeds the fit.
         landing_dir: Folder that streams watch for new files; the input folder by default.
         files_per_batch: Most files that a stream takes in one batch.
         poll_seconds: How often a stream looks for new files. Without it, a stream ends once it has caught up.
@@ -34,6 +35,7 @@ class Run:
     exchange_rate: float = WON_PER_DOLLAR
     use_stored_marts: bool = False
     max_rules: int = 10_000
+    model_partitions: int = 8
     landing_dir: str | None = None
     files_per_batch: int = 1000
     poll_seconds: int | None = None
