@@ -47,7 +47,7 @@ class Warehouse:
         """Whether the table was written completely; its schema file is the last thing to appear."""
         return self._files.exists(f"{self.path(table)}/{_SCHEMA}")
 
-    def _claim(self, table: Table) -> str:
+    def claim(self, table: Table) -> str:
         """The table's path, after making sure that it is not somebody else's folder."""
         path, claim = self.path(table), f"{self.root}/_tables/{table.name}"
         if not self._files.exists(claim):
@@ -62,7 +62,7 @@ class Warehouse:
         The data is written once, and a failure at any point leaves the previous version where it was. After the switch
         that version lies under ``_replaced``.
         """
-        path, files = self._claim(table), self._files
+        path, files = self.claim(table), self._files
         with files.work_folder(f"{self.root}/_incoming", "") as folder:
             write(f"{folder}/new")
             previous = f"{self.root}/_replaced/{table.name}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
