@@ -1,19 +1,31 @@
 """Setting one period of any daily mart against an earlier one."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from datetime import date
+from dataclasses import dataclass, replace
+from datetime import date, timedelta
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martloom.functions.columns import named, or_zero, sums
+from martloom.functions.dates import DateRange
 from martloom.functions.ratios import percent, settled
 from martloom.functions.rules import first_match, row
 from martloom.operators.joins import single_row
 from martloom.operators.metrics import Metric
 
 
+def latest_dates(rows: DataFrame, count: int, likely: DateRange = DateRange()) -> list[date]:
+    """Up to ``count`` of the latest ``event_date`` values, newest first.
+
+    If they all lie on or after ``likely.first``, earlier partitions are not even looked at.
+    """
+    dates = rows.select("event_date").dropna().where(DateRange(likely.first).holds()).distinct()
+    found = [day for (day,) in dates.orderBy(F.desc("event_date")).take(count)]
+    return latest_dates(rows, count) if len(found) < count and likely.first else found
+
+
 @dataclass(frozen=True)
 class Period:
     """Some days of a mart, and as many earlier days to compare them with.
@@ -29,18 +41,32 @@ class Period:
     end: date | None = None
     shift: int | None = None
 
+    def anchored(self, mart: DataFrame, likely: DateRange = DateRange()) -> Self:
+        """The period with a fixed end. Any will do for a mart without rows."""
+        return self if self.end else replace(self, end=max(latest_dates(mart, 1, likely), default=date(1970, 1, 1)))
+
+    @property
+    def current_days(self) -> DateRange:
+        return DateRange.through_today(self.end, self.days - 1)
+
+    @property
+    def previous_days(self) -> DateRange:
+        return DateRange.through_today(self.end - timedelta(self.shift or self.days), self.days - 1)
+
     def mark(self, mart: DataFrame) -> DataFrame:
-        """The rows of either period, with the flags ``is_current`` and ``is_previous``."""
-        end = F.lit(self.end) if self.end else mart.agg(F.max("event_date")).scalar()
-        shift = self.shift or self.days
-        age = F.col("_age")
-        flags = {"is_current": age.between(0, self.days - 1), "is_previous": age.between(shift, shift + self.days - 1)}
-        marked = mart.withColumn("_age", F.datediff(end, "event_date")).withColumns(flags).drop("_age")
+        """The rows of either period, with the flags ``is_current`` and ``is_previous``.
+
+        The dates are literals, so a scan skips all other days.
+        """
+        period = self.anchored(mart)
+        current, previous = period.current_days, period.previous_days
+        spanned = mart.where(DateRange(previous.first, current.last).holds())
+        marked = spanned.withColumns({"is_current": current.holds(), "is_previous": previous.holds()})
         return marked.where(F.col("is_current") | F.col("is_previous"))
 
     def current(self, mart: DataFrame) -> DataFrame:
         """The rows of the current period."""
-        return self.mark(mart).where("is_current").drop("is_current", "is_previous")
+        return mart.where(self.anchored(mart).current_days.holds())
 
 
 def period_compare(
@@ -81,6 +107,7 @@ def period_overlay(mart: DataFrame, by: Sequence[str], measures: Sequence[str],
 
     Days are paired by their position among the dates that the mart has in each period, and gaps are filled with 0.
     """
+    period = period.anchored(mart)
     daily = period.mark(mart).groupBy(*by, "event_date").agg(*sums(*measures))
     # A group's map has one entry per day of the two periods.
     by_day = F.map_from_entries(F.collect_list(F.struct("event_date", F.struct(*measures))))

@@ -17,6 +17,7 @@ from martloom.operators.search.keywords import KeywordRules
 from martloom.operators.search.performance import SEARCH, recent_stats, search_sums
 from martloom.sources.scratch import materialize
 
+CAMPAIGN_DAYS = 90
 FIGURES = ("impressions", "clicks", "cost_krw", "conversions", "revenue")
 COMPARED = ("cost_krw", "revenue", "roas", "impressions", "clicks", "ctr_pct", "cpc_krw", "conversions", "cvr_pct")
 
@@ -41,7 +42,7 @@ class DiagnosisLimits:
     cheaper_clicks: float = 10
 
 
-def campaign_days(stats: DataFrame, run_date: date, days: int = 90) -> DataFrame:
+def campaign_days(stats: DataFrame, run_date: date, days: int = CAMPAIGN_DAYS) -> DataFrame:
     """Daily sums of each named campaign: the small table that the campaign reports start from."""
     named_campaigns = recent_stats(stats, run_date, days).where(F.col("campaign_name") != "")
     return named_campaigns.groupBy("campaign_name", "campaign_type", "event_date").agg(*search_sums())
@@ -170,7 +171,7 @@ def campaign_compare(rollup: DataFrame, pairs: DataFrame, moved_share: float = 0
     )
 
 
-def campaign_type_scorecard(stats: DataFrame, run_date: date, days: int = 90, size: int = 5) -> DataFrame:
+def campaign_type_scorecard(stats: DataFrame, run_date: date, days: int = CAMPAIGN_DAYS, size: int = 5) -> DataFrame:
     """Totals of each campaign type, with the names of its best-selling campaigns."""
     recent = recent_stats(stats, run_date, days)
     campaigns = materialize(recent.groupBy("campaign_type", "campaign_name").agg(*search_sums()))

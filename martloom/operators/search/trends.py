@@ -17,7 +17,7 @@ from martloom.functions.efficiency import Efficiency
 from martloom.functions.ratios import change_pct, ratio, rounded, settled
 from martloom.functions.rules import band, first_match
 from martloom.functions.text import is_blank
-from martloom.operators.periods import Period
+from martloom.operators.periods import Period, latest_dates
 from martloom.operators.ranking import leader
 from martloom.operators.search.performance import RoasBands
 
@@ -42,6 +42,12 @@ def _all_device_sums(stats: DataFrame, keys: Sequence[str], *more: Column) -> Da
     return stats.where(is_blank("device")).groupBy("event_date", *keys).agg(*figures, *more)
 
 
+def without_keywords(stats: DataFrame) -> DataFrame:
+    """The statistics summed per campaign, day and device. All account and campaign figures follow from these rows."""
+    keys = "event_date", "campaign_id", "campaign_name", "campaign_type", "device"
+    return stats.groupBy(*keys).agg(*sums("impressions", "clicks", "cost_krw", "conversions", "conversion_value"))
+
+
 def _earlier(value: ColumnOrName, steps: int, series: Sequence[str], by_calendar: bool) -> Column:
     """The value some rows or days back. A series has one row per day, so the calendar bounds its window."""
     days = Window.partitionBy(*series).orderBy(F.unix_date("event_date"))
@@ -138,8 +144,11 @@ def keyword_trend(series: DataFrame, trend_pct: float = 15) -> DataFrame:
     )
 
 
-def search_weekly_insights(stats: DataFrame, status_pct: float = 15) -> DataFrame:
-    """One row: the seven days up to the latest date against the seven before, and the campaigns that moved most."""
+def search_weekly_insights(stats: DataFrame, status_pct: float = 15, likely: DateRange = DateRange()) -> DataFrame:
+    """One row: the seven days up to the latest date against the seven before, and the campaigns that moved most.
+
+    The latest date is looked for among the ``likely`` days first.
+    """
     sources = {
         "cost": "cost_krw",
         "revenue": "conversion_value",
@@ -153,7 +162,8 @@ def search_weekly_insights(stats: DataFrame, status_pct: float = 15) -> DataFram
         for figure, source in sources.items()
         for week, flag in weeks.items()
     }
-    fortnight = Period().mark(stats).where(is_blank("device"))
+    report_date = max(latest_dates(stats, 1, likely), default=None)
+    fortnight = Period(end=report_date).mark(stats).where(is_blank("device"))
     campaigns = fortnight.groupBy("campaign_name", "campaign_type").agg(*named(weekly))
 
     cost, previous_cost = or_zero("recent_7d_cost"), or_zero("prev_7d_cost")
@@ -181,7 +191,7 @@ def search_weekly_insights(stats: DataFrame, status_pct: float = 15) -> DataFram
     ]
     account = campaigns.agg(*sums(*weekly), *named(standouts)).withColumns(returns)
     return account.select(
-        stats.agg(F.max("event_date")).scalar().alias("report_date"),
+        F.lit(report_date).cast("date").alias("report_date"),
         *weekly,
         *returns,
         *named({f"{name}_change_pct": rounded(change, 1) for name, change in changes.items()}),

@@ -13,19 +13,20 @@ from martloom.operators.metrics import aggregate_levels, metric_rollup, standard
 from martloom.operators.periods import Period
 from martloom.operators.ranking import top
 from martloom.operators.web.sessions import (
+    SALES,
     SESSION,
     USER,
     audience,
     distinct_session_ids,
-    event_counts,
-    per_session,
-    purchased,
+    event_facts,
+    folded,
     sales_rates,
     traffic,
 )
 from martloom.sources.scratch import materialize
 from martloom.sources.tables import in_final_shards
 
+DEMOGRAPHIC_KEYS = ("event_date", "age_bracket", "gender", "country", "region", "device")
 INTEREST_TYPES = {"affinity_category": "affinity", "in_market_segment": "in_market", "life_event": "life_event"}
 DEMOGRAPHIC_CUTS = {
     "age": ["age_bracket"],
@@ -36,21 +37,23 @@ DEMOGRAPHIC_CUTS = {
 }
 
 
-def site_demographics(events: DataFrame, run_date: date, days: int = 30) -> DataFrame:
-    """Daily traffic and sales in won by age, gender, place and device."""
+def profile_facts(events: DataFrame, run_date: date, days: int = 30) -> DataFrame:
+    """What the demographic and interest marts need of each event of the last days, with revenue in won."""
     recent = events.where(in_final_shards(DateRange.through_yesterday(run_date, days)))
-    keys = ["event_date", "age_bracket", "gender", "country", "region", "device"]
-    measures = event_counts("add_to_carts", "purchases") | {"revenue": purchased("revenue_krw")}
-    totals = traffic(recent, keys, distinct_session_ids(), measures)
+    return recent.withColumns(event_facts("revenue_krw")).select(*DEMOGRAPHIC_KEYS, *INTEREST_TYPES, *SESSION, *SALES)
+
+
+def site_demographics(facts: DataFrame) -> DataFrame:
+    """Daily traffic and sales of ``profile_facts`` by age, gender, place and device."""
+    totals = traffic(facts, DEMOGRAPHIC_KEYS, distinct_session_ids(), SALES)
     return totals.withColumns(sales_rates()).withColumnRenamed("device", "device_category")
 
 
-def interest_affinity(events: DataFrame, run_date: date, days: int = 30) -> DataFrame:
-    """Daily traffic and sales in won per interest. Every event counts once under each of the three interest types."""
-    recent = events.where(in_final_shards(DateRange.through_yesterday(run_date, days)))
-    types = list(INTEREST_TYPES.values())
-    measures = event_counts("purchases") | {"revenue": purchased("revenue_krw")}
-    sessions = per_session(recent.withColumnsRenamed(INTEREST_TYPES), ["event_date", *types], measures)
+def interest_affinity(facts: DataFrame) -> DataFrame:
+    """Daily traffic and sales of ``profile_facts`` per interest. An event counts once under each of the three types."""
+    types, measures = list(INTEREST_TYPES.values()), ["purchases", "revenue"]
+    interests = facts.withColumnsRenamed(INTEREST_TYPES).select("event_date", *types, *SESSION, *measures)
+    sessions = folded(interests, measures)
     stacked = sessions.unpivot(["event_date", *SESSION, *measures], types, "interest_type", "interest_value")
     keys = ["event_date", "interest_type", "interest_value"]
     totals = audience(stacked, keys, distinct_session_ids(), *sums(*measures))

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martloom.functions.columns import named, sums, total_if
+from martloom.functions.columns import named, or_zero, sums, total_if
 from martloom.functions.ratios import percent, ratio, rounded
 
 USER = "user_pseudo_id"
@@ -18,6 +18,7 @@ SESSION = (USER, "session_id")
 CHANNEL = ("source", "medium", "campaign")
 
 SHOPPING_STEPS = ("pdp_views", "add_to_carts", "checkouts", "purchases")
+SALES = ("add_to_carts", "purchases", "revenue")
 _COUNTED_EVENTS = {
     "page_views": "page_view",
     "pdp_views": "view_item",
@@ -66,9 +67,30 @@ def audience(sessions: DataFrame, keys: Sequence[str], session_count: Column, *a
     return sessions.groupBy(*keys).agg(*named(users=F.count_distinct(USER), sessions=session_count), *aggregates)
 
 
-def traffic(events: DataFrame, keys: Sequence[str], session_count: Column, measures: Mapping[str, Column]) -> DataFrame:
-    """Users, sessions and additive event measures per keys."""
-    return audience(per_session(events, keys, measures), keys, session_count, *sums(*measures))
+def event_facts(revenue: str) -> dict[str, Column]:
+    """What a single event adds to the shopping steps and, from the given column, to ``revenue``."""
+    steps = {step: is_event(_COUNTED_EVENTS[step]).cast("long") for step in SHOPPING_STEPS}
+    return steps | {"revenue": if_purchased(revenue)}
+
+
+def if_purchased(amount: str) -> Column:
+    return or_zero(F.when(is_event("purchase"), F.col(amount)))
+
+
+def folded(facts: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The same facts in fewer rows: those that agree in everything but their measures are added up."""
+    return facts.groupBy(*facts.drop(*measures).columns).agg(*sums(*measures))
+
+
+def traffic(facts: DataFrame, keys: Sequence[str], session_count: Column, measures: Sequence[str]) -> DataFrame:
+    """Users, sessions and summed measures per keys, from facts of single events or ``folded`` ones."""
+    return audience(folded(facts.select(*keys, *SESSION, *measures), measures), keys, session_count, *sums(*measures))
+
+
+def visits_and_purchases(events: DataFrame) -> DataFrame:
+    """The few events and columns that cohorts, buyer scores and attribution read."""
+    columns = USER, "event_name", "event_time", "local_date", *CHANNEL, "revenue_usd"
+    return events.where(is_event("session_start", "purchase")).select(*columns)
 
 
 def sales_rates() -> dict[str, Column]:

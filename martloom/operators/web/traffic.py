@@ -10,11 +10,14 @@ from martloom.functions.dates import DateRange, local_date, local_hour
 from martloom.functions.ratios import percent, ratio, rounded
 from martloom.operators.web.sessions import (
     CHANNEL,
+    SALES,
+    SESSION,
     SHOPPING_STEPS,
     USER,
-    audience,
     event_counts,
+    event_facts,
     identified_sessions,
+    if_purchased,
     per_session,
     purchased,
     sales_rates,
@@ -25,27 +28,31 @@ from martloom.sources.tables import in_final_shards
 
 KPI_KEYS = ("event_date", *CHANNEL, "device", "country")
 KPI_MEASURES = (*SHOPPING_STEPS, "revenue", "units_sold")
+ROLLUP_DAYS = 90
 
 
-def kpi_sessions(events: DataFrame) -> DataFrame:
-    """The daily KPI measures per session. Parts of a session from different batches can be added up."""
-    measures = event_counts(*SHOPPING_STEPS) | {"revenue": purchased("revenue_usd"), "units_sold": purchased("units")}
-    return per_session(events.withColumn("event_date", F.col("local_date")), KPI_KEYS, measures)
+def traffic_facts(events: DataFrame, time_zone: str = SHOP_TIME_ZONE) -> DataFrame:
+    """What the KPI, visitor-type and hour marts need of each event, dated locally and with revenue in dollars.
+
+    A visitor is new on the local day of the first touch, or without one.
+    """
+    returning = local_date("first_touch_time", time_zone) != F.col("local_date")
+    return events.withColumn("event_date", F.col("local_date")).select(
+        *(*KPI_KEYS, *SESSION),
+        F.when(returning, "returning").otherwise("new").alias("user_type"),
+        local_hour("event_time", time_zone).alias("hour_of_day"),
+        *named(event_facts("revenue_usd"), units_sold=if_purchased("units")),
+    )
 
 
-def kpi_from_sessions(sessions: DataFrame) -> DataFrame:
-    """Finish the daily KPIs from ``kpi_sessions``."""
+def daily_kpi(facts: DataFrame) -> DataFrame:
+    """Shop KPIs per day, channel, device and country of ``traffic_facts``."""
     abandonment = percent(F.col("add_to_carts") - F.col("purchases"), "add_to_carts")
-    totals = audience(sessions, KPI_KEYS, identified_sessions(), *sums(*KPI_MEASURES))
+    totals = traffic(facts, KPI_KEYS, identified_sessions(), KPI_MEASURES)
     return totals.withColumns(sales_rates() | {"cart_abandonment_pct": rounded(abandonment, 2)})
 
 
-def daily_kpi(events: DataFrame) -> DataFrame:
-    """Shop KPIs per local day, channel, device and country, with revenue in dollars."""
-    return kpi_from_sessions(kpi_sessions(events))
-
-
-def daily_kpi_rollup(kpi: DataFrame, run_date: date, days: int = 90) -> DataFrame:
+def daily_kpi_rollup(kpi: DataFrame, run_date: date, days: int = ROLLUP_DAYS) -> DataFrame:
     """Shop-wide daily KPIs from the ``daily_kpi`` mart.
 
     A user or session counts once per mart row it is in. Abandonment is measured against checkouts here, not carts.
@@ -59,23 +66,17 @@ def daily_kpi_rollup(kpi: DataFrame, run_date: date, days: int = 90) -> DataFram
     )
 
 
-def new_vs_returning(events: DataFrame, time_zone: str = SHOP_TIME_ZONE) -> DataFrame:
-    """Daily traffic and sales by visitor type: new on the local day of the first touch, or without one."""
-    returning = local_date("first_touch_time", time_zone) != F.col("local_date")
-    typed = events.withColumns(
-        {"event_date": F.col("local_date"), "user_type": F.when(returning, "returning").otherwise("new")}
-    )
-    measures = event_counts(*SHOPPING_STEPS) | {"revenue": purchased("revenue_usd")}
-    totals = traffic(typed, ["event_date", "user_type"], identified_sessions(), measures)
+def new_vs_returning(facts: DataFrame) -> DataFrame:
+    """Daily traffic and sales of ``traffic_facts`` by visitor type."""
+    totals = traffic(facts, ["event_date", "user_type"], identified_sessions(), [*SHOPPING_STEPS, "revenue"])
     return totals.withColumns(sales_rates() | {"sessions_per_user": rounded(ratio("sessions", "users"), 2)})
 
 
-def time_heatmap(events: DataFrame, time_zone: str = SHOP_TIME_ZONE) -> DataFrame:
-    """Traffic and sales per local weekday (1 is Sunday) and hour. A session counts in every cell it touches."""
-    cell = {"day_of_week_num": F.dayofweek("local_date"), "hour_of_day": local_hour("event_time", time_zone)}
-    measures = event_counts("add_to_carts", "purchases") | {"revenue": purchased("revenue_usd")}
+def time_heatmap(facts: DataFrame) -> DataFrame:
+    """``traffic_facts`` per weekday (1 is Sunday) and hour. A session counts in every cell it touches."""
+    cells = facts.withColumn("day_of_week_num", F.dayofweek("event_date"))
     weekdays = F.lit(["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"])
-    return traffic(events.withColumns(cell), list(cell), identified_sessions(), measures).select(
+    return traffic(cells, ["day_of_week_num", "hour_of_day"], identified_sessions(), SALES).select(
         "day_of_week_num",
         F.element_at(weekdays, F.col("day_of_week_num")).alias("day_of_week"),
         *("hour_of_day", "users", "sessions", "add_to_carts", "purchases"),

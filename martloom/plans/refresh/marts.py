@@ -1,7 +1,8 @@
 """Rebuilding groups of marts. Each job returns one row per table: its name, OK or FAILED, and its stored rows."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,23 +20,22 @@ from martloom.settings import Run
 
 log = logging.getLogger(__name__)
 
+COST_COLUMNS = ("spend_krw", "cost_krw", "cost_30d", "life_spend")
+# Eight site marts are built from these three passes over the events, which are not stored themselves.
+SHARED_SCANS = (web.TRAFFIC_FACTS, web.PROFILE_FACTS, web.VISITS_AND_PURCHASES)
+
 # Each refresh is a sequence of steps. A mart reads only marts of earlier steps.
 NIGHTLY = (
+    [*SHARED_SCANS, web.CHANNEL_DEEP, web.FUNNEL_DROPOFF, web.ENGAGEMENT_TIERS, web.REFERRAL_CHANNELS],
     [
-        web.CHANNEL_DEEP,
         web.MULTI_TOUCH_ATTRIBUTION,
         web.DAILY_KPI,
-        web.FUNNEL_DROPOFF,
         web.COHORT_RETENTION,
         web.USER_RFM,
         web.NEW_VS_RETURNING,
         web.TIME_HEATMAP,
-        web.ENGAGEMENT_TIERS,
-        web.REFERRAL_CHANNELS,
         web.SITE_DEMOGRAPHICS,
         web.INTEREST_AFFINITY,
-    ],
-    [
         social.CHANNEL_WITH_SPEND,
         social.CREATIVE_PLACEMENT,
         search.SEARCH_PERFORMANCE,
@@ -64,23 +64,45 @@ MARKET = (
 MODELS = ([web.USER_RFM, models.REVENUE_ANOMALIES, models.USER_CLUSTERS, models.PURCHASE_PROPENSITY],)
 
 
-def refresh(ws: Workspace, steps: Sequence[Sequence[Mart]]) -> DataFrame:
+def cost_of(rows: DataFrame) -> Column:
+    """What each row of a table cost in advertising, under whichever name the table has that; null if it has none."""
+    costs = (name for name in COST_COLUMNS if name in rows.columns)
+    return F.coalesce(*costs, F.lit(None)).cast("double")
+
+
+def attempt(name: str, store: Callable[[], DataFrame], cost: Callable[[DataFrame], Column] = cost_of) -> Column:
+    """Store one table and describe it as read back. A failure is logged and reported, not raised."""
+    try:
+        stored = store()
+        status, (count, total) = "OK", stored.agg(F.count("*"), F.sum(cost(stored))).first()
+        log.info("%s: %d rows", name, count)
+    except Exception:
+        status, count, total = "FAILED", None, None
+        log.exception("%s failed", name)
+    figures = {"row_count": F.lit(count).cast("long"), "total_cost": F.lit(total).cast("double")}
+    return row(table_name=name, status=status, **figures)
+
+
+def rebuild(ws: Workspace, steps: Sequence[Sequence[Mart]]) -> list[Column]:
     """Store the marts step by step. One that fails is logged and keeps its previous version; the others go on.
 
     A mart whose input failed derives that input again within its own plan, so it never reads a stale version.
     """
 
-    def rebuild(mart: Mart) -> Column:
+    def build(mart: Mart) -> Column | None:
+        if mart not in SHARED_SCANS:
+            return attempt(mart.table.name, partial(ws.store, mart))
         try:
-            status, count = "OK", ws.store(mart).count()
-            log.info("%s: %d rows", mart.table.name, count)
+            ws.shared(mart)
         except Exception:
-            status, count = "FAILED", None
-            log.exception("%s failed", mart.table.name)
-        return row(table_name=mart.table.name, status=status, row_count=F.lit(count).cast("long"))
+            log.warning("%s could not be shared; each of its marts derives it", mart.table.name, exc_info=True)
+        return None
+
+    return [outcome for step in steps for outcome in ws.side_by_side(build, step) if outcome is not None]
 
-    outcomes = [outcome for step in steps for outcome in ws.side_by_side(rebuild, step)]
-    return ws.spark.tvf.inline(F.array(*outcomes))
+
+def refresh(ws: Workspace, steps: Sequence[Sequence[Mart]]) -> DataFrame:
+    return ws.spark.tvf.inline(F.array(*rebuild(ws, steps))).drop("total_cost")
 
 
 def nightly_mart_refresh(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:

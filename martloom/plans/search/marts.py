@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martloom.functions.dates import DateRange
 from martloom.operators.search import performance, trends
 from martloom.plans.web.marts import CHANNEL_DEEP
 from martloom.plans.workspace import Mart, Workspace
@@ -34,7 +35,7 @@ KEYWORD_TREND = Mart(
 )
 SEARCH_WEEKLY_INSIGHTS = Mart(
     Table("search_weekly_insights"),
-    lambda ws: trends.search_weekly_insights(ws.current("search_stats")),
+    lambda ws: trends.search_weekly_insights(ws.current("search_stats"), likely=DateRange.since(ws.run_date, 7)),
 )
 
 

@@ -1,15 +1,21 @@
 """Reports on the search-ad statistics and marts. They store nothing."""
 
+from collections.abc import Callable
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
-from martloom.operators.search import advice, campaigns, keywords
+from martloom.functions.dates import DateRange
+from martloom.functions.text import is_blank
+from martloom.operators.periods import latest_dates
+from martloom.operators.search import advice, campaigns, keywords, trends
 from martloom.plans.search.marts import (
     KEYWORD_GRADES,
     SEARCH_CAMPAIGN_TYPE,
     SEARCH_DAILY_COMPARISON,
     SEARCH_WEEKLY_INSIGHTS,
 )
-from martloom.plans.workspace import Workspace
+from martloom.plans.workspace import Mart, Workspace
 from martloom.settings import Run
 from martloom.sources.scratch import materialize
 
@@ -22,8 +28,37 @@ def _rollup(ws: Workspace) -> DataFrame:
     return campaigns.campaign_rollup(_campaign_days(ws))
 
 
-def _briefing_marts(ws: Workspace) -> list[DataFrame]:
-    return [ws.rows(mart) for mart in (SEARCH_DAILY_COMPARISON, KEYWORD_GRADES, SEARCH_WEEKLY_INSIGHTS)]
+class _Briefing:
+    """What the account briefings read: the stored marts or, failing those, one shared aggregate of recent statistics.
+
+    They look at the last 14 reported days, and at all that ``reach`` covers.
+    """
+
+    REPORTED_DAYS = 14
+
+    def __init__(self, ws: Workspace, reach: DateRange) -> None:
+        self._ws, self._reach = ws, reach
+
+    @cached_property
+    def stats(self) -> DataFrame:
+        stats, first = self._ws.current("search_stats"), self._reach.first
+        if first:
+            likely = DateRange.since(self._ws.run_date, 2 * self.REPORTED_DAYS)
+            reported = latest_dates(stats.where(is_blank("device")), self.REPORTED_DAYS, likely)
+            first = min(first, reported[-1]) if len(reported) == self.REPORTED_DAYS else None
+        return materialize(trends.without_keywords(stats.where(DateRange(first).holds())))
+
+    def rows(self, mart: Mart, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return self._ws.rows(mart) if self._ws.has(mart) else derive(self.stats)
+
+    def daily_and_keywords(self) -> tuple[DataFrame, DataFrame]:
+        return self.rows(SEARCH_DAILY_COMPARISON, trends.search_daily_comparison), self._ws.rows(KEYWORD_GRADES)
+
+    def weekly(self) -> DataFrame:
+        return self.rows(SEARCH_WEEKLY_INSIGHTS, trends.search_weekly_insights)
+
+    def campaign_days(self) -> DataFrame:
+        return campaigns.campaign_days(self.stats, self._ws.run_date)
 
 
 def campaign_rollup(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
@@ -75,22 +110,26 @@ def keyword_movers(spark: SparkSession, input_dir: str, run: Run = Run()) -> Dat
 
 def search_summary(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
     """A one-row briefing: the latest day, the last week against the one before, keywords and campaigns."""
-    return advice.search_summary(*_briefing_marts(Workspace(spark, input_dir, run)))
+    briefing = _Briefing(Workspace(spark, input_dir, run), DateRange(run.run_date))
+    return advice.search_summary(*briefing.daily_and_keywords(), briefing.weekly())
 
 
 def search_action_plan(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
     """Next week's search-ad actions, with their priority."""
-    ws = Workspace(spark, input_dir, run)
-    return advice.search_action_plan(*_briefing_marts(ws), ws.rows(SEARCH_CAMPAIGN_TYPE))
+    # Campaign types are compared over all history.
+    briefing = _Briefing(Workspace(spark, input_dir, run), DateRange())
+    types = briefing.rows(SEARCH_CAMPAIGN_TYPE, trends.search_campaign_type)
+    return advice.search_action_plan(*briefing.daily_and_keywords(), briefing.weekly(), types)
 
 
 def search_risks(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
     """Six checks of the search account, from revenue drops to wasted and concentrated spend."""
-    ws = Workspace(spark, input_dir, run)
-    return advice.search_risks(ws.rows(SEARCH_DAILY_COMPARISON), ws.rows(KEYWORD_GRADES), _rollup(ws))
+    briefing = _Briefing(Workspace(spark, input_dir, run), DateRange.since(run.run_date, campaigns.CAMPAIGN_DAYS))
+    return advice.search_risks(*briefing.daily_and_keywords(), campaigns.campaign_rollup(briefing.campaign_days()))
 
 
 def revenue_decline_causes(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
     """The likely causes of a fall in search revenue, including every campaign in decline."""
-    ws = Workspace(spark, input_dir, run)
-    return advice.revenue_decline_causes(*_briefing_marts(ws), campaigns.campaign_changes(_campaign_days(ws)))
+    briefing = _Briefing(Workspace(spark, input_dir, run), DateRange.since(run.run_date, campaigns.CAMPAIGN_DAYS))
+    changes = campaigns.campaign_changes(briefing.campaign_days())
+    return advice.revenue_decline_causes(*briefing.daily_and_keywords(), briefing.weekly(), changes)

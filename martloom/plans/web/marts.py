@@ -1,28 +1,64 @@
 """The site marts. Each job rebuilds one, replaces its stored version and returns it as read back."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from martloom.functions.dates import DateRange
 from martloom.operators.web import attribution, audience, buyers, cohorts, engagement, funnel, landing, traffic
+from martloom.operators.web.sessions import SALES, folded, visits_and_purchases
 from martloom.plans.workspace import Mart, Workspace
 from martloom.settings import Run
 from martloom.sources.warehouse import BY_DAY, Table
 
-DAILY_KPI = Mart(Table("daily_kpi", BY_DAY, cluster_by=("source", "medium")), lambda ws: traffic.daily_kpi(ws.events))
-DAILY_KPI_ROLLUP = Mart(Table("daily_kpi_rollup"), lambda ws: traffic.daily_kpi_rollup(ws.rows(DAILY_KPI), ws.run_date))
+# What several marts start from. These are never stored; a refresh derives each once for all its readers.
+TRAFFIC_FACTS = Mart(
+    Table("traffic_facts"),
+    lambda ws: traffic.traffic_facts(ws.events, ws.run.time_zone),
+    condense=lambda facts: folded(facts, traffic.KPI_MEASURES),
+)
+PROFILE_FACTS = Mart(
+    Table("profile_facts"),
+    lambda ws: audience.profile_facts(ws.events, ws.run_date),
+    condense=lambda facts: folded(facts, SALES),
+)
+VISITS_AND_PURCHASES = Mart(Table("visits_and_purchases"), lambda ws: visits_and_purchases(ws.events))
+
+
+def traffic_on(ws: Workspace, mart: Mart, derive: Callable[[DataFrame], DataFrame], days: DateRange) -> DataFrame:
+    """Some days of a daily traffic mart: read from it if it is stored, else derived from those days' events alone."""
+    if ws.has(mart):
+        return ws.rows(mart).where(days.holds())
+    return derive(traffic.traffic_facts(ws.events_on(days), ws.run.time_zone))
+
+
+def _daily_kpi_rollup(ws: Workspace) -> DataFrame:
+    days = DateRange.through_today(ws.run_date, traffic.ROLLUP_DAYS)
+    return traffic.daily_kpi_rollup(traffic_on(ws, DAILY_KPI, traffic.daily_kpi, days), ws.run_date)
+
+
+DAILY_KPI = Mart(
+    Table("daily_kpi", BY_DAY, cluster_by=("source", "medium")),
+    lambda ws: traffic.daily_kpi(ws.rows(TRAFFIC_FACTS)),
+)
+DAILY_KPI_ROLLUP = Mart(Table("daily_kpi_rollup"), _daily_kpi_rollup)
 FUNNEL_DROPOFF = Mart(Table("funnel_dropoff", BY_DAY), lambda ws: funnel.funnel_dropoff(ws.events))
-COHORT_RETENTION = Mart(Table("cohort_retention", ("cohort_week",)), lambda ws: cohorts.cohort_retention(ws.events))
+COHORT_RETENTION = Mart(
+    Table("cohort_retention", ("cohort_week",)),
+    lambda ws: cohorts.cohort_retention(ws.rows(VISITS_AND_PURCHASES)),
+)
 MULTI_TOUCH_ATTRIBUTION = Mart(
     Table("multi_touch_attribution", BY_DAY),
-    lambda ws: attribution.multi_touch_attribution(ws.events),
+    lambda ws: attribution.multi_touch_attribution(ws.rows(VISITS_AND_PURCHASES)),
 )
-USER_RFM = Mart(Table("user_rfm"), lambda ws: buyers.user_rfm(buyers.buyer_values(ws.events)))
+USER_RFM = Mart(Table("user_rfm"), lambda ws: buyers.user_rfm(buyers.buyer_values(ws.rows(VISITS_AND_PURCHASES))))
 NEW_VS_RETURNING = Mart(
     Table("new_vs_returning", BY_DAY, cluster_by=("user_type",)),
-    lambda ws: traffic.new_vs_returning(ws.events, ws.run.time_zone),
+    lambda ws: traffic.new_vs_returning(ws.rows(TRAFFIC_FACTS)),
 )
 TIME_HEATMAP = Mart(
     Table("time_heatmap", cluster_by=("day_of_week_num", "hour_of_day")),
-    lambda ws: traffic.time_heatmap(ws.events, ws.run.time_zone),
+    lambda ws: traffic.time_heatmap(ws.rows(TRAFFIC_FACTS)),
 )
 ENGAGEMENT_TIERS = Mart(
     Table("engagement_tiers", BY_DAY),
@@ -36,11 +72,11 @@ REFERRAL_CHANNELS = Mart(
 )
 SITE_DEMOGRAPHICS = Mart(
     Table("site_demographics", BY_DAY),
-    lambda ws: audience.site_demographics(ws.events, ws.run_date),
+    lambda ws: audience.site_demographics(ws.rows(PROFILE_FACTS)),
 )
 INTEREST_AFFINITY = Mart(
     Table("interest_affinity", BY_DAY),
-    lambda ws: audience.interest_affinity(ws.events, ws.run_date),
+    lambda ws: audience.interest_affinity(ws.rows(PROFILE_FACTS)),
 )
 CHANNEL_DEEP = Mart(Table("channel_deep", BY_DAY), lambda ws: traffic.channel_deep(ws.events, ws.run_date))
 LANDING_PERFORMANCE = Mart(

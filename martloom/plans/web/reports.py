@@ -5,13 +5,26 @@ from pyspark.sql import DataFrame, SparkSession
 from martloom.functions.dates import DateRange
 from martloom.operators import periods
 from martloom.operators.ingest import events
-from martloom.operators.web import audience, buyers, funnel, landing, patterns
+from martloom.operators.web import audience, buyers, funnel, landing, patterns, traffic
 from martloom.plans.web import marts
-from martloom.plans.workspace import Workspace
+from martloom.plans.workspace import Mart, Workspace
 from martloom.settings import Run
+from martloom.sources.scratch import materialize
 from martloom.sources.tables import reported_on, scan_events
 
 
+def _latest_week(ws: Workspace, mart: Mart) -> periods.Period:
+    """The seven days up to the latest one of a traffic mart, found without deriving the mart."""
+    if ws.has(mart):
+        return periods.Period().anchored(ws.rows(mart), likely=DateRange.since(ws.run_date, 2))
+    return periods.Period(end=ws.latest_event_day())
+
+
+def _recent_landings(ws: Workspace, days: int) -> DataFrame:
+    recent = scan_events(ws.spark, ws.input_dir).where(reported_on(DateRange.since(ws.run_date, days)))
+    return landing.landing_sessions(events.flatten_events(recent, ws.run.time_zone), ws.run_date)
+
+
 def flatten_events(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
     """The events of the final shards in the run's load range as one flat, typed table."""
     return events.flatten_events(scan_events(spark, input_dir, run.load_range), run.time_zone).drop("outbound")
@@ -24,8 +37,10 @@ def daily_kpi_rollup(spark: SparkSession, input_dir: str, run: Run = Run()) -> D
 
 def period_overlay(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
     """Each traffic source's last seven days, lined up with the seven before."""
-    kpi = Workspace(spark, input_dir, run).shared(marts.DAILY_KPI)
-    return periods.period_overlay(kpi, ["source"], ["sessions", "purchases", "revenue"])
+    ws = Workspace(spark, input_dir, run)
+    week = _latest_week(ws, marts.DAILY_KPI)
+    kpi = marts.traffic_on(ws, marts.DAILY_KPI, traffic.daily_kpi, DateRange(week.previous_days.first, week.end))
+    return periods.period_overlay(materialize(kpi), ["source"], ["sessions", "purchases", "revenue"], week)
 
 
 def funnel_diagnosis(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
@@ -35,7 +50,10 @@ def funnel_diagnosis(spark: SparkSession, input_dir: str, run: Run = Run()) -> D
 
 def visitor_mix(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
     """Whether new or returning visitors led each measure in the last week."""
-    return patterns.visitor_mix(Workspace(spark, input_dir, run).shared(marts.NEW_VS_RETURNING))
+    ws = Workspace(spark, input_dir, run)
+    week = _latest_week(ws, marts.NEW_VS_RETURNING)
+    visitors = marts.traffic_on(ws, marts.NEW_VS_RETURNING, traffic.new_vs_returning, week.current_days)
+    return patterns.visitor_mix(visitors, week)
 
 
 def heatmap_peaks(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
@@ -60,15 +78,14 @@ def landing_rates(spark: SparkSession, input_dir: str, run: Run = Run()) -> Data
 
 def landing_scorecard(spark: SparkSession, input_dir: str, run: Run = Run(), days: int = 7) -> DataFrame:
     """Each landing page and the whole site, rated on last week's engagement, bounce and conversion."""
-    recent = scan_events(spark, input_dir).where(reported_on(DateRange.since(run.run_date, days)))
-    sessions = landing.landing_sessions(events.flatten_events(recent, run.time_zone), run.run_date)
-    return landing.landing_scorecard(sessions, run.run_date, days)
+    return landing.landing_scorecard(_recent_landings(Workspace(spark, input_dir, run), days), run.run_date, days)
 
 
-def landing_scroll_funnel(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
+def landing_scroll_funnel(spark: SparkSession, input_dir: str, run: Run = Run(), days: int = 7) -> DataFrame:
     """Last week's funnel from entry through scrolling to purchase, for each landing page."""
-    ws = Workspace(spark, input_dir, run)
-    return landing.landing_scroll_funnel(ws.rows(marts.LANDING_PERFORMANCE), ws.run_date)
+    ws, mart = Workspace(spark, input_dir, run), marts.LANDING_PERFORMANCE
+    pages = ws.rows(mart) if ws.has(mart) else landing.landing_performance(_recent_landings(ws, days))
+    return landing.landing_scroll_funnel(pages, ws.run_date, days)
 
 
 def approx_landing_top_content(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:

@@ -5,19 +5,22 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from martloom.functions.dates import DateRange
 from martloom.operators.ingest.events import flatten_events
 from martloom.settings import Run
 from martloom.sources.files import Files
 from martloom.sources.lookups import Rule, load_rule_sets
 from martloom.sources.schemas import INPUT_TABLES
 from martloom.sources.scratch import materialize, new_folder
-from martloom.sources.tables import read_table, scan_events, table_path
+from martloom.sources.tables import happened_around, read_table, scan_events, table_path
 from martloom.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -30,11 +33,13 @@ class Mart:
     """A derived table: where and how it is stored, and how to build it.
 
     With ``keep_if_empty``, a build without rows is taken for a failed fetch and leaves a stored version alone.
+    ``condense`` shrinks the rows without changing their meaning, which only pays if several plans share them.
     """
 
     table: Table
     build: Callable[["Workspace"], DataFrame]
     keep_if_empty: bool = False
+    condense: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
 
 class Workspace:
@@ -84,6 +89,18 @@ class Workspace:
         """The flat events of all final shards."""
         return flatten_events(scan_events(self.spark, self.input_dir), self.run.time_zone)
 
+    def events_on(self, days: DateRange) -> DataFrame:
+        """The flat events of these local days, whichever final shard they were delivered in."""
+        near = scan_events(self.spark, self.input_dir).where(happened_around(days))
+        return flatten_events(near, self.run.time_zone).where(days.holds("local_date"))
+
+    def latest_event_day(self) -> date:
+        """The local day of the latest event, or the run date without any. Old events are read only if it is old."""
+        for days in (DateRange.since(self.run_date, 2), DateRange()):
+            if latest := self.events_on(days).agg(F.max("local_date")).first()[0]:
+                return latest
+        return self.run_date
+
     @cached_property
     def model_events(self) -> DataFrame:
         """The flat events that models learn from: provisional shards included, and missing values left null."""
@@ -93,18 +110,21 @@ class Workspace:
     def rules(self) -> defaultdict[str, list[Rule]]:
         return load_rule_sets(self.given("lookup_rules"), self.run.max_rules)
 
-    def rows(self, mart: Mart) -> DataFrame:
-        """A mart for use in another plan: as stored, if this run may use that, else derived within the plan."""
+    def has(self, mart: Mart) -> bool:
+        """Whether a mart need not be derived: this run has made it, or may use its stored version."""
         reusable = self.run.use_stored_marts and mart not in self._outdated
         if mart not in self._ready and reusable and self._is_stored(mart.table):
             self._ready[mart] = self.warehouse.read(mart.table)
-        return self._ready[mart] if mart in self._ready else mart.build(self)
+        return mart in self._ready
+
+    def rows(self, mart: Mart) -> DataFrame:
+        """A mart for use in another plan: as stored, if this run may use that, else derived within the plan."""
+        return self._ready[mart] if self.has(mart) else mart.build(self)
 
     def shared(self, mart: Mart) -> DataFrame:
-        """Like ``rows``, for a plan that reads the mart several times: it is derived only once."""
-        rows = self.rows(mart)
-        if mart not in self._ready:
-            self._ready[mart] = materialize(rows)
+        """Like ``rows``, for plans that read the mart several times: it is derived only once."""
+        if not self.has(mart):
+            self._ready[mart] = materialize(mart.condense(mart.build(self)))
         return self._ready[mart]
 
     def store(self, mart: Mart) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martloom.functions.dates import DateRange
+from martloom.functions.dates import SECONDS_PER_DAY, DateRange
 from martloom.sources.schemas import INPUT_TABLES
 
 
@@ -42,6 +42,16 @@ def reported_on(days: DateRange) -> Column:
     return _compact_days("event_date", days)
 
 
+def happened_around(days: DateRange) -> Column:
+    """Whether a nested event's instant falls on one of these days in some time zone. Parquet skips row groups by it."""
+
+    def midnight(day: date, days_later: int) -> int:
+        return ((day - date(1970, 1, 1)).days + days_later) * SECONDS_PER_DAY * 1_000_000
+
+    instant = F.col("event_timestamp")
+    return (instant >= midnight(days.first or date.min, -1)) & (instant < midnight(days.last or date.max, 2))
+
+
 def scan_events(spark: SparkSession, folder: str, days: DateRange | date = DateRange()) -> DataFrame:
     """The nested site events of all final shards, of a range of days or of a single day."""
     if isinstance(days, date):

@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from martloom.functions.columns import named
 from martloom.operators.ingest.ad_library import keyword_hits
-from martloom.operators.ingest.social_reports import VERSION
 from martloom.plans.loads.social import AD_SPEND, apply_spend_reports, ensure_spend_table
 from martloom.plans.workspace import Workspace
 from martloom.settings import Run
+from martloom.sources.ledger import Ledger
 from martloom.sources.warehouse import Table
 from martloom.streaming.runner import keep_current
 
-AD_SIGHTINGS = Table("ad_sightings", ("bucket",), cluster_by=("ad_id",))
 FIRST_HIT_COLUMNS = ("first_hit_id", "page_id", "page_name", "delivery_start", "is_currently_active")
 
 
@@ -27,11 +26,12 @@ def stream_ad_spend_upsert(spark: SparkSession, input_dir: str, run: Run = Run()
     def absorb(batch: DataFrame, batch_id: int) -> None:
         apply_spend_reports(ws, batch, f"batch-{batch_id}")
 
-    return keep_current(ws, "social_reports", AD_SPEND, absorb).drop(*VERSION)
+    keep_current(ws, "social_reports", AD_SPEND, absorb)
+    return ws.current("ad_spend")
 
 
 def _per_ad(sightings: DataFrame, keywords: Column) -> DataFrame:
-    ads = sightings.groupBy("ad_id", "bucket").agg(
+    ads = sightings.groupBy("ad_id").agg(
         F.sort_array(keywords).alias("matched_keywords"),
         F.size(keywords).cast("long").alias("keyword_count"),
         *named(first_seen_at=F.min("first_seen_at"), last_seen_at=F.max("last_seen_at")),
@@ -40,11 +40,10 @@ def _per_ad(sightings: DataFrame, keywords: Column) -> DataFrame:
     return ads.select("*", "first_hit.*").drop("first_hit")
 
 
-def ad_sightings(hits: DataFrame, buckets: int) -> DataFrame:
+def ad_sightings(hits: DataFrame) -> DataFrame:
     """Per ad found by keyword: the search words that found it, when it was seen, and its lowest-numbered hit."""
     single = keyword_hits(hits).withColumns(
         {
-            "bucket": F.pmod(F.hash("ad_id"), F.lit(buckets)),
             "first_seen_at": F.col("fetched_at"),
             "last_seen_at": F.col("fetched_at"),
             "first_hit_id": F.col("hit_id"),
@@ -55,19 +54,20 @@ def ad_sightings(hits: DataFrame, buckets: int) -> DataFrame:
     return _per_ad(single, F.collect_set("search_term"))
 
 
-def merge_ad_sightings(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Combine two tables of ``ad_sightings``; an ad has one row in each at most."""
-    return _per_ad(stored.unionByName(arrived), F.array_distinct(F.flatten(F.collect_list("matched_keywords"))))
+def merge_ad_sightings(parts: DataFrame) -> DataFrame:
+    """Combine a few tables of ``ad_sightings``; an ad has one row in each at most."""
+    return _per_ad(parts, F.array_distinct(F.flatten(F.collect_list("matched_keywords"))))
 
 
-def stream_discovered_ads(spark: SparkSession, input_dir: str, run: Run = Run(), buckets: int = 16) -> DataFrame:
-    """Keep one row per third-party ad while keyword search results arrive.
+AD_SIGHTINGS = Ledger(Table("ad_sightings", cluster_by=("ad_id",)), merge_ad_sightings)
 
-    The table is split into ``buckets`` by ad id, a number that must stay the same for as long as the table lives.
-    """
+
+def stream_discovered_ads(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
+    """Keep one row per third-party ad while keyword search results arrive."""
     ws = Workspace(spark, input_dir, run)
 
-    def absorb(batch: DataFrame, _batch_id: int) -> None:
-        ws.warehouse.upsert(AD_SIGHTINGS, ad_sightings(batch, buckets), merge_ad_sightings)
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        AD_SIGHTINGS.add(ws.warehouse, ad_sightings(batch), batch_id)
 
-    return keep_current(ws, "library_hits", AD_SIGHTINGS, absorb).drop("bucket")
+    keep_current(ws, "library_hits", AD_SIGHTINGS.table, absorb)
+    return AD_SIGHTINGS.read(ws.warehouse)

@@ -5,20 +5,21 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from martloom.plans.workspace import Workspace
+from martloom.sources.files import Files
 from martloom.sources.tables import stream_table
 from martloom.sources.warehouse import Table
 
 
-def keep_current(ws: Workspace, source: str, target: Table, absorb: Callable[[DataFrame, int], None]) -> DataFrame:
-    """Pass every file of ``source`` that earlier runs have not seen to ``absorb``, then return the target table.
+def keep_current(ws: Workspace, source: str, target: Table, absorb: Callable[[DataFrame, int], None]) -> None:
+    """Pass every file of ``source`` that earlier runs have not seen to ``absorb``, with the number of its batch.
 
-    With ``poll_seconds`` in the run, the stream keeps watching for files until it is stopped.
+    With ``poll_seconds`` in the run, the stream keeps watching for files until it is stopped. If no file has ever
+    arrived, an empty batch creates the target table.
     """
     run = ws.run
     arriving = stream_table(ws.spark, run.landing_dir or ws.input_dir, source, run.files_per_batch)
     trigger = {"processingTime": f"{run.poll_seconds} seconds"} if run.poll_seconds else {"availableNow": True}
     checkpoint = f"{ws.warehouse.root}/checkpoints/{target.name}"
     arriving.writeStream.foreachBatch(absorb).trigger(**trigger).start(checkpointLocation=checkpoint).awaitTermination()
-    if not ws.warehouse.exists(target):
-        absorb(ws.spark.createDataFrame([], arriving.schema), 0)
-    return ws.warehouse.read(target)
+    if not Files(ws.spark).exists(ws.warehouse.path(target)):
+        absorb(ws.spark.createDataFrame([], arriving.schema), -1)

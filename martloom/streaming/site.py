@@ -4,41 +4,71 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martloom.functions.columns import named, sums
+from martloom.functions.ratios import rounded
 from martloom.operators.ingest.events import flatten_events
+from martloom.operators.joins import MAX_BROADCAST_ROWS, attach
 from martloom.operators.web.funnel import PURCHASE_STEPS, first_time, steps_reached
-from martloom.operators.web.sessions import SESSION, is_event, per_session
-from martloom.operators.web.traffic import KPI_KEYS, KPI_MEASURES, kpi_from_sessions, kpi_sessions
+from martloom.operators.web.sessions import SESSION, USER, folded, is_event, per_session
+from martloom.operators.web.traffic import KPI_KEYS, KPI_MEASURES, traffic_facts
 from martloom.plans.workspace import Workspace
 from martloom.settings import Run
+from martloom.sources.ledger import Ledger
 from martloom.sources.scratch import staged
 from martloom.sources.tables import in_final_shards
-from martloom.sources.warehouse import BY_DAY, Table
+from martloom.sources.warehouse import BY_DAY, Table, Warehouse
 from martloom.streaming.runner import keep_current
 
-LIVE_KPI = Table("live_daily_kpi", BY_DAY, cluster_by=("source", "medium"))
-KPI_SESSION_PARTS = Table("live_daily_kpi_sessions", ("event_date", "batch_id"))
-FUNNEL_SESSIONS = Table("funnel_sessions", BY_DAY)
-
 STEP_TIMES = dict(zip(("viewed_at", "carted_at", "checkout_at", "purchased_at"), PURCHASE_STEPS, strict=True))
 
+LIVE_KPI = Ledger(
+    Table("live_daily_kpi", cluster_by=BY_DAY), lambda gains: folded(gains, ["users", "sessions", *KPI_MEASURES])
+)
+COUNTED_SESSIONS = Ledger(Table("live_daily_kpi_sessions", cluster_by=(*BY_DAY, USER)), lambda keys: keys.distinct())
+
+
+def kpi_gains(arrived: DataFrame, counted: DataFrame) -> DataFrame:
+    """What the sessions of a batch add to the KPIs. Users and sessions that are already ``counted`` add only sales."""
+    known = counted.withColumn("new", F.lit(False))
+    both = arrived.withColumn("new", F.lit(True)).unionByName(known, allowMissingColumns=True)
+    figures = F.bool_and("new").alias("new"), *sums(*KPI_MEASURES)
+    counts = F.col("new") & F.col(USER).isNotNull()
+    return (
+        both.groupBy(*KPI_KEYS, *SESSION)
+        .agg(*figures)
+        .groupBy(*KPI_KEYS, USER)
+        .agg(F.count_if(counts & F.col("session_id").isNotNull()).alias("sessions"), *figures)
+        .groupBy(*KPI_KEYS)
+        .agg(F.count_if(counts).alias("users"), *sums("sessions", *KPI_MEASURES))
+    )
+
+
+def _counted_before(warehouse: Warehouse, arrived: DataFrame) -> DataFrame:
+    """The stored session keys of the batch's users. Only its days are read, and a small batch shuffles no others."""
+    if COUNTED_SESSIONS.manifest(warehouse) is None:
+        return arrived.drop(*KPI_MEASURES).limit(0)
+    sizes = dict(arrived.groupBy("event_date").count().collect())
+    users = arrived.select(*KPI_KEYS, USER)
+    users = F.broadcast(users) if sum(sizes.values()) <= MAX_BROADCAST_ROWS else users
+    same_days = COUNTED_SESSIONS.entries(warehouse).where(F.col("event_date").isin(list(sizes)))
+    return attach(same_days, users, users.columns, "left_semi")
+
 
 def stream_daily_kpi(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
     """Keep the daily KPIs current as event files arrive, however late their events are.
 
-    Distinct users cannot be added up across batches. Each batch therefore stores its per-session figures under its
-    own number, which a replay simply overwrites, and the days it touched are counted again from those.
+    Distinct users cannot be added up across batches, so the keys of the sessions counted so far are kept as well.
+    They are stored after the gains, so that a batch repeated after a stop cannot take its own sessions for counted.
     """
     ws = Workspace(spark, input_dir, run)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        events = flatten_events(batch.where(in_final_shards()), run.time_zone)
-        with staged(kpi_sessions(events).withColumn("batch_id", F.lit(batch_id).cast("long"))) as parts:
-            ws.warehouse.overwrite_partitions(KPI_SESSION_PARTS, parts)
-            touched_days = ws.warehouse.read(KPI_SESSION_PARTS, KPI_SESSION_PARTS.partitions_of(parts))
-        kpi = kpi_from_sessions(touched_days.groupBy(*KPI_KEYS, *SESSION).agg(*sums(*KPI_MEASURES)))
-        ws.warehouse.overwrite_partitions(LIVE_KPI, kpi.select(*KPI_KEYS, "users", "sessions", *KPI_MEASURES))
+        facts = traffic_facts(flatten_events(batch.where(in_final_shards()), run.time_zone), run.time_zone)
+        with staged(folded(facts.select(*KPI_KEYS, *SESSION, *KPI_MEASURES), KPI_MEASURES)) as arrived:
+            LIVE_KPI.add(ws.warehouse, kpi_gains(arrived, _counted_before(ws.warehouse, arrived)), batch_id)
+            COUNTED_SESSIONS.add(ws.warehouse, arrived.drop(*KPI_MEASURES), batch_id)
 
-    return keep_current(ws, "web_events", LIVE_KPI, absorb)
+    keep_current(ws, "web_events", LIVE_KPI.table, absorb)
+    return LIVE_KPI.read(ws.warehouse).withColumn("revenue", rounded("revenue", 2))
 
 
 def _with_progress(step_times: DataFrame) -> DataFrame:
@@ -53,10 +83,13 @@ def funnel_sessions(events: DataFrame) -> DataFrame:
     return _with_progress(per_session(steps.withColumn("event_date", F.col("local_date")), ["event_date"], first_times))
 
 
-def merge_funnel_sessions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+def merge_funnel_sessions(parts: DataFrame) -> DataFrame:
     """Keep each step's earliest time. A late but earlier event can put steps out of order and lower the progress."""
     earliest = named({column: F.min(column) for column in STEP_TIMES})
-    return _with_progress(stored.unionByName(arrived).groupBy("event_date", *SESSION).agg(*earliest))
+    return _with_progress(parts.groupBy("event_date", *SESSION).agg(*earliest))
+
+
+FUNNEL_SESSIONS = Ledger(Table("funnel_sessions", cluster_by=BY_DAY), merge_funnel_sessions)
 
 
 def stream_funnel_sessions(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
@@ -66,8 +99,8 @@ def stream_funnel_sessions(spark: SparkSession, input_dir: str, run: Run = Run()
     """
     ws = Workspace(spark, input_dir, run)
 
-    def absorb(batch: DataFrame, _batch_id: int) -> None:
-        sessions = funnel_sessions(flatten_events(batch, run.time_zone))
-        ws.warehouse.upsert(FUNNEL_SESSIONS, sessions, merge_funnel_sessions)
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        FUNNEL_SESSIONS.add(ws.warehouse, funnel_sessions(flatten_events(batch, run.time_zone)), batch_id)
 
-    return keep_current(ws, "web_events", FUNNEL_SESSIONS, absorb)
+    keep_current(ws, "web_events", FUNNEL_SESSIONS.table, absorb)
+    return FUNNEL_SESSIONS.read(ws.warehouse)

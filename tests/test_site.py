@@ -25,7 +25,7 @@ def test_kpi_sessions_are_pairs_of_known_user_and_id(spark):
         event("add_to_cart", None, 1, revenue=99),
         event("view_item", "1", 11, at=MIDNIGHT),
     )
-    kpi = traffic.daily_kpi(visits)
+    kpi = traffic.daily_kpi(traffic.traffic_facts(visits))
     assert rows(kpi, "event_date users sessions revenue aov cvr_user_pct cart_abandonment_pct") == [
         (days_ago(1), 2, 2, 20.01, 6.67, 150, -200),
         (TODAY, 1, 1, 0, None, 0, None),
@@ -34,14 +34,14 @@ def test_kpi_sessions_are_pairs_of_known_user_and_id(spark):
 
 def test_demographics_count_bare_session_ids(spark):
     visits = events(spark, event("page_view", "a", 1), event("page_view", "b", 1), event("page_view", at=MIDNIGHT))
-    assert rows(audience.site_demographics(visits, TODAY), "users sessions") == [(2, 1)]
+    assert rows(audience.site_demographics(audience.profile_facts(visits, TODAY)), "users sessions") == [(2, 1)]
 
 
 def test_visitors_are_new_on_the_local_day_of_their_first_touch(spark):
     day_start = NOON - timedelta(hours=12)
     first_touches = {"a": day_start, "b": None, "c": day_start - timedelta(seconds=1)}
     visits = events(spark, *(event("page_view", user, first_touch=at) for user, at in first_touches.items()))
-    mart = traffic.new_vs_returning(visits)
+    mart = traffic.new_vs_returning(traffic.traffic_facts(visits))
     assert rows(mart, "user_type users") == [("new", 2), ("returning", 1)]
     users = patterns.visitor_mix(mart).where("metric = 'users'")
     assert rows(users, "ratio leader share_band") == [(2, "NEW", "BALANCED")]
@@ -49,7 +49,7 @@ def test_visitors_are_new_on_the_local_day_of_their_first_touch(spark):
 
 def test_heatmap_peaks_fill_the_grid_but_average_observed_cells(spark):
     visits = events(spark, *(event("page_view", user) for user in "abc"), event("page_view", at=-86400))
-    heatmap = traffic.time_heatmap(visits)
+    heatmap = traffic.time_heatmap(traffic.traffic_facts(visits))
     cells = rows(heatmap, "day_of_week_num day_of_week hour_of_day users")
     assert cells == [(1, "Sunday", 12, 1), (2, "Monday", 12, 3)]
     peaks = patterns.heatmap_peaks(heatmap).where("metric = 'users' AND cell_rank IN (1, 2, 3, 168)")
@@ -176,7 +176,7 @@ def test_sessions_land_on_their_earliest_page_without_its_query(spark):
 def test_unknown_interest_is_ranked_only_when_nothing_else_is(spark):
     interests = {"a": "books", "b": None, "c": "", "d": "art", "e": "books", "f": "books"}
     visits = events(spark, *(event("page_view", user, affinity_category=value) for user, value in interests.items()))
-    ranking = audience.interest_ranking(audience.interest_affinity(visits, TODAY))
+    ranking = audience.interest_ranking(audience.interest_affinity(audience.profile_facts(visits, TODAY)))
     assert rows(ranking, "interest_type place interest_value user_share_pct") == [
         ("affinity", 1, "books", 75),
         ("affinity", 2, "art", 25),
