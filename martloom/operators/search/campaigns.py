@@ -146,10 +146,13 @@ def campaign_compare(rollup: DataFrame, pairs: DataFrame, moved_share: float = 0
 
     ``projected_gain`` is the revenue from giving ``moved_share`` of the weaker one's cost to the other.
     """
-    compared = pairs
-    for side in ("campaign", "leader"):
-        figures = _campaigns(rollup).select(*named({f"{side}_name": "campaign_name", side: F.struct(*COMPARED)}))
-        compared = attach(compared, figures, [f"{side}_name"], "inner")
+
+    def figures(side: str) -> DataFrame:
+        return _campaigns(rollup).select(*named({f"{side}_name": "campaign_name", side: F.struct(*COMPARED)}))
+
+    # All campaigns of a type share one leader, so a shuffle by leader would put them in one task.
+    leaders = broadcast_if_small(figures("leader").join(pairs.select("leader_name").distinct(), "leader_name"))
+    compared = attach(pairs.join(figures("campaign"), "campaign_name"), leaders, ["leader_name"], "inner")
 
     def wins(side: str, other: str) -> Column:
         leads = {metric: settled(f"{side}.{metric}") - settled(f"{other}.{metric}") for metric in COMPARED}

@@ -11,7 +11,7 @@ things:
 
 Running sums over a block's timeline give each purchase its number of touches and its first and last one. A second
 pair of running sums hands the purchases' weights back to the touches. Each touch is read in two blocks at most.
-If some user packs too many events into an hour for one task, blocks shrink to minutes or seconds.
+If a user packs too many events into an hour for one task, that user's blocks shrink to minutes or seconds.
 """
 
 from collections.abc import Sequence
@@ -59,16 +59,14 @@ def multi_touch_attribution(
     if lookback_days < 1:
         raise ValueError("lookback_days must be at least 1")
     lookback = lookback_days * _DAY
-    moments = materialize(_moments(events))
-    spans = _spans(moments, max_block_rows)
-    purchases = moments.where("is_purchase").select(
-        USER, "event_date", "at", "copies", "revenue", *named(block=_start("at", spans[-1]), kind=F.lit(_PURCHASE))
-    )
-    blocks = purchases.groupBy(*_BLOCK).agg(F.sum("copies").alias("block_purchases"))
-    visits = moments.where(~F.col("is_purchase")).select(USER, "at", "channel", "copies")
+    moments, spans = _with_block_spans(materialize(_moments(events)), max_block_rows)
+    placed = named(block=_start("at", F.col("block_span")), kind=F.lit(_PURCHASE))
+    purchases = moments.where("is_purchase").drop("is_purchase", "channel").select("*", *placed)
+    blocks = purchases.groupBy(*_BLOCK, "block_span").agg(F.sum("copies").alias("block_purchases"))
+    visits = moments.where(~F.col("is_purchase")).select(USER, "at", "channel", "copies", "block_span")
     touches = _near_a_purchase(visits, blocks, lookback)
     timeline = (
-        _edge_touches(touches, blocks, lookback, spans[-1])
+        _edge_touches(touches, blocks, lookback)
         .unionByName(_inner_touches(touches, blocks, lookback, spans))
         .unionByName(purchases, allowMissingColumns=True)
     )
@@ -102,15 +100,18 @@ def _moments(events: DataFrame) -> DataFrame:
     )
 
 
-def _spans(moments: DataFrame, max_block_rows: int) -> list[int]:
-    """Ever shorter spans, each dividing the one before, from a day down to the length of a block."""
-    spans = [_DAY, _HOUR]
+def _with_block_spans(moments: DataFrame, max_block_rows: int) -> tuple[DataFrame, list[int]]:
+    """The moments with the ``block_span`` of their user, and all spans in use, each dividing the one before."""
+    spans, sized = [_DAY, _HOUR], moments.withColumn("block_span", F.lit(_HOUR))
     for shorter in (_MINUTE, _SECOND):
-        (fullest,) = moments.groupBy(USER, _start("at", spans[-1])).count().agg(F.max("count")).first()
-        if (fullest or 0) <= max_block_rows:
+        crowded = moments.groupBy(USER, _start("at", spans[-1])).count().where(F.col("count") > max_block_rows)
+        if crowded.isEmpty():
             break
         spans.append(shorter)
-    return spans
+        bursty = broadcast_if_small(crowded.select(USER, F.lit(shorter).alias("shorter")).distinct())
+        sized = sized.join(bursty, USER, "left").withColumn("block_span", F.coalesce("shorter", "block_span"))
+        sized = sized.drop("shorter")
+    return sized, spans
 
 
 def _near_a_purchase(visits: DataFrame, blocks: DataFrame, lookback: int) -> DataFrame:
@@ -120,11 +121,12 @@ def _near_a_purchase(visits: DataFrame, blocks: DataFrame, lookback: int) -> Dat
     return attach(visits.withColumn("week", _start("at", _WEEK)), reached, [USER, "week"], "left_semi").drop("week")
 
 
-def _edge_touches(touches: DataFrame, blocks: DataFrame, lookback: int, block_span: int) -> DataFrame:
+def _edge_touches(touches: DataFrame, blocks: DataFrame, lookback: int) -> DataFrame:
     """Each touch in the block where it enters the lookback and in the one where it leaves, if those exist."""
     edges = F.array(row(at=F.col("at"), kind=_ENTER), row(at=F.col("at") + lookback, kind=_LEAVE))
-    placed = touches.select(USER, "channel", "copies", *named(earliest="at", latest="at"), F.inline(edges))
-    return placed.withColumn("block", _start("at", block_span)).join(blocks, [USER, "block"])
+    twice = touches.select(USER, "channel", "copies", "block_span", *named(earliest="at", latest="at"), F.inline(edges))
+    placed = twice.withColumn("block", _start("at", F.col("block_span"))).drop("block_span")
+    return placed.join(blocks, [USER, "block"])
 
 
 def _inner_touches(touches: DataFrame, blocks: DataFrame, lookback: int, spans: Sequence[int]) -> DataFrame:
@@ -137,6 +139,7 @@ def _inner_touches(touches: DataFrame, blocks: DataFrame, lookback: int, spans:
     tiles = [row(span=span, anchor=_start("at", outer)) for outer, span in [(_DAY, _DAY), *nested]]
     totals = (
         touches.select("*", F.inline(F.array(*tiles)))
+        .where("span >= block_span")
         .groupBy(USER, "span", "anchor", _start("at", F.col("span")).alias("start"), "channel")
         .agg(*named(copies=F.sum("copies"), earliest=F.min("at"), latest=F.max("at")))
     )
@@ -144,6 +147,7 @@ def _inner_touches(touches: DataFrame, blocks: DataFrame, lookback: int, spans:
     lookups += [row(span=span, outer=outer, back=back) for outer, span in nested for back in (0, lookback)]
     return (
         blocks.select("*", F.inline(F.array(*lookups)))
+        .where("span >= block_span")
         .withColumn("anchor", _start("block", F.col("outer")) - F.col("back"))
         .join(totals, [USER, "span", "anchor"])
         .where((_start("block", F.col("span")) - F.col("start")).between(1, lookback - 1))
