@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from martloom.functions.columns import named, sums
 from martloom.functions.ratios import ratio, rounded
 from martloom.functions.rules import row, row_if
-from martloom.operators.joins import HOT_GROUP_ROWS, attach
+from martloom.operators.joins import HOT_GROUP_ROWS, attach, broadcast_if_small
 from martloom.operators.web.sessions import CHANNEL, USER, is_event
 from martloom.sources.scratch import materialize
 
