@@ -11,7 +11,7 @@ from martloom.plans.loads import ad_library, search, social
 from martloom.plans.market import marts as market_marts
 from martloom.plans.market import reports as market_reports
 from martloom.plans.models import marts as model_marts
-from martloom.plans.refresh import dashboards, restatements
+from martloom.plans.refresh import daily, dashboards, restatements
 from martloom.plans.refresh import marts as refreshes
 from martloom.plans.search import marts as search_marts
 from martloom.plans.search import reports as search_reports
@@ -24,7 +24,7 @@ from martloom.streaming import ads, site
 Job = Callable[..., DataFrame]
 
 AREAS = {
-    "Entry points": (refreshes, dashboards, restatements),
+    "Entry points": (daily, refreshes, dashboards, restatements),
     "Loads": (social, search, ad_library),
     "Streams": (site, ads),
     "Site": (web_marts, web_reports),

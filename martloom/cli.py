@@ -42,6 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--time-zone", default=Run.time_zone, help="zone of the site marts' days and hours")
     add("--exchange-rate", type=float, default=Run.exchange_rate, help="won per unit of a foreign account currency")
     add("--use-stored-marts", action="store_true", help="read upstream marts from the output folder where they exist")
+    add("--use-loaded-insights", action="store_true", help="read ad delivery as updated in the output folder")
     add("--max-rules", type=int, default=Run.max_rules, help="most rows that the rule table may hold")
     add("--model-partitions", type=int, default=Run.model_partitions, help="tasks that share the clustering of buyers")
     add("--landing", help="folder that a stream watches, if not the input folder")
@@ -66,6 +67,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         load_range=DateRange(options.first, options.last),
         exchange_rate=options.exchange_rate,
         use_stored_marts=options.use_stored_marts,
+        use_loaded_insights=options.use_loaded_insights,
         max_rules=options.max_rules,
         model_partitions=options.model_partitions,
         landing_dir=options.landing,

@@ -179,3 +179,9 @@ def insight_rows(records: DataFrame, ads: DataFrame, exchange_rate: float = WON_
         "meta_purchase_value": F.col("meta_purchase_value") * to_won,
     }
     return attach(records, listed_names, ["ad_id"]).withColumns(derived).select("report_id", *schemas.AD_INSIGHTS.names)
+
+
+def merge_insights(stored: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Lay ``insight_rows`` over stored delivery: they replace all rows of their breakdown, day and ad, and no others."""
+    key = ["breakdown", "event_date", "ad_id"]
+    return attach(stored, loaded.select(*key).distinct(), key, "left_anti").unionByName(loaded.drop("report_id"))

@@ -20,6 +20,9 @@ from martloom.sources.lookups import Rule
 ACTIVE_GRADES = {"SUPER_WINNER": 60, "WINNER": 30, "GROWING": 14}
 TRIAL_DAYS = 7
 WINNING_GRADES = ("SUPER_WINNER", "WINNER")
+# Columns that only the dashboards' ad cards show; for market ads, with the scraped column behind each.
+COMPETITOR_DETAILS = ("delivery_start", "delivery_stop", "snapshot_url")
+MARKET_DETAILS = {"image_url": "image_url", "delivery_start": "delivery_start_raw"}
 
 
 def competitor_winners(ads: DataFrame, dictionary: Sequence[Rule], ignore_case: bool = False) -> DataFrame:
@@ -30,7 +33,7 @@ def competitor_winners(ads: DataFrame, dictionary: Sequence[Rule], ignore_case:
         ads.withColumn("copy", searchable("body_text", "title_text"))
         .select(
             *("hit_id", "competitor_name", "ad_id", "page_name", "running_days", "is_currently_active"),
-            *("body_text", "title_text", "platforms"),
+            *("body_text", "title_text", "platforms", *COMPETITOR_DETAILS),
             *named(winner_grade=grade, appeal_tags=labels_where(theme_matches("copy", dictionary, ignore_case))),
         )
         .withColumn("appeal_count", F.size("appeal_tags"))
@@ -51,6 +54,7 @@ def grade_market_ads(market_ads: DataFrame) -> DataFrame:
         *("ad_id", "page_name"),
         *named(matched_keywords="search_keyword", running_days=days, is_currently_active=active),
         *("snapshot_url", "landing_url", "body_text", "platforms"),
+        *named(MARKET_DETAILS),
         *named(winner_grade=first_match(grades, "UNKNOWN"), platform_strategy=first_match(strategies, "other")),
     )
 

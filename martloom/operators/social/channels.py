@@ -61,5 +61,6 @@ def channel_with_spend(
             "platform_roas": rounded(ratio("platform_revenue", "spend_krw"), 2),
             "click_to_purchase_pct": rounded(percent("purchases", "clicks"), 3),
             "ltv_estimate_krw": rounded(ratio("ga_revenue", "users")),
+            "ltv_cac_ratio": F.when(F.col("users") > 0, rounded(ratio("ga_revenue", "spend_krw"), 2)),
         }
     )

@@ -124,6 +124,14 @@ def creative_fatigue(performance: DataFrame, run_date: date, rules: FatigueRules
     )
 
 
+def fatigue_grade_changes(new: DataFrame, old: DataFrame) -> DataFrame:
+    """Two versions of ``creative_fatigue`` side by side, including ads that only one of them has."""
+    kept = ("ad_name", "life_spend", "r7_spend", "ctr_change_pct", "life_ga_roas", "fatigue_score", "fatigue_grade")
+    previous = named(previous_r7_spend="r7_spend", previous_score="fatigue_score", previous_grade="fatigue_grade")
+    both = new.select("ad_id", *kept).join(old.select("ad_id", *previous), "ad_id", "full")
+    return both.withColumn("grade_changed", ~F.col("fatigue_grade").eqNullSafe(F.col("previous_grade")))
+
+
 def fatigue_summary(fatigue: DataFrame) -> DataFrame:
     """Ads and spend per grade and per band of twenty score points, empty ones included."""
     grade, score = F.col("fatigue_grade"), F.col("fatigue_score")

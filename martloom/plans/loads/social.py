@@ -1,6 +1,8 @@
 """Loads of the social platform's ad list, spend reports and delivery reports."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +17,9 @@ from martloom.sources.warehouse import BY_DAY, Table
 log = logging.getLogger(__name__)
 
 AD_SPEND = Table("ad_spend", BY_DAY, cluster_by=("platform", "ad_id"))
-# The four insight tables are the partitions of one folder, so they can be read one by one or together.
-AD_INSIGHTS = Table("ad_insights", ("breakdown",), cluster_by=("event_date", "ad_id"))
+AD_INSIGHTS = Table("ad_insights", BY_DAY, cluster_by=("breakdown", "ad_id"))
+# The four tables of the latest fetch are the partitions of one folder, so they can be read one by one or together.
+LATEST_INSIGHTS = Table("ad_insights_load", ("breakdown",), cluster_by=("event_date", "ad_id"))
 SPEND_REJECTS = Table("rejected/spend_reports", ("load_id",))
 INSIGHT_REJECTS = Table("rejected/insight_reports", ("load_id",))
 
@@ -61,6 +64,24 @@ def sync_ad_spend(ws: Workspace) -> None:
     apply_spend_reports(ws, ws.given("social_reports"))
 
 
+@contextmanager
+def _loaded_insights(ws: Workspace) -> Iterator[DataFrame]:
+    """The rows of the latest delivery fetches, parsed once, after their rejects have been set aside."""
+    latest = social_reports.latest_insight_fetches(ws.given("social_reports"))
+    with staged(social_reports.parse_insight_reports(latest)) as parsed:
+        records = _set_rejects_aside(ws, parsed, INSIGHT_REJECTS)
+        yield social_reports.insight_rows(records, ws.given("social_ads"), ws.run.exchange_rate)
+
+
+def sync_ad_insights(ws: Workspace) -> None:
+    """Lay the latest fetches over a stored copy of the delivery history. Only the days they touch are rewritten."""
+    if not ws.warehouse.exists(AD_INSIGHTS):
+        ws.warehouse.replace(AD_INSIGHTS, ws.starting_rows("ad_insights"))
+    with _loaded_insights(ws) as rows:
+        merge = partial(social_reports.merge_insights, loaded=rows)
+        ws.warehouse.upsert(AD_INSIGHTS, AD_INSIGHTS.partitions_of(rows), merge)
+
+
 def ad_spend_sync(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
     """Upsert the landed spend reports, with each ad's UTM tags, into the stored daily spend table.
 
@@ -75,14 +96,12 @@ def ad_insights_load(spark: SparkSession, input_dir: str, run: Run = Run()) -> D
     """Replace the base, demographic, placement and region insight tables with their latest fetch, in won.
 
     A breakdown without usable records keeps its table. Records that cannot be loaded are kept aside with the reason.
+    A fetch covers only a few days, so no mart reads these tables in place of the delivery history.
     """
     ws = Workspace(spark, input_dir, run)
-    latest = social_reports.latest_insight_fetches(ws.given("social_reports"))
-    with staged(social_reports.parse_insight_reports(latest)) as parsed:
-        records = _set_rejects_aside(ws, parsed, INSIGHT_REJECTS)
-        rows = social_reports.insight_rows(records, ws.given("social_ads"), run.exchange_rate)
-        ws.warehouse.overwrite_partitions(AD_INSIGHTS, rows)
-    stored = ws.warehouse.read(AD_INSIGHTS)
+    with _loaded_insights(ws) as rows:
+        ws.warehouse.overwrite_partitions(LATEST_INSIGHTS, rows)
+    stored = ws.warehouse.read(LATEST_INSIGHTS)
     return stored.select("report_id", "breakdown", *stored.drop("report_id", "breakdown", "date_end").columns)
 
 

@@ -25,7 +25,7 @@ MARKET_WINNERS = Mart(Table("market_winners"), _market_winners)
 APPEAL_GAP = Mart(
     Table("appeal_gap"),
     lambda ws: winners.appeal_gap(
-        ws.rows(CREATIVE_APPEAL_TAGS), ws.current("ad_insights"), ws.rows(MARKET_WINNERS), ws.run_date
+        ws.rows(CREATIVE_APPEAL_TAGS), ws.insights, ws.rows(MARKET_WINNERS), ws.run_date
     ),
 )
 LANDING_CAPTURE_QUEUE = Mart(
@@ -40,9 +40,9 @@ IMAGE_DOWNLOAD_QUEUE = Mart(
 
 def competitor_winners(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
     """Watched competitors' ads, graded by how long they keep running and tagged with their selling themes."""
-    return Workspace(spark, input_dir, run).store(COMPETITOR_WINNERS)
+    return Workspace(spark, input_dir, run).store(COMPETITOR_WINNERS).drop(*winners.COMPETITOR_DETAILS)
 
 
 def market_winners(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
     """Scraped market ads, graded by running time and tagged with selling themes and platform strategy."""
-    return Workspace(spark, input_dir, run).store(MARKET_WINNERS).drop("analyzed_at")
+    return Workspace(spark, input_dir, run).store(MARKET_WINNERS).drop("analyzed_at", *winners.MARKET_DETAILS)

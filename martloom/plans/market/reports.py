@@ -34,7 +34,7 @@ def market_ad_search(
 def discovery_keywords(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
     """Words to search the ad library for: fixed ones, and those of the themes the shop spends most on."""
     ws = Workspace(spark, input_dir, run)
-    tags, insights = ws.rows(CREATIVE_APPEAL_TAGS), ws.current("ad_insights")
+    tags, insights = ws.rows(CREATIVE_APPEAL_TAGS), ws.insights
     return queues.discovery_keywords(tags, insights, ws.rules["base_keyword"], ws.rules["keyword_rule"], ws.run_date)
 
 

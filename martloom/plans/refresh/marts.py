@@ -83,6 +83,14 @@ def attempt(name: str, store: Callable[[], DataFrame], cost: Callable[[DataFrame
     return row(table_name=name, status=status, **figures)
 
 
+def try_to_share(ws: Workspace, mart: Mart) -> None:
+    """Derive a mart once for the tables that read it. If that fails, each of them tries for itself."""
+    try:
+        ws.shared(mart)
+    except Exception:
+        log.warning("%s could not be derived in advance", mart.table.name, exc_info=True)
+
+
 def rebuild(ws: Workspace, steps: Sequence[Sequence[Mart]]) -> list[Column]:
     """Store the marts step by step. One that fails is logged and keeps its previous version; the others go on.
 
@@ -90,13 +98,7 @@ def rebuild(ws: Workspace, steps: Sequence[Sequence[Mart]]) -> list[Column]:
     """
 
     def build(mart: Mart) -> Column | None:
-        if mart not in SHARED_SCANS:
-            return attempt(mart.table.name, partial(ws.store, mart))
-        try:
-            ws.shared(mart)
-        except Exception:
-            log.warning("%s could not be shared; each of its marts derives it", mart.table.name, exc_info=True)
-        return None
+        return try_to_share(ws, mart) if mart in SHARED_SCANS else attempt(mart.table.name, partial(ws.store, mart))
 
     return [outcome for step in steps for outcome in ws.side_by_side(build, step) if outcome is not None]
 

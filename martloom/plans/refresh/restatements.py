@@ -1,15 +1,17 @@
 """From landed reports to a refreshed mart in one run, showing what the new reports changed."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martloom.functions.ratios import ratio
 from martloom.operators.search import performance
-from martloom.operators.social import channels
+from martloom.operators.social import channels, delivery, fatigue
 from martloom.plans.loads.search import sync_search_stats
-from martloom.plans.loads.social import sync_ad_spend
+from martloom.plans.loads.social import sync_ad_insights, sync_ad_spend
 from martloom.plans.search.marts import KEYWORD_GRADES
-from martloom.plans.social.marts import CHANNEL_WITH_SPEND
+from martloom.plans.social.marts import CHANNEL_WITH_SPEND, CREATIVE_FATIGUE, CREATIVE_PERFORMANCE
 from martloom.plans.web.marts import CHANNEL_DEEP
 from martloom.plans.workspace import Workspace
 from martloom.settings import Run
@@ -37,3 +39,12 @@ def search_reports_to_keyword_grades(spark: SparkSession, input_dir: str, run: R
     sync_search_stats(ws)
     before = performance.keyword_grades(ws.starting_rows("search_stats"), ws.run_date)
     return performance.keyword_grade_changes(ws.store(KEYWORD_GRADES), before)
+
+
+def insight_reports_to_fatigue_grades(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
+    """Lay the delivery reports over the history, rebuild the fatigue grades, and set them against the given ones."""
+    ws = Workspace(spark, input_dir, replace(run, use_loaded_insights=True))
+    sync_ad_insights(ws)
+    ws.store(CREATIVE_PERFORMANCE)
+    before = delivery.creative_performance(ws.starting_rows("ad_insights"), ws.events, ws.run_date)
+    return fatigue.fatigue_grade_changes(ws.store(CREATIVE_FATIGUE), fatigue.creative_fatigue(before, ws.run_date))

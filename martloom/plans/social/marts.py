@@ -17,7 +17,7 @@ CHANNEL_WITH_SPEND = Mart(
 )
 CREATIVE_PERFORMANCE = Mart(
     Table("creative_performance", BY_DAY),
-    lambda ws: delivery.creative_performance(ws.current("ad_insights"), ws.events, ws.run_date),
+    lambda ws: delivery.creative_performance(ws.insights, ws.events, ws.run_date),
 )
 CREATIVE_APPEAL_TAGS = Mart(
     Table("creative_appeal_tags"),
@@ -33,18 +33,18 @@ CREATIVE_FATIGUE = Mart(
 )
 CREATIVE_DEMOGRAPHICS = Mart(
     Table("creative_demographics", BY_DAY),
-    lambda ws: delivery.creative_demographics(ws.current("ad_insights")),
+    lambda ws: delivery.creative_demographics(ws.insights),
 )
 CREATIVE_PLACEMENT = Mart(
     Table("creative_placement", BY_DAY),
-    lambda ws: delivery.creative_placement(ws.current("ad_insights")),
+    lambda ws: delivery.creative_placement(ws.insights),
 )
-CREATIVE_REGION = Mart(Table("creative_region", BY_DAY), lambda ws: delivery.creative_region(ws.current("ad_insights")))
+CREATIVE_REGION = Mart(Table("creative_region", BY_DAY), lambda ws: delivery.creative_region(ws.insights))
 
 
 def channel_with_spend(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
     """Social-ad spend against site results per day and campaign: acquisition cost and return on spend."""
-    return Workspace(spark, input_dir, run).store(CHANNEL_WITH_SPEND)
+    return Workspace(spark, input_dir, run).store(CHANNEL_WITH_SPEND).drop("ltv_cac_ratio")
 
 
 def creative_performance(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:

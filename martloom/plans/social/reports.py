@@ -46,7 +46,7 @@ def _rollup(ws: Workspace) -> DataFrame:
 
 
 def _leaderboard(ws: Workspace) -> DataFrame:
-    return overview.creative_leaderboard(ws.current("ad_insights"), ws.rows(CREATIVE_CATALOG), ws.run_date)
+    return overview.creative_leaderboard(ws.insights, ws.rows(CREATIVE_CATALOG), ws.run_date)
 
 
 def _segments(ws: Workspace) -> DataFrame:
@@ -136,7 +136,7 @@ def fatigue_search(
 def account_overview(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
     """The social account's headline figures for last week against the week before."""
     ws = Workspace(spark, input_dir, run)
-    return overview.account_overview(ws.current("ad_insights"), ws.rows(CREATIVE_CATALOG), ws.run_date)
+    return overview.account_overview(ws.insights, ws.rows(CREATIVE_CATALOG), ws.run_date)
 
 
 def creative_leaderboard(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:

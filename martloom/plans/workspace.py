@@ -84,6 +84,11 @@ class Workspace:
             raise RuntimeError(f"a load of {name} has not finished; if it was stopped, run it again")
         return self.warehouse.read(loaded).select(*INPUT_TABLES[name].names)
 
+    @property
+    def insights(self) -> DataFrame:
+        """Social-ad delivery as given or, if the run asks for it, with the loaded reports laid over it."""
+        return self.current("ad_insights") if self.run.use_loaded_insights else self.given("ad_insights")
+
     @cached_property
     def events(self) -> DataFrame:
         """The flat events of all final shards."""

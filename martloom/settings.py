@@ -21,6 +21,7 @@ class Run:
         load_range: Report dates that a load accepts; all of them by default.
         exchange_rate: Won per unit of a foreign ad-account currency.
         use_stored_marts: Read upstream marts that an earlier run left in ``output_dir`` instead of deriving them.
+        use_loaded_insights: Read ad delivery from the updated copy in ``output_dir``, if any, instead of as given.
         max_rules: Most rows that ``lookup_rules`` may hold. They become literals in the plans; more are an error.
         model_partitions: Tasks that share the clustering of buyers; allow one per million. It also seeds the fit.
         landing_dir: Folder that streams watch for new files; the input folder by default.
@@ -34,6 +35,7 @@ class Run:
     load_range: DateRange = DateRange()
     exchange_rate: float = WON_PER_DOLLAR
     use_stored_marts: bool = False
+    use_loaded_insights: bool = False
     max_rules: int = 10_000
     model_partitions: int = 8
     landing_dir: str | None = None

@@ -17,6 +17,8 @@ def extract_path(root: str, name: str) -> str:
 def publish_extract(rows: DataFrame, root: str, name: str, order: Sequence[Column], limit: int | None = None) -> None:
     """Write the rows, or the first ``limit`` of them, so that the files in name order hold them in ``order``.
 
+    Without an order, all rows are written as they come.
+
     Each extract is written as a partition of the root. Spark then stages the files and swaps the folder only when
     all are complete, so an export that fails leaves the previous one in place.
     """
@@ -24,7 +26,8 @@ def publish_extract(rows: DataFrame, root: str, name: str, order: Sequence[Colum
         if chosen.isEmpty():
             chosen.write.mode("overwrite").json(extract_path(root, name))
             return
-        ranges = chosen.coalesce(1) if limit else chosen.repartitionByRange(*order)
-        ordered = ranges.withColumn(EXTRACT, F.lit(name)).sortWithinPartitions(EXTRACT, *order)
+        if order:
+            chosen = chosen.coalesce(1) if limit else chosen.repartitionByRange(*order)
+        ordered = chosen.withColumn(EXTRACT, F.lit(name)).sortWithinPartitions(EXTRACT, *order)
         writer = ordered.write.partitionBy(EXTRACT).option("partitionOverwriteMode", "dynamic")
         writer.json(root, mode="overwrite", ignoreNullFields=False)

@@ -76,7 +76,8 @@ def event(name: str, user: str | None = "u", session: int | None = 1, at: dateti
         "event_name": name,
         "user_pseudo_id": user,
         "user_first_touch_timestamp": micros(more.pop("first_touch", None)),
-        "traffic_source": {"source": more.pop("via", None)},
+        "traffic_source": {"source": more.pop("via", None), **more.pop("tagged", {})},
+        "geo": more.pop("geo", None),
         "device": {"category": more.pop("device", None)},
         "ecommerce": {"purchase_revenue": revenue, "purchase_revenue_in_usd": revenue},
         "user_properties": _entries({key: more.pop(key, None) for key in USER_PROPERTIES}),
@@ -112,3 +113,20 @@ def landed(number: int, report: str, payload: object, hour: int = 0, **more) ->
     text = payload if isinstance(payload, str | None) else json.dumps(payload)
     fetched_at = datetime(2025, 7, 1, hour, tzinfo=UTC)
     return {"report_id": number, "fetched_at": fetched_at, "report": report, "payload": text} | more
+
+
+def listed(*ads: str, status: str = "ACTIVE", **creative: str) -> list[dict]:
+    """Ads whose copy is their own id."""
+    return [{"id": ad, "effective_status": status, "creative": {"body": ad, **creative}} for ad in ads]
+
+
+def rules(rule_set: str, labels: dict[str, str]) -> list[dict]:
+    return [{"rule_id": n, "rule_set": rule_set, "pattern": key, "label": labels[key]} for n, key in enumerate(labels)]
+
+
+def themes(*names: str, rule_set: str = "own_appeal") -> list[dict]:
+    return rules(rule_set, {name: name for name in names})
+
+
+def sold(ad: str, age: int, spend: float, revenue: float, purchases: int = 0, **more) -> dict:
+    return insight(ad, age, spend_krw=spend, meta_purchase_value=revenue, meta_purchases=purchases, **more)

@@ -3,7 +3,9 @@ from pathlib import Path
 
 import pytest
 
+from martloom.catalog import jobs
 from martloom.session import build_session
+from tests.builders import rows, write_inputs
 
 SETTINGS = {
     # A zone far from both UTC and the shop's, with daylight saving, shows any dependence on the session's zone.
@@ -23,3 +25,13 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture
+def report(spark, tmp_path_factory):
+    """Run a job on the given records and return some of its columns, sorted."""
+
+    def run(name: str, columns: str, **tables: list[dict]) -> list:
+        return rows(jobs()[name](spark, write_inputs(tmp_path_factory.mktemp(name) / "in", **tables)), columns)
+
+    return run

@@ -1,34 +1,6 @@
 """Hand-computed cases for the reports, from input tables to the result."""
 
-import pytest
-
-from martloom.catalog import jobs
-from tests.builders import event, insight, rows, stat, write_inputs
-
-
-@pytest.fixture
-def report(spark, tmp_path):
-    def run(name: str, columns: str, **tables: list[dict]) -> list:
-        return rows(jobs()[name](spark, write_inputs(tmp_path / name, **tables)), columns)
-
-    return run
-
-
-def listed(*ads: str, status: str = "ACTIVE", **creative: str) -> list[dict]:
-    """Ads whose copy is their own id."""
-    return [{"id": ad, "effective_status": status, "creative": {"body": ad, **creative}} for ad in ads]
-
-
-def rules(rule_set: str, labels: dict[str, str]) -> list[dict]:
-    return [{"rule_id": n, "rule_set": rule_set, "pattern": key, "label": labels[key]} for n, key in enumerate(labels)]
-
-
-def themes(*names: str, rule_set: str = "own_appeal") -> list[dict]:
-    return rules(rule_set, {name: name for name in names})
-
-
-def sold(ad: str, age: int, spend: float, revenue: float, purchases: int = 0, **more) -> dict:
-    return insight(ad, age, spend_krw=spend, meta_purchase_value=revenue, meta_purchases=purchases, **more)
+from tests.builders import event, insight, listed, rules, sold, stat, themes
 
 
 def test_small_pages_count_only_in_the_overall_score(report):
