@@ -13,11 +13,13 @@ from martloom.catalog import jobs
 from martloom.functions.dates import DateRange
 from martloom.operators.joins import attach, broadcast_if_small, with_group_figures
 from martloom.operators.ranking import top
+from martloom.sources.scratch import shared_folder
 from martloom.sources.tables import scan_events
 from martloom.sources.warehouse import Warehouse
 from tests.builders import arrow_table, days_ago, event, rows
 
 JOBS = jobs("Site") | jobs("Social ads") | jobs("Search ads") | jobs("Market")
+SEARCH_BRIEFINGS = ("search_summary", "search_action_plan", "search_risks", "revenue_decline_causes")
 # Jobs with a window over a whole table, which has one row per day, weekday or dictionary theme.
 SMALL_WINDOWS = {
     *("search_daily_comparison", "search_summary", "search_risks", "search_action_plan", "revenue_decline_causes"),
@@ -83,6 +85,39 @@ def test_event_scans_are_pruned_and_filtered(plans):
     assert "GreaterThanOrEqual(event_date,20250624)" in plans["landing_scorecard"]
 
 
+def test_reports_on_recent_days_push_literal_bounds_into_their_scans(plans):
+    for name in ("daily_kpi_rollup", "period_overlay", "visitor_mix"):
+        assert re.search(r"GreaterThanOrEqual\(event_timestamp,17[45]\d{13}\)", plans[name]), name
+    assert "GreaterThanOrEqual(event_date,20250624)" in plans["landing_scroll_funnel"]
+    scans = {name: re.findall(r"search_stats\.parquet.*", plans[name]) for name in ("search_weekly_insights", *SEARCH_BRIEFINGS)}
+    first_months = {
+        name: sorted("".join(re.findall(r"GreaterThanOrEqual\(event_date,2025-(..)", scan)[:1]) for scan in found)
+        for name, found in scans.items()
+    }
+    # A briefing reads campaigns once and keywords once. Only the plan's comparison of types takes all history.
+    assert first_months == {
+        "search_weekly_insights": ["06"],
+        "search_summary": ["06", "06"],
+        "search_action_plan": ["", "06"],
+        "search_risks": ["04", "06"],
+        "revenue_decline_causes": ["04", "06"],
+    }
+
+
+def test_the_nightly_refresh_scans_the_events_seven_times(spark, data_root, monkeypatch):
+    session, frame_type, computed = session_with(spark, maxMetadataStringLength=10_000), type(spark.range(0)), []
+
+    def compute(result: DataFrame, checkpoint=frame_type.checkpoint) -> DataFrame:
+        computed.append(plan_of(result))
+        return checkpoint(result)
+
+    shared_folder(session)
+    monkeypatch.setattr(frame_type, "checkpoint", compute)
+    monkeypatch.setattr(Warehouse, "replace", lambda _warehouse, _table, result: compute(result))
+    assert set(rows(jobs()["nightly_mart_refresh"](session, str(data_root / "sf0.001")), "status")) == {"OK"}
+    assert "".join(computed).count("web_events.parquet") == 7
+
+
 def test_reports_without_site_figures_do_not_read_the_events(plans):
     platform_only = {"action_feed", "appeal_by_format", "fatigue_summary", "fatigue_watchlist"}
     assert not platform_only & jobs_matching(plans, r"web_events\.parquet")
