@@ -1,6 +1,6 @@
 """DataFrame idioms that the corpus operators share. Everything here runs in the JVM."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 

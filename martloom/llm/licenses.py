@@ -126,7 +126,7 @@ def _with_expression(tag: Finding, text: str) -> Finding:
 
 
 def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> DataFrame:
-    """All rows with ``n_words``, ``findings`` (see ``Finding``), their sorted distinct ``labels``, ``terms`` and ``score``.
+    """All rows with ``n_words``, ``findings``, their sorted distinct ``labels``, ``terms`` and ``score``.
 
     Separate notices all apply, so ``terms`` names the strictest that counts, and ``score`` scales it from 0 (public
     domain) to 1 (restricted). Unlisted licences and malformed tags have unknown terms. A text without findings, such

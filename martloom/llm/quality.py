@@ -1,7 +1,7 @@
-"""Quality rules: two fixed ones, then rejection of texts whose statistics are unlike those of their language and source.
+"""Quality rules: two fixed ones, then rejection of texts that are unlike the others of their language and source.
 
-The fixed rules drop what is too short to judge or mostly repeats itself. The remaining texts of each language and source
-get a robust estimate of their usual statistics (see ``robust``), and those far from it are rejected.
+The fixed rules drop what is too short to judge or mostly repeats itself. The remaining texts of each language and
+source get a robust estimate of their usual statistics (see ``robust``), and those far from it are rejected.
 """
 
 from collections.abc import Sequence

@@ -82,6 +82,7 @@ WITH texts AS (
         string_agg(DISTINCT label, ',' ORDER BY label) AS found
     FROM labelled WHERE label IS NOT NULL GROUP BY doc_id
 )
-SELECT doc_id, len(words) AS n_words, coalesce(n, 0) AS n_base, first_word, last_word, coalesce(found, '') AS base_labels
+SELECT doc_id, len(words) AS n_words, coalesce(n, 0) AS n_base, first_word, last_word,
+    coalesce(found, '') AS base_labels
 FROM texts LEFT JOIN places USING (doc_id)
 """

@@ -1,7 +1,6 @@
 """Token ids by a file of the ``tokenizers`` library."""
 
 import json
-import re
 from collections.abc import Callable
 from functools import cache
 

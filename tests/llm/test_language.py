@@ -65,7 +65,8 @@ def test_awkward_rows_all_get_an_answer(spark, identifier):
     unknown = bag([row for row in rows if row["lang_pred"] == "und"], "doc_id", "family", "score")
     assert set(unknown) == {(number, None, 0.0) for number in (1, 2, 3, None, 30)}
     known = [row for row in rows if row["lang_pred"] != "und"]
-    assert len(known) == 8 and all(row["lang_pred"] == (row["lang"] or "en") and 0.9 < row["score"] <= 1 for row in known)
+    assert len(known) == 8
+    assert all(row["lang_pred"] == (row["lang"] or "en") and 0.9 < row["score"] <= 1 for row in known)
     assert_extras_kept(rows)
     assert physical_plan(predicted.where("score > 0.5")).count("ArrowEvalPython") == 1
 

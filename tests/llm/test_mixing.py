@@ -8,13 +8,23 @@ from pyspark.sql import functions as F
 from martloom.llm import jobs
 from martloom.llm.frames import with_preceding_total
 from martloom.llm.mixing import Level, leaf_budgets, mix_to_weights
-from tests.llm.corpus import assert_extras_kept, awkward_rows, bag, doc, documents, records, table, with_clashing_columns
+from tests.llm.corpus import (
+    assert_extras_kept,
+    awkward_rows,
+    bag,
+    doc,
+    documents,
+    records,
+    table,
+    with_clashing_columns,
+)
 
 LEVELS = [Level("domain", {"web": 3, "banned": 0}), Level("lang"), Level("source")]
 
 
 def budgets(spark, supply, total, max_epochs=1, levels=LEVELS):
-    rows = table(spark, [(path.split("/"), tokens) for path, tokens in supply.items()], "path array<string>, supply long")
+    leaves = [(path.split("/"), tokens) for path, tokens in supply.items()]
+    rows = table(spark, leaves, "path array<string>, supply long")
     return {"/".join(row["path"]): row["budget"] for row in records(leaf_budgets(rows, levels, total, max_epochs))}
 
 

@@ -76,7 +76,8 @@ def test_ids_are_those_of_the_tokenizers_library(name):
 
 def test_every_code_point_gets_the_ids_of_the_tokenizers_library():
     points = [chr(code) for code in (*range(0xD800), *range(0xE000, 0x34000), *range(0xE0000, 0xE0200))]
-    texts = ["".join(f"a{point}'s 1{point}1" for point in points[first : first + 16]) for first in range(0, len(points), 16)]
+    uses = [f"a{point}'s 1{point}1" for point in points]
+    texts = ["".join(uses[first : first + 16]) for first in range(0, len(uses), 16)]
     encode = TokenEncoder(tokenizer_file()).start()
     assert [hex(ord(text[1])) for text, ids in zip(texts, plain_ids(texts)) if encode(text).tolist() != ids] == []
 
@@ -84,7 +85,8 @@ def test_every_code_point_gets_the_ids_of_the_tokenizers_library():
 def test_awkward_documents_can_be_read_back_from_their_sequences(spark):
     docs = with_clashing_columns(documents(spark, awkward_rows()))
     placed = pack_best_fit(cut_into_pieces(docs, TokenEncoder(tokenizer_file()), 100, end_id=7), 100)
-    sequences = {row["sequence_id"]: np.frombuffer(row["token_ids"], "<u4") for row in records(assemble_sequences(placed))}
+    assembled = records(assemble_sequences(placed))
+    sequences = {row["sequence_id"]: np.frombuffer(row["token_ids"], "<u4") for row in assembled}
     assert max(map(len, sequences.values())) == 100
     read_back = Counter(
         (row["doc_id"], row["start"] + step, int(sequences[row["sequence_id"]][row["offset"] + step]))

@@ -96,7 +96,8 @@ def test_awkward_rows(spark):
 
 
 def test_no_rows_give_no_rows(spark):
-    assert near_duplicate_groups(documents(spark, [])).count() == drop_near_duplicates(documents(spark, [])).count() == 0
+    none = documents(spark, [])
+    assert near_duplicate_groups(none).count() == drop_near_duplicates(none).count() == 0
 
 
 def test_the_job_agrees_with_brute_force(spark, data_root):
