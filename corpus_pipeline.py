@@ -54,7 +54,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest id of each SimHash group. Repeated rows, and all texts without words, are groups."""
+    """Keep the row with the smallest id of each SimHash group. Repeated rows are a group, as are wordless texts."""
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
