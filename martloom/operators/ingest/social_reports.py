@@ -182,6 +182,6 @@ def insight_rows(records: DataFrame, ads: DataFrame, exchange_rate: float = WON_
 
 
 def merge_insights(stored: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Lay ``insight_rows`` over stored delivery: they replace all rows of their breakdown, day and ad, and no others."""
+    """Lay ``insight_rows`` over stored delivery: they replace the rows of their breakdown, day and ad, no others."""
     key = ["breakdown", "event_date", "ad_id"]
     return attach(stored, loaded.select(*key).distinct(), key, "left_anti").unionByName(loaded.drop("report_id"))

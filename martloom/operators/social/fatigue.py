@@ -191,7 +191,7 @@ class FatigueSearch:
 
 
 def fatigue_search(fatigue: DataFrame, search: FatigueSearch) -> DataFrame:
-    """Every matching ad, the worst first: the steepest fall of the click rate, or the highest value of anything else."""
+    """Every matching ad, the worst first: by the steepest fall of the click rate, or else the highest value."""
     filters = {} if search.grade is None else {"fatigue_grade": search.grade}
     descending = search.sort_by != "ctr_change_pct"
     wanted = AdSearch(["ad_name"], search.sort_by, search.text or "", filters, descending, null_sorts_as=0)

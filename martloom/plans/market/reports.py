@@ -9,7 +9,9 @@ from martloom.plans.social.marts import CREATIVE_APPEAL_TAGS
 from martloom.plans.workspace import Workspace
 from martloom.settings import Run
 
-WINNING_PILLOW_ADS = AdSearch(("page_name", "body_text"), "running_days", "Pillow", {"winner_grade": "WINNER"}, limit=200)
+WINNING_PILLOW_ADS = AdSearch(
+    ("page_name", "body_text"), "running_days", "Pillow", {"winner_grade": "WINNER"}, limit=200
+)
 
 
 def appeal_gap(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:

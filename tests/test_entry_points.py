@@ -26,7 +26,9 @@ def shop(tmp_path_factory) -> str:
         {"entity_id": "g", "entity_type": "adgroup", "parent_id": "c1", "name": "g"},
         *({"entity_id": word, "entity_type": "keyword", "parent_id": "g", "name": word} for word in ("up", "new")),
     ]
-    totals = {"data": [{"salesAmt": 10, "purchaseConvAmt": 50}]}
+    total = landed(0, "keyword_total", {"data": [{"salesAmt": 10, "purchaseConvAmt": 50}]}, period_start=days_ago(7))
+    replaced = [stat(7, 10, keyword=word, adgroup_name="g") for word in ("up", "gone")]
+    from_ad = {"via": "meta", "tagged": {"name": "sale"}}
     return write_inputs(
         tmp_path_factory.mktemp("shop") / "in",
         ad_insights=[fresh, tired, *restated],
@@ -38,10 +40,10 @@ def shop(tmp_path_factory) -> str:
             landed(4, "base", delivery("worn", 1, 0) | {"clicks": "n/a"}),
             landed(5, "spend", delivery("worn", 1, 300)),
         ],
-        web_events=[event(name, via="meta", tagged={"name": "sale"}, revenue=100) for name in ("session_start", "purchase")],
+        web_events=[event("session_start", **from_ad), event("purchase", revenue=100, **from_ad)],
         search_entities=entities,
-        search_reports=[landed(0, "keyword_total", totals, entity_id=word, period_start=days_ago(7)) for word in ("up", "new")],
-        search_stats=[*(stat(7, 10, keyword=word, adgroup_name="g") for word in ("up", "gone")), stat(20, 4, keyword="same")],
+        search_reports=[total | {"entity_id": word} for word in ("up", "new")],
+        search_stats=[*replaced, stat(20, 4, keyword="same")],
         market_ads=[{"ad_id": "m", "image_url": url, "delivery_start_raw": "May"} for url in ("", None)],
         library_hits=[{"hit_id": 1, "id": "x", "search_kind": "page", "search_term": "p", "ad_snapshot_url": "s"}],
         lookup_rules=themes("worn") + rules("competitor_page", {"p": "Rival"}),
@@ -102,7 +104,7 @@ def test_ad_extracts_are_described_from_their_files(job, tmp_path):
         ("keyword_trend", 3, days_ago(20), 24, 0),
         ("market_winners", 2, None, None, 1),
     }
-    lines = [line for part in tmp_path.glob("extracts/*=market_winners/part-*") for line in part.read_text().splitlines()]
+    lines = "".join(part.read_text() for part in tmp_path.glob("extracts/*=market_winners/part-*")).splitlines()
     assert {(ad["image_url"], ad["delivery_start"]) for ad in map(json.loads, lines)} == {("", "May"), (None, "May")}
 
 

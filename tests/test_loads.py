@@ -136,7 +136,8 @@ def test_insight_load(spark, tmp_path, run):
 
 def test_rejects_are_kept_by_fetch_and_the_dry_run_lists_the_same(spark, tmp_path, run):
     def stored_after_loading(name: str, *reports: dict) -> list:
-        inputs, warehouse = write_inputs(tmp_path / name, social_reports=list(reports)), Warehouse(spark, run.output_dir)
+        inputs = write_inputs(tmp_path / name, social_reports=list(reports))
+        warehouse = Warehouse(spark, run.output_dir)
         social.ad_spend_sync(spark, inputs, run)
         social.ad_insights_load(spark, inputs, run)
         return rows(warehouse.read(social.SPEND_REJECTS).union(warehouse.read(social.INSIGHT_REJECTS)), "report_id")

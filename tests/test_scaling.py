@@ -19,7 +19,7 @@ from martloom.sources.warehouse import Warehouse
 from tests.builders import arrow_table, days_ago, event, rows
 
 JOBS = jobs("Site") | jobs("Social ads") | jobs("Search ads") | jobs("Market")
-SEARCH_BRIEFINGS = ("search_summary", "search_action_plan", "search_risks", "revenue_decline_causes")
+BRIEFINGS = ("search_weekly_insights", "search_summary", "search_action_plan", "search_risks", "revenue_decline_causes")
 # Jobs with a window over a whole table, which has one row per day, weekday or dictionary theme.
 SMALL_WINDOWS = {
     *("search_daily_comparison", "search_summary", "search_risks", "search_action_plan", "revenue_decline_causes"),
@@ -89,7 +89,7 @@ def test_reports_on_recent_days_push_literal_bounds_into_their_scans(plans):
     for name in ("daily_kpi_rollup", "period_overlay", "visitor_mix"):
         assert re.search(r"GreaterThanOrEqual\(event_timestamp,17[45]\d{13}\)", plans[name]), name
     assert "GreaterThanOrEqual(event_date,20250624)" in plans["landing_scroll_funnel"]
-    scans = {name: re.findall(r"search_stats\.parquet.*", plans[name]) for name in ("search_weekly_insights", *SEARCH_BRIEFINGS)}
+    scans = {name: re.findall(r"search_stats\.parquet.*", plans[name]) for name in BRIEFINGS}
     first_months = {
         name: sorted("".join(re.findall(r"GreaterThanOrEqual\(event_date,2025-(..)", scan)[:1]) for scan in found)
         for name, found in scans.items()

@@ -10,7 +10,7 @@ def test_grades_and_the_paid_traffic_beside_them(report):
     stats = [stat(1, 100, revenue, keyword=keyword, campaign_name="Sale") for keyword, revenue in revenues.items()]
     stats += [stat(90, 0, 9, avg_rank=1), stat(90, keyword="", device="PC", avg_rank=4), stat(91, 1), stat(-1, 1)]
     channels = [("Naver", "cpc"), ("naver", "paid"), ("naver", "search"), ("naver", "organic"), ("m.naver", "cpc")]
-    visits = [event("purchase", via=via, tagged={"medium": medium, "name": "SALE"}, revenue=50) for via, medium in channels]
+    visits = [event("purchase", via=via, tagged={"medium": how, "name": "SALE"}, revenue=50) for via, how in channels]
     columns = "keyword avg_rank ga_sessions ga_roas performance_grade"
     grades = "WINNER", "HEALTHY", "HEALTHY", "BREAKEVEN", "BREAKEVEN", "LOSS"
     assert report("search_performance", columns, search_stats=stats, web_events=visits) == [
@@ -32,7 +32,8 @@ def test_brand_totals_count_the_empty_id_but_not_null(report):
 def test_campaign_types_are_graded_unrounded_and_compared_seven_rows_back(report):
     figures = {30: (3000, 15_000), 7: (1000, 4999), 6: (1000, 2000), 5: (1000, 1999), 4: (1000, 1000), 3: (1000, 999)}
     stats = [stat(age, *figures[age]) for age in figures] + [stat(2), stat(1, 4000, 3000), stat(1, 9, device="PC")]
-    graded = report("search_campaign_type", "event_date roas efficiency_grade cost_wow_pct rev_wow_pct", search_stats=stats)
+    columns = "event_date roas efficiency_grade cost_wow_pct rev_wow_pct"
+    graded = report("search_campaign_type", columns, search_stats=stats)
     assert [day[1:] for day in graded] == [
         (5, "HIGH_ROAS", None, None),
         (5, "STABLE", None, None),

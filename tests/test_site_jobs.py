@@ -103,5 +103,5 @@ def test_the_scroll_funnel_is_cumulative_and_counts_late_rows(report):
 
 
 def test_landing_rates(report):
-    columns = "bounce_rate_pct quick_exit_rate_pct reach_10_pct atc_rate_pct cart_conversion_pct revenue_per_session aov"
-    assert report("landing_rates", columns, web_events=landings()) == [(75, 25, 50, 125, 20, 15, 60)]
+    columns = "bounce_rate_pct quick_exit_rate_pct reach_10_pct atc_rate_pct cart_conversion_pct revenue_per_session"
+    assert report("landing_rates", f"{columns} aov", web_events=landings()) == [(75, 25, 50, 125, 20, 15, 60)]

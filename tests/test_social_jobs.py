@@ -54,8 +54,7 @@ def test_the_fatigue_summary_has_every_bucket(worn):
 
 
 def test_fatigue_searches_sort_null_as_zero_and_match_plain_text(worn):
-    named = worn.selectExpr("*", "CASE ad_id WHEN 'a' THEN 'STILL.' WHEN 'h' THEN 'a still.' WHEN 'b' THEN 'stills' END")
-    named = named.toDF(*worn.columns, "ad_name")
+    named = worn.selectExpr("*", "decode(ad_id, 'a', 'STILL.', 'h', 'a still.', 'b', 'stills') AS ad_name")
 
     def found(**search: str) -> str:
         places = rows(fatigue.fatigue_search(named, fatigue.FatigueSearch(**search)), "place ad_id")
@@ -113,7 +112,8 @@ def test_missing_cells_join_the_unknown_ones_unless_all_is_missing(report):
     cells += [cell("region", country="KR"), cell("region", region="unknown", country="JP"), cell("base")]
     cells += [insight("a", 1, breakdown="demo", age_bracket="18"), insight("a", 1, breakdown="region", region="Jeju")]
     columns = "spend_krw ctr_pct click_cvr_pct roas"
-    assert report("creative_demographics", f"age_bracket gender {columns} cpc_krw cpm_krw cpa_krw", ad_insights=cells) == [
+    audience_columns = f"age_bracket gender {columns} cpc_krw cpm_krw cpa_krw"
+    assert report("creative_demographics", audience_columns, ad_insights=cells) == [
         ("18", "unknown", 0, None, None, None, None, None, None),
         ("unknown", "f", 200, 2, 25, 2.5, 25, 500, 100),
     ]
@@ -139,7 +139,7 @@ def test_segments_need_their_spend_within_the_week(report):
 
 def test_audience_proposals(report):
     revenues = {"a": 5000, "b": 4999, "c": 4000, "d": 3999, "e": 3000, **dict.fromkeys("fghijk", 2999), "unknown": 9999}
-    cells = [sold("x", 7, 5000, sales, breakdown="demo", age_bracket=age, gender="f") for age, sales in revenues.items()]
+    cells = [sold("x", 7, 5000, revenues[age], breakdown="demo", age_bracket=age, gender="f") for age in revenues]
     cells += [cells[0] | {"gender": "small", "spend_krw": 4999}, cells[0] | {"gender": ""}]
     assert report("audience_expansion", "place age_bracket proposal test_candidate", ad_insights=cells) == [
         (1, "a", "EXPAND", True),
@@ -152,7 +152,8 @@ def test_audience_proposals(report):
 
 
 def test_only_a_filled_file_of_the_right_name_counts_as_stored(report):
-    ads = listed("done", "empty", "draft", image_url="i") + listed("thumb", image_url="", thumbnail_url="t") + listed("no")
+    ads = listed("done", "empty", "draft", image_url="i")
+    ads += listed("thumb", image_url="", thumbnail_url="t") + listed("none")
     sizes = {"done.jpg": 1, "empty.jpg": 0, "draft.jpg.tmp": 9}
     files = [{"file_path": f"creatives/{name}", "size_bytes": size} for name, size in sizes.items()]
     queue = report("image_download_queue", "ad_id image_url", social_ads=ads * 2, stored_files=files)
@@ -168,7 +169,8 @@ def test_competitor_grades_and_themes(report):
     active = {60: "SUPER_WINNER", 59: "WINNER", 30: "WINNER", 29: "GROWING", 14: "GROWING", 13: "MONITORING"}
     cases = [(days, None, grade) for days, grade in (active | {3: "MONITORING", None: "MONITORING"}).items()]
     cases += [(6, "2025-07-01", "QUICK_KILL"), (7, "2025-07-01", "MONITORING"), (90, "2025-07-01", "MONITORING")]
-    page = {"search_kind": "page", "search_term": "p", "ad_creative_bodies": ["BIG"], "ad_creative_link_titles": ["Sale"]}
+    page = {"search_kind": "page", "search_term": "p"}
+    page |= {"ad_creative_bodies": ["BIG"], "ad_creative_link_titles": ["Sale"]}
     hits = [
         page | {"hit_id": n, "ad_delivery_start_time": days and str(days_ago(days)), "ad_delivery_stop_time": stop}
         for n, (days, stop, _) in enumerate(cases)
