@@ -87,13 +87,13 @@ def _coordinates() -> list[Column]:
     """
 
     def share(part: str, whole: str) -> Column:
-        return F.asin(F.sqrt(F.col(part) / F.col(whole)))
+        return F.asin(F.sqrt(F.least(F.col(part) / F.col(whole), F.lit(1.0))))
 
     return [
-        F.log(F.col("word_chars") / F.col("n_words")) / 0.08,
-        share("n_symbols", "word_chars") / 0.05,
-        share("n_capitals", "word_chars") / 0.05,
-        share("n_non_letters", "word_chars") / 0.05,
+        F.log(F.col("word_chars") / F.col("n_words")) / 0.04,
+        share("n_symbols", "word_chars") / 0.04,
+        share("n_capitals", "word_chars") / 0.025,
+        share("n_non_letters", "word_chars") / 0.035,
         share("n_dup_lines", "n_lines") / 0.18,
         share("n_repeat_words", "n_words") / 0.15,
     ]

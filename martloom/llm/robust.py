@@ -121,8 +121,8 @@ def robust_distances(
 ) -> DataFrame:
     """The rows with ``distance``: the Mahalanobis distance of their coordinates from their group's robust estimate.
 
-    Group and coordinates must not be null. Rows of a group with the same ``identity`` count once in the estimate, so
-    that no mass of copies becomes the norm. The rows are read twice and should be cheap to read.
+    The group must not be null, and coordinates must be finite. Rows of a group with the same ``identity`` count once
+    in the estimate, so that no mass of copies becomes the norm. The rows are read twice and should be cheap to read.
     """
     # On a binary grid, sums are exact and so do not depend on the order in which tasks finish.
     named = [(F.rint(value * 64) / 64).alias(f"x{i}") for i, value in enumerate(coordinates)]
@@ -141,8 +141,8 @@ def robust_distances(
         moving, settled = store(estimator.starts(points, groups)), []
         while not settled or not moving.isEmpty():
             stepped = store(estimator.concentrate(points, moving))
-            settled.append(stepped.where(F.col("gain") < _LEAST_GAIN))
-            moving = stepped.where(F.col("gain") >= _LEAST_GAIN)
+            gained = F.col("gain").between(_LEAST_GAIN, math.inf)
+            moving, settled = stepped.where(gained), [*settled, stepped.where(~gained)]
         place = F.row_number().over(Window.partitionBy("group").orderBy(F.round("log_det", 9), "start"))
         tightest = reduce(DataFrame.unionByName, settled).withColumn("place", place).where("place = 1").drop("place")
         models = materialize(estimator.reweight(points, tightest))
