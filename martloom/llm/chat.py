@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 NEWLINE = "<|newline|>"
+TURNS_PER_PART = 256
 
 
 def escape(content: Column) -> Column:
@@ -63,40 +64,46 @@ def _render_turns(turns: DataFrame) -> DataFrame:
     return turns.withColumn("rendered", rendered)
 
 
-def format_chats(turns: DataFrame, trained_roles: Sequence[str] = ("assistant",)) -> DataFrame:
-    """One training text for each conversation in rows of (conv_id, turn, role, text).
+def format_chats(
+    turns: DataFrame, trained_roles: Sequence[str] = ("assistant",), turns_per_part: int | None = TURNS_PER_PART
+) -> DataFrame:
+    """Training texts from rows of (conv_id, turn, role, text).
 
-    Returns ``conv_id``, ``formatted``, ``n_escaped`` (turns that needed escaping) and ``loss_spans``: the ``start``
-    (from 0) and ``length``, in UTF-8 bytes of ``formatted``, of each text of a trained role. Every whole text is
+    Returns ``conv_id``, ``part``, ``formatted``, ``n_escaped`` (turns that needed escaping) and ``loss_spans``: the
+    ``start`` (from 0) and ``length``, in UTF-8 bytes of ``formatted``, of each text of a trained role. Every result is
     parsed once more and compared with its source; the job fails rather than emit one that reads back differently.
 
-    A null role or text is empty. Rows are ordered by turn (nulls last), then role, then text, and repeated rows all
-    stay. Rows with a null ``conv_id`` form one conversation. Other columns are ignored, and no rows give no rows.
-    Work is linear in a conversation's size, but since it becomes one value it must fit in a task's memory.
+    ``part`` is the turn number divided by ``turns_per_part``, so an endless conversation is spread over many rows and
+    tasks, and its parts in order make up its whole text. With None, every conversation is the single part 0.
+
+    A null role or text is empty. Rows are ordered by turn (nulls last, in a null part), then role, then text, and
+    repeated rows all stay. Rows with a null ``conv_id`` form one conversation. Work is linear in the length of texts.
+    Other columns are ignored, and no rows give no rows.
     """
     filled = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
+    part = F.expr(f"turn div {turns_per_part:d}" if turns_per_part else "0L").alias("part")
     # Shuffling first moves each text once, rather than both as given and as rendered.
-    rendered = _render_turns(turns.select("conv_id", "turn", *filled).repartition("conv_id"))
+    rendered = _render_turns(turns.select("conv_id", part, "turn", *filled).repartition("conv_id", "part"))
 
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    in_order = Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("turn"), "role", "text")
     end = F.sum(F.octet_length("rendered")).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     length = F.octet_length("shown_text")
     span = F.struct((F.col("end") - len(TURN_END) - length).cast("int").alias("start"), length.alias("length"))
     trained_span = F.when(F.col("role").isin(*trained_roles), span).alias("span")
-    part = F.struct("end", "rendered", trained_span, F.xxhash64("role", "text").alias("source_hash"))
+    entry = F.struct("end", "rendered", trained_span, F.xxhash64("role", "text").alias("source_hash"))
     escaped = (F.col("shown_role") != F.col("role")) | (F.col("shown_text") != F.col("text"))
     chats = (
         rendered.withColumn("end", end)
-        .groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list(part)).alias("parts"), F.count_if(escaped).alias("n_escaped"))
-        .withColumn("formatted", F.array_join("parts.rendered", ""))
+        .groupBy("conv_id", "part")
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"), F.count_if(escaped).alias("n_escaped"))
+        .withColumn("formatted", F.array_join("entries.rendered", ""))
     )
 
     recovered = F.transform(parse(F.col("formatted")), lambda turn: F.xxhash64(turn["role"], turn["text"]))
     failure = F.raise_error(F.format_string("conversation %s does not read back as it was written", "conv_id"))
-    verified = F.when(recovered == F.col("parts.source_hash"), F.col("formatted")).otherwise(failure)
-    spans = F.array_compact("parts.span").alias("loss_spans")
-    return chats.select("conv_id", verified.alias("formatted"), "n_escaped", spans)
+    verified = F.when(recovered == F.col("entries.source_hash"), F.col("formatted")).otherwise(failure)
+    spans = F.array_compact("entries.span").alias("loss_spans")
+    return chats.select("conv_id", "part", verified.alias("formatted"), "n_escaped", spans)
 
 
 def trained_texts(formatted: Column, loss_spans: Column) -> Column:

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martloom.functions.columns import sums
 from martloom.llm import chat
 from martloom.llm.boilerplate import remove_boilerplate
 from martloom.llm.language import identify_languages, train_identifier
@@ -55,26 +56,32 @@ def read_corpus_table(spark: SparkSession, input_dir: str, name: str = "document
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, with counts and SHA-256 digests of the turns and the trained text as read back."""
+    """Format conversations, and give each one's counts and SHA-256 digests of its turns and trained text as read back.
+
+    Parts are read back where they are made. Only a digest, which cannot be split, joins a conversation's parts.
+    """
     formatted = F.col("formatted")
-    read_back = chat.format_chats(turns).withColumns(
-        {"turns": chat.parse(formatted), "loss": F.array_join(chat.trained_texts(formatted, F.col("loss_spans")), "")}
-    )
     listing = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return read_back.select(
+    loss = chat.trained_texts(formatted, F.col("loss_spans"))
+    texts = F.array_join(listing, "").alias("listing"), F.array_join(loss, "").alias("loss")
+    read_back = chat.format_chats(turns).withColumn("turns", chat.parse(formatted))
+    chats = read_back.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", *texts))).alias("parts"),
+        *sums("n_escaped", n_turns=F.size("turns"), formatted_chars=F.length(formatted)),
+    )
+    return chats.withColumn("loss", F.array_join("parts.loss", "")).select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(listing, ""), 256).alias("turns_sha256"),
+        "n_turns",
+        F.sha2(F.array_join("parts.listing", ""), 256).alias("turns_sha256"),
         F.length("loss").cast("long").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"),
-        F.length(formatted).cast("long").alias("formatted_chars"),
+        "formatted_chars",
         "n_escaped",
-        "formatted",
     )
 
 
 def formatted_chats(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every conversation as one training text with its loss mask."""
+    """Every conversation as training text with its loss mask."""
     return chat.format_chats(read_corpus_table(spark, input_dir, "conversations"))
 
 
