@@ -7,11 +7,11 @@ any other. Only lines whose estimate is too close to the threshold to call are c
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martloom.llm.frames import document_key, packed, unpacked
-from martloom.operators.joins import broadcast_if_small
+from martloom.operators.joins import attach, broadcast_if_small
 from martloom.sources.scratch import materialize
 
 MIN_SITES = 10
@@ -38,7 +38,7 @@ def widespread_lines(occurrences: DataFrame, min_sites: int, sketch_bits: int) -
     possible = spread.where(F.col("estimate") >= min_sites - doubt)
     possible = materialize(possible.withColumn("exact", F.col("estimate") < min_sites + doubt).drop("estimate"))
 
-    doubtful = occurrences.join(broadcast_if_small(possible.where("exact")), "line_hash")
+    doubtful = attach(occurrences, broadcast_if_small(possible.where("exact")), ["line_hash"], "inner")
     counted = doubtful.groupBy(*possible.columns).agg(F.count_distinct("site").alias("sites"))
     return possible.where("NOT exact").unionByName(counted.where(F.col("sites") >= min_sites).drop("sites"))
 
@@ -64,7 +64,7 @@ def remove_boilerplate(
         unwanted = unwanted.where(~F.col("document.doc_id").eqNullSafe(F.col("first_doc_id")))
     cuts = unwanted.groupBy("document").agg(F.collect_set("position").alias("cuts"))
 
-    def without_cuts(lines):
+    def without_cuts(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "cuts")
         return F.array_join(F.transform(kept, lambda position: lines[position]), "\n")
 
