@@ -4,6 +4,7 @@ Phrases match as whole, consecutive words, whatever the case of A-Z and whatever
 between them. The expression after a tag is parsed and evaluated by ``license_terms``.
 """
 
+import re
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -59,6 +60,7 @@ NOTICES = CORE_NOTICES | {
 
 _FINDINGS = """array<struct<phrase string, word long, start long, end long, labels array<string>,
                             expression string, terms int, counts boolean>>"""
+_AFTER_TAG = re.compile(r"""[ \t:="']*""")
 _WORD_BYTES = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256)).lower()
 
 
@@ -118,7 +120,7 @@ class Scanner:
 def _with_expression(tag: Finding, text: str) -> Finding:
     """The tag with the expression that follows it; unchanged, and so malformed, if none does."""
     try:
-        postfix, end = to_postfix(text, tag.end + text.startswith(":", tag.end))
+        postfix, end = to_postfix(text, _AFTER_TAG.match(text, tag.end).end())
         expression = evaluate(postfix)
     except ValueError:
         return tag
