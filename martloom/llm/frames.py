@@ -37,6 +37,10 @@ def row_hash() -> Column:
     return F.xxhash64(F.col("row").cast("string"))
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def with_preceding_total(
     rows: DataFrame, group: str, weight: Column, tie: str, outline: DataFrame | None = None
 ) -> DataFrame:
@@ -46,7 +50,7 @@ def with_preceding_total(
     partitions, so a hot group is summed by all tasks, and only the stretches' totals meet in one place. The rows are
     shuffled once but read twice, unless ``outline`` is a cheaper frame with the same groups, lots and weights.
     """
-    bits = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 1
+    bits = shuffle_partitions(rows).bit_length() + 1
     stretch = F.struct(F.col(group).alias("group"), F.shiftright("lot", 64 - bits).alias("number"))
 
     def before(value: Column, within: str, *order: str) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martloom.llm.components import component_roots
-from martloom.llm.frames import document_key, packed, row_hash, unpacked
+from martloom.llm.frames import document_key, packed, row_hash, shuffle_partitions, unpacked
 from martloom.llm.tasks import per_text
 from martloom.operators.joins import attach, broadcast_if_small, with_group_figures
 from martloom.sources.scratch import materialize
@@ -78,8 +78,10 @@ def _grouped(docs: DataFrame, figure: Column, shingle_words: int, max_distance:
     """(document, fingerprint) of each row, with an aggregate over its group of near duplicates."""
     of_text = per_text(partial(fingerprint, shingle_words=shingle_words), "long", F.col("text"))
     prints = materialize(docs.select(document_key().alias("document"), of_text.alias("fingerprint")))
-    # However many copies share a fingerprint, it enters the grid and the graph once.
-    distinct = materialize(prints.select("fingerprint").repartition("fingerprint").distinct())
+    # However many copies share a fingerprint, it enters the grid and the graph once. Rows multiply in the grid, so
+    # they are spread over all partitions first, which adaptive execution would merge for their present size.
+    distinct = prints.select("fingerprint").distinct()
+    distinct = materialize(distinct.repartition(shuffle_partitions(docs), "fingerprint"))
     roots = component_roots(fingerprint_links(distinct, max_distance, segments))
     rooted = attach(prints, broadcast_if_small(roots.withColumnRenamed("node", "fingerprint")), ["fingerprint"])
     return with_group_figures(rooted.withColumn("root", F.coalesce("root", "fingerprint")), ["root"], [figure])
