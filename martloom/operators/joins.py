@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martloom.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 32_000_000
 HOT_GROUP_ROWS = 1_000_000
 MAX_HOT_GROUPS = 1000
 
@@ -17,7 +18,8 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
 
     Adaptive execution splits an oversized partition of a join over many tasks, but only if both sides come straight
     from a shuffle, and a lookup aggregated on the join keys does not. Joining on the keys packed into one column
-    gives it that shuffle. A lookup that turns out small is broadcast instead.
+    gives it that shuffle. Nothing later can rely on that column's partitioning either, so the split needs no forcing.
+    A lookup that turns out small is broadcast instead.
     """
     packed = F.struct(*keys)
     return rows.withColumn("_key", packed).join(lookup.withColumn("_key", packed).drop(*keys), "_key", how).drop("_key")
@@ -49,7 +51,13 @@ def single_row(figures: DataFrame) -> Column:
     return figures.select(F.struct(*figures.columns)).scalar()
 
 
-def broadcast_if_small(narrow_rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute and count the rows, and mark them for broadcast only if they are few; else a join shuffles them."""
-    counted = materialize(narrow_rows)
-    return F.broadcast(counted) if counted.count() <= max_rows else counted
+def broadcast_if_small(
+    rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Compute and measure the rows, and mark them for broadcast only if they are few and short as text.
+
+    Otherwise a join shuffles them.
+    """
+    computed = materialize(rows)
+    count, size = computed.agg(F.count("*"), F.sum(F.octet_length(F.struct("*").cast("string")))).first()
+    return F.broadcast(computed) if count <= max_rows and (size or 0) <= max_bytes else computed

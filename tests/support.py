@@ -11,19 +11,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from martloom.catalog import sql_definitions
-from martloom.sources.schemas import INPUT_TABLES
 
 SQL = sql_definitions()
 
 
-def run_sql(folder: Path, name: str) -> pa.Table:
-    """The result of a SQL definition over the input tables in a folder."""
+def run_statement(folder: Path, statement: str) -> pa.Table:
+    """The result of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
-            path = Path(folder, f"{table}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
-        return pa.table(connection.sql(SQL[name]))
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
+        return pa.table(connection.sql(statement))
+
+
+def run_sql(folder: Path, name: str) -> pa.Table:
+    """The result of a job's SQL definition."""
+    return run_statement(folder, SQL[name])
 
 
 def in_parallel(tasks: Mapping[str, Callable[[], DataFrame]]) -> dict[str, Future]:

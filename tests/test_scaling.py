@@ -147,6 +147,7 @@ def skewed(spark) -> DataFrame:
     session = session_with(
         spark,
         autoBroadcastJoinThreshold=-1,
+        adaptive_forceOptimizeSkewedJoin=False,
         adaptive_advisoryPartitionSizeInBytes="20k",
         adaptive_skewJoin_skewedPartitionThresholdInBytes="20k",
         shuffle_partitions=40,
@@ -187,3 +188,5 @@ def test_a_side_is_broadcast_only_if_it_was_counted_as_small(spark):
     session = session_with(spark, autoBroadcastJoinThreshold=-1)
     for size, strategy in ((5, "BroadcastHashJoin"), (6, "SortMergeJoin")):
         assert strategy in plan_of(session.range(99).join(broadcast_if_small(session.range(size), max_rows=5), "id"))
+    wide = session.range(2).withColumn("text", F.lit("x" * 600))
+    assert "SortMergeJoin" in plan_of(session.range(99).join(broadcast_if_small(wide, max_bytes=1000), "id"))
