@@ -3,9 +3,7 @@
 import random
 from collections import Counter
 from collections.abc import Iterable
-from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,11 +84,3 @@ def bag(rows: DataFrame | list[dict], *columns: str) -> Counter:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
-
-
-def query(folder: Path, statement: str) -> pa.Table:
-    with duckdb.connect() as connection:
-        for name in ("documents", "embeddings", "conversations"):
-            if (path := Path(folder, f"{name}.parquet")).exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-        return pa.table(connection.sql(statement))
