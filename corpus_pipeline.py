@@ -27,8 +27,12 @@ MIN_LANGUAGE_SCORE = 0.35
 
 
 def _beside(docs: DataFrame, *names: str) -> DataFrame:
-    """Only the columns that an operator needs, so that its results replace none of the documents' own."""
-    return packed(docs, **{name: F.col(name) for name in names})
+    """Only ``text`` and the named columns, so that an operator's results replace none of the documents' own.
+
+    The text is taken out of the packed row, or a shuffle would carry it twice.
+    """
+    rows = packed(docs, **{name: F.col(name) for name in ("text", *names)})
+    return rows.withColumn("row", F.col("row").withField("text", F.lit("")))
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,9 +40,9 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     Null texts and texts without a letter go; if no document has a label, all do. Repeated rows share their fate.
     """
-    predicted = identify_languages(_beside(docs, "text"), train_identifier(docs))
+    predicted = identify_languages(_beside(docs), train_identifier(docs))
     recognized = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return unpacked(predicted.where(recognized), lang=F.col("lang_pred"))
+    return unpacked(predicted.where(recognized), text=F.col("text"), lang=F.col("lang_pred"))
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +51,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     The first document with such a line keeps it, so that a widely mirrored article is not lost altogether. Texts that
     were null or blank before, and repeated rows, stay.
     """
-    cleaned = remove_boilerplate(_beside(docs, "doc_id", "text", "source"), keep_first=True)
+    cleaned = remove_boilerplate(_beside(docs, "doc_id", "source"), keep_first=True)
     changed = F.col("n_removed") > 0
     n_chars = F.when(changed, F.length("text")).otherwise(F.col("row.n_chars"))
     return unpacked(cleaned.where(~changed | F.col("text").rlike(WORD)), text=F.col("text"), n_chars=n_chars)
@@ -60,7 +64,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Resample to the default recipe at the same size. A document may come twice, under its id; wordless ones go."""
-    return unpacked(mix_to_weights(_beside(docs, "doc_id", "text", "lang", "source"), jobs.mixture_levels()))
+    mixed = mix_to_weights(_beside(docs, "doc_id", "lang", "source"), jobs.mixture_levels())
+    return unpacked(mixed, text=F.col("text"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
