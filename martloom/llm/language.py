@@ -145,7 +145,7 @@ def _sampled_examples(labelled: DataFrame, sample_size: int) -> dict[str, list[F
     # Thinning each language to about twice its quota first keeps the shuffle as small as the sample.
     cutoffs = F.create_map(*(F.lit(item) for lang, size in sizes for item in (lang, (2 * quota + 20) / size)))
     thinned = lotted.where(F.col("lot") <= cutoffs[F.col("lang")]).distinct()
-    examples = per_text(_examples, "array<struct<indices array<int>, values array<float>>>", F.col("text"))
+    examples = per_text(thinned, _examples, "array<struct<indices array<int>, values array<float>>>")
     chosen = top(thinned, ["lot", "text"], quota, within=["lang"]).select("lang", "place", examples.alias("examples"))
 
     sample, by_language = chosen.toArrow().sort_by([("lang", "ascending"), ("place", "ascending")]), {}
@@ -189,6 +189,6 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     Exact ties go to the first language by name. Rows are judged one by one, without a shuffle, so repeated rows get
     the same answer. Other columns pass through, and no rows give no rows.
     """
-    verdict = per_text(identifier.predict, "lang_pred string, family string, score double", F.col("text"))
+    verdict = per_text(docs, identifier.predict, "lang_pred string, family string, score double")
     results = {name: F.col("verdict")[name] for name in ("lang_pred", "family", "score")}
     return unpacked(packed(docs, verdict=verdict), **results)

@@ -143,7 +143,7 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> Data
         in_word = np.frombuffer(b" " + data.translate(_WORD_BYTES), np.uint8) != 32
         return np.count_nonzero(in_word[1:] > in_word[:-1]), scanner.findings(data)
 
-    scanned = packed(docs, scan=per_text(scan, f"n_words long, findings {_FINDINGS}", F.col("text")))
+    scanned = packed(docs, scan=per_text(docs, scan, f"n_words long, findings {_FINDINGS}"))
     strictest = F.array_max(F.filter("scan.findings", lambda finding: finding["counts"])["terms"])
     return unpacked(
         scanned,

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martloom.llm.frames import packed, row_hash, unpacked, with_preceding_total
-from martloom.llm.tasks import send_code_with_tasks
+from martloom.llm.tasks import prepare_tasks
 from martloom.llm.tokens import TokenEncoder
 from martloom.operators.joins import MAX_BROADCAST_ROWS
 from martloom.sources.scratch import materialize
@@ -33,7 +33,7 @@ def cut_into_pieces(docs: DataFrame, encoder: TokenEncoder, capacity: int, end_i
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
-    send_code_with_tasks()
+    prepare_tasks(docs.sparkSession)
     ending = np.array([end_id], "<u4").tobytes()
 
     def as_batch(ids: pa.Array, pieces: list[tuple]) -> pa.RecordBatch:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from martloom.llm.tasks import send_code_with_tasks
+from martloom.llm.tasks import prepare_tasks
 from martloom.operators.ranking import top, with_position
 from martloom.sources.scratch import materialize
 
@@ -128,8 +128,8 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    send_code_with_tasks()
     spark = vectors.sparkSession
+    prepare_tasks(spark)
     elements = (rows.schema["embedding"].dataType.elementType for rows in (queries, vectors))
     number = "long" if all(isinstance(element, IntegralType) for element in elements) else "double"
     queries, vectors = _usable(queries, number), _usable(vectors, number)

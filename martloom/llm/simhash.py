@@ -76,7 +76,7 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE,
 
 def _grouped(docs: DataFrame, figure: Column, shingle_words: int, max_distance: int, segments: int) -> DataFrame:
     """(document, fingerprint) of each row, with an aggregate over its group of near duplicates."""
-    of_text = per_text(partial(fingerprint, shingle_words=shingle_words), "long", F.col("text"))
+    of_text = per_text(docs, partial(fingerprint, shingle_words=shingle_words), "long")
     prints = materialize(docs.select(document_key().alias("document"), of_text.alias("fingerprint")))
     # However many copies share a fingerprint, it enters the grid and the graph once. Rows multiply in the grid, so
     # they are spread over all partitions first, which adaptive execution would merge for their present size.

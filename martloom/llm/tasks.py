@@ -5,23 +5,31 @@ from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-def send_code_with_tasks() -> None:
-    """Let tasks carry the functions that they call, so that executors need not have the library installed."""
+
+def prepare_tasks(spark: SparkSession) -> None:
+    """Let tasks carry the functions that they call, so that executors need not have the library installed.
+
+    Unless the session has chosen a size for Arrow batches, they are also kept small. Every task holds a few of them
+    outside the heap, on both sides, and batches of whole documents would otherwise run to 64 MB.
+    """
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
 
 
-def per_text(function: Callable[[bytes], object], returns: str, text: Column) -> Column:
-    """The function's result, of SQL type ``returns``, for each text as UTF-8 bytes. A null text is passed as empty.
+def per_text(docs: DataFrame, function: Callable[[bytes], object], returns: str) -> Column:
+    """The function's result, of SQL type ``returns``, for each ``text`` as UTF-8 bytes. Null is passed as empty.
 
     Texts arrive in Arrow batches, and only one at a time becomes a Python object.
     """
-    send_code_with_tasks()
+    prepare_tasks(docs.sparkSession)
     result_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(result_type)
 
@@ -29,4 +37,4 @@ def per_text(function: Callable[[bytes], object], returns: str, text: Column) ->
         return pa.array([function(value.as_py() or b"") for value in texts], arrow_type)
 
     # Otherwise the optimizer copies the call into every filter on its result, and each text is processed twice.
-    return F.arrow_udf(apply, result_type).asNondeterministic()(text.cast("binary"))
+    return F.arrow_udf(apply, result_type).asNondeterministic()(F.col("text").cast("binary"))
