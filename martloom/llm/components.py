@@ -28,7 +28,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     """(node, root) for every linked node but the smallest of its component, which is the root.
 
     ``links`` holds (high, low) with high > low, repeats allowed. The number of links never grows, and the number of
-    steps grows only with the logarithm of a component's size. No neighbour list is ever gathered: minima are
+    steps is about the logarithm of a component's diameter. No neighbour list is ever gathered: minima are
     aggregated before the shuffle, and adaptive execution can split every join, so a huge component is no hot spot.
     """
     with step_tables(links) as store:
