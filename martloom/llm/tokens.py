@@ -8,8 +8,8 @@ import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
-# How byte-level pre-tokenizers split a text before any bytes are merged.
-_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level pre-tokenizers split a text before any bytes are merged. The atomic group matches in one step.
+_BYTE_LEVEL_SPLIT = r"""(?>'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 
 
 def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
@@ -43,7 +43,7 @@ class TokenEncoder:
             self._source = file.read()
         definition = json.loads(self._source)
         self._ranks = _merge_ranks(definition)
-        self._added = [token["content"] for token in definition["added_tokens"]]
+        self._added = {token["content"]: token["id"] for token in definition["added_tokens"]}
 
     def start(self) -> Callable[[str], np.ndarray]:
         """Build the function from a text to its ids. This takes a moment, so do it once per task."""
@@ -60,7 +60,10 @@ class TokenEncoder:
 
         if self._ranks is None:
             return generally
-        merger = tiktoken.Encoding("file", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=self._ranks, special_tokens={})
+        # It never meets an added token, but without any it would stop at every position to look for one.
+        merger = tiktoken.Encoding(
+            "file", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=self._ranks, special_tokens=self._added
+        )
 
         def quickly(text: str) -> np.ndarray:
             if any(token in text for token in self._added):
