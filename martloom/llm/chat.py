@@ -64,6 +64,10 @@ def _render_turns(turns: DataFrame) -> DataFrame:
     return turns.withColumn("rendered", rendered)
 
 
+def part_number(turns_per_part: int | None = TURNS_PER_PART) -> Column:
+    return F.expr(f"turn div {turns_per_part:d}" if turns_per_part else "0L")
+
+
 def format_chats(
     turns: DataFrame, trained_roles: Sequence[str] = ("assistant",), turns_per_part: int | None = TURNS_PER_PART
 ) -> DataFrame:
@@ -81,7 +85,7 @@ def format_chats(
     Other columns are ignored, and no rows give no rows.
     """
     filled = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
-    part = F.expr(f"turn div {turns_per_part:d}" if turns_per_part else "0L").alias("part")
+    part = part_number(turns_per_part).alias("part")
     # Shuffling first moves each text once, rather than both as given and as rendered.
     rendered = _render_turns(turns.select("conv_id", part, "turn", *filled).repartition("conv_id", "part"))
 

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martloom.functions.columns import sums
+from martloom.functions.columns import named, sums
 from martloom.llm import chat
 from martloom.llm.boilerplate import remove_boilerplate
 from martloom.llm.language import identify_languages, train_identifier
@@ -17,6 +17,7 @@ from martloom.llm.search import top_inner_products
 from martloom.llm.sharding import shuffle_into_shards
 from martloom.llm.simhash import near_duplicate_groups
 from martloom.llm.tokens import TokenEncoder
+from martloom.operators.joins import attach, broadcast_if_small
 from martloom.sources.tables import table_path
 
 NEIGHBOURS = 5
@@ -55,28 +56,39 @@ def read_corpus_table(spark: SparkSession, input_dir: str, name: str = "document
     return spark.read.parquet(table_path(input_dir, name))
 
 
-def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, and give each one's counts and SHA-256 digests of its turns and trained text as read back.
-
-    Parts are read back where they are made. Only a digest, which cannot be split, joins a conversation's parts.
-    """
+def _read_back(turns: DataFrame) -> DataFrame:
+    """Each formatted part's sizes, a ``listing`` of the roles and texts parsed from it, and the text under its mask."""
     formatted = F.col("formatted")
     listing = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     loss = chat.trained_texts(formatted, F.col("loss_spans"))
-    texts = F.array_join(listing, "").alias("listing"), F.array_join(loss, "").alias("loss")
-    read_back = chat.format_chats(turns).withColumn("turns", chat.parse(formatted))
-    chats = read_back.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", *texts))).alias("parts"),
-        *sums("n_escaped", n_turns=F.size("turns"), formatted_chars=F.length(formatted)),
+    parsed = chat.format_chats(turns).withColumn("turns", chat.parse(formatted))
+    return parsed.select(
+        *("conv_id", "part", "n_escaped"),
+        *named(n_turns=F.size("turns").cast("long"), formatted_chars=F.length(formatted).cast("long")),
+        *named(listing=F.array_join(listing, ""), loss=F.array_join(loss, "")),
+    )
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, and give each one's sizes and SHA-256 digests of its turns and trained text as read back.
+
+    A digest cannot be split, so the few conversations of several parts are joined again for that last step.
+    """
+
+    def in_order(text: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", text)))[text], "")
+
+    split = broadcast_if_small(turns.where(~chat.part_number().eqNullSafe(0)).select("conv_id").distinct())
+    whole, parts = (_read_back(attach(turns, split, ["conv_id"], how)) for how in ("left_anti", "left_semi"))
+    joined = parts.groupBy("conv_id").agg(
+        *sums("n_escaped", "n_turns", "formatted_chars"), *named(listing=in_order("listing"), loss=in_order("loss"))
     )
-    return chats.withColumn("loss", F.array_join("parts.loss", "")).select(
-        "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("parts.listing", ""), 256).alias("turns_sha256"),
+    return joined.unionByName(whole.drop("part")).select(
+        *("conv_id", "n_turns"),
+        F.sha2("listing", 256).alias("turns_sha256"),
         F.length("loss").cast("long").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"),
-        "formatted_chars",
-        "n_escaped",
+        *("formatted_chars", "n_escaped"),
     )
 
 
