@@ -11,6 +11,7 @@ can still beat what it found. A task holds one band and one block of queries, wh
 
 import math
 from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ MAX_BLOCK_VALUES = 4_000_000
 MIN_BAND_ROWS = 2048
 # Bounds are widened by this share of |q| |v|, far more than floating point can lose, so no tie is ever pruned.
 _SLACK = 1e-9
+_TILES_PER_CORE = 4
 _QUERIES_AT_ONCE = 512
 _VECTORS_AT_ONCE = 1024
 
@@ -113,6 +115,29 @@ def search_band(queries: pa.Table, band: pa.Table, axes: np.ndarray, k: int) ->
     return pa.table({"query_id": query_ids[hits["query"]], "vec_id": hits["id"], "score": hits["score"]}), products
 
 
+def _search_tiles(
+    queries: DataFrame, bands: DataFrame, blocks: range, axes: np.ndarray, k: int, number: str
+) -> DataFrame:
+    """The hits of some blocks of queries, each query in the ``band`` that its row names."""
+    asking = queries.where(F.col("block").between(blocks[0], blocks[-1]))
+    copies = bands.withColumn("block", F.explode(F.sequence(F.lit(blocks[0]), F.lit(blocks[-1]))))
+    tiles = asking.groupBy("block", "band").cogroup(copies.groupBy("block", "band"))
+    schema = f"query_id long, vec_id long, score {number}"
+    return tiles.applyInArrow(lambda block, band: search_band(block, band, axes, k)[0], schema)
+
+
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
+    return top(hits, [F.desc("score"), "vec_id"], k, within=["query_id"])
+
+
+def _with_reach(queries: DataFrame, best: DataFrame, k: int, longest: list[float]) -> DataFrame:
+    """The queries that may yet do better, with their k-th score as ``floor`` and the last band that could match it."""
+    floors = best.where(F.col("place") == k).select(F.col("query_id").alias("id"), F.col("score").alias("floor"))
+    floored = queries.join(floors, "id", "left").withColumn("floor", F.coalesce("floor", F.lit(-math.inf)))
+    reach = F.size(F.filter(F.lit(longest), lambda norm: norm * F.col("norm") * (1 + _SLACK) >= F.col("floor")))
+    return floored.withColumn("reach", reach.cast("long")).where(F.col("reach") > 0)
+
+
 def top_inner_products(
     queries: DataFrame, vectors: DataFrame, k: int, energy: float = 0.9, block_rows: int | None = None
 ) -> DataFrame:
@@ -140,33 +165,27 @@ def top_inner_products(
     if number == "long" and asked.norm * held.norm * (1 + _SLACK) >= 2**63:
         raise OverflowError("the inner products of these vectors may not fit in a long")
 
-    width = max(asked.width, held.width, 1)
+    width, cores = max(asked.width, held.width, 1), spark.sparkContext.defaultParallelism
     most_rows = block_rows or max(1, MAX_BLOCK_VALUES // width)
-    band_rows = min(most_rows, max(MIN_BAND_ROWS, math.ceil(held.rows / spark.sparkContext.defaultParallelism)))
+    band_rows = min(most_rows, max(MIN_BAND_ROWS, math.ceil(held.rows / cores)))
     blocks = math.ceil(asked.rows / most_rows)
     axes = _leading_axes(vectors, width, energy)
     by_length, _ = with_position(vectors, [F.desc("norm"), "id"])
     bands = by_length.withColumn("band", F.expr(f"position div {band_rows}")).drop("position")
     queries = queries.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
-
-    def search(routed: DataFrame, chosen: DataFrame) -> DataFrame:
-        copies = chosen.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        tiles = routed.groupBy("block", "band").cogroup(copies.groupBy("block", "band"))
-        schema = f"query_id long, vec_id long, score {number}"
-        return tiles.applyInArrow(lambda block, band: search_band(block, band, axes, k)[0], schema)
-
-    def ranked(hits: DataFrame) -> DataFrame:
-        return top(hits, [F.desc("score"), "vec_id"], k, within=["query_id"])
+    search = partial(_search_tiles, axes=axes, k=k, number=number)
 
     opening = queries.withColumns({"band": F.lit(0).cast("long"), "floor": F.lit(-math.inf)})
-    best = materialize(ranked(search(opening, bands.where(F.col("band") == 0))))
+    best = materialize(_ranked(search(opening, bands.where(F.col("band") == 0), range(blocks)), k))
     longest = [norm for _, norm in sorted(bands.where(F.col("band") > 0).groupBy("band").max("norm").collect())]
     if longest:
-        floors = best.where(F.col("place") == k).select(F.col("query_id").alias("id"), F.col("score").alias("floor"))
-        floored = queries.join(floors, "id", "left").withColumn("floor", F.coalesce("floor", F.lit(-math.inf)))
-        reach = F.size(F.filter(F.lit(longest), lambda norm: norm * F.col("norm") * (1 + _SLACK) >= F.col("floor")))
-        going_on = materialize(floored.withColumn("reach", reach.cast("long")).where(F.col("reach") > 0))
+        going_on, hits = materialize(_with_reach(queries, best, k, longest)), [best]
+        furthest = going_on.agg(F.max("reach")).first()[0] or 0
         routed = going_on.withColumn("band", F.explode(F.sequence(F.lit(1), "reach"))).drop("reach")
-        reached = bands.where(F.col("band").between(1, going_on.agg(F.max("reach")).first()[0] or 0))
-        best = ranked(best.drop("place").unionByName(search(routed, reached)))
+        reached = bands.where(F.col("band").between(1, furthest))
+        # Blocks take turns, just enough at a time to fill the cluster, so the bands' copies need not all exist at once.
+        at_once = math.ceil(_TILES_PER_CORE * cores / max(furthest, 1))
+        for first in range(0, blocks if furthest else 0, at_once):
+            hits.append(materialize(_ranked(search(routed, reached, range(blocks)[first : first + at_once]), k)))
+        best = _ranked(reduce(DataFrame.unionByName, hits), k)
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
