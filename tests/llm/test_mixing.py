@@ -67,7 +67,7 @@ def test_preceding_totals_equal_those_of_one_window(spark):
 def test_each_leaf_takes_the_nearest_prefix_of_its_epochs(spark):
     rows = [doc(n, "word " * (1 + n % 9), source="small" if n < 40 else "large") for n in range(400)]
     docs, levels = documents(spark, rows), [Level("source")]
-    stream = sorted(records(mix_to_weights(docs, levels, 10**9, 3)), key=lambda row: (row["epoch"], row["lot"]))
+    stream = sorted(records(mix_to_weights(docs, levels, 10**9, 3)), key=lambda row: (row["epoch"], row["draw_key"]))
     mixed = mix_to_weights(docs.repartition(5), levels, 900, 3)
     expected = []
     for source in ("small", "large"):
