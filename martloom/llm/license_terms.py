@@ -1,6 +1,8 @@
 """What licences allow, and the evaluation of SPDX licence expressions by the shunting-yard algorithm."""
 
 import re
+import sys
+from dataclasses import dataclass
 from enum import IntEnum
 from typing import NamedTuple
 
@@ -49,18 +51,35 @@ class Expression(NamedTuple):
     terms: Terms
 
 
+@dataclass
+class _Operand:
+    """An identifier, the operator before it, and how many brackets open before it and close after it."""
+
+    name: str
+    operator: str = ""
+    opens: int = 0
+    closes: int = 0
+
+    @property
+    def label(self) -> str:
+        return _VERSION.sub("", self.name, count=1)
+
+    def __str__(self) -> str:
+        return f"{self.operator.upper()} {'(' * self.opens}{self.name}{')' * self.closes}".lstrip()
+
+
 def terms_of(label: str) -> Terms:
     return _TERMS.get(label, Terms.UNKNOWN)
 
 
-def to_postfix(text: str, position: int = 0) -> tuple[list[str], int]:
+def to_postfix(text: str, position: int = 0, stop: int = sys.maxsize) -> tuple[list[str], int]:
     """The expression that starts at a position, in postfix order, and where it ends. Raises ValueError if malformed.
 
-    WITH binds tighter than AND, and AND tighter than OR, in any case. The expression ends with its line, or earlier
-    at whatever cannot continue it, such as the close of a comment or a word that is no operator.
+    WITH binds tighter than AND, and AND tighter than OR, in any case. The expression ends with its line or at
+    ``stop``, or earlier at whatever cannot continue it, such as the close of a comment or a word that is no operator.
     """
     output, waiting, depth, wants_operand = [], [], 0, True
-    while found := _TOKEN.match(text, position):
+    while found := _TOKEN.match(text, position, stop):
         token = found[1].lower()
         if wants_operand and token == "(":
             waiting.append(token)
@@ -86,20 +105,28 @@ def to_postfix(text: str, position: int = 0) -> tuple[list[str], int]:
 
 
 def evaluate(postfix: list[str]) -> Expression:
-    """OR offers the milder terms and AND imposes the stricter. WITH a linking exception weakens copyleft."""
-    stack = []
+    """OR offers the milder terms and AND imposes the stricter. WITH a linking exception weakens copyleft.
+
+    Text and labels are put together once, at the end, so the work is linear in the length of the expression.
+    """
+    operands: list[_Operand] = []
+    stack: list[tuple[_Operand, _Operand, Terms]] = []  # each part's first and last operand, and its terms
     for token in postfix:
         if token not in _PRECEDENCE:
-            label = _VERSION.sub("", token, count=1)
-            stack.append(Expression(token, frozenset([label]), terms_of(label)))
+            operands.append(operand := _Operand(token))
+            stack.append((operand, operand, terms_of(operand.label)))
             continue
-        right, left = stack.pop(), stack.pop()
+        (right_start, last, right), (first, left_end, left) = stack.pop(), stack.pop()
         if token != "with":
-            labels, terms = left.labels | right.labels, (min if token == "or" else max)(left.terms, right.terms)
-        elif "(" in left.text + right.text:
+            terms = min(left, right) if token == "or" else max(left, right)
+        elif first is not left_end or right_start is not last:
             raise ValueError("WITH joins one licence and one exception")
         else:
-            relaxed = left.terms == Terms.COPYLEFT and right.labels.issubset(LINKING_EXCEPTIONS)
-            labels, terms = left.labels, Terms.WEAK_COPYLEFT if relaxed else left.terms
-        stack.append(Expression(f"({left.text} {token.upper()} {right.text})", labels, terms))
-    return stack.pop()
+            terms = Terms.WEAK_COPYLEFT if left == Terms.COPYLEFT and last.label in LINKING_EXCEPTIONS else left
+        right_start.operator = token
+        first.opens += 1
+        last.closes += 1
+        stack.append((first, last, terms))
+    labels = frozenset(operand.label for operand in operands if operand.operator != "with")
+    *_, terms = stack.pop()
+    return Expression(" ".join(map(str, operands)), labels, terms)

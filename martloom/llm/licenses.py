@@ -5,7 +5,7 @@ between them. The expression after a tag is parsed and evaluated by ``license_te
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import ahocorasick
@@ -103,24 +103,32 @@ class Scanner:
             return []
         in_word = np.frombuffer(b" " + folded + b" ", np.uint8) != 32
         starts, ends = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T
-        original, found, words, seen = data.decode("latin-1"), [], 0, 0
+        found, words, seen = [], 0, 0
         for closing_space, (phrase, label, length) in matches:
             words, seen = words + spaced.count(" ", seen, closing_space), closing_space
             span = int(starts[words - length]), int(ends[words - 1])
-            finding = Finding(phrase, words - length, *span, [label], None, terms_of(label))
-            found.append(_with_expression(finding, original) if phrase == TAG else finding)
+            found.append(Finding(phrase, words - length, *span, [label], None, terms_of(label)))
 
         ordered, covered = [], 0
-        for finding in sorted(found, key=lambda finding: (finding.start, -finding.end)):
+        for finding in sorted(_with_expressions(found, data), key=lambda finding: (finding.start, -finding.end)):
             ordered.append(finding._replace(counts=finding.end > covered))
             covered = max(covered, finding.end)
         return ordered
 
 
-def _with_expression(tag: Finding, text: str) -> Finding:
+def _with_expressions(found: list[Finding], data: bytes) -> Iterator[Finding]:
+    """The findings, last first. A tag's expression ends at the next tag, so that no text is parsed twice."""
+    text, stop = data.decode("latin-1"), len(data)
+    for finding in reversed(found):
+        if finding.phrase == TAG:
+            finding, stop = _with_expression(finding, text, stop), finding.start
+        yield finding
+
+
+def _with_expression(tag: Finding, text: str, stop: int) -> Finding:
     """The tag with the expression that follows it; unchanged, and so malformed, if none does."""
     try:
-        postfix, end = to_postfix(text, _AFTER_TAG.match(text, tag.end).end())
+        postfix, end = to_postfix(text, _AFTER_TAG.match(text, tag.end).end(), stop)
         expression = evaluate(postfix)
     except ValueError:
         return tag
