@@ -26,6 +26,7 @@ from martloom.sources.scratch import materialize
 
 MAX_BLOCK_VALUES = 4_000_000
 MIN_BAND_ROWS = 2048
+MAX_BAND_RUNS = 1024
 # Bounds are widened by this share of |q| |v|, far more than floating point can lose, so no tie is ever pruned.
 _SLACK = 1e-9
 _TILES_PER_CORE = 4
@@ -130,12 +131,20 @@ def _ranked(hits: DataFrame, k: int) -> DataFrame:
     return top(hits, [F.desc("score"), "vec_id"], k, within=["query_id"])
 
 
-def _with_reach(queries: DataFrame, best: DataFrame, k: int, longest: list[float]) -> DataFrame:
-    """The queries that may yet do better, with their k-th score as ``floor`` and the last band that could match it."""
+def _with_reach(queries: DataFrame, best: DataFrame, k: int, bands: DataFrame, last_band: int) -> DataFrame:
+    """The queries that may yet do better, with their k-th score as ``floor`` and the last band that could match it.
+
+    The bands after the first are judged in at most ``MAX_BAND_RUNS`` runs, each by its longest vector, so what is
+    collected does not grow with the table. A band that a query did not need turns it away at its first vector.
+    """
+    per_run = math.ceil(last_band / MAX_BAND_RUNS)
+    runs = bands.where(F.col("band") > 0).groupBy(F.expr(f"(band - 1) div {per_run}")).max("norm")
+    longest = [norm for _, norm in runs.collect()]
     floors = best.where(F.col("place") == k).select(F.col("query_id").alias("id"), F.col("score").alias("floor"))
     floored = queries.join(floors, "id", "left").withColumn("floor", F.coalesce("floor", F.lit(-math.inf)))
-    reach = F.size(F.filter(F.lit(longest), lambda norm: norm * F.col("norm") * (1 + _SLACK) >= F.col("floor")))
-    return floored.withColumn("reach", reach.cast("long")).where(F.col("reach") > 0)
+    promising = F.filter(F.lit(longest), lambda norm: norm * F.col("norm") * (1 + _SLACK) >= F.col("floor"))
+    reach = F.least(F.size(promising).cast("long") * per_run, F.lit(last_band))
+    return floored.withColumn("reach", reach).where(F.col("reach") > 0)
 
 
 def top_inner_products(
@@ -177,9 +186,8 @@ def top_inner_products(
 
     opening = queries.withColumns({"band": F.lit(0).cast("long"), "floor": F.lit(-math.inf)})
     best = materialize(_ranked(search(opening, bands.where(F.col("band") == 0), range(blocks)), k))
-    longest = [norm for _, norm in sorted(bands.where(F.col("band") > 0).groupBy("band").max("norm").collect())]
-    if longest:
-        going_on, hits = materialize(_with_reach(queries, best, k, longest)), [best]
+    if last_band := (held.rows - 1) // band_rows:
+        going_on, hits = materialize(_with_reach(queries, best, k, bands, last_band)), [best]
         furthest = going_on.agg(F.max("reach")).first()[0] or 0
         routed = going_on.withColumn("band", F.explode(F.sequence(F.lit(1), "reach"))).drop("reach")
         reached = bands.where(F.col("band").between(1, furthest))
