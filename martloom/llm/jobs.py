@@ -123,7 +123,7 @@ def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def shard_manifest(spark: SparkSession, input_dir: str) -> DataFrame:
     """Shuffle the documents into 24 shards of equal row counts, and list each one's place, size and checksum."""
-    sharded = shuffle_into_shards(read_corpus_table(spark, input_dir).select("doc_id", "text"), SHARDS)
+    sharded = shuffle_into_shards(read_corpus_table(spark, input_dir).select("doc_id", "text"), SHARDS, key=["doc_id"])
     data = F.coalesce("text", F.lit("")).cast("binary")
     return sharded.select(
         "doc_id",

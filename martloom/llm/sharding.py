@@ -52,12 +52,13 @@ def communication_matrix(sent: Sequence[int], received: Sequence[int], random: n
     return matrix
 
 
-def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, key: Sequence[str] = ("doc_id",)) -> DataFrame:
+def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, key: Sequence[str] = ()) -> DataFrame:
     """All rows with ``shard`` (from 0) and ``slot`` (gapless from 0 in each shard). Counts differ by at most one.
 
-    ``key`` names columns that tell most rows apart. Contents and sources play no part, so neither can make a task
-    hot. Rows with a repeated or null key, and wholly repeated rows, each get a slot of their own, but start from one
-    partition. Other columns pass through, null or not, and no rows give no rows.
+    Rows are told apart by all their columns, so no shared or null id, source or text can make a task hot. If some
+    columns are known to be unique, name them as ``key``: the partitions are then counted without reading the others.
+    Rows that cannot be told apart each get a slot of their own, but start from one partition. All columns pass
+    through, null or not, and no rows give no rows.
 
     There are about as many partitions as each has rows, but never more than ``MAX_MATRIX_CELLS`` allows, since the
     matrix is broadcast. A shard is permuted by many tasks.
@@ -66,8 +67,9 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, key: Sequen
         raise ValueError(f"shards must lie between 1 and {MAX_MATRIX_CELLS}")
     total = rows.count()
     partitions = max(1, min(math.isqrt(total), MAX_MATRIX_CELLS // shards))
-    partition = F.pmod(F.xxhash64(F.lit(seed), F.lit("partition"), *key), F.lit(partitions))
-    keyed = packed(rows, partition=partition, draw=F.xxhash64(F.lit(seed), F.lit("draw"), *key))
+    identity = key or [F.struct("*").cast("string")]
+    partition = F.pmod(F.xxhash64(F.lit(seed), F.lit("partition"), *identity), F.lit(partitions))
+    keyed = packed(rows, partition=partition, draw=F.xxhash64(F.lit(seed), F.lit("draw"), *identity))
 
     sizes = dict(sorted(keyed.groupBy("partition").count().collect()))
     quotas = [total // shards + (shard < total % shards) for shard in range(shards)]

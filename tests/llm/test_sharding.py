@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from martloom.llm import jobs
+from martloom.llm import jobs, sharding
 from martloom.llm.sharding import communication_matrix, draw_hypergeometric, shuffle_into_shards, write_shards
 from tests.llm.corpus import assert_extras_kept, awkward_rows, bag, documents, records, with_clashing_columns
 
@@ -58,6 +58,19 @@ def test_awkward_rows_each_get_a_slot(spark, shards):
     assert_extras_kept(rows)
 
 
+def test_a_shared_or_null_id_makes_no_partition_hot(spark, monkeypatch):
+    sizes = []
+
+    def recording(sent, *rest):
+        sizes.extend(sent)
+        return communication_matrix(sent, *rest)
+
+    monkeypatch.setattr(sharding, "communication_matrix", recording)
+    docs = spark.range(9000).selectExpr("CASE id % 3 WHEN 0 THEN id WHEN 1 THEN -1 END AS doc_id", "string(id) AS text")
+    assert_exact_shards(records(shuffle_into_shards(docs, 4)), 4)
+    assert sum(sizes) == 9000 and max(sizes) < 200
+
+
 def test_no_rows_give_no_rows(spark):
     assert shuffle_into_shards(documents(spark, []), 3).count() == 0
 
