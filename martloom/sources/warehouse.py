@@ -45,7 +45,7 @@ class Warehouse:
 
     def exists(self, table: Table) -> bool:
         """Whether the table was written completely; its schema file is the last thing to appear."""
-        return self._files.exists(f"{self.path(table)}/{_SCHEMA}")
+        return self._files.exists(f"{self._live_path(table)}/{_SCHEMA}")
 
     def claim(self, table: Table) -> str:
         """The table's path, after making sure that it is not somebody else's folder."""
@@ -59,26 +59,24 @@ class Warehouse:
     def publish(self, table: Table, write: Callable[[str], None]) -> str:
         """Let ``write`` create a new folder and, once it has finished, put that in the table's place.
 
-        The data is written once, and a failure at any point leaves the previous version where it was. After the switch
-        that version lies under ``_replaced``.
+        The data is written once, and a failure at any point leaves the previous version in force. During the switch
+        that version lies under ``_outgoing``, where it is found even if the process is killed, then under ``_replaced``.
         """
         path, files = self.claim(table), self._files
+        self._end_switch(table)
         with files.work_folder(f"{self.root}/_incoming", "") as folder:
             write(f"{folder}/new")
-            previous = f"{self.root}/_replaced/{table.name}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
-            if had_version := files.exists(path):
-                files.move(path, previous)
+            if files.exists(path):
+                files.move(path, self._outgoing_path(table))
             try:
                 files.move(f"{folder}/new", path)
-            except BaseException:
-                if had_version:
-                    files.move(previous, path)
-                raise
+            finally:
+                self._end_switch(table)
         return path
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The whole table, or some partitions without listing the files of the others."""
-        path = self.path(table)
+        path = self._live_path(table)
         schema = StructType.fromJson(json.loads(self._files.read_text(f"{path}/{_SCHEMA}")))
         folders = [path] if partitions is None else self._partition_folders(table, partitions)
         return self.spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)
@@ -98,6 +96,7 @@ class Warehouse:
 
         This is for rows that a rerun can derive again. Rows merged from the table itself need ``rewrite``.
         """
+        self._end_switch(table)
         if not self.exists(table):
             self.replace(table, rows)
             return
@@ -112,7 +111,8 @@ class Warehouse:
             self.rewrite(table, merge(self.read(table, touched)))
 
     def recover(self, table: Table) -> None:
-        """Finish a ``rewrite`` that was stopped. Call this before reading rows in order to rewrite them."""
+        """Finish a switch or ``rewrite`` that was stopped. Call this before reading rows in order to rewrite them."""
+        self._end_switch(table)
         for pending in self.unfinished_rewrites(table):
             self._apply(table, pending)
             self._files.create_text(f"{pending}/applied", "")
@@ -137,13 +137,28 @@ class Warehouse:
             self._files.create_text(f"{pending}/emptied.json", json.dumps(sorted(emptied)))
             self._apply(table, pending)
 
+    def _outgoing_path(self, table: Table) -> str:
+        return f"{self.root}/_outgoing/{table.name}"
+
+    def _live_path(self, table: Table) -> str:
+        """Where the version in force lies: in the table's place, unless a switch has only got halfway."""
+        path, outgoing = self.path(table), self._outgoing_path(table)
+        return outgoing if self._files.exists(outgoing) and not self._files.exists(path) else path
+
+    def _end_switch(self, table: Table) -> None:
+        """File away an outgoing version if its successor has arrived, and put it back if not."""
+        path, outgoing = self.path(table), self._outgoing_path(table)
+        if self._files.exists(outgoing):
+            replaced = f"{self.root}/_replaced/{table.name}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+            self._files.move(outgoing, replaced if self._files.exists(path) else path)
+
     def _apply(self, table: Table, pending: str) -> None:
         rows = self.spark.read.schema(self.read(table, partitions=()).schema).parquet(f"{pending}/rows")
         self.overwrite_partitions(table, rows, json.loads(self._files.read_text(f"{pending}/emptied.json")))
 
     def _partition_folders(self, table: Table, values: Collection[str]) -> list[str]:
-        folders = (f"{self.path(table)}/{table.partition_by[0]}={value}" for value in values)
-        return list(filter(self._files.exists, folders))
+        path = self._live_path(table)
+        return list(filter(self._files.exists, (f"{path}/{table.partition_by[0]}={value}" for value in values)))
 
     @staticmethod
     def _writer(table: Table, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:

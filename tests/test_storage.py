@@ -72,6 +72,23 @@ def test_a_failure_after_the_rows_are_written_leaves_the_stored_table(spark, war
     assert rows(warehouse.read(NUMBERS), "value") == [1]
 
 
+@pytest.mark.parametrize(("fatal_move", "in_force"), [("/numbers", [1]), ("/_replaced", [2])])
+def test_a_load_after_a_killed_switch_keeps_the_history(spark, warehouse, monkeypatch, fatal_move, in_force):
+    def move_until_killed(files: Files, source: str, target: str, move=Files.move) -> None:
+        if target.startswith(warehouse.root + fatal_move):
+            raise SystemExit
+        move(files, source, target)
+
+    warehouse.replace(NUMBERS, numbers(spark, (1, 1)))
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(Files, "move", move_until_killed)
+        warehouse.replace(NUMBERS, numbers(spark, (1, 2)))
+    assert warehouse.exists(NUMBERS) and rows(warehouse.read(NUMBERS, ["1"]), "value") == in_force
+    warehouse.overwrite_partitions(NUMBERS, numbers(spark, (3, 3)))
+    assert rows(spark.read.parquet(warehouse.path(NUMBERS)), "value") == [*in_force, 3]
+    assert not Files(spark).exists(f"{warehouse.root}/_outgoing/numbers")
+
+
 def test_a_rerun_writes_once_and_sets_the_previous_version_aside(spark, warehouse, tmp_path):
     warehouse.replace(NUMBERS, numbers(spark, (1, 1)))
     with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
