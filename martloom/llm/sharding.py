@@ -2,23 +2,27 @@
 
 A uniform permutation sends a hypergeometrically distributed number of rows from each partition to each shard. So that
 matrix of counts is drawn first. Each partition then permutes its rows and deals them out by its line of the matrix,
-and each shard permutes what it receives.
+and each shard permutes what it receives. Sums over blocks of partitions follow the same law, so the matrix is drawn
+coarsely for the blocks and then refined by one task for each.
 
 Partitions and both permutations come from seeded hashes, not from how Spark happens to split the input. The result
 is the same on any cluster, and a task that is run again after a failure repeats its choices.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martloom.llm.frames import packed, row_hash, unpacked, with_preceding_total
+from martloom.llm.frames import packed, row_hash, shuffle_partitions, unpacked, with_preceding_total
+from martloom.llm.tasks import prepare_tasks
+from martloom.sources.scratch import materialize
 
-MAX_MATRIX_CELLS = 2_000_000
+MAX_COARSE_CELLS = 2_000_000
+_NUMPY_ITEMS = 10**9
 
 
 def draw_hypergeometric(good: int, bad: int, draws: int, random: np.random.Generator) -> int:
@@ -38,18 +42,66 @@ def draw_hypergeometric(good: int, bad: int, draws: int, random: np.random.Gener
     return low + int(np.searchsorted(cumulative, random.random() * cumulative[-1]))
 
 
+def draw_line(rows: int, room: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """How many rows each receiver gets if they take free places at random. Receivers are halved until NumPy copes."""
+    if len(room) == 1:
+        return np.array([rows])
+    if room.sum() < _NUMPY_ITEMS:
+        return random.multivariate_hypergeometric(room, rows)
+    left, right = np.array_split(room, 2)
+    to_left = draw_hypergeometric(int(left.sum()), int(right.sum()), rows, random)
+    return np.concatenate([draw_line(to_left, left, random), draw_line(rows - to_left, right, random)])
+
+
+def _matrix_lines(sent: Sequence[int], received: Sequence[int], random: np.random.Generator) -> Iterator[np.ndarray]:
+    room = np.array(received, np.int64)
+    for rows in sent:
+        line = draw_line(rows, room, random)
+        room -= line
+        yield line
+
+
 def communication_matrix(sent: Sequence[int], received: Sequence[int], random: np.random.Generator) -> np.ndarray:
     """How many rows each sender passes to each receiver under a uniformly random permutation."""
-    matrix = np.zeros((len(sent), len(received)), np.int64)
-    room = list(received)
-    for sender, rows in enumerate(sent):
-        room_elsewhere = sum(room)
-        for receiver, free in enumerate(room):
-            room_elsewhere -= free
-            matrix[sender, receiver] = passed = draw_hypergeometric(free, room_elsewhere, rows, random)
-            room[receiver] -= passed
-            rows -= passed
-    return matrix
+    return np.array(list(_matrix_lines(sent, received, random)), np.int64).reshape(len(sent), len(received))
+
+
+def matrix_table(sizes: DataFrame, quotas: Sequence[int], blocks: int, seed: int) -> DataFrame:
+    """The matrix for rows of (partition, count), as (partition, ends): the running sums of each partition's line.
+
+    Only the blocks' totals are collected. A task holds its block's partition sizes and one line at a time.
+    """
+    spark, entropy = sizes.sparkSession, seed % 2**64
+    prepare_tasks(spark)
+    members = F.sort_array(F.collect_list(F.struct("partition", "count"))).alias("members")
+    grouped = sizes.groupBy((F.col("partition") % blocks).alias("block")).agg(members, F.sum("count").alias("rows"))
+    grouped = materialize(grouped)
+    totals = dict(sorted(grouped.select("block", "rows").collect()))
+    coarse = communication_matrix(list(totals.values()), quotas, np.random.default_rng(entropy))
+    rooms = {"block": pa.array(totals.keys(), pa.int64()), "room": pa.array(list(coarse), pa.list_(pa.int64()))}
+
+    def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (block for batch in batches for block in batch.to_pylist()):
+            lines = _matrix_lines(block["count"], block["room"], np.random.default_rng([entropy, block["block"] + 1]))
+            for partition, line in zip(block["partition"], lines, strict=True):
+                yield pa.record_batch({"partition": [partition], "ends": [line.cumsum()]})
+
+    funded = grouped.join(F.broadcast(spark.createDataFrame(pa.table(rooms))), "block")
+    tasks = funded.select("block", "room", "members.partition", "members.count").repartition(blocks, "block")
+    matrix = tasks.mapInArrow(refine, "partition long, ends array<long>")
+    return materialize(matrix.repartition(shuffle_partitions(sizes), "partition"))
+
+
+def _dealt(ranked: DataFrame, shards: int, seed: int) -> DataFrame:
+    """Replace ``ends`` by the ``shard`` that each ``rank`` falls in, found by bisection, and its ``lot`` there."""
+    ranked = ranked.withColumn("shard", F.lit(0))
+    for bit in reversed(range((shards - 1).bit_length())):
+        further = f"shard + {1 << bit}"
+        step = F.expr(f"if(get(ends, {further} - 1) < rank, {further}, shard)")
+        # The optimizer does not look through a generator. Plain columns it would inline, tripling with every step.
+        ranked = ranked.withColumn("shard", F.explode(F.array(step)))
+    origin = F.struct("partition", F.col("rank").cast("long"))
+    return ranked.withColumns({"origin": origin, "lot": F.xxhash64(F.lit(seed), F.lit("lot"), origin)}).drop("ends")
 
 
 def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, key: Sequence[str] = ()) -> DataFrame:
@@ -60,33 +112,27 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, key: Sequen
     Rows that cannot be told apart each get a slot of their own, but start from one partition. All columns pass
     through, null or not, and no rows give no rows.
 
-    There are about as many partitions as each has rows, but never more than ``MAX_MATRIX_CELLS`` allows, since the
-    matrix is broadcast. A shard is permuted by many tasks.
+    There are about as many partitions as each has rows, or fewer where the matrix would have more cells than there
+    are rows. Only its coarse form, of at most ``MAX_COARSE_CELLS``, is broadcast. A shard is permuted by many tasks.
     """
-    if not 1 <= shards <= MAX_MATRIX_CELLS:
-        raise ValueError(f"shards must lie between 1 and {MAX_MATRIX_CELLS}")
+    if not 1 <= shards <= MAX_COARSE_CELLS:
+        raise ValueError(f"shards must lie between 1 and {MAX_COARSE_CELLS}")
     total = rows.count()
-    partitions = max(1, min(math.isqrt(total), MAX_MATRIX_CELLS // shards))
+    partitions = max(1, min(math.isqrt(total), total // shards))
     identity = key or [F.struct("*").cast("string")]
     partition = F.pmod(F.xxhash64(F.lit(seed), F.lit("partition"), *identity), F.lit(partitions))
     keyed = packed(rows, partition=partition, draw=F.xxhash64(F.lit(seed), F.lit("draw"), *identity))
 
-    sizes = dict(sorted(keyed.groupBy("partition").count().collect()))
     quotas = [total // shards + (shard < total % shards) for shard in range(shards)]
-    ends = communication_matrix(list(sizes.values()), quotas, np.random.default_rng(seed)).cumsum(axis=1)
-    lines = {"partition": pa.array(sizes.keys(), pa.int64()), "ends": pa.array(list(ends), pa.list_(pa.int64()))}
-    matrix = rows.sparkSession.createDataFrame(pa.table(lines))
-
-    def dealt(ranked: DataFrame) -> DataFrame:
-        shard = F.size(F.filter("ends", lambda end: end < F.col("rank")))
-        origin = F.struct("partition", F.col("rank").cast("long"))
-        columns = {"shard": shard, "origin": origin, "lot": F.xxhash64(F.lit(seed), F.lit("lot"), origin)}
-        return ranked.withColumns(columns).drop("ends")
+    blocks = min(math.isqrt(partitions), MAX_COARSE_CELLS // shards)
+    matrix = matrix_table(keyed.groupBy("partition").count(), quotas, blocks, seed)
 
     rank = F.row_number().over(Window.partitionBy("partition").orderBy("draw", row_hash()))
-    sent = dealt(keyed.withColumn("rank", rank).join(F.broadcast(matrix), "partition"))
+    # Ranking leaves the rows sorted by partition, so they meet their lines without another shuffle.
+    sent = _dealt(keyed.withColumn("rank", rank).join(matrix.hint("merge"), "partition"), shards, seed)
     # Where each rank of each partition goes follows from the matrix alone, so the slots need no second pass over rows.
-    outline = dealt(matrix.withColumn("rank", F.explode(F.sequence(F.lit(1), F.element_at("ends", -1)))))
+    ranks = F.explode(F.sequence(F.lit(1), F.element_at("ends", -1)))
+    outline = _dealt(matrix.withColumn("rank", ranks), shards, seed)
     placed = with_preceding_total(sent, "shard", F.lit(1), "origin", outline)
     return unpacked(placed, shard=F.col("shard"), slot=F.col("preceding"))
 

@@ -7,14 +7,41 @@ import pyarrow.parquet as pq
 import pytest
 
 from martloom.llm import jobs, sharding
-from martloom.llm.sharding import communication_matrix, draw_hypergeometric, shuffle_into_shards, write_shards
-from tests.llm.corpus import assert_extras_kept, awkward_rows, bag, documents, records, with_clashing_columns
+from martloom.llm.sharding import (
+    communication_matrix,
+    draw_hypergeometric,
+    draw_line,
+    matrix_table,
+    shuffle_into_shards,
+    write_shards,
+)
+from tests.llm.corpus import (
+    assert_extras_kept,
+    awkward_rows,
+    bag,
+    documents,
+    physical_plan,
+    records,
+    with_clashing_columns,
+)
 
 
 def assert_exact_shards(rows, shards):
     assert bag(rows, "shard", "slot") == Counter((n % shards, n // shards) for n in range(len(rows)))
 
 
+@pytest.fixture
+def partition_sizes(monkeypatch):
+    sizes = []
+
+    def recording(counted, *rest):
+        sizes.extend(row["count"] for row in records(counted))
+        return matrix_table(counted, *rest)
+
+    monkeypatch.setattr(sharding, "matrix_table", recording)
+    return sizes
+
+
 def test_draws_follow_the_hypergeometric_law():
     chance = np.random.default_rng(0)
     drawn = Counter(draw_hypergeometric(7, 5, 6, chance) for _ in range(20_000))
@@ -28,6 +55,14 @@ def test_draws_from_a_trillion_items():
     assert np.mean(drawn) == pytest.approx(10**5, abs=40) and np.std(drawn) == pytest.approx(300, rel=0.1)
 
 
+def test_a_line_among_a_trillion_places():
+    chance, room = np.random.default_rng(0), np.array([10**11, 0, 9 * 10**11 - 10**8, 10**8, 0])
+    lines = np.array([draw_line(10**6, room, chance) for _ in range(1000)])
+    assert (lines.sum(axis=1) == 10**6).all() and not lines[:, room == 0].any()
+    assert lines[:, [0, 3]].mean(axis=0) == pytest.approx([10**5, 100], rel=4e-4, abs=1.5)
+    assert lines[:, [0, 3]].std(axis=0) == pytest.approx([300, 10], rel=0.1)
+
+
 def test_the_matrix_is_that_of_a_uniform_permutation():
     chance = np.random.default_rng(0)
     matrices = np.array([communication_matrix([3, 0, 1, 2], [2, 2, 2], chance) for _ in range(4000)])
@@ -36,6 +71,13 @@ def test_the_matrix_is_that_of_a_uniform_permutation():
     assert (matrices[:, 3].max(axis=1) == 2).mean() == pytest.approx(0.2, abs=0.02)
 
 
+def test_blocks_refine_the_matrix_by_the_same_law(spark):
+    sizes = spark.range(3000).selectExpr("id AS partition", "2L AS count")
+    lines = np.diff([row["ends"] for row in records(matrix_table(sizes, [2000] * 3, blocks=5, seed=-1))], prepend=0)
+    assert (lines.sum(axis=0) == 2000).all() and (lines.sum(axis=1) == 2).all()
+    assert (lines.max(axis=1) == 2).mean() == pytest.approx(1999 / 5999, abs=0.03)
+
+
 def test_the_shuffle_is_uniform_seeded_and_independent_of_partitioning(spark):
     def places(partitions, seed):
         return shuffle_into_shards(spark.range(0, 7003, numPartitions=partitions).toDF("doc_id"), 7, seed)
@@ -58,17 +100,18 @@ def test_awkward_rows_each_get_a_slot(spark, shards):
     assert_extras_kept(rows)
 
 
-def test_a_shared_or_null_id_makes_no_partition_hot(spark, monkeypatch):
-    sizes = []
-
-    def recording(sent, *rest):
-        sizes.extend(sent)
-        return communication_matrix(sent, *rest)
-
-    monkeypatch.setattr(sharding, "communication_matrix", recording)
+def test_a_shared_or_null_id_makes_no_partition_hot(spark, partition_sizes):
     docs = spark.range(9000).selectExpr("CASE id % 3 WHEN 0 THEN id WHEN 1 THEN -1 END AS doc_id", "string(id) AS text")
     assert_exact_shards(records(shuffle_into_shards(docs, 4)), 4)
-    assert sum(sizes) == 9000 and max(sizes) < 200
+    assert sum(partition_sizes) == 9000 and max(partition_sizes) < 200
+
+
+def test_many_shards_cost_neither_partitions_nor_another_shuffle(spark, partition_sizes, monkeypatch):
+    monkeypatch.setattr(sharding, "MAX_COARSE_CELLS", 10_000)
+    sharded = shuffle_into_shards(spark.range(100_003), 5000)
+    assert physical_plan(sharded).count("Exchange hashpartitioning(partition") <= 2
+    assert_exact_shards(records(sharded), 5000)
+    assert len(partition_sizes) == 20
 
 
 def test_no_rows_give_no_rows(spark):
