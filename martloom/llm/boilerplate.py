@@ -10,8 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martloom.llm.frames import document_key, packed, unpacked
-from martloom.operators.joins import attach, broadcast_if_small
+from martloom.llm.frames import document_key, look_up, packed, unpacked
 from martloom.sources.scratch import materialize
 
 MIN_SITES = 10
@@ -38,7 +37,7 @@ def widespread_lines(occurrences: DataFrame, min_sites: int, sketch_bits: int) -
     possible = spread.where(F.col("estimate") >= min_sites - doubt)
     possible = materialize(possible.withColumn("exact", F.col("estimate") < min_sites + doubt).drop("estimate"))
 
-    doubtful = attach(occurrences, broadcast_if_small(possible.where("exact")), ["line_hash"], "inner")
+    doubtful = look_up(occurrences, possible.where("exact"), "line_hash")
     counted = doubtful.groupBy(*possible.columns).agg(F.count_distinct("site").alias("sites"))
     return possible.where("NOT exact").unionByName(counted.where(F.col("sites") >= min_sites).drop("sites"))
 
@@ -59,7 +58,7 @@ def remove_boilerplate(
     if min_sites < 1:
         raise ValueError("min_sites must be at least 1")
     occurrences = materialize(line_occurrences(docs, site))
-    unwanted = occurrences.join(broadcast_if_small(widespread_lines(occurrences, min_sites, sketch_bits)), "line_hash")
+    unwanted = look_up(occurrences, widespread_lines(occurrences, min_sites, sketch_bits), "line_hash")
     if keep_first:
         unwanted = unwanted.where(~F.col("document.doc_id").eqNullSafe(F.col("first_doc_id")))
     cuts = unwanted.groupBy("document").agg(F.collect_set("position").alias("cuts"))

@@ -7,8 +7,9 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martloom.operators.joins import MAX_BROADCAST_ROWS
 from martloom.sources.files import Files
-from martloom.sources.scratch import shared_folder
+from martloom.sources.scratch import materialize, shared_folder
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -41,6 +42,24 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def look_up(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", max_keys: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """An inner or left join with a narrow table of one row per key, which never gathers a hot key's rows in one task.
+
+    A lookup of up to ``max_keys`` rows is broadcast. Of a larger one only the entries of hot keys are, and just the
+    other rows are shuffled. The rows are then read several times, so they should be stored.
+    """
+    lookup = materialize(lookup)
+    if lookup.count() <= max_keys:
+        return rows.join(F.broadcast(lookup), key, how)
+    # Fewer than n keys can each hold more than an n-th of the rows. A key can be hot without being in the lookup.
+    frequent = rows.groupBy(key).count().where(F.col("count") > rows.count() // max_keys)
+    hot = F.broadcast(materialize(frequent.select(key)))
+    in_place = rows.join(hot, key, "left_semi").join(F.broadcast(lookup.join(hot, key, "left_semi")), key, how)
+    return in_place.unionByName(rows.join(hot, key, "left_anti").join(lookup.hint("merge"), key, how))
+
+
 def with_preceding_total(
     rows: DataFrame, group: str, weight: Column, tie: str, outline: DataFrame | None = None
 ) -> DataFrame:

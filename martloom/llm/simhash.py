@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martloom.llm.components import component_roots
-from martloom.llm.frames import document_key, packed, row_hash, shuffle_partitions, unpacked
+from martloom.llm.frames import document_key, look_up, packed, row_hash, shuffle_partitions, unpacked
 from martloom.llm.tasks import per_text
-from martloom.operators.joins import attach, broadcast_if_small, with_group_figures
+from martloom.operators.joins import with_group_figures
 from martloom.sources.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -83,7 +83,7 @@ def _grouped(docs: DataFrame, figure: Column, shingle_words: int, max_distance:
     distinct = prints.select("fingerprint").distinct()
     distinct = materialize(distinct.repartition(shuffle_partitions(docs), "fingerprint"))
     roots = component_roots(fingerprint_links(distinct, max_distance, segments))
-    rooted = attach(prints, broadcast_if_small(roots.withColumnRenamed("node", "fingerprint")), ["fingerprint"])
+    rooted = look_up(prints, roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     return with_group_figures(rooted.withColumn("root", F.coalesce("root", "fingerprint")), ["root"], [figure])
 
 
