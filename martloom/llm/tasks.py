@@ -1,7 +1,7 @@
 """Running this package's Python helpers inside Spark tasks."""
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -24,17 +24,26 @@ def prepare_tasks(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, "4m")
 
 
-def per_text(docs: DataFrame, function: Callable[[bytes], object], returns: str) -> Column:
-    """The function's result, of SQL type ``returns``, for each ``text`` as UTF-8 bytes. Null is passed as empty.
+def per_batch(rows: DataFrame, function: Callable[..., Iterable], returns: str, *columns: Column | str) -> Column:
+    """The function's results, of SQL type ``returns``. It takes an Arrow array per column and gives a value per row."""
+    prepare_tasks(rows.sparkSession)
+    result_type = DataType.fromDDL(returns)
+    arrow_type = to_arrow_type(result_type)
+
+    def apply(*arrays: pa.Array) -> pa.Array:
+        return pa.array(list(function(*arrays)), arrow_type)
+
+    # Otherwise the optimizer copies the call into every filter on its result, and each row is processed twice.
+    return F.arrow_udf(apply, result_type).asNondeterministic()(*columns)
+
+
+def per_text(docs: DataFrame, function: Callable[[bytes], object], returns: str, column: str = "text") -> Column:
+    """The function's result, of SQL type ``returns``, for each text as UTF-8 bytes. Null is passed as empty.
 
     Texts arrive in Arrow batches, and only one at a time becomes a Python object.
     """
-    prepare_tasks(docs.sparkSession)
-    result_type = DataType.fromDDL(returns)
-    arrow_type = to_arrow_type(result_type)
 
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.array([function(value.as_py() or b"") for value in texts], arrow_type)
+    def apply(texts: pa.Array) -> Iterable:
+        return (function(value.as_py() or b"") for value in texts)
 
-    # Otherwise the optimizer copies the call into every filter on its result, and each text is processed twice.
-    return F.arrow_udf(apply, result_type).asNondeterministic()(F.col("text").cast("binary"))
+    return per_batch(docs, apply, returns, F.col(column).cast("binary"))
