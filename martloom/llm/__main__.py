@@ -16,6 +16,9 @@ JOBS = {
     "mixing": jobs.mixed_documents,
     "packing": jobs.packing_manifest,
     "licenses": jobs.license_report,
+    "repair": jobs.repaired_conversations,
+    "extraction": jobs.page_texts,
+    "lexical": jobs.benchmark_matches,
 }
 
 

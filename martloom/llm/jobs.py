@@ -1,14 +1,18 @@
 """The corpus operators applied, with production settings, to the whole tables of an input folder."""
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martloom.functions.columns import named, sums
-from martloom.llm import chat
+from martloom.llm import chat, repair
 from martloom.llm.boilerplate import remove_boilerplate
+from martloom.llm.digests import joined_digests
+from martloom.llm.extraction import extract_main_text, learn_weights
 from martloom.llm.language import identify_languages, train_identifier
+from martloom.llm.lexical import ranked_search
 from martloom.llm.licenses import CORE_NOTICES, scan_licenses
 from martloom.llm.mixing import Level, mix_to_weights
 from martloom.llm.packing import cut_into_pieces, pack_best_fit
@@ -18,10 +22,12 @@ from martloom.llm.sharding import shuffle_into_shards
 from martloom.llm.simhash import near_duplicate_groups
 from martloom.llm.tokens import TokenEncoder
 from martloom.operators.joins import attach, broadcast_if_small
+from martloom.sources.scratch import materialize
 from martloom.sources.tables import table_path
 
 NEIGHBOURS = 5
 QUERY_EVERY = 50
+MATCHES_PER_ITEM = 20
 QUANTIZATION_STEPS = 256
 SHARDS = 24
 RECORD_HEADER_BYTES = 8
@@ -177,3 +183,50 @@ def license_report(spark: SparkSession, input_dir: str) -> DataFrame:
         "score",
         "terms",
     )
+
+
+def repair_audits(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Repair the turns, and give each ``conv_id`` of ``conversations`` its faults, cost, edits and a digest.
+
+    ``audit`` holds the initials of the edits, and ``repaired_sha256`` is that of the lines ``role:text`` afterwards. A
+    conversation without turns has no faults, edits or lines.
+    """
+    lines = F.transform(repair.staying(), lambda edit: F.concat(edit["role"], F.lit(":"), edit["text"]))
+    listed = repair.plan_repairs(turns).withColumn("listing", F.array_join(lines, "\n"))
+    whole = F.col("segment") == 0
+    # Only the few conversations of several segments keep their text beyond this point.
+    plan = materialize(
+        listed.select(
+            *("conv_id", "segment", "cost"),
+            F.transform("edits", lambda edit: edit.dropFields("text")).alias("edits"),
+            *named(sha256=F.when(whole, F.sha2("listing", 256)), listing=F.when(~whole, F.col("listing"))),
+        )
+    )
+    cut = joined_digests(plan.where(~whole).select("conv_id", "segment", "listing"), "\n")
+    digests = plan.where(whole).select("conv_id", "sha256").unionByName(cut).toDF("conv_id", "repaired_sha256")
+    parts = F.sort_array(F.collect_list(F.struct("segment", F.array_join("edits.edit", "").alias("audit"))))
+    audits = plan.groupBy("conv_id").agg(F.array_join(parts["audit"], "").alias("audit"))
+
+    report = repair.fault_report(plan)
+    result = conversations.select("conv_id").distinct()
+    for figures in (report, audits, digests):
+        result = attach(result, figures, ["conv_id"])
+    return result.fillna(dict.fromkeys(report.columns[1:], 0) | {"audit": "", "repaired_sha256": sha256().hexdigest()})
+
+
+def repaired_conversations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every conversation's turns after the cheapest repair."""
+    turns = read_corpus_table(spark, input_dir, "conversations")
+    return repair.repaired_turns(materialize(repair.plan_repairs(turns)))
+
+
+def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The main text of every page, by weights learned from the pages that mark their article."""
+    pages = read_corpus_table(spark, input_dir, "pages")
+    return extract_main_text(pages, learn_weights(pages)).select("page_id", "url", "text", "n_chars")
+
+
+def benchmark_matches(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For every benchmark item, the twenty documents that match its words best."""
+    items = read_corpus_table(spark, input_dir, "benchmark")
+    return ranked_search(items, read_corpus_table(spark, input_dir), MATCHES_PER_ITEM)
