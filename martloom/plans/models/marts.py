@@ -23,7 +23,7 @@ def _stored(ws: Workspace, name: str, model: PipelineModel | None) -> PipelineMo
     """Save a model in place of the previous one and load it again."""
     if model is None:
         return None
-    return PipelineModel.load(ws.warehouse.publish(_model_table(name), model.save))
+    return PipelineModel.load(ws.warehouse.publish(_model_table(name), model.write().overwrite().save))
 
 
 def _anomalies(ws: Workspace, model_name: str, by_source: bool) -> DataFrame:

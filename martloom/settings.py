@@ -7,6 +7,7 @@ from martloom.functions.dates import DateRange
 
 SHOP_TIME_ZONE = "Asia/Seoul"
 WON_PER_DOLLAR = 1350.0
+KEPT_VERSIONS = 2
 
 
 @dataclass(frozen=True)
@@ -17,6 +18,7 @@ class Run:
         run_date: The day that counts as today. Jobs never take it from the clock, so any run can be repeated.
         output_dir: Folder of the stored tables. Without one, a job writes to a new folder of its own under
             ``spark.checkpoint.dir``.
+        kept_versions: How many earlier versions of each replaced table stay in ``output_dir``.
         time_zone: Zone whose calendar days and hours the site marts report.
         load_range: Report dates that a load accepts; all of them by default.
         exchange_rate: Won per unit of a foreign ad-account currency.
@@ -24,13 +26,14 @@ class Run:
         use_loaded_insights: Read ad delivery from the updated copy in ``output_dir``, if any, instead of as given.
         max_rules: Most rows that ``lookup_rules`` may hold. They become literals in the plans; more are an error.
         model_partitions: Tasks that share the clustering of buyers; allow one per million. It also seeds the fit.
-        landing_dir: Folder that streams watch for new files; the input folder by default.
+        landing_dir: Folder where files arrive for streams and file loads; the input folder by default.
         files_per_batch: Most files that a stream takes in one batch.
         poll_seconds: How often a stream looks for new files. Without it, a stream ends once it has caught up.
     """
 
     run_date: date = date(2025, 7, 1)
     output_dir: str | None = None
+    kept_versions: int = KEPT_VERSIONS
     time_zone: str = SHOP_TIME_ZONE
     load_range: DateRange = DateRange()
     exchange_rate: float = WON_PER_DOLLAR

@@ -11,7 +11,8 @@ class Files:
     """Paths are resolved with the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._gateway, self._hadoop = spark.sparkContext._gateway, spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
     def _locate(self, path: str) -> tuple:
@@ -49,6 +50,20 @@ class Files:
 
     def create_text(self, path: str, text: str) -> None:
         """Write a new file that appears under its name only once it is complete."""
+        self.move(self._draft(path, text), path)
+
+    def replace_text(self, path: str, text: str) -> None:
+        """Like ``create_text``, but an earlier text under this name gives way to the new one by a single rename."""
+        if not self.exists(path):
+            self.create_text(path, text)
+            return
+        system, location = self._locate(path)
+        overwrite = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+        overwrite[0] = self._hadoop.Options.Rename.OVERWRITE
+        context = self._hadoop.FileContext.getFileContext(system.getUri(), self._configuration)
+        context.rename(self._path(self._draft(path, text)), location, overwrite)
+
+    def _draft(self, path: str, text: str) -> str:
         draft = f"{path}.{uuid4().hex}"
         system, location = self._locate(draft)
         stream = system.create(location, False)
@@ -56,7 +71,7 @@ class Files:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move(draft, path)
+        return draft
 
     @contextmanager
     def work_folder(self, parent: str, prefix: str, keep_on_error: bool = False) -> Iterator[str]:

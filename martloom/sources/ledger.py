@@ -6,7 +6,7 @@ logarithmic in the size of the table, and so is the number of times that a row i
 """
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,6 +17,13 @@ from martloom.sources.warehouse import Table, Warehouse
 
 _MANIFEST = "_manifest.json"
 _SEGMENT = "segment-"
+# Readers of Parquet folders skip names that start with an underscore.
+_SPARE = "_"
+
+
+def _hide_all_but(files: Files, path: str, in_use: Collection[str]) -> None:
+    for name in set(files.names(path, _SEGMENT)).difference(in_use):
+        files.move(f"{path}/{name}", f"{path}/{_SPARE}{name}")
 
 
 @dataclass(frozen=True)
@@ -24,7 +31,8 @@ class Ledger:
     """A table of segments. ``merge`` reduces any rows of it to one per key, however they were split or merged before.
 
     Every segment ends with a manifest that lists the segments in use, and the one with the highest batch number
-    holds. A batch writes into a folder that is out of use, so a stop at any point leaves the table as it was.
+    holds. A batch writes into a folder that is out of use, so a stop at any point leaves the table as it was. Such
+    folders are hidden, so that any other reader finds exactly the rows that ``merge`` has to reduce.
     """
 
     table: Table
@@ -50,9 +58,10 @@ class Ledger:
         files, path, manifest = Files(warehouse.spark), warehouse.claim(self.table), self.manifest(warehouse)
         if manifest and batch_id < manifest["batch_id"]:
             raise RuntimeError(f"{path} is ahead of its stream; it only fits the checkpoint that it was made with")
+        sizes = manifest["bytes"] if manifest else {}
+        _hide_all_but(files, path, sizes)
         if manifest and batch_id == manifest["batch_id"]:
             return
-        sizes = manifest["bytes"] if manifest else {}
         names = list(sizes)
         outgrown = (at for at, name in enumerate(names) if sizes[name] <= sum(map(sizes.get, names[at + 1 :])))
         kept = names[: next(outgrown, len(names))]
@@ -60,7 +69,10 @@ class Ledger:
             rows = self.merge(rows.unionByName(self.entries(warehouse, folded)))
 
         free = min({f"{_SEGMENT}{number:02}" for number in range(len(names) + 1)} - set(names))
-        rows.sortWithinPartitions(*self.table.cluster_by).write.mode("overwrite").parquet(f"{path}/{free}")
-        in_use = {name: sizes[name] for name in kept} | {free: files.size(f"{path}/{free}")}
+        draft = f"{path}/{_SPARE}{free}"
+        rows.sortWithinPartitions(*self.table.cluster_by).write.mode("overwrite").parquet(draft)
+        in_use = {name: sizes[name] for name in kept} | {free: files.size(draft)}
         closing = {"batch_id": batch_id, "bytes": in_use, "schema": rows.schema.jsonValue()}
-        files.create_text(f"{path}/{free}/{_MANIFEST}", json.dumps(closing))
+        files.create_text(f"{draft}/{_MANIFEST}", json.dumps(closing))
+        files.move(draft, f"{path}/{free}")
+        _hide_all_but(files, path, in_use)

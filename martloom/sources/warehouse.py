@@ -1,6 +1,7 @@
 """Stored tables: plain Parquet folders, replaced whole or by partition."""
 
 import json
+import re
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martloom.settings import KEPT_VERSIONS
 from martloom.sources.files import Files
 
 BY_DAY = ("event_date",)
@@ -16,6 +18,7 @@ BY_DAY = ("event_date",)
 # Spark skips names that start with an underscore when it reads a table's folder.
 _SCHEMA = "_schema.json"
 _PENDING = "_pending-"
+_VERSION_NAME = re.compile(r"\d{8}T\d{6}\.\d{6}")
 
 
 @dataclass(frozen=True)
@@ -33,9 +36,12 @@ class Table:
 
 
 class Warehouse:
-    """The tables under one folder. A table must have one writer at a time."""
+    """The tables under one folder, each with its last few versions. A table must have one writer at a time."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, kept_versions: int = KEPT_VERSIONS) -> None:
+        if kept_versions < 1:
+            raise ValueError("at least one earlier version of a table is kept")
+        self.kept_versions = kept_versions
         self.spark = spark
         self.root = root
         self._files = Files(spark)
@@ -57,23 +63,31 @@ class Warehouse:
         return path
 
     def publish(self, table: Table, write: Callable[[str], None]) -> str:
-        """Let ``write`` create a new folder and, once it has finished, put that in the table's place.
+        """Let ``write`` fill a folder, over whatever it holds, and once it has finished put that in the table's place.
 
         The data is written once, and a failure at any point leaves the previous version in force. During the switch
-        that version lies under ``_outgoing``, where it is found even if the process is killed, then under ``_replaced``.
+        that version lies under ``_outgoing``, where it is found even if the process is killed, and afterwards under
+        ``_replaced``. Once ``kept_versions`` lie there, the new one is written over the oldest, so no more pile up.
         """
-        path, files = self.claim(table), self._files
+        path, files, archive = self.claim(table), self._files, self._archive_path(table)
         self._end_switch(table)
+        earlier = list(filter(_VERSION_NAME.fullmatch, files.names(archive, "")))
         with files.work_folder(f"{self.root}/_incoming", "") as folder:
-            write(f"{folder}/new")
+            draft = f"{archive}/{min(earlier)}" if len(earlier) >= self.kept_versions else f"{folder}/new"
+            write(draft)
             if files.exists(path):
                 files.move(path, self._outgoing_path(table))
             try:
-                files.move(f"{folder}/new", path)
+                files.move(draft, path)
             finally:
                 self._end_switch(table)
         return path
 
+    def partitions(self, table: Table) -> set[str]:
+        """The stored values of the leading partition column, from the names of their folders."""
+        prefix = f"{table.partition_by[0]}="
+        return {name.removeprefix(prefix) for name in self._files.names(self._live_path(table), prefix)}
+
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The whole table, or some partitions without listing the files of the others."""
         path = self._live_path(table)
@@ -140,6 +154,9 @@ class Warehouse:
     def _outgoing_path(self, table: Table) -> str:
         return f"{self.root}/_outgoing/{table.name}"
 
+    def _archive_path(self, table: Table) -> str:
+        return f"{self.root}/_replaced/{table.name}"
+
     def _live_path(self, table: Table) -> str:
         """Where the version in force lies: in the table's place, unless a switch has only got halfway."""
         path, outgoing = self.path(table), self._outgoing_path(table)
@@ -149,7 +166,7 @@ class Warehouse:
         """File away an outgoing version if its successor has arrived, and put it back if not."""
         path, outgoing = self.path(table), self._outgoing_path(table)
         if self._files.exists(outgoing):
-            replaced = f"{self.root}/_replaced/{table.name}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+            replaced = f"{self._archive_path(table)}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
             self._files.move(outgoing, replaced if self._files.exists(path) else path)
 
     def _apply(self, table: Table, pending: str) -> None:

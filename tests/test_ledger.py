@@ -23,6 +23,8 @@ def test_small_batches_leave_the_large_segment_alone_and_folders_stay_few(spark,
     assert {path: files.pop(path).st_mtime_ns for path in large} == large
     assert sum(file.st_size for file in files.values()) < sum(path.stat().st_size for path in large) / 10
     assert len(list((tmp_path / "totals").iterdir())) <= 7
+    plainly_read = spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "totals"))
+    assert plainly_read.where("id = 0").agg(F.sum("n")).first()[0] == 33
     assert rows(TOTALS.read(warehouse).where("id IN (0, 319, 320)"), "id n") == [(0, 33), (319, 2), (320, 1)]
 
 

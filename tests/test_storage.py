@@ -98,6 +98,18 @@ def test_a_rerun_writes_once_and_sets_the_previous_version_aside(spark, warehous
     assert rows(spark.read.parquet(str(previous)), "value") == [1]
 
 
+def test_many_reruns_keep_only_the_last_versions_even_if_one_fails(spark, warehouse, tmp_path):
+    for value in range(6):
+        warehouse.replace(NUMBERS, numbers(spark, (value, value)))
+        if value == 3:
+            with pytest.raises(PySparkException, match="boom"):
+                warehouse.replace(NUMBERS, failing(spark))
+        assert rows(warehouse.read(NUMBERS), "value") == [value]
+    kept = sorted((tmp_path / "_replaced" / "numbers").iterdir())
+    assert [rows(spark.read.parquet(str(version)), "value") for version in kept] == [[3], [4]]
+    assert len(list(tmp_path.rglob("*.parquet"))) == 3
+
+
 def test_a_foreign_folder_is_never_replaced_and_a_half_written_table_never_shows(spark, warehouse, tmp_path):
     (tmp_path / "notes").mkdir()
     (tmp_path / "notes" / "mine.txt").write_text("keep")
