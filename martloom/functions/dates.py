@@ -55,3 +55,7 @@ def local_hour(instant: ColumnOrName, time_zone: str) -> Column:
 
 def monday_of(day: ColumnOrName) -> Column:
     return F.trunc(day, "week")
+
+
+def utc_midnight(day: ColumnOrName) -> Column:
+    return F.timestamp_seconds(F.unix_date(day).cast("long") * SECONDS_PER_DAY)
