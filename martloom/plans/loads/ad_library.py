@@ -1,12 +1,21 @@
 """Loads of ad-library search results."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martloom.functions.columns import or_else
+from martloom.functions.dates import local_date
 from martloom.operators.ingest import ad_library
+from martloom.operators.market import history
 from martloom.plans.workspace import Mart, Workspace
 from martloom.settings import Run
-from martloom.sources.warehouse import Table
+from martloom.sources.scratch import staged
+from martloom.sources.warehouse import Table, Warehouse
+
+LIBRARY_SIGHTINGS = Table("library_sightings", ("fetched_on",), cluster_by=("ad_id",))
+# Versions lie under the day on which they ended. Those still in force lie under a name that sorts after every day.
+AD_HISTORY = Table("library_ad_history", ("ended_on",), cluster_by=("ad_id", "version"))
+IN_FORCE = "open"
 
 
 def _competitor_ads(ws: Workspace) -> DataFrame:
@@ -23,6 +32,45 @@ COMPETITOR_ADS = Mart(Table("competitor_ads_load"), _competitor_ads)
 DISCOVERED_ADS = Mart(Table("discovered_ads_load"), _discovered_ads)
 
 
+def _utc_day(instant: str) -> Column:
+    return local_date(instant, "UTC").cast("string")
+
+
+def _by_fetch_day(sightings: DataFrame) -> DataFrame:
+    return sightings.withColumn("fetched_on", _utc_day("fetched_at"))
+
+
+def _revise_versions(warehouse: Warehouse, arrived: DataFrame, first_day: str) -> None:
+    """Rewrite the versions that were in force on ``first_day`` or later. No earlier one can change."""
+    unsettled = {day for day in warehouse.partitions(AD_HISTORY) if day >= first_day}
+    stored = warehouse.read(AD_HISTORY, unsettled)
+    versions = history.with_disturbance(stored, arrived)
+    span = F.min(_utc_day("valid_from")), F.max(_utc_day("last_seen_at"))
+    since, until = versions.where("disturbed").agg(*span).first()
+    days = [day for day in warehouse.partitions(LIBRARY_SIGHTINGS) if since and since <= day <= until]
+    with staged(history.stretches(versions, warehouse.read(LIBRARY_SIGHTINGS, days), arrived)) as timeline:
+        revised = history.as_versions(timeline, stored).withColumn("ended_on", or_else(_utc_day("valid_to"), IN_FORCE))
+        warehouse.rewrite(AD_HISTORY, revised, may_empty=unsettled)
+
+
+def merge_into_history(warehouse: Warehouse, hits: DataFrame) -> None:
+    """Merge search results, in any order and any number of times, into the stored sightings and versions.
+
+    A fetch that comes in order reads no older sighting, and rewrites only the versions in force. A late one also reads
+    the sightings of the versions that it falls into. Sightings are stored last: until then a rerun finds the same ones
+    new, and the versions that already count them are disturbed by them and so are counted again from the start.
+    """
+    for table, schema in ((AD_HISTORY, history.VERSIONS), (LIBRARY_SIGHTINGS, history.SIGHTINGS)):
+        if not warehouse.exists(table):
+            warehouse.replace(table, warehouse.spark.createDataFrame([], f"{schema}, {table.partition_by[0]} string"))
+        warehouse.recover(table)
+    known = warehouse.read(LIBRARY_SIGHTINGS, LIBRARY_SIGHTINGS.partitions_of(_by_fetch_day(hits)))
+    with staged(_by_fetch_day(history.news(hits, known))) as arrived:
+        if days := LIBRARY_SIGHTINGS.partitions_of(arrived):
+            _revise_versions(warehouse, arrived, min(days))
+            warehouse.upsert(LIBRARY_SIGHTINGS, days, lambda rows: history.first_received(rows.unionByName(arrived)))
+
+
 def competitor_ads_load(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
     """Replace the stored ads of the watched competitor pages, with flattened copy and running time."""
     return Workspace(spark, input_dir, run).store(COMPETITOR_ADS).drop("loaded_at")
@@ -31,3 +79,10 @@ def competitor_ads_load(spark: SparkSession, input_dir: str, run: Run = Run()) -
 def discovered_ads_load(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
     """Replace the stored third-party ads found by keyword: one row each, with the keywords that found it."""
     return Workspace(spark, input_dir, run).store(DISCOVERED_ADS).drop("loaded_at")
+
+
+def library_ad_history(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
+    """Merge the ad-library results into the stored history of every third-party ad: its versions and their times."""
+    ws = Workspace(spark, input_dir, run)
+    merge_into_history(ws.warehouse, ws.given("library_hits"))
+    return ws.warehouse.read(AD_HISTORY).drop("ended_on")

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from martloom.operators.ad_search import AdSearch, search_ads
-from martloom.operators.market import queues, winners
+from martloom.operators.market import contest, history, queues, winners
 from martloom.plans.market import marts
 from martloom.plans.social.marts import CREATIVE_APPEAL_TAGS
 from martloom.plans.workspace import Workspace
 from martloom.settings import Run
+from martloom.sources.scratch import materialize
 
 WINNING_PILLOW_ADS = AdSearch(
     ("page_name", "body_text"), "running_days", "Pillow", {"winner_grade": "WINNER"}, limit=200
@@ -25,6 +26,18 @@ def market_summary(spark: SparkSession, input_dir: str, run: Run = Run()) -> Dat
     return winners.market_summary(ws.shared(marts.MARKET_WINNERS), ws.rows(marts.APPEAL_GAP))
 
 
+def new_ad_counts(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
+    """Third-party ads that are new today, new this week, active and stopped, per advertiser and for the market."""
+    return history.new_ad_counts(Workspace(spark, input_dir, run).given("library_hits"), run.run_date, run.time_zone)
+
+
+def market_rule_matches(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
+    """How many market ads and advertisers use each of the shop's keywords and each theme pattern in their copy."""
+    ws = Workspace(spark, input_dir, run)
+    rules = materialize(contest.watched_rules(ws.given("search_entities"), ws.given("lookup_rules")))
+    return contest.market_rule_matches(ws.given("market_ads"), rules)
+
+
 def market_ad_search(
     spark: SparkSession, input_dir: str, run: Run = Run(), search: AdSearch = WINNING_PILLOW_ADS
 ) -> DataFrame:
