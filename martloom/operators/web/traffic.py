@@ -1,5 +1,6 @@
 """Traffic and sales by day, channel, visitor type and hour."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -31,14 +32,14 @@ KPI_MEASURES = (*SHOPPING_STEPS, "revenue", "units_sold")
 ROLLUP_DAYS = 90
 
 
-def traffic_facts(events: DataFrame, time_zone: str = SHOP_TIME_ZONE) -> DataFrame:
+def traffic_facts(events: DataFrame, time_zone: str = SHOP_TIME_ZONE, carried: Sequence[str] = ()) -> DataFrame:
     """What the KPI, visitor-type and hour marts need of each event, dated locally and with revenue in dollars.
 
-    A visitor is new on the local day of the first touch, or without one.
+    A visitor is new on the local day of the first touch, or without one. The ``carried`` columns are kept as well.
     """
     returning = local_date("first_touch_time", time_zone) != F.col("local_date")
     return events.withColumn("event_date", F.col("local_date")).select(
-        *(*KPI_KEYS, *SESSION),
+        *(*KPI_KEYS, *SESSION, *carried),
         F.when(returning, "returning").otherwise("new").alias("user_type"),
         local_hour("event_time", time_zone).alias("hour_of_day"),
         *named(event_facts("revenue_usd"), units_sold=if_purchased("units")),
