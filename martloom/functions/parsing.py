@@ -6,12 +6,13 @@ from pyspark.sql.types import ArrayType, StructType
 
 from martloom.functions.columns import ColumnOrName, as_column
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 _NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
 # How Spark renders an unquoted JSON fraction of extreme size when it reads it into a string field.
 _RENDERED_DOUBLE = r"^-?[0-9]\.[0-9]+E-?[0-9]+\z"
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME_WITH_OFFSET = r"T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_seal"
 
 
@@ -51,7 +52,7 @@ def parse_json_object(text: ColumnOrName, schema: StructType) -> Column:
     text = as_column(text)
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
-    elements = F.from_json(sealed, ArrayType(StructType([*schema]).add(_SEAL, "string")), _STRICT_JSON)
+    elements = F.from_json(sealed, ArrayType(StructType([*schema]).add(_SEAL, "string")), STRICT_JSON)
 
     def unsealed(pair: Column) -> Column:
         return F.when(F.get(pair, 1)[_SEAL] == seal, F.get(pair, 0).dropFields(_SEAL))

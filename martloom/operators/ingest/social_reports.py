@@ -1,10 +1,10 @@
 """Landed social-ad reports: validation, typing, and the merge into the daily spend table.
 
 The ``parse_`` functions keep every record. One that cannot be loaded gets a ``reject_reason`` and keeps its
-``payload``, so a single pass over the JSON feeds both the table and the rejects.
+``payload``, so a single pass over the JSON feeds both the table and the rejects. ``carried`` columns stay as they are.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,6 +69,11 @@ def _validated(records: DataFrame, payload: StructType, texts: Mapping, numbers:
     )
 
 
+def fetch_id() -> Column:
+    """The report and fetch of a record, as a text that can name a folder."""
+    return F.concat_ws("-", "report", F.unix_micros("fetched_at"))
+
+
 def accepted(parsed: DataFrame, days: DateRange = DateRange()) -> DataFrame:
     return parsed.where(F.col("reject_reason").isNull() & days.holds()).drop("reject_reason", "payload")
 
@@ -77,7 +82,7 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reject_reason").isNotNull()).select(*VERSION, "report", "reject_reason", "payload")
 
 
-def parse_spend_reports(reports: DataFrame) -> DataFrame:
+def parse_spend_reports(reports: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Validate and type the spend records. Purchase values that cannot be read are skipped, not rejected."""
 
     def purchases(actions: str, data_type: str) -> Column:
@@ -93,7 +98,7 @@ def parse_spend_reports(reports: DataFrame) -> DataFrame:
         "platform_conversions": purchases("body.actions", "bigint"),
         "platform_revenue": purchases("body.action_values", _ADDABLE_MONEY).cast(_MONEY),
     }
-    texts = {name: or_else(f"body.{name}", "") for name in names}
+    texts = {name: or_else(f"body.{name}", "") for name in names} | {name: name for name in carried}
     return _validated(reports.where(F.col("report") == "spend"), schemas.SPEND_PAYLOAD, texts, numbers)
 
 
@@ -134,7 +139,7 @@ def latest_insight_fetches(reports: DataFrame) -> DataFrame:
     return insights.join(F.broadcast(one_row_per_breakdown), ["report", "fetched_at"], "left_semi")
 
 
-def parse_insight_reports(reports: DataFrame) -> DataFrame:
+def parse_insight_reports(reports: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Validate and type delivery records. Only a number that is actually used can reject one."""
 
     def first_value(actions: str, *action_types: str) -> Column:
@@ -163,6 +168,7 @@ def parse_insight_reports(reports: DataFrame) -> DataFrame:
         "age_bracket": "body.age",
         "date_end": parse_day("body.date_stop"),
         "currency": or_else("account_currency", "USD"),
+        **{name: name for name in carried},
     }
     return _validated(reports.where(F.col("report").isin(*BREAKDOWNS)), schemas.INSIGHT_PAYLOAD, texts, numbers)
 
@@ -178,10 +184,10 @@ def insight_rows(records: DataFrame, ads: DataFrame, exchange_rate: float = WON_
         "spend_krw": F.col("spend") * to_won,
         "meta_purchase_value": F.col("meta_purchase_value") * to_won,
     }
-    return attach(records, listed_names, ["ad_id"]).withColumns(derived).select("report_id", *schemas.AD_INSIGHTS.names)
+    return attach(records, listed_names, ["ad_id"]).withColumns(derived).select(*VERSION, *schemas.AD_INSIGHTS.names)
 
 
 def merge_insights(stored: DataFrame, loaded: DataFrame) -> DataFrame:
     """Lay ``insight_rows`` over stored delivery: they replace the rows of their breakdown, day and ad, no others."""
     key = ["breakdown", "event_date", "ad_id"]
-    return attach(stored, loaded.select(*key).distinct(), key, "left_anti").unionByName(loaded.drop("report_id"))
+    return attach(stored, loaded.select(*key).distinct(), key, "left_anti").unionByName(loaded.drop(*VERSION))

@@ -36,8 +36,7 @@ def _set_rejects_aside(ws: Workspace, parsed: DataFrame, table: Table, load_id:
     Rejects replace those of the same ``load_id``, which is by default the report and its fetch. So other fetches keep
     theirs, and a fetch that now loads cleanly loses its old ones.
     """
-    fetch = F.concat_ws("-", "report", F.unix_micros("fetched_at"))
-    key = F.lit(load_id) if load_id else fetch
+    key = F.lit(load_id) if load_id else social_reports.fetch_id()
     rejects = social_reports.rejected(parsed).withColumn("load_id", key)
     clean = parsed.groupBy(key.alias("load_id")).agg(F.count("reject_reason").alias("rejects")).where("rejects = 0")
     ws.warehouse.overwrite_partitions(table, rejects, table.partitions_of(clean) if ws.warehouse.exists(table) else ())
@@ -50,13 +49,15 @@ def ensure_spend_table(ws: Workspace) -> None:
         ws.warehouse.replace(AD_SPEND, social_reports.unversioned(ws.starting_rows("ad_spend")))
 
 
+def upsert_spend(ws: Workspace, records: DataFrame) -> None:
+    rows = social_reports.spend_rows(records, creatives.ad_utm_map(ws.given("social_ads")))
+    ws.warehouse.upsert(AD_SPEND, AD_SPEND.partitions_of(records), partial(social_reports.merge_spend, incoming=rows))
+
+
 def apply_spend_reports(ws: Workspace, reports: DataFrame, load_id: str | None = None) -> None:
     """Upsert one batch of landed records and keep its rejects aside. Doing so twice does no harm."""
     with staged(social_reports.parse_spend_reports(reports)) as parsed:
-        records = _set_rejects_aside(ws, parsed, SPEND_REJECTS, load_id)
-        rows = social_reports.spend_rows(records, creatives.ad_utm_map(ws.given("social_ads")))
-        merge = partial(social_reports.merge_spend, incoming=rows)
-        ws.warehouse.upsert(AD_SPEND, AD_SPEND.partitions_of(records), merge)
+        upsert_spend(ws, _set_rejects_aside(ws, parsed, SPEND_REJECTS, load_id))
 
 
 def sync_ad_spend(ws: Workspace) -> None:
@@ -101,8 +102,8 @@ def ad_insights_load(spark: SparkSession, input_dir: str, run: Run = Run()) -> D
     ws = Workspace(spark, input_dir, run)
     with _loaded_insights(ws) as rows:
         ws.warehouse.overwrite_partitions(LATEST_INSIGHTS, rows)
-    stored = ws.warehouse.read(LATEST_INSIGHTS)
-    return stored.select("report_id", "breakdown", *stored.drop("report_id", "breakdown", "date_end").columns)
+    stored = ws.warehouse.read(LATEST_INSIGHTS).drop("fetched_at", "date_end")
+    return stored.select("report_id", "breakdown", *stored.drop("report_id", "breakdown").columns)
 
 
 def rejected_reports(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:

@@ -79,6 +79,8 @@ SOCIAL_ADS = _record(
 
 SOCIAL_REPORTS = _record(("report_id", COUNT), ("fetched_at", INSTANT), ("report account_currency payload", TEXT))
 
+REPORT_LINE = _record(("report_id", COUNT), ("account_currency record", TEXT))
+
 _ACTIONS = ArrayType(_texts("action_type value"))
 _AD_NAMES = "ad_id ad_name adset_id adset_name campaign_id campaign_name"
 
@@ -180,6 +182,34 @@ STORED_FILES = _record(("file_path", TEXT), ("size_bytes", COUNT), ("modified_at
 
 LOOKUP_RULES = _record(("rule_id", COUNT), ("rule_set pattern label", TEXT))
 
+
+def _json_fields(strings: str, numbers: str = "", action_lists: str = "") -> dict[str, str]:
+    """The JSON type of each of these space-separated fields. An action list holds objects of two strings."""
+    members = [f"{name}[].{key}" for name in action_lists.split() for key in _ACTIONS.elementType.names]
+    typed = {"string": strings.split() + members, "number": numbers.split(), "array": action_lists.split()}
+    return {name: kind for kind, names in typed.items() for name in names}
+
+
+# Every field that the platforms document for each report, whether or not a load reads it.
+_SOCIAL_FIELDS = _json_fields(
+    f"date_start date_stop {_AD_NAMES} impressions clicks spend", action_lists="actions action_values"
+)
+_INSIGHT_FIELDS = _SOCIAL_FIELDS | _json_fields(
+    "reach frequency inline_link_clicks cpc cpm ctr",
+    action_lists=" ".join(f"video_{kind}_watched_actions" for kind in ("p25", "p50", "p75", "p100", "avg_time")),
+)
+_SEARCH_FIGURES = "impCnt clkCnt salesAmt purchaseCcnt purchaseConvAmt ctr cpc avgRnk"
+REPORT_FIELDS = {
+    "spend": _SOCIAL_FIELDS | _json_fields("account_id account_name"),
+    "base": _INSIGHT_FIELDS,
+    "demo": _INSIGHT_FIELDS | _json_fields("age gender"),
+    "placement": _INSIGHT_FIELDS | _json_fields("publisher_platform platform_position"),
+    "region": _INSIGHT_FIELDS | _json_fields("region country"),
+    "campaign_daily": _json_fields("dateStart dateEnd", _SEARCH_FIGURES),
+    "keyword_total": _json_fields("id", _SEARCH_FIGURES),
+    "shopping_terms": _json_fields("searchKeyword keyword nccKeywordId date", f"{_SEARCH_FIGURES} ccnt convAmt"),
+}
+
 INPUT_TABLES = {
     "web_events": WEB_EVENTS,
     "social_ads": SOCIAL_ADS,
