@@ -66,12 +66,12 @@ def top_lists(rows: DataFrame, lists: Mapping[str, TopList], ties: Sequence[str]
 
 
 def with_position(rows: DataFrame, order: Sequence[ColumnOrName]) -> tuple[DataFrame, int]:
-    """Number all rows from 0 in ``position``, and count them.
+    """Number all rows from 0 in ``position``, and count them. Without an order they are numbered as they come.
 
     The sort is spread over range partitions. Checkpointing fixes its sampled bounds and the row numbers, even if
     an executor is lost later. Only one count per partition is collected, to offset the partitions that follow.
     """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows
     numbered = materialize(ordered.withColumn("_id", F.monotonically_increasing_id()))
     partition = F.shiftright("_id", _ROW_BITS).cast("int")
     sizes = dict(numbered.groupBy(partition).count().collect())
