@@ -20,7 +20,7 @@ def _first_entry(entries: str, key: str, field: str = "string_value") -> Column:
     return F.expr(f"get({entries}.value.{field}, int(array_position({entries}.key, '{key}')) - 1)")
 
 
-def _compact_date(text: str) -> Column:
+def compact_date(text: str) -> Column:
     """A yyyyMMdd text as a date, without the cost of a general date parser."""
     digits = F.col(text).try_cast("int")
     return F.make_date((digits / 10_000).cast("int"), (digits / 100).cast("int") % 100, digits % 100)
@@ -44,7 +44,7 @@ def flatten_events(events: DataFrame, time_zone: str = SHOP_TIME_ZONE, missing:
             event_time=event_time,
             first_touch_time=F.timestamp_micros("user_first_touch_timestamp"),
             local_date=local_date(event_time, time_zone),
-            event_date=_compact_date("event_date"),
+            event_date=compact_date("event_date"),
             session_id=_first_entry("event_params", "ga_session_id", "int_value"),
             engagement_time_msec=_first_entry("event_params", "engagement_time_msec", "int_value"),
             percent_scrolled=_first_entry("event_params", "percent_scrolled", "int_value"),
@@ -61,5 +61,6 @@ def flatten_events(events: DataFrame, time_zone: str = SHOP_TIME_ZONE, missing:
             revenue_krw="ecommerce.purchase_revenue",
             revenue_usd="ecommerce.purchase_revenue_in_usd",
             units="ecommerce.total_item_quantity",
+            transaction_id="ecommerce.transaction_id",
         ),
     )

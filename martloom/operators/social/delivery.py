@@ -64,9 +64,14 @@ def ad_totals(insights: DataFrame, days: DateRange) -> DataFrame:
     return base_delivery(insights, days).groupBy("ad_id").agg(*totals)
 
 
+def from_social_ad() -> Column:
+    """Whether an event carries a social source and, as its content, the id of an ad."""
+    return (F.col("utm_content") != "") & F.lower("utm_source").isin(*SOCIAL_SOURCES)
+
+
 def site_results(events: DataFrame, days: DateRange) -> DataFrame:
     """What visitors did per day and ad, from the events that carry a social source and the ad's id as content."""
-    from_ads = in_final_shards(days) & (F.col("utm_content") != "") & F.lower("utm_source").isin(*SOCIAL_SOURCES)
+    from_ads = in_final_shards(days) & from_social_ad()
     measures = {name: any_event(is_event(event)) for name, event in SESSIONS_WITH.items()} | {
         "seconds": F.sum("engagement_time_msec") / 1000,
         "depth": F.max("percent_scrolled"),

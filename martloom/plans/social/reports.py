@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from martloom.operators import metrics, periods
 from martloom.operators.ad_search import AdSearch, search_ads
-from martloom.operators.social import adsets, appeals, budget, fatigue, overview
+from martloom.operators.periods import Period
+from martloom.operators.social import adsets, appeals, budget, fatigue, journeys, overview, reconciliation
 from martloom.plans.loads.social import CREATIVE_CATALOG
 from martloom.plans.social import marts
 from martloom.plans.workspace import Workspace
@@ -37,12 +38,14 @@ FATIGUE_SEARCHES = {
 }
 
 
-def _gallery(ws: Workspace) -> DataFrame:
-    return overview.creative_gallery(ws.shared(marts.CREATIVE_PERFORMANCE), ws.rows(CREATIVE_CATALOG))
+def _gallery(ws: Workspace, period: Period) -> DataFrame:
+    performance, period = ws.period_of(marts.CREATIVE_PERFORMANCE, period)
+    return overview.creative_gallery(performance, ws.rows(CREATIVE_CATALOG), period)
 
 
-def _rollup(ws: Workspace) -> DataFrame:
-    return adsets.creative_rollup(ws.shared(marts.CREATIVE_PERFORMANCE), ws.rows(CREATIVE_CATALOG))
+def _rollup(ws: Workspace, period: Period) -> DataFrame:
+    performance, period = ws.period_of(marts.CREATIVE_PERFORMANCE, period)
+    return adsets.creative_rollup(performance, ws.rows(CREATIVE_CATALOG), period)
 
 
 def _leaderboard(ws: Workspace) -> DataFrame:
@@ -65,11 +68,11 @@ def metric_rollup(spark: SparkSession, input_dir: str, run: Run = Run()) -> Data
     return metrics.metric_rollup(channels, CHANNEL_LEVELS, chosen)
 
 
-def period_compare(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
+def period_compare(spark: SparkSession, input_dir: str, run: Run = Run(), period: Period = Period()) -> DataFrame:
     """Each channel's last seven days against the seven before, and which changes are good or bad."""
-    channels = Workspace(spark, input_dir, run).shared(marts.CHANNEL_WITH_SPEND)
+    channels, period = Workspace(spark, input_dir, run).period_of(marts.CHANNEL_WITH_SPEND, period)
     chosen = metrics.standard_metrics(*COMPARED_METRICS, revenue="ga_revenue")
-    return periods.period_compare(channels, ["utm_source"], chosen)
+    return periods.period_compare(channels, ["utm_source"], chosen, period)
 
 
 def creative_appeal_tags(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
@@ -77,9 +80,12 @@ def creative_appeal_tags(spark: SparkSession, input_dir: str, run: Run = Run())
     return Workspace(spark, input_dir, run).rows(marts.CREATIVE_APPEAL_TAGS)
 
 
-def appeal_scorecard(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
+def appeal_scorecard(
+    spark: SparkSession, input_dir: str, run: Run = Run(), period: Period = Period(days=30)
+) -> DataFrame:
     """Selling themes ranked over thirty days, flagging those that draw idle clicks or should be retired."""
-    return appeals.appeal_scorecard(Workspace(spark, input_dir, run).shared(marts.APPEAL_PERFORMANCE))
+    themes, period = Workspace(spark, input_dir, run).period_of(marts.APPEAL_PERFORMANCE, period, compared=False)
+    return appeals.appeal_scorecard(themes, period)
 
 
 def appeal_by_format(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
@@ -87,19 +93,19 @@ def appeal_by_format(spark: SparkSession, input_dir: str, run: Run = Run()) -> D
     return appeals.appeal_by_format(Workspace(spark, input_dir, run).rows(marts.APPEAL_PERFORMANCE), run.run_date)
 
 
-def creative_rollup(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
+def creative_rollup(spark: SparkSession, input_dir: str, run: Run = Run(), period: Period = Period()) -> DataFrame:
     """Results per ad, ad set and account, for the latest week and the one before."""
-    return _rollup(Workspace(spark, input_dir, run)).drop("adset_id")
+    return _rollup(Workspace(spark, input_dir, run), period).drop("adset_id")
 
 
-def creative_verdicts(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
+def creative_verdicts(spark: SparkSession, input_dir: str, run: Run = Run(), period: Period = Period()) -> DataFrame:
     """Every ad judged against the others in its ad set and against its own previous week."""
-    return adsets.creative_verdicts(materialize(_rollup(Workspace(spark, input_dir, run))))
+    return adsets.creative_verdicts(materialize(_rollup(Workspace(spark, input_dir, run), period)))
 
 
-def adset_findings(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
+def adset_findings(spark: SparkSession, input_dir: str, run: Run = Run(), period: Period = Period()) -> DataFrame:
     """What to fix in each ad set: losers, funnel leaks, underfunded winners, high frequency and ROAS swings."""
-    return adsets.adset_findings(materialize(_rollup(Workspace(spark, input_dir, run))))
+    return adsets.adset_findings(materialize(_rollup(Workspace(spark, input_dir, run), period)))
 
 
 def fatigue_signals(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
@@ -144,22 +150,22 @@ def creative_leaderboard(spark: SparkSession, input_dir: str, run: Run = Run())
     return _leaderboard(Workspace(spark, input_dir, run))
 
 
-def creative_gallery(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
+def creative_gallery(spark: SparkSession, input_dir: str, run: Run = Run(), period: Period = Period()) -> DataFrame:
     """Every listed ad with its funnel from impression to purchase in the latest week, and what changed."""
-    return _gallery(Workspace(spark, input_dir, run))
+    return _gallery(Workspace(spark, input_dir, run), period)
 
 
 def creative_search(
-    spark: SparkSession, input_dir: str, run: Run = Run(), search: AdSearch = ACTIVE_STILLS
+    spark: SparkSession, input_dir: str, run: Run = Run(), search: AdSearch = ACTIVE_STILLS, period: Period = Period()
 ) -> DataFrame:
     """All of the gallery's ads that match a status and a text, the biggest spenders first."""
-    return search_ads(_gallery(Workspace(spark, input_dir, run)), search)
+    return search_ads(_gallery(Workspace(spark, input_dir, run), period), search)
 
 
-def ad_daily_overlay(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
+def ad_daily_overlay(spark: SparkSession, input_dir: str, run: Run = Run(), period: Period = Period()) -> DataFrame:
     """Each ad's daily spend and revenue in the latest week, gaps filled, lined up with the week before."""
-    performance = Workspace(spark, input_dir, run).shared(marts.CREATIVE_PERFORMANCE)
-    return periods.period_overlay(performance, ["ad_id"], ["spend_krw", "meta_purchase_value", "ga_revenue"])
+    performance, period = Workspace(spark, input_dir, run).period_of(marts.CREATIVE_PERFORMANCE, period)
+    return periods.period_overlay(performance, ["ad_id"], ["spend_krw", "meta_purchase_value", "ga_revenue"], period)
 
 
 def segment_ranking(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
@@ -189,3 +195,24 @@ def placement_budget_totals(spark: SparkSession, input_dir: str, run: Run = Run(
 def audience_expansion(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
     """Last week's ten best age and gender audiences, with a proposal for each."""
     return budget.audience_expansion(Workspace(spark, input_dir, run).rows(marts.CREATIVE_DEMOGRAPHICS), run.run_date)
+
+
+def purchase_ad_delivery(
+    spark: SparkSession,
+    input_dir: str,
+    run: Run = Run(),
+    touch_hours: float = journeys.TOUCH_HOURS,
+    delivery_days: int = journeys.DELIVERY_DAYS,
+) -> DataFrame:
+    """Each purchase with the social ad that its buyer last came from, and that ad's latest earlier delivery."""
+    ws = Workspace(spark, input_dir, run)
+    purchases = materialize(journeys.last_ad_touches(ws.events, touch_hours))
+    return journeys.with_earlier_delivery(purchases, ws.insights, delivery_days, run.time_zone)
+
+
+def ad_spend_reconciliation(
+    spark: SparkSession, input_dir: str, run: Run = Run(), allowed_pct: float = reconciliation.ALLOWED_PCT
+) -> DataFrame:
+    """Where the spend table and the three breakdowns disagree with each ad's daily base spend."""
+    ws = Workspace(spark, input_dir, run)
+    return reconciliation.ad_spend_reconciliation(ws.insights, ws.current("ad_spend"), allowed_pct)

@@ -1,10 +1,13 @@
 """Reports on the site events and marts. They store nothing."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martloom.functions.dates import DateRange
 from martloom.operators import periods
 from martloom.operators.ingest import events
+from martloom.operators.periods import Period
 from martloom.operators.web import audience, buyers, funnel, landing, patterns, traffic
 from martloom.plans.web import marts
 from martloom.plans.workspace import Mart, Workspace
@@ -13,11 +16,11 @@ from martloom.sources.scratch import materialize
 from martloom.sources.tables import reported_on, scan_events
 
 
-def _latest_week(ws: Workspace, mart: Mart) -> periods.Period:
-    """The seven days up to the latest one of a traffic mart, found without deriving the mart."""
+def _anchored(ws: Workspace, mart: Mart, period: Period) -> Period:
+    """The period, ending by default on the latest day of a traffic mart, which is found without deriving the mart."""
     if ws.has(mart):
-        return periods.Period().anchored(ws.rows(mart), likely=DateRange.since(ws.run_date, 2))
-    return periods.Period(end=ws.latest_event_day())
+        return period.anchored(ws.rows(mart), likely=DateRange.since(ws.run_date, 2))
+    return replace(period, end=period.end or ws.latest_event_day())
 
 
 def _recent_landings(ws: Workspace, days: int) -> DataFrame:
@@ -27,7 +30,8 @@ def _recent_landings(ws: Workspace, days: int) -> DataFrame:
 
 def flatten_events(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
     """The events of the final shards in the run's load range as one flat, typed table."""
-    return events.flatten_events(scan_events(spark, input_dir, run.load_range), run.time_zone).drop("outbound")
+    flat = events.flatten_events(scan_events(spark, input_dir, run.load_range), run.time_zone)
+    return flat.drop("outbound", "transaction_id")
 
 
 def daily_kpi_rollup(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
@@ -35,12 +39,12 @@ def daily_kpi_rollup(spark: SparkSession, input_dir: str, run: Run = Run()) -> D
     return Workspace(spark, input_dir, run).rows(marts.DAILY_KPI_ROLLUP)
 
 
-def period_overlay(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
+def period_overlay(spark: SparkSession, input_dir: str, run: Run = Run(), period: Period = Period()) -> DataFrame:
     """Each traffic source's last seven days, lined up with the seven before."""
     ws = Workspace(spark, input_dir, run)
-    week = _latest_week(ws, marts.DAILY_KPI)
-    kpi = marts.traffic_on(ws, marts.DAILY_KPI, traffic.daily_kpi, DateRange(week.previous_days.first, week.end))
-    return periods.period_overlay(materialize(kpi), ["source"], ["sessions", "purchases", "revenue"], week)
+    period = _anchored(ws, marts.DAILY_KPI, period)
+    kpi = marts.traffic_on(ws, marts.DAILY_KPI, traffic.daily_kpi, DateRange(period.previous_days.first, period.end))
+    return periods.period_overlay(materialize(kpi), ["source"], ["sessions", "purchases", "revenue"], period)
 
 
 def funnel_diagnosis(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
@@ -48,12 +52,12 @@ def funnel_diagnosis(spark: SparkSession, input_dir: str, run: Run = Run()) -> D
     return funnel.funnel_diagnosis(Workspace(spark, input_dir, run).rows(marts.FUNNEL_DROPOFF))
 
 
-def visitor_mix(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
+def visitor_mix(spark: SparkSession, input_dir: str, run: Run = Run(), period: Period = Period()) -> DataFrame:
     """Whether new or returning visitors led each measure in the last week."""
     ws = Workspace(spark, input_dir, run)
-    week = _latest_week(ws, marts.NEW_VS_RETURNING)
-    visitors = marts.traffic_on(ws, marts.NEW_VS_RETURNING, traffic.new_vs_returning, week.current_days)
-    return patterns.visitor_mix(visitors, week)
+    period = _anchored(ws, marts.NEW_VS_RETURNING, period)
+    visitors = marts.traffic_on(ws, marts.NEW_VS_RETURNING, traffic.new_vs_returning, period.current_days)
+    return patterns.visitor_mix(visitors, period)
 
 
 def heatmap_peaks(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
@@ -61,14 +65,18 @@ def heatmap_peaks(spark: SparkSession, input_dir: str, run: Run = Run()) -> Data
     return patterns.heatmap_peaks(Workspace(spark, input_dir, run).rows(marts.TIME_HEATMAP))
 
 
-def demographic_breakdown(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
+def demographic_breakdown(
+    spark: SparkSession, input_dir: str, run: Run = Run(), period: Period = Period()
+) -> DataFrame:
     """Last week's results by age, gender, both together, top regions and overall."""
-    return audience.demographic_breakdown(Workspace(spark, input_dir, run).shared(marts.SITE_DEMOGRAPHICS))
+    ws = Workspace(spark, input_dir, run)
+    return audience.demographic_breakdown(*ws.period_of(marts.SITE_DEMOGRAPHICS, period, compared=False))
 
 
-def interest_ranking(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:
+def interest_ranking(spark: SparkSession, input_dir: str, run: Run = Run(), period: Period = Period()) -> DataFrame:
     """Last week's top twenty interests of each type, by users."""
-    return audience.interest_ranking(Workspace(spark, input_dir, run).shared(marts.INTEREST_AFFINITY))
+    ws = Workspace(spark, input_dir, run)
+    return audience.interest_ranking(*ws.period_of(marts.INTEREST_AFFINITY, period, compared=False))
 
 
 def landing_rates(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:

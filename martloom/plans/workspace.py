@@ -4,8 +4,9 @@ import logging
 from collections import defaultdict
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
-from datetime import date
+from copy import copy
+from dataclasses import dataclass, replace
+from datetime import date, timedelta
 from functools import cached_property
 from threading import Lock
 
@@ -15,12 +16,13 @@ from pyspark.sql import functions as F
 
 from martloom.functions.dates import DateRange
 from martloom.operators.ingest.events import flatten_events
+from martloom.operators.periods import Period
 from martloom.settings import Run
 from martloom.sources.files import Files
 from martloom.sources.lookups import Rule, load_rule_sets
 from martloom.sources.schemas import INPUT_TABLES
 from martloom.sources.scratch import materialize, new_folder
-from martloom.sources.tables import happened_around, read_table, scan_events, table_path
+from martloom.sources.tables import happened_around, read_table, reported_on, scan_events, table_path
 from martloom.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -50,7 +52,7 @@ class Workspace:
         self.input_dir = input_dir
         self.run = run
         self.run_date = run.run_date
-        self._warehouse = Warehouse(spark, run.output_dir) if run.output_dir else None
+        self._warehouse = Warehouse(spark, run.output_dir, run.kept_versions) if run.output_dir else None
         self._opening = Lock()
         self._ready: dict[Mart, DataFrame] = {}
         self._outdated: set[Mart] = set()
@@ -132,6 +134,32 @@ class Workspace:
             self._ready[mart] = materialize(mart.condense(mart.build(self)))
         return self._ready[mart]
 
+    def reported_days(self, mart: Mart, days: DateRange) -> DataFrame:
+        """Some days of a mart that dates events as the export reported them, derived from those days' events alone."""
+        narrowed = copy(self)
+        reported = scan_events(self.spark, self.input_dir).where(reported_on(days))
+        narrowed.events, narrowed._ready = flatten_events(reported, self.run.time_zone), dict(self._ready)
+        return narrowed.rows(mart).where(days.holds())
+
+    def period_of(self, mart: Mart, period: Period, compared: bool = True) -> tuple[DataFrame, Period]:
+        """The rows that a report on a period of such a mart needs, derived once, and the period with its end fixed.
+
+        A mart usually ends yesterday or today. Only if it turns out to end earlier are more days derived.
+        """
+
+        def needed(end: date) -> DateRange:
+            ending = replace(period, end=end)
+            return DateRange((ending.previous_days if compared else ending.current_days).first, period.end)
+
+        yesterday = self.run_date - timedelta(1)
+        if self.has(mart):
+            return self.rows(mart), period.anchored(self.rows(mart), likely=DateRange(yesterday))
+        rows = materialize(self.reported_days(mart, needed(period.end or yesterday)))
+        anchored = period.anchored(rows)
+        if period.end or anchored.end >= yesterday:
+            return rows, anchored
+        return self.shared(mart), period.anchored(self.shared(mart))
+
     def store(self, mart: Mart) -> DataFrame:
         """Build a mart, replace its stored version and return it as read back. Later marts of this run read that."""
         self._outdated.add(mart)

@@ -65,7 +65,10 @@ def jobs_matching(plans: dict[str, str], pattern: str) -> set[str]:
 
 
 def test_no_job_pairs_all_rows_or_leaves_the_jvm(plans):
-    assert not jobs_matching(plans, "CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas")
+    assert not jobs_matching(plans, "CartesianProduct|BroadcastNestedLoopJoin|InPandas")
+    # Python sees nothing but the patterns of rules.
+    calls = {call for plan in plans.values() for call in re.findall(r"EvalPython \[(\w+\(\w+)", plan)}
+    assert calls == {"literals_of(pattern"} and jobs_matching(plans, "EvalPython") == {"market_rule_matches"}
 
 
 def test_only_bounded_tables_get_an_unpartitioned_window(plans):
@@ -104,6 +107,13 @@ def test_reports_on_recent_days_push_literal_bounds_into_their_scans(plans):
     }
 
 
+def test_reports_on_a_period_scan_only_its_events(plans):
+    fortnights = "creative_rollup creative_verdicts adset_findings creative_gallery creative_search ad_daily_overlay"
+    first_days = dict.fromkeys([*fortnights.split(), "period_compare"], "20250617") | {"appeal_scorecard": "20250601"}
+    for name, day in (first_days | dict.fromkeys(["demographic_breakdown", "interest_ranking"], "20250624")).items():
+        assert f"GreaterThanOrEqual(event_date,{day})" in plans[name], name
+
+
 def test_the_nightly_refresh_scans_the_events_seven_times(spark, data_root, monkeypatch):
     session, frame_type, computed = session_with(spark, maxMetadataStringLength=10_000), type(spark.range(0)), []
 
