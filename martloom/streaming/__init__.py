@@ -1,6 +1,8 @@
 """Jobs that keep a stored table current while files arrive.
 
-No row is ever too late for these tables, so a watermark could not bound their state. The state is therefore the
+Inactivity sessions end, so they live in Spark's state store until a watermark releases them.
+
+No row is ever too late for the other tables, so a watermark could not bound their state. The state is therefore the
 stored table itself: each batch is reduced and added to a ledger or, for ad spend, merged into the days it touches.
 The result is the same for any order of batches and when a batch comes twice, which makes a restart exact.
 """

@@ -3,23 +3,39 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from martloom.plans.workspace import Workspace
 from martloom.sources.files import Files
 from martloom.sources.tables import stream_table
 from martloom.sources.warehouse import Table
 
+Absorb = Callable[[DataFrame, int], None]
 
-def keep_current(ws: Workspace, source: str, target: Table, absorb: Callable[[DataFrame, int], None]) -> None:
+
+def arriving(ws: Workspace, source: str) -> DataFrame:
+    return stream_table(ws.spark, ws.run.landing_dir or ws.input_dir, source, ws.run.files_per_batch)
+
+
+def checkpoint_path(ws: Workspace, target: Table) -> str:
+    return f"{ws.warehouse.root}/checkpoints/{target.name}"
+
+
+def start_stream(ws: Workspace, rows: DataFrame, target: Table, absorb: Absorb) -> StreamingQuery:
+    """Start passing a stream's batches to ``absorb``, from where the last run for this target stopped."""
+    seconds = ws.run.poll_seconds
+    trigger = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
+    writer = rows.writeStream.foreachBatch(absorb).trigger(**trigger)
+    return writer.start(checkpointLocation=checkpoint_path(ws, target))
+
+
+def keep_current(ws: Workspace, source: str, target: Table, absorb: Absorb) -> None:
     """Pass every file of ``source`` that earlier runs have not seen to ``absorb``, with the number of its batch.
 
     With ``poll_seconds`` in the run, the stream keeps watching for files until it is stopped. If no file has ever
     arrived, an empty batch creates the target table.
     """
-    run = ws.run
-    arriving = stream_table(ws.spark, run.landing_dir or ws.input_dir, source, run.files_per_batch)
-    trigger = {"processingTime": f"{run.poll_seconds} seconds"} if run.poll_seconds else {"availableNow": True}
-    checkpoint = f"{ws.warehouse.root}/checkpoints/{target.name}"
-    arriving.writeStream.foreachBatch(absorb).trigger(**trigger).start(checkpointLocation=checkpoint).awaitTermination()
+    rows = arriving(ws, source)
+    start_stream(ws, rows, target, absorb).awaitTermination()
     if not Files(ws.spark).exists(ws.warehouse.path(target)):
-        absorb(ws.spark.createDataFrame([], arriving.schema), -1)
+        absorb(ws.spark.createDataFrame([], rows.schema), -1)
