@@ -7,11 +7,11 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from martloom.plans.loads import ad_library, search, social
+from martloom.plans.loads import ad_library, report_files, search, social
 from martloom.plans.market import marts as market_marts
 from martloom.plans.market import reports as market_reports
 from martloom.plans.models import marts as model_marts
-from martloom.plans.refresh import daily, dashboards, restatements
+from martloom.plans.refresh import daily, dashboards, restatements, shards
 from martloom.plans.refresh import marts as refreshes
 from martloom.plans.search import marts as search_marts
 from martloom.plans.search import reports as search_reports
@@ -19,14 +19,14 @@ from martloom.plans.social import marts as social_marts
 from martloom.plans.social import reports as social_reports
 from martloom.plans.web import marts as web_marts
 from martloom.plans.web import reports as web_reports
-from martloom.streaming import ads, site
+from martloom.streaming import ads, sessions, site
 
 Job = Callable[..., DataFrame]
 
 AREAS = {
-    "Entry points": (daily, refreshes, dashboards, restatements),
-    "Loads": (social, search, ad_library),
-    "Streams": (site, ads),
+    "Entry points": (daily, refreshes, shards, dashboards, restatements),
+    "Loads": (social, report_files, search, ad_library),
+    "Streams": (site, sessions, ads),
     "Site": (web_marts, web_reports),
     "Social ads": (social_marts, social_reports),
     "Search ads": (search_marts, search_reports),

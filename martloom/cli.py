@@ -1,12 +1,15 @@
 """Run any job from the command line."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
-from martloom.catalog import AREAS, jobs
+from martloom.catalog import AREAS, Job, jobs
 from martloom.functions.dates import DateRange
+from martloom.operators.social.fatigue import FatigueSearch
 from martloom.session import build_session
 from martloom.settings import Run
 from martloom.sources.warehouse import Table, Warehouse
@@ -28,6 +31,37 @@ def _job_list() -> str:
     return "\n".join(lines)
 
 
+def _pair(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+def _job_arguments(job: Job, options: argparse.Namespace) -> dict:
+    """The job's own arguments, where the command line changes them. Raises ValueError for one that it does not take."""
+    parameters, arguments = inspect.signature(job).parameters, {}
+    period = {"end": options.period_end, "days": options.period_days, "shift": options.period_shift}
+    if changes := {name: value for name, value in period.items() if value is not None}:
+        if "period" not in parameters:
+            raise ValueError("it covers no period that can be chosen")
+        arguments["period"] = replace(parameters["period"].default, **changes)
+
+    if options.search is not None or options.where or options.sort_by:
+        text, filters = options.search or "", dict(options.where or ())
+        order = {"sort_by": options.sort_by} if options.sort_by else {}
+        if "search" in parameters:
+            arguments["search"] = replace(parameters["search"].default, text=text, filters=filters, **order)
+        elif "searches" in parameters and set(filters) <= {"fatigue_grade"}:
+            arguments["searches"] = {"search": FatigueSearch(filters.get("fatigue_grade"), text, **order)}
+        else:
+            raise ValueError("it cannot be searched in this way")
+
+    for name, value in options.set or ():
+        if name not in parameters or parameters[name].annotation not in (int, float):
+            raise ValueError(f"it has no setting {name}")
+        arguments[name] = parameters[name].annotation(value)
+    return arguments
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         "martloom", description=__doc__, epilog=_job_list(), formatter_class=argparse.RawDescriptionHelpFormatter
@@ -45,7 +79,15 @@ def _parser() -> argparse.ArgumentParser:
     add("--use-loaded-insights", action="store_true", help="read ad delivery as updated in the output folder")
     add("--max-rules", type=int, default=Run.max_rules, help="most rows that the rule table may hold")
     add("--model-partitions", type=int, default=Run.model_partitions, help="tasks that share the clustering of buyers")
-    add("--landing", help="folder that a stream watches, if not the input folder")
+    add("--kept-versions", type=int, default=Run.kept_versions, help="earlier versions of each table that stay stored")
+    add("--period-end", type=day, help="last day of a report's period, if not the latest one with data")
+    add("--period-days", type=int, help="length of a report's period")
+    add("--period-shift", type=int, help="how many days earlier the period to compare with lies")
+    add("--search", help="text that a search looks for")
+    add("--where", type=_pair, action="append", metavar="COLUMN=VALUE", help="a filter of a search; may be repeated")
+    add("--sort-by", help="column that orders the results of a search")
+    add("--set", type=_pair, action="append", metavar="NAME=NUMBER", help="a job's own setting, such as gap_minutes=45")
+    add("--landing", help="folder where files arrive, if not the input folder")
     add("--files-per-batch", type=int, default=Run.files_per_batch, help="most files in one batch of a stream")
     add("--poll-seconds", type=int, help="keep a stream running and look for new files this often")
     add("--save", action="store_true", help="also store the result as reports/JOB in the output folder")
@@ -55,7 +97,13 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and show the start of its result. The exit status is 1 if any table or extract failed."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    job = jobs()[options.job]
+    try:
+        own_arguments = _job_arguments(job, options)
+    except ValueError as error:
+        parser.error(f"{options.job}: {error}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log, watch = logging.getLogger("martloom"), _FailureWatch(logging.ERROR)
     log.setLevel(logging.INFO)
@@ -63,6 +111,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     run = Run(
         run_date=options.run_date,
         output_dir=options.output,
+        kept_versions=options.kept_versions,
         time_zone=options.time_zone,
         load_range=DateRange(options.first, options.last),
         exchange_rate=options.exchange_rate,
@@ -75,8 +124,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         poll_seconds=options.poll_seconds,
     )
     spark = build_session(f"martloom {options.job}", options.local_cores)
-    result = jobs()[options.job](spark, options.input, run)
+    result = job(spark, options.input, run, **own_arguments)
     if options.save:
-        result = Warehouse(spark, options.output).replace(Table(f"reports/{options.job}"), result)
+        result = Warehouse(spark, options.output, run.kept_versions).replace(Table(f"reports/{options.job}"), result)
     result.show(30, truncate=40)
     return int(watch.failed)
