@@ -93,7 +93,8 @@ class Warehouse:
         path = self._live_path(table)
         schema = StructType.fromJson(json.loads(self._files.read_text(f"{path}/{_SCHEMA}")))
         folders = [path] if partitions is None else self._partition_folders(table, partitions)
-        return self.spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)
+        rows = self.spark.read.schema(schema).option("basePath", path).parquet(*folders)
+        return rows.select(*schema.names) if rows.columns != schema.names else rows
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """``publish`` the rows in place of the table and return them as read back."""
