@@ -22,8 +22,8 @@ FURNITURE_WORDS = frozenset(
     popup promo recommended related replies reply respond share sharing sidebar signup social sponsor sponsored
     subscribe toolbar topbar widget""".split()
 )
-# Labels that describe an element rather than name it, as "has-sidebar" does, and labels that name the article.
-_DESCRIPTIVE = re.compile(r"(has|is|no|with|without|tag|category)[-_]", re.IGNORECASE)
+# The part of a label that describes its element rather than names it, as "has-sidebar" does, and labels of articles.
+_DESCRIPTIVE = re.compile(r"(?:^|[-_])(?:has|is|no|with|without|tag|category)[-_].*", re.IGNORECASE)
 _ARTICLE_LABEL = re.compile(r"(article|entry|post|story)([-_]*(body|content|text))?", re.IGNORECASE)
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]++(?![0-9]+[a-z])|[A-Z]++(?![a-z])")
 _MENU_LINKS = 3
@@ -102,7 +102,7 @@ def _is_main(element: Element) -> bool:
 def _furniture_names(element: Element) -> set[str]:
     names = {element.name} & FURNITURE_ELEMENTS
     if element.labels and element.name not in HEADINGS and element.parent.name not in ("code", "pre"):
-        naming = " ".join(label for label in element.labels if not _DESCRIPTIVE.match(label))
+        naming = " ".join(_DESCRIPTIVE.sub("", label) for label in element.labels)
         names |= FURNITURE_WORDS.intersection(map(str.lower, _LABEL_WORD.findall(naming)))
     return names
 
@@ -126,7 +126,8 @@ def _furniture(elements: list[Element]) -> set[Element]:
                 element = element.parent
     for element in elements[1:]:
         if (names := _furniture_names(element)) and element not in wrappers:
-            holds_story = "h1" in element.inside or element.name == "form" and "article" in element.inside
+            wordy_form = element.name == "form" and ("article" in element.inside or element.words > 2 * _STORY_WORDS)
+            holds_story = "h1" in element.inside or wordy_form
             wraps = holds_story and 2 * element.words > elements[0].words and "header" not in names
             heads_story = names == {"header"} and element in within_story and element.inside & HEADINGS
             if not wraps and not heads_story:

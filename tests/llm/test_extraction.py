@@ -73,6 +73,7 @@ def test_the_scan_finds_the_best_of_all_regions(scores):
         ("<article><p>a<ul><li><a>x</a><li><a>y</a><li><a>z</a></ul><ul><li>b<li>c</ul></article>", "a b c"),
         ("<p>a <span hidden>x</span><span style='DISPLAY: none'>y</span><button>z</button>b", "a b"),
         ("<form><nav>menu</nav><div class='sidebar-left'><h1>Title</h1><p>a b c</div></form>", "Title a b c"),
+        ("<form><div class='page-with-sidebar'><p>" + "a " * 101, "a " * 100 + "a"),
         ("<nav>never closed<main><p>a b</main>", "a b"),
         ("<pre><span class='comment'># kept</span></pre>", "# kept"),
         ("<article><p>short</article><div class='comments'><article><p>" + "long " * 99, "short"),
