@@ -1,7 +1,8 @@
 """Quality rules: two fixed ones, then rejection of texts that are unlike the others of their language and source.
 
 The fixed rules drop what is too short to judge or mostly repeats itself. The remaining texts of each language and
-source get a robust estimate of their usual statistics (see ``robust``), and those far from it are rejected.
+source get a robust estimate of their usual statistics (see ``robust``), and those far from it are rejected. A source
+with few texts is judged mostly by the estimate of its whole language.
 """
 
 from collections.abc import Sequence
@@ -112,15 +113,17 @@ def judge_quality(
     ``max_repeat_pct`` percent of them in repeated windows. It is not kept and has no distance. Any other is kept
     unless its squared distance from the estimate of its group exceeds the chi-square quantile at ``level``.
 
-    Null is a language or source like any other. A group of up to seven different texts has no outliers. Copies count
-    once in an estimate; they, repeated rows and rows with a null id each get their verdict. Other columns are ignored,
-    and no rows give no rows. Texts are read once and never shuffled.
+    Every group's estimate is drawn towards that of all texts with its value of the first of ``by``, the more the
+    smaller it is, so even the only text of a source can be rejected. Null is a language or source like any other.
+    Copies count once in an estimate; they, repeated rows and rows with a null id each get their verdict. Other columns
+    are ignored, and no rows give no rows. Texts are read once and never shuffled.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_pct * F.col("n_words"))
     statistics = materialize(text_statistics(docs, peers=F.struct(*by), text_hash=F.xxhash64("text")))
-    measured = robust_distances(statistics.where(~failed), F.col("peers"), _coordinates(), F.col("text_hash"))
+    peers, language = F.col("peers"), F.col("peers")[by[0]] if len(by) > 1 else None
+    measured = robust_distances(statistics.where(~failed), peers, _coordinates(), F.col("text_hash"), pool=language)
     usual = F.col("distance") ** 2 <= chi_square_quantile(level, len(_coordinates()))
     everything = measured.unionByName(statistics.where(failed), allowMissingColumns=True)
     verdict = failed.alias("base_failed"), "distance", (~failed & usual).alias("kept")

@@ -7,6 +7,9 @@ determinant stops falling. Two starts are followed, the coordinates' medians and
 
 Coordinates are in units of the least spread that matters: one is added to every variance. A coordinate that most
 points share exactly therefore makes nothing singular, and groups of every size get the same estimator.
+
+A few points cannot say what is usual for their group. So groups can be pooled, the pools are fitted along with them,
+and every group's centre and inverse covariance are a blend of its own and its pool's, by one formula for all sizes.
 """
 
 import math
@@ -17,9 +20,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martloom.llm.frames import step_tables
+from martloom.operators.joins import attach
 from martloom.sources.scratch import materialize
 
 MAX_BROADCAST_GROUPS = 20_000
+# A group of n different points gives its own estimate the share n^2 / (n^2 + EVEN_POINTS^2).
+EVEN_POINTS = 12
 # A step that lowers the log determinant by less than this is the last. The logarithm is never negative, so steps end.
 _LEAST_GAIN = 0.02
 _SHELLS_PER_DOUBLING = 32
@@ -111,6 +117,15 @@ class _Estimator:
         explained = F.col("squared") <= consistency * chi_square_quantile(_REWEIGHTING_LEVEL, degrees)
         return self.estimate(self.measure(points, models).withColumn("weight", explained.cast("double")))
 
+    def shrink(self, models: DataFrame, groups: DataFrame) -> DataFrame:
+        """The models of the groups within pools, each drawn towards its pool's."""
+        cells = [f"c{i}" for i in self.axes] + [f"p{i}_{j}" for i, j in self.pairs]
+        sized = models.join(groups.select("group", "points"), "group").withColumn("pool", F.col("group.pool"))
+        pools = sized.where("group.member IS NULL").select("pool", F.struct(*cells).alias("pooled"))
+        own = f"pow(points, 2) / (pow(points, 2) + {EVEN_POINTS**2})"
+        blended = (f"pooled.{cell} + {own} * ({cell} - pooled.{cell}) AS {cell}" for cell in cells)
+        return attach(sized.where("group.member IS NOT NULL"), pools, ["pool"]).selectExpr("group", "rows", *blended)
+
 
 def robust_distances(
     rows: DataFrame,
@@ -118,32 +133,41 @@ def robust_distances(
     coordinates: Sequence[Column],
     identity: Column,
     max_broadcast_groups: int = MAX_BROADCAST_GROUPS,
+    pool: Column | None = None,
 ) -> DataFrame:
     """The rows with ``distance``: the Mahalanobis distance of their coordinates from their group's robust estimate.
 
     The group must not be null, and coordinates must be finite. Rows of a group with the same ``identity`` count once
     in the estimate, so that no mass of copies becomes the norm. The rows are read twice and should be cheap to read.
+    With ``pool``, small groups are judged mostly by the estimate of all rows that share their value of it.
     """
     # On a binary grid, sums are exact and so do not depend on the order in which tasks finish.
     named = [(F.rint(value * 64) / 64).alias(f"x{i}") for i, value in enumerate(coordinates)]
     axes = [f"x{i}" for i in range(len(named))]
+    fits = F.array("group")
+    if pool is not None:
+        group = F.struct(pool.alias("pool"), group.alias("member"))
+        fits = F.array("group", F.col("group").withField("member", F.lit(None)))
     located = rows.select(F.struct("*").alias("row"), group.alias("group"), identity.alias("identity"), *named)
 
     with step_tables(rows) as store:
-        points = store(located.groupBy("group", "identity", *axes).agg(F.count("*").alias("copies")).drop("identity"))
+        entered = located.withColumn("group", F.explode(fits))
+        points = store(entered.groupBy("group", "identity", *axes).agg(F.count("*").alias("copies")).drop("identity"))
         support = F.expr(f"least(count(*), (count(*) + {len(axes)} + 1) div 2) AS support")
         medians = (F.expr(f"percentile_approx({axis}, 0.5) AS c{i}") for i, axis in enumerate(axes))
-        groups = store(points.groupBy("group").agg(F.sum("copies").alias("rows"), support, *medians))
+        sizes = F.sum("copies").alias("rows"), F.count("*").alias("points")
+        groups = store(points.groupBy("group").agg(*sizes, support, *medians))
         count, total = groups.agg(F.count("*"), F.sum("rows")).first()
         # Fewer than n groups can each hold more than an n-th of the rows.
         estimator = _Estimator(len(axes), total // max_broadcast_groups if count > max_broadcast_groups else 0)
 
-        moving, settled = store(estimator.starts(points, groups)), []
+        moving, settled = store(estimator.starts(points, groups.drop("points"))), []
         while not settled or not moving.isEmpty():
             stepped = store(estimator.concentrate(points, moving))
             gained = F.col("gain").between(_LEAST_GAIN, math.inf)
             moving, settled = stepped.where(gained), [*settled, stepped.where(~gained)]
         place = F.row_number().over(Window.partitionBy("group").orderBy(F.round("log_det", 9), "start"))
         tightest = reduce(DataFrame.unionByName, settled).withColumn("place", place).where("place = 1").drop("place")
-        models = materialize(estimator.reweight(points, tightest))
+        models = estimator.reweight(points, tightest)
+        models = materialize(models if pool is None else estimator.shrink(store(models), groups))
     return estimator.measure(located, models).select("row.*", F.sqrt("squared").alias("distance"))
