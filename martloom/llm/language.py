@@ -3,15 +3,20 @@
 Every decision is a linear support vector machine on hashed byte n-grams. Families are each set against all others.
 Within a family there is one machine per pair of languages. Trained on those two alone, it spends its weights on the
 few n-grams in which close relatives differ.
+
+Machines only say which known language is nearest. Whether a text is in that language at all is judged by how many of
+its n-grams are among the language's commonest.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
+from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martloom.llm.frames import packed, unpacked
@@ -20,7 +25,6 @@ from martloom.operators.ranking import top
 
 UNDETERMINED = "und"
 SAMPLE_SIZE = 2000
-MAX_LANGUAGES = 256
 
 # ISO 639-1 codes of languages that are easily taken for one another. Any other language is a family of its own.
 FAMILIES = {
@@ -39,6 +43,12 @@ _LONGEST_GRAM = 4
 _EXCERPT_WORDS = (4, 16)
 # Turns a margin into odds: a text right on the margin of a machine is taken to be 98% certain.
 _SHARPNESS = 4.0
+# An unrelated text meets a profile by chance with at most an eighth of its n-grams. Half of them leave no doubt.
+_PROFILE_FEATURES = 2**_FEATURE_BITS // 8
+_FAMILIAR_SHARE = 0.5
+# A label with fewer sampled texts than this is taken for a mistake if they fit a better attested language this well.
+_ATTESTED_TEXTS = 10
+_MISLABELLED_SHARE = 0.75
 _ONLY_LETTERS = bytes(code if code > 127 or chr(code).isalpha() else 32 for code in range(256))
 
 Features = tuple[np.ndarray, np.ndarray]
@@ -90,17 +100,30 @@ def fit_svm(positive: Sequence[Features], negative: Sequence[Features], cost: fl
     return weights
 
 
+def _profile(texts: Sequence[Features]) -> np.ndarray:
+    """Whether each feature is among the commonest of these texts."""
+    shares = np.zeros(2**_FEATURE_BITS)
+    for indices, values in texts:
+        shares[indices] += values**2
+    return shares > np.sort(shares)[-_PROFILE_FEATURES - 1]
+
+
+def _share_within(profile: np.ndarray, indices: np.ndarray, values: np.ndarray) -> float:
+    return float(values**2 @ profile.take(indices))
+
+
 def _side_by_side(machines: Sequence[np.ndarray]) -> np.ndarray:
     return np.column_stack(machines) if machines else np.zeros((2**_FEATURE_BITS, 0), np.float32)
 
 
 @dataclass(frozen=True)
 class Family:
-    """Related languages and a column of weights for each pair of them, positive for the first of the two."""
+    """Related languages, a row of ``profiles`` for each, and a column of weights per pair, positive for its first."""
 
     name: str
     languages: tuple[str, ...]
     duels: np.ndarray
+    profiles: np.ndarray
 
     def choose(self, indices: np.ndarray, values: np.ndarray) -> tuple[str, float]:
         """The language with most duels won, then with the largest sum of margins, and the odds of its closest duel."""
@@ -129,65 +152,114 @@ class LanguageIdentifier:
         best = max(margins)
         family = self.families[margins.index(best)]
         language, certainty = family.choose(indices, values)
-        return language, family.name, certainty / sum(math.exp(_SHARPNESS * (margin - best)) for margin in margins)
-
-
-def _sampled_examples(labelled: DataFrame, sample_size: int) -> dict[str, list[Features]]:
-    """Examples from an equal number of texts of each language, chosen by hash from the whole table."""
+        certainty /= sum(math.exp(_SHARPNESS * (margin - best)) for margin in margins)
+        share = _share_within(family.profiles[family.languages.index(language)], indices, values)
+        return language, family.name, certainty * min(share / _FAMILIAR_SHARE, 1.0)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new Parquet folder with one row per family."""
+        if not self.families:
+            raise ValueError("this identifier has learned nothing")
+        rows = [
+            {"place": place, "name": family.name, "languages": family.languages, "weights": weights.tobytes()}
+            | {"duels": family.duels.tobytes(), "profiles": family.profiles.tobytes()}
+            for place, (family, weights) in enumerate(zip(self.families, self.weights.T, strict=True))
+        ]
+        spark.createDataFrame(pa.Table.from_pylist(rows)).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        families, machines, features = [], [], 2**_FEATURE_BITS
+        for row in spark.read.parquet(path).orderBy("place").collect():
+            duels = np.frombuffer(row.duels, np.float32).reshape(features, math.comb(len(row.languages), 2))
+            profiles = np.frombuffer(row.profiles, bool).reshape(-1, features)
+            families.append(Family(row.name, tuple(row.languages), duels, profiles))
+            machines.append(np.frombuffer(row.weights, np.float32))
+        return cls(tuple(families), _side_by_side(machines))
+
+
+def _quotas(sizes: Mapping[str, int], sample_size: int) -> dict[str, int]:
+    """Half of the sample goes to the labels by their sizes. The rest goes round, one text at a time, largest first."""
+    total = sum(sizes.values())
+    quotas = {label: min(size, sample_size // 2 * size // total) for label, size in sizes.items()}
+    while spare := min(sample_size, total) - sum(quotas.values()):
+        for label in [label for label in sizes if quotas[label] < sizes[label]][:spare]:
+            quotas[label] += 1
+    return quotas
+
+
+def _sampled_texts(labelled: DataFrame, sample_size: int) -> dict[str, list[list[Features]]]:
+    """For each label, the examples of each of its texts in a sample that is chosen by hash from the whole table."""
     usable = labelled.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     lotted = usable.withColumn("lot", F.xxhash64("text") / 2.0**64 + 0.5)
-    sizes = lotted.groupBy("lang").agg(F.approx_count_distinct("lot")).limit(MAX_LANGUAGES + 1).collect()
-    if len(sizes) > min(MAX_LANGUAGES, sample_size):
-        raise ValueError(f"more than {min(MAX_LANGUAGES, sample_size)} different language labels")
-    if not sizes:
+    counted = lotted.groupBy("lang").agg(F.approx_count_distinct("lot").alias("size"))
+    # The sample has no place for more labels than texts.
+    if not (sizes := dict(counted.orderBy(F.desc("size"), "lang").take(sample_size))):
         return {}
-    quota = sample_size // len(sizes)
+    quotas = _quotas(sizes, sample_size)
+    plan = pa.table({"lang": list(sizes), "size": list(sizes.values()), "quota": list(quotas.values())})
+    planned = lotted.join(F.broadcast(labelled.sparkSession.createDataFrame(plan)), "lang")
     # Thinning each language to about twice its quota first keeps the shuffle as small as the sample.
-    cutoffs = F.create_map(*(F.lit(item) for lang, size in sizes for item in (lang, (2 * quota + 20) / size)))
-    thinned = lotted.where(F.col("lot") <= cutoffs[F.col("lang")]).distinct()
+    thinned = planned.where("lot <= (2 * quota + 20) / size").distinct()
     examples = per_text(thinned, _examples, "array<struct<indices array<int>, values array<float>>>")
-    chosen = top(thinned, ["lot", "text"], quota, within=["lang"]).select("lang", "place", examples.alias("examples"))
+    chosen = top(thinned, ["lot", "text"], sample_size, within=["lang"]).where("place <= quota")
+
+    sample, by_label = chosen.select("lang", "place", examples.alias("examples")).toArrow(), {}
+    order = sorted(zip(sample["lang"].to_pylist(), sample["place"].to_pylist(), range(len(sample)), strict=True))
+    for label, _, row in order:
+        parts = ((part["indices"].values, part["values"].values) for part in sample["examples"][row])
+        by_label.setdefault(label, []).append([(indices.to_numpy(), values.to_numpy()) for indices, values in parts])
+    return {label: usable for label, texts in by_label.items() if (usable := list(filter(None, texts)))}
+
+
+def _language_profiles(sample: Mapping[str, list[list[Features]]]) -> dict[str, np.ndarray]:
+    """The profile of every label but the stray ones: rare labels on texts that are in a better attested language."""
+    wholes = {label: [examples[0] for examples in texts] for label, texts in sample.items()}
+    attested = {label: _profile(texts) for label, texts in wholes.items() if len(texts) >= _ATTESTED_TEXTS}
+
+    def is_stray(label: str) -> bool:
+        fits = (max((_share_within(it, *text) for it in attested.values()), default=0) for text in wholes[label])
+        return label not in attested and np.mean(list(fits)) >= _MISLABELLED_SHARE
 
-    sample, by_language = chosen.toArrow().sort_by([("lang", "ascending"), ("place", "ascending")]), {}
-    for lang, parts in zip(sample["lang"].to_pylist(), sample["examples"], strict=True):
-        for part in parts:
-            features = part["indices"].values.to_numpy(), part["values"].values.to_numpy()
-            by_language.setdefault(lang, []).append(features)
-    return by_language
+    return {label: _profile(texts) for label, texts in wholes.items() if not is_stray(label)}
 
 
 def train_identifier(
     labelled: DataFrame, sample_size: int = SAMPLE_SIZE, families: Mapping[str, Sequence[str]] = FAMILIES
 ) -> LanguageIdentifier:
-    """Learn from ``text`` and ``lang`` of at most ``sample_size`` rows, shared equally among the languages.
+    """Learn from ``text`` and ``lang`` of at most ``sample_size`` rows, of which rare languages get a large share.
 
-    Rows without a label or without a letter are skipped, and copies count once. The same rows give the same model
-    however they are partitioned. Only the sample's n-gram vectors are collected, not its texts.
+    There may be any number of labels. One that only a few texts bear is learned unless they are evidently in a commoner
+    language. Rows without a label or without a letter are skipped, and copies count once. The same rows give the same
+    model however they are partitioned. Only the sample's n-gram vectors are collected, not its texts.
     """
-    examples = _sampled_examples(labelled, sample_size)
+    sample = _sampled_texts(labelled, sample_size)
+    profiles = _language_profiles(sample)
     family_of = {language: name for name, languages in families.items() for language in languages}
     members = {}
-    for language in examples:
+    for language in profiles:
         members.setdefault(family_of.get(language, language), []).append(language)
 
-    def machine(these: Sequence[str], those: Sequence[str]) -> np.ndarray:
-        return fit_svm(*([example for language in side for example in examples[language]] for side in (these, those)))
+    def machine(*sides: Sequence[str]) -> np.ndarray:
+        return fit_svm(*([example for label in side for text in sample[label] for example in text] for side in sides))
 
     fitted, against_the_rest = [], []
     for name, languages in members.items():
         duels = [machine([first], [second]) for first, second in combinations(languages, 2)]
-        fitted.append(Family(name, tuple(languages), _side_by_side(duels)))
-        against_the_rest.append(machine(languages, [other for other in examples if other not in languages]))
+        own_profiles = np.array([profiles[language] for language in languages])
+        fitted.append(Family(name, tuple(languages), _side_by_side(duels), own_profiles))
+        against_the_rest.append(machine(languages, [other for other in profiles if other not in languages]))
     return LanguageIdentifier(tuple(fitted), _side_by_side(against_the_rest))
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
     """All rows with ``lang_pred``, ``family`` and ``score``, from the whole ``text`` and nothing else.
 
-    The score, from 0 to 1, is the certainty of the family times that of the winner's closest duel. A text that is null
-    or has no letter gets ``und``, a null family and 0, as does every text if the identifier had nothing to learn from.
-    Exact ties go to the first language by name. Rows are judged one by one, without a shuffle, so repeated rows get
-    the same answer. Other columns pass through, and no rows give no rows.
+    The score, from 0 to 1, is the certainty of the family times that of the winner's closest duel. It falls towards 0
+    for a text that is unlike the winner too, such as one in an unknown script. A text that is null or has no letter
+    gets ``und``, a null family and 0, as does every text if the identifier had nothing to learn from. Exact ties go to
+    the first language by name. Rows are judged one by one, without a shuffle, so repeated rows get the same answer.
+    Other columns pass through, and no rows give no rows.
     """
     verdict = per_text(docs, identifier.predict, "lang_pred string, family string, score double")
     results = {name: F.col("verdict")[name] for name in ("lang_pred", "family", "score")}

@@ -1,11 +1,12 @@
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from martloom.llm import jobs
-from martloom.llm.language import identify_languages, train_identifier
+from martloom.llm.language import LanguageIdentifier, fit_svm, identify_languages, train_identifier
 from tests.llm.corpus import (
     SYLLABLES,
     assert_extras_kept,
@@ -45,6 +46,46 @@ def test_the_whole_text_decides_and_an_unknown_script_scores_low(identifier):
     assert identifier.predict("이 문장은 시험을 위해 지어낸 것이며 배운 적이 없는 글자로 쓰였다".encode())[2] < 0.35
 
 
+@pytest.mark.parametrize("known", [["en"], ["en", "fr"]])
+def test_an_unknown_script_scores_low_however_few_languages_are_known(spark, known):
+    fitted = train_identifier(documents(spark, [row for row in LABELLED if row[2] in known]))
+    for text in ("이 문장은 시험을 위해 지어낸 것이다", "Это предложение придумано для проверки"):
+        assert fitted.predict(text.encode())[2] < 0.35
+    assert fitted.predict(prose(999, 10).encode())[2] > 0.9
+
+
+def test_three_hundred_stray_labels_are_not_learned(spark):
+    strays = [doc(1000 + n, prose(1000 + n, lang=LANGUAGES[n % 4]), f"stray{n % 300}") for n in range(450)]
+    fitted = train_identifier(documents(spark, LABELLED + strays))
+    assert sorted(language for family in fitted.families for language in family.languages) == sorted(LANGUAGES)
+    assert all(fitted.predict(prose(n, 10, lang).encode())[0] == lang for n in range(500, 550) for lang in LANGUAGES)
+
+
+def test_a_machine_reaches_the_optimum_that_newtons_method_finds():
+    chance = np.random.default_rng(0)
+    signs = np.repeat([1, -1], 100)
+    points = chance.normal(size=(200, 12)) + 0.4 * signs[:, None]
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    exact, margins = np.zeros(12), points * signs[:, None]
+    for _ in range(20):
+        short = margins[margins @ exact < 1]
+        exact = np.linalg.solve(np.eye(12) / 2 + short.T @ short, short.sum(axis=0))
+    examples = [(np.arange(12), point.astype(np.float32)) for point in points]
+    assert np.linalg.norm(fit_svm(examples[:100], examples[100:])[:12] - exact) < 0.03 * np.linalg.norm(exact)
+
+
+def test_exact_ties_go_to_the_first_language(identifier):
+    undecided = tuple(replace(family, duels=0 * family.duels) for family in identifier.families)
+    assert LanguageIdentifier(undecided, 0 * identifier.weights).predict(prose(1, lang="fr").encode())[0] == "de"
+
+
+def test_a_stored_identifier_gives_the_same_answers(spark, identifier, tmp_path):
+    identifier.save(spark, str(tmp_path / "model"))
+    loaded = LanguageIdentifier.load(spark, str(tmp_path / "model"))
+    texts = [prose(n, 3, lang).encode() for n in range(20) for lang in LANGUAGES]
+    assert list(map(loaded.predict, texts)) == list(map(identifier.predict, texts))
+
+
 def test_duels_among_three_relatives_and_a_language_without_a_family(spark):
     fitted = train_identifier(documents(spark, LABELLED), families={"west": ("de", "en", "fr")})
     assert [(family.name, family.duels.shape[1]) for family in fitted.families] == [("west", 3), ("es", 0)]
@@ -73,7 +114,7 @@ def test_awkward_rows_all_get_an_answer(spark, identifier):
 
 def test_no_labels_one_language_and_no_rows(spark, identifier):
     assert train_identifier(documents(spark, [])).predict(b"words") == ("und", None, 0.0)
-    assert train_identifier(documents(spark, LABELLED[:1])).predict(b"words") == ("en", "germanic", 1.0)
+    assert train_identifier(documents(spark, LABELLED[:1])).predict(prose(1).encode()) == ("en", "germanic", 1.0)
     assert identify_languages(documents(spark, []), identifier).count() == 0
 
 
