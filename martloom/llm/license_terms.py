@@ -72,11 +72,17 @@ def terms_of(label: str) -> Terms:
     return _TERMS.get(label, Terms.UNKNOWN)
 
 
+def _is_prose(word: str) -> bool:
+    """Whether this is a word of letters alone that names no listed licence."""
+    return word.isalpha() and word.lower() not in _TERMS
+
+
 def to_postfix(text: str, position: int = 0, stop: int = sys.maxsize) -> tuple[list[str], int]:
     """The expression that starts at a position, in postfix order, and where it ends. Raises ValueError if malformed.
 
     WITH binds tighter than AND, and AND tighter than OR, in any case. The expression ends with its line or at
     ``stop``, or earlier at whatever cannot continue it, such as the close of a comment or a word that is no operator.
+    Prose is not taken for licences: an unlisted word in lower case is none, nor does "and" or "or" lead on to one.
     """
     output, waiting, depth, wants_operand = [], [], 0, True
     while found := _TOKEN.match(text, position, stop):
@@ -85,9 +91,14 @@ def to_postfix(text: str, position: int = 0, stop: int = sys.maxsize) -> tuple[l
             waiting.append(token)
             depth += 1
         elif wants_operand and token != ")" and token not in _PRECEDENCE:
+            if found[1].islower() and _is_prose(token):
+                break
             output.append(token)
             wants_operand = False
         elif not wants_operand and token in _PRECEDENCE:
+            following = _TOKEN.match(text, found.end(), stop)
+            if following and not found[1].isupper() and _is_prose(following[1]):
+                break
             while waiting and _PRECEDENCE.get(waiting[-1], 0) >= _PRECEDENCE[token]:
                 output.append(waiting.pop())
             waiting.append(token)

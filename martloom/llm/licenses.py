@@ -36,10 +36,6 @@ NOTICES = CORE_NOTICES | {
     "cc by nd": "cc-by-nd",
     "cc by sa": "cc-by-sa",
     "cc0": "cc0",
-    "creative commons attribution": "cc-by",
-    "creative commons attribution noderivatives": "cc-by-nd",
-    "creative commons attribution noncommercial": "cc-by-nc",
-    "creative commons attribution sharealike": "cc-by-sa",
     "eclipse public license": "epl",
     "european union public licence": "eupl",
     "free documentation license": "gfdl",
@@ -57,6 +53,16 @@ NOTICES = CORE_NOTICES | {
     "todos los derechos reservados": "reserved",
     "tous droits réservés": "reserved",
 }
+# How the conditions of a Creative Commons licence are spelled after "Attribution", and what each adds to its label.
+_ON_COMMERCE = {"": "", " noncommercial": "-nc", " non commercial": "-nc"}
+_ON_CHANGES = {"": "", " sharealike": "-sa", " share alike": "-sa"} | dict.fromkeys(
+    [" noderivatives", " no derivatives", " noderivs", " no derivs", " no derivative works"], "-nd"
+)
+NOTICES |= {
+    f"creative commons attribution{commerce}{changes}": f"cc-by{_ON_COMMERCE[commerce]}{_ON_CHANGES[changes]}"
+    for commerce in _ON_COMMERCE
+    for changes in _ON_CHANGES
+}
 
 _FINDINGS = """array<struct<phrase string, word long, start long, end long, labels array<string>,
                             expression string, terms int, counts boolean>>"""
@@ -67,7 +73,8 @@ _WORD_BYTES = bytes(code if code > 127 or chr(code).isalnum() else 32 for code i
 class Finding(NamedTuple):
     """A phrase that starts at a word (from 0) and spans bytes, a tag's expression included.
 
-    It ``counts`` towards the text's terms unless it lies within a longer one, as "CC BY" does in "CC BY-NC".
+    It ``counts`` towards the text's terms unless it lies within a longer one, as "CC BY" does in "CC BY-NC". Nor
+    does "all rights reserved" beside a licence that grants some, as in the usual BSD header.
     """
 
     phrase: str
@@ -109,9 +116,11 @@ class Scanner:
             span = int(starts[words - length]), int(ends[words - 1])
             found.append(Finding(phrase, words - length, *span, [label], None, terms_of(label)))
 
-        ordered, covered = [], 0
-        for finding in sorted(_with_expressions(found, data), key=lambda finding: (finding.start, -finding.end)):
-            ordered.append(finding._replace(counts=finding.end > covered))
+        found = sorted(_with_expressions(found, data), key=lambda finding: (finding.start, -finding.end))
+        ordered, covered, granted = [], 0, any(finding.terms < Terms.UNKNOWN for finding in found)
+        for finding in found:
+            outranked = granted and finding.labels == ["reserved"]
+            ordered.append(finding._replace(counts=finding.end > covered and not outranked))
             covered = max(covered, finding.end)
         return ordered
 
@@ -138,9 +147,9 @@ def _with_expression(tag: Finding, text: str, stop: int) -> Finding:
 def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> DataFrame:
     """All rows with ``n_words``, ``findings``, their sorted distinct ``labels``, ``terms`` and ``score``.
 
-    Separate notices all apply, so ``terms`` names the strictest that counts, and ``score`` scales it from 0 (public
-    domain) to 1 (restricted). Unlisted licences and malformed tags have unknown terms. A text without findings, such
-    as a null or empty one, has null terms and a score of 0. This is evidence for a review, not legal advice.
+    Separate notices all apply, so ``terms`` names the strictest that counts, and ``score`` rises in sixths from public
+    domain to 1 (restricted). Unlisted licences and malformed tags have unknown terms. Only a text without findings,
+    such as a null or empty one, has null terms and a score of 0. This is evidence for a review, not legal advice.
 
     Whole texts are scanned one by one, without a shuffle, so repeated rows get the same answer. Other columns pass
     through, null or not, and no rows give no rows.
@@ -159,5 +168,5 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> Data
         findings=F.col("scan.findings"),
         labels=F.sort_array(F.array_distinct(F.flatten("scan.findings.labels"))),
         terms=F.get(F.lit([terms.name.lower() for terms in Terms]), strictest),
-        score=F.coalesce(strictest / int(max(Terms)), F.lit(0.0)),
+        score=F.coalesce((strictest + 1) / len(Terms), F.lit(0.0)),
     )
