@@ -5,13 +5,14 @@ Two bounds spare most exact products (Li, Chan, Yiu and Mamoulis, SIGMOD 2017):
 - q.v <= |q| |v|, so a query stops at the first vector too short to beat its k-th best score;
 - after a rotation onto the singular vectors, q.v <= (partial sum over the leading axes) + |rest of q| |rest of v|.
 
-Vectors are cut into bands by length. Every query searches the longest band, and is then sent only to the bands that
-can still beat what it found. A task holds one band and one block of queries, whatever the size of either table.
+The vectors are sorted by length and stored once. Every query first searches the band of the longest ones. Those that
+may yet do better are then brought to the stored vectors in blocks, so no vector is shuffled again. A task holds one
+band and one block of queries, whatever the size of either table.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +27,8 @@ from martloom.sources.scratch import materialize
 
 MAX_BLOCK_VALUES = 4_000_000
 MIN_BAND_ROWS = 2048
-MAX_BAND_RUNS = 1024
 # Bounds are widened by this share of |q| |v|, far more than floating point can lose, so no tie is ever pruned.
 _SLACK = 1e-9
-_TILES_PER_CORE = 4
 _QUERIES_AT_ONCE = 512
 _VECTORS_AT_ONCE = 1024
 
@@ -116,35 +115,48 @@ def search_band(queries: pa.Table, band: pa.Table, axes: np.ndarray, k: int) ->
     return pa.table({"query_id": query_ids[hits["query"]], "vec_id": hits["id"], "score": hits["score"]}), products
 
 
-def _search_tiles(
-    queries: DataFrame, bands: DataFrame, blocks: range, axes: np.ndarray, k: int, number: str
-) -> DataFrame:
-    """The hits of some blocks of queries, each query in the ``band`` that its row names."""
-    asking = queries.where(F.col("block").between(blocks[0], blocks[-1]))
-    copies = bands.withColumn("block", F.explode(F.sequence(F.lit(blocks[0]), F.lit(blocks[-1]))))
-    tiles = asking.groupBy("block", "band").cogroup(copies.groupBy("block", "band"))
-    schema = f"query_id long, vec_id long, score {number}"
-    return tiles.applyInArrow(lambda block, band: search_band(block, band, axes, k)[0], schema)
-
-
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
     return top(hits, [F.desc("score"), "vec_id"], k, within=["query_id"])
 
 
-def _with_reach(queries: DataFrame, best: DataFrame, k: int, bands: DataFrame, last_band: int) -> DataFrame:
-    """The queries that may yet do better, with their k-th score as ``floor`` and the last band that could match it.
+def _search_first_band(queries: DataFrame, band: pa.Table, axes: np.ndarray, k: int, hits: str) -> DataFrame:
+    """Bring the band of the longest vectors to all queries."""
+    shared = queries.sparkSession.sparkContext.broadcast(band)
 
-    The bands after the first are judged in at most ``MAX_BAND_RUNS`` runs, each by its longest vector, so what is
-    collected does not grow with the table. A band that a query did not need turns it away at its first vector.
-    """
-    per_run = math.ceil(last_band / MAX_BAND_RUNS)
-    runs = bands.where(F.col("band") > 0).groupBy(F.expr(f"(band - 1) div {per_run}")).max("norm")
-    longest = [norm for _, norm in runs.collect()]
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from search_band(pa.table(batch), shared.value, axes, k)[0].to_batches()
+
+    spread = queries.repartition(queries.sparkSession.sparkContext.defaultParallelism, "id")
+    return materialize(_ranked(spread.withColumn("floor", F.lit(-math.inf)).mapInArrow(search, hits), k))
+
+
+def _search_other_bands(block: pa.Table, vectors: DataFrame, axes: np.ndarray, k: int, hits: str) -> DataFrame:
+    """Bring a block of queries to the stored vectors. A task takes its own band by band, as floors rise."""
+    shared = vectors.sparkSession.sparkContext.broadcast(block.sort_by("id"))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asking = shared.value
+        for batch in batches:
+            found, _ = search_band(asking, pa.table(batch), axes, k)
+            yield from found.to_batches()
+            ids, firsts, counts = np.unique(found["query_id"].to_numpy(), return_index=True, return_counts=True)
+            floors, full = asking["floor"].to_numpy().copy(), counts == k
+            floors[np.searchsorted(asking["id"].to_numpy(), ids[full])] = found["score"].take(firsts[full] + k - 1)
+            asking = asking.drop_columns("floor").append_column("floor", [floors])
+
+    norms, floors = block["norm"].to_numpy(), block["floor"].to_numpy()
+    shortest = float((floors / norms).min()) * (1 - _SLACK) if (floors > 0).all() else 0.0
+    found = materialize(_ranked(vectors.where(F.col("norm") >= shortest).mapInArrow(search, hits), k))
+    shared.unpersist()
+    return found
+
+
+def _still_hopeful(queries: DataFrame, best: DataFrame, k: int, longest: float) -> DataFrame:
+    """The queries for which a vector of this length could still count, with their k-th score as ``floor``."""
     floors = best.where(F.col("place") == k).select(F.col("query_id").alias("id"), F.col("score").alias("floor"))
     floored = queries.join(floors, "id", "left").withColumn("floor", F.coalesce("floor", F.lit(-math.inf)))
-    promising = F.filter(F.lit(longest), lambda norm: norm * F.col("norm") * (1 + _SLACK) >= F.col("floor"))
-    reach = F.least(F.size(promising).cast("long") * per_run, F.lit(last_band))
-    return floored.withColumn("reach", reach).where(F.col("reach") > 0)
+    return floored.where(F.col("norm") * longest * (1 + _SLACK) >= F.col("floor"))
 
 
 def top_inner_products(
@@ -158,7 +170,7 @@ def top_inner_products(
 
     Rows with a null id or a null vector, or with a null or non-finite component, take no part. Rows that share an id
     count once, with their smallest vector. Shorter vectors are padded with zeros. An empty table gives no rows.
-    ``energy`` (the share that partial sums cover) and ``block_rows`` (rows of a band) affect only the speed.
+    ``energy`` (the share that partial sums cover) and ``block_rows`` (of a band or block) affect only the speed.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -177,23 +189,17 @@ def top_inner_products(
     width, cores = max(asked.width, held.width, 1), spark.sparkContext.defaultParallelism
     most_rows = block_rows or max(1, MAX_BLOCK_VALUES // width)
     band_rows = min(most_rows, max(MIN_BAND_ROWS, math.ceil(held.rows / cores)))
-    blocks = math.ceil(asked.rows / most_rows)
-    axes = _leading_axes(vectors, width, energy)
+    axes, hits = _leading_axes(vectors, width, energy), f"query_id long, vec_id long, score {number}"
     by_length, _ = with_position(vectors, [F.desc("norm"), "id"])
-    bands = by_length.withColumn("band", F.expr(f"position div {band_rows}")).drop("position")
-    queries = queries.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
-    search = partial(_search_tiles, axes=axes, k=k, number=number)
-
-    opening = queries.withColumns({"band": F.lit(0).cast("long"), "floor": F.lit(-math.inf)})
-    best = materialize(_ranked(search(opening, bands.where(F.col("band") == 0), range(blocks)), k))
-    if last_band := (held.rows - 1) // band_rows:
-        going_on, hits = materialize(_with_reach(queries, best, k, bands, last_band)), [best]
-        furthest = going_on.agg(F.max("reach")).first()[0] or 0
-        routed = going_on.withColumn("band", F.explode(F.sequence(F.lit(1), "reach"))).drop("reach")
-        reached = bands.where(F.col("band").between(1, furthest))
-        # Blocks take turns, just enough at a time to fill the cluster, so the bands' copies need not all exist at once.
-        at_once = math.ceil(_TILES_PER_CORE * cores / max(furthest, 1))
-        for first in range(0, blocks if furthest else 0, at_once):
-            hits.append(materialize(_ranked(search(routed, reached, range(blocks)[first : first + at_once]), k)))
-        best = _ranked(reduce(DataFrame.unionByName, hits), k)
+    position = F.col("position")
+
+    # Bands and blocks are cut by position, so neither ever holds more than ``most_rows`` vectors.
+    first_band = by_length.where(position < band_rows).toArrow()
+    found = [_search_first_band(queries, first_band, axes, k, hits)]
+    if held.rows > band_rows:
+        hopeful, count = with_position(_still_hopeful(queries, found[0], k, pc.min(first_band["norm"]).as_py()), [])
+        for first in range(0, count, most_rows):
+            block = hopeful.where(position.between(first, first + most_rows - 1)).toArrow()
+            found.append(_search_other_bands(block, by_length.where(position >= band_rows), axes, k, hits))
+    best = _ranked(reduce(DataFrame.unionByName, found), k)
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
