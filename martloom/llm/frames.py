@@ -61,13 +61,14 @@ def look_up(
 
 
 def with_preceding_total(
-    rows: DataFrame, group: str, weight: Column, tie: str, outline: DataFrame | None = None
+    rows: DataFrame, group: str, weight: Column, tie: str, outline: DataFrame | None = None, repeats: bool = False
 ) -> DataFrame:
     """Add ``preceding``: the total weight of the earlier rows of the same group, in order of ``lot`` and ``tie``.
 
     ``lot`` must be a 64-bit hash. Its leading bits cut every group into more stretches than there are shuffle
     partitions, so a hot group is summed by all tasks, and only the stretches' totals meet in one place. The rows are
     shuffled once but read twice, unless ``outline`` is a cheaper frame with the same groups, lots and weights.
+    With ``repeats``, ``repeat`` also counts the earlier rows of the same group and lot.
     """
     bits = shuffle_partitions(rows).bit_length() + 1
     stretch = F.struct(F.col(group).alias("group"), F.shiftright("lot", 64 - bits).alias("number"))
@@ -79,6 +80,8 @@ def with_preceding_total(
     totals = (rows if outline is None else outline).groupBy(stretch.alias("stretch")).agg(F.sum(weight).alias("total"))
     bases = totals.select("stretch", before(F.col("total"), "stretch.group", "stretch.number").alias("base"))
     local = rows.withColumn("stretch", stretch).withColumn("preceding", before(weight, "stretch", "lot", tie))
+    if repeats:
+        local = local.withColumn("repeat", F.row_number().over(Window.partitionBy("stretch", "lot").orderBy(tie)) - 1)
     summed = local.join(bases, "stretch").withColumn("preceding", F.col("base") + F.col("preceding"))
     return summed.drop("stretch", "base")
 

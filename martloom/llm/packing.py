@@ -6,17 +6,19 @@ piece of each length goes, and the pieces take their places by joining on that r
 best-fit pass over all pieces.
 """
 
+import math
+import random
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martloom.llm.frames import packed, row_hash, unpacked, with_preceding_total
-from martloom.llm.tasks import prepare_tasks
+from martloom.llm.tasks import per_text, prepare_tasks
 from martloom.llm.tokens import TokenEncoder
 from martloom.operators.joins import MAX_BROADCAST_ROWS
 from martloom.sources.scratch import materialize
@@ -59,6 +61,18 @@ def cut_into_pieces(docs: DataFrame, encoder: TokenEncoder, capacity: int, end_i
     return texts.mapInArrow(cut, f"doc_id {texts.dtypes[0][1]}, piece int, start long, length long, token_ids binary")
 
 
+def token_counts(docs: DataFrame, encoder: TokenEncoder) -> Column:
+    """How many ids ``cut_into_pieces`` makes of each ``text``, the end id included."""
+    encode = None
+
+    def count(data: bytes) -> int:
+        nonlocal encode
+        encode = encode or encoder.start()
+        return len(encode(data.decode(errors="replace"))) + 1
+
+    return per_text(docs, count, "long")
+
+
 class Slots(NamedTuple):
     """Consecutive ranks of one length go to consecutive sequences, ``per_sequence`` in each, from ``offset`` on."""
 
@@ -94,11 +108,24 @@ def plan_best_fit(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
     return plan
 
 
-def pack_best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
+def _stride(count: int, chance: random.Random) -> int:
+    """A step that visits each of ``count`` places in a ring once, and takes neighbours far apart."""
+    step = chance.randint(count // 4, count * 3 // 4)
+    while math.gcd(step, count) != 1:
+        step += 1
+    return step
+
+
+def _scattered(place: Column, stride: Column | int, count: Column | int) -> Column:
+    return ((place + 1).cast("decimal(19)") * stride % count).cast("long")
+
+
+def pack_best_fit(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
     """All rows with ``sequence_id`` (gapless from 0) and ``offset``, the place in that sequence (gapless from 0).
 
     Every ``length`` must lie between 1 and ``capacity``. Pieces of one length are ranked by a hash of their row, which
-    scatters neighbours and gives the same result under any partitioning. Repeated rows each get a place of their own.
+    gives the same result under any partitioning. Ranks and sequence ids are then permuted by ``seed``, so that neither
+    copies nor equal lengths stay together. Repeated rows each get a place of their own and a ``copy_number`` from 0.
     Other columns pass through, null or not, and no rows give no rows. The pieces are computed and shuffled once.
     """
     lotted = materialize(packed(pieces, length=F.col("length").cast("long")).withColumn("lot", row_hash()))
@@ -106,16 +133,23 @@ def pack_best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
     histogram = dict(lotted.groupBy(fitting).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length between 1 and {capacity}")
-    slots = np.array(plan_best_fit(histogram, capacity), np.int64).reshape(-1, len(Slots._fields))
-    plan = pieces.sparkSession.createDataFrame(pa.table(list(slots.T), Slots._fields))
+    slots, chance = plan_best_fit(histogram, capacity), random.Random(seed)
+    rings = {length: (count, _stride(count, chance)) for length, count in sorted(histogram.items())}
+    sequences = sum((run.end_rank - run.first_rank) // run.per_sequence for run in slots if not run.offset) or 1
+    fields = *Slots._fields, "pieces", "stride"
+    cells = np.array([(*run, *rings[run.length]) for run in slots], np.int64).reshape(-1, len(fields))
+    plan = pieces.sparkSession.createDataFrame(pa.table(list(cells.T), fields))
 
     numbered = lotted.withColumn("tie", F.monotonically_increasing_id())
-    ranked = with_preceding_total(numbered, "length", F.lit(1), "tie", outline=lotted)
+    ranked = with_preceding_total(numbered, "length", F.lit(1), "tie", outline=lotted, repeats=True)
     planned = ranked.join(F.broadcast(plan) if len(slots) <= MAX_BROADCAST_ROWS else plan, "length")
+    placed = planned.withColumn("rank", _scattered(F.col("preceding"), F.col("stride"), F.col("pieces")))
+    sequence = F.expr("first_sequence + (rank - first_rank) div per_sequence")
     return unpacked(
-        planned.where("preceding >= first_rank AND preceding < end_rank"),
-        sequence_id=F.expr("first_sequence + (preceding - first_rank) div per_sequence"),
-        offset=F.expr("offset + (preceding - first_rank) % per_sequence * length"),
+        placed.where("rank >= first_rank AND rank < end_rank"),
+        sequence_id=_scattered(sequence, _stride(sequences, chance), sequences),
+        offset=F.expr("offset + (rank - first_rank) % per_sequence * length"),
+        copy_number=F.col("repeat"),
     )
 
 

@@ -108,6 +108,15 @@ def test_places_ignore_partitioning_and_repeated_rows_get_their_own(spark):
     assert_extras_kept(placed)
 
 
+def test_copies_are_numbered_and_scattered_and_sequence_ids_do_not_follow_length(spark):
+    rows = [(n, 100 if n % 2 else 1 + n % 97) for n in range(3000)]
+    placed = records(pack_best_fit(table(spark, rows * 2, PIECES), 100))
+    sequence_of = {(row["doc_id"], row["copy_number"]): row["sequence_id"] for row in placed}
+    assert sum(abs(sequence_of[n, 0] - sequence_of[n, 1]) <= 1 for n, _ in rows) < 30
+    full = {row["sequence_id"] for row in placed if row["length"] == 100}
+    assert len(full & set(range(500))) / 500 == pytest.approx(len(full) / len(set(sequence_of.values())), abs=0.05)
+
+
 def test_no_rows_give_no_rows_and_unfit_pieces_are_refused(spark):
     assert pack_best_fit(jobs.token_pieces(documents(spark, [])), 1024).count() == 0
     with pytest.raises(ValueError, match="3 pieces"):
