@@ -9,14 +9,18 @@ are written with one more backslash, and a line break in a role as ``<|newline|>
 
 import re
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martloom.operators.joins import with_group_figures
+from martloom.operators.ranking import with_position
+from martloom.operators.timelines import as_of_join
+
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 NEWLINE = "<|newline|>"
-TURNS_PER_PART = 256
 
 
 def escape(content: Column) -> Column:
@@ -64,12 +68,24 @@ def _render_turns(turns: DataFrame) -> DataFrame:
     return turns.withColumn("rendered", rendered)
 
 
-def part_number(turns_per_part: int | None = TURNS_PER_PART) -> Column:
-    return F.expr(f"turn div {turns_per_part:d}" if turns_per_part else "0L")
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.asc("role"), F.asc("text")]
+
+
+def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add ``part``. Every turn goes with the latest user turn up to it, and that goes by its rank in the chat."""
+    placed, _ = with_position(turns.withColumn("chat", F.struct("conv_id")), ["chat", *_turn_order()])
+    ranked = with_group_figures(placed.drop("text"), ["chat"], [F.min("position").alias("first")])
+    part = F.expr(f"(position - first) div {turns_per_part:d}").alias("part")
+    questions = ranked.where(F.col("role") == "user").select("chat", F.col("position").alias("asked"), part)
+    # Positions stand in for instants, with ten thousand turns to a bucket.
+    instants = map(F.timestamp_micros, ("position", "asked"))
+    joined = as_of_join(placed, questions, ["chat"], *instants, bucket=timedelta(microseconds=10_000))
+    return joined.select(*turns.columns, F.coalesce("part", F.lit(0)).alias("part"))
 
 
 def format_chats(
-    turns: DataFrame, trained_roles: Sequence[str] = ("assistant",), turns_per_part: int | None = TURNS_PER_PART
+    turns: DataFrame, trained_roles: Sequence[str] = ("assistant",), turns_per_part: int | None = None
 ) -> DataFrame:
     """Training texts from rows of (conv_id, turn, role, text).
 
@@ -77,19 +93,22 @@ def format_chats(
     ``start`` (from 0) and ``length``, in UTF-8 bytes of ``formatted``, of each text of a trained role. Every result is
     parsed once more and compared with its source; the job fails rather than emit one that reads back differently.
 
-    ``part`` is the turn number divided by ``turns_per_part``, so an endless conversation is spread over many rows and
-    tasks, and its parts in order make up its whole text. With None, every conversation is the single part 0.
+    A conversation is one row, however long. Only with ``turns_per_part`` is it split, into rows with an ascending
+    ``part`` that together make up its text. A part then starts at the first user turn after each such number of turns,
+    so no answer is parted from its question.
 
     A null role or text is empty. Rows are ordered by turn (nulls last, in a null part), then role, then text, and
     repeated rows all stay. Rows with a null ``conv_id`` form one conversation. Work is linear in the length of texts.
     Other columns are ignored, and no rows give no rows.
     """
     filled = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
-    part = part_number(turns_per_part).alias("part")
+    turns, keys = turns.select("conv_id", "turn", *filled), ["conv_id"]
+    if turns_per_part:
+        turns, keys = _with_parts(turns, turns_per_part), ["conv_id", "part"]
     # Shuffling first moves each text once, rather than both as given and as rendered.
-    rendered = _render_turns(turns.select("conv_id", part, "turn", *filled).repartition("conv_id", "part"))
+    rendered = _render_turns(turns.repartition(*keys))
 
-    in_order = Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    in_order = Window.partitionBy(*keys).orderBy(*_turn_order())
     end = F.sum(F.octet_length("rendered")).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     length = F.octet_length("shown_text")
     span = F.struct((F.col("end") - len(TURN_END) - length).cast("int").alias("start"), length.alias("length"))
@@ -98,7 +117,7 @@ def format_chats(
     escaped = (F.col("shown_role") != F.col("role")) | (F.col("shown_text") != F.col("text"))
     chats = (
         rendered.withColumn("end", end)
-        .groupBy("conv_id", "part")
+        .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"), F.count_if(escaped).alias("n_escaped"))
         .withColumn("formatted", F.array_join("entries.rendered", ""))
     )
@@ -107,7 +126,7 @@ def format_chats(
     failure = F.raise_error(F.format_string("conversation %s does not read back as it was written", "conv_id"))
     verified = F.when(recovered == F.col("entries.source_hash"), F.col("formatted")).otherwise(failure)
     spans = F.array_compact("entries.span").alias("loss_spans")
-    return chats.select("conv_id", "part", verified.alias("formatted"), "n_escaped", spans)
+    return chats.select(*keys, verified.alias("formatted"), "n_escaped", spans)
 
 
 def trained_texts(formatted: Column, loss_spans: Column) -> Column:

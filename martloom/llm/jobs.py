@@ -21,7 +21,7 @@ from martloom.llm.search import top_inner_products
 from martloom.llm.sharding import shuffle_into_shards
 from martloom.llm.simhash import near_duplicate_groups
 from martloom.llm.tokens import TokenEncoder
-from martloom.operators.joins import attach, broadcast_if_small
+from martloom.operators.joins import attach
 from martloom.sources.scratch import materialize
 from martloom.sources.tables import table_path
 
@@ -52,49 +52,32 @@ def mixture_levels() -> list[Level]:
     return [Level(domain, DOMAIN_WEIGHTS), Level("lang", LANGUAGE_WEIGHTS), Level("source")]
 
 
+def token_encoder(tokenizer_dir: str | None = None) -> TokenEncoder:
+    """The tokenizer of the training sequences. Its folder defaults to ``$TOKENIZER_DIR``."""
+    return TokenEncoder(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+
+
 def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The documents as pieces that fit a sequence. The tokenizer's folder defaults to ``$TOKENIZER_DIR``."""
-    encoder = TokenEncoder(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    return cut_into_pieces(docs, encoder, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
+    """The documents as pieces that fit a sequence."""
+    return cut_into_pieces(docs, token_encoder(tokenizer_dir), SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
 
 
 def read_corpus_table(spark: SparkSession, input_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(table_path(input_dir, name))
 
 
-def _read_back(turns: DataFrame) -> DataFrame:
-    """Each formatted part's sizes, a ``listing`` of the roles and texts parsed from it, and the text under its mask."""
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, and give each one's sizes and digests of its turns and trained text as read back."""
     formatted = F.col("formatted")
+    loss = F.array_join(chat.trained_texts(formatted, F.col("loss_spans")), "")
     listing = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    loss = chat.trained_texts(formatted, F.col("loss_spans"))
-    parsed = chat.format_chats(turns).withColumn("turns", chat.parse(formatted))
+    parsed = chat.format_chats(turns).withColumns({"turns": chat.parse(formatted), "loss": loss})
     return parsed.select(
-        *("conv_id", "part", "n_escaped"),
-        *named(n_turns=F.size("turns").cast("long"), formatted_chars=F.length(formatted).cast("long")),
-        *named(listing=F.array_join(listing, ""), loss=F.array_join(loss, "")),
-    )
-
-
-def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, and give each one's sizes and SHA-256 digests of its turns and trained text as read back.
-
-    A digest cannot be split, so the few conversations of several parts are joined again for that last step.
-    """
-
-    def in_order(text: str) -> Column:
-        return F.array_join(F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", text)))[text], "")
-
-    split = broadcast_if_small(turns.where(~chat.part_number().eqNullSafe(0)).select("conv_id").distinct())
-    whole, parts = (_read_back(attach(turns, split, ["conv_id"], how)) for how in ("left_anti", "left_semi"))
-    joined = parts.groupBy("conv_id").agg(
-        *sums("n_escaped", "n_turns", "formatted_chars"), *named(listing=in_order("listing"), loss=in_order("loss"))
-    )
-    return joined.unionByName(whole.drop("part")).select(
-        *("conv_id", "n_turns"),
-        F.sha2("listing", 256).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        *("formatted_chars", "n_escaped"),
+        "conv_id",
+        *named(n_turns=F.size("turns").cast("long"), turns_sha256=F.sha2(F.array_join(listing, ""), 256)),
+        *named(loss_chars=F.length("loss").cast("long"), loss_sha256=F.sha2("loss", 256)),
+        *named(formatted_chars=F.length(formatted).cast("long")),
+        "n_escaped",
     )
 
 

@@ -3,6 +3,28 @@
 The tests hold the jobs to them. The last two leave out the columns that depend on a fitted estimate or a parser.
 """
 
+CHAT_DIGESTS = r"""
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+), shown AS (
+    SELECT *, row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS LAST, role, text) AS place,
+        replace(regexp_replace(role, '<(\\*\|)', '<\\\1', 'g'), chr(10), '<|newline|>') AS shown_role,
+        regexp_replace(text, '<(\\*\|)', '<\\\1', 'g') AS shown_text
+    FROM turns
+), chats AS (
+    SELECT conv_id, count(*) AS n_turns,
+        string_agg(role || chr(10) || text || chr(10), '' ORDER BY place) AS listing,
+        string_agg(if(role = 'assistant', text, ''), '' ORDER BY place) AS loss,
+        count(*) FILTER (shown_role <> role OR shown_text <> text) AS n_escaped,
+        string_agg('<|im_start|>' || shown_role || chr(10) || shown_text || '<|im_end|>' || chr(10), '' ORDER BY place)
+            AS formatted
+    FROM shown GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(listing) AS turns_sha256, length(loss) AS loss_chars, sha256(loss) AS loss_sha256,
+    length(formatted) AS formatted_chars, n_escaped
+FROM chats
+"""
+
 NEAREST_VECTORS = """
 WITH vectors AS (
     SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
