@@ -8,6 +8,7 @@ values. Every stage's result is written as Parquet and read again, so a lost exe
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +16,20 @@ from pyspark.sql import functions as F
 from martloom.llm import jobs
 from martloom.llm.boilerplate import remove_boilerplate
 from martloom.llm.frames import WORD, packed, unpacked
-from martloom.llm.language import UNDETERMINED, identify_languages, train_identifier
+from martloom.llm.language import LanguageIdentifier, identify_languages, train_identifier
 from martloom.llm.mixing import mix_to_weights
-from martloom.llm.packing import pack_best_fit
+from martloom.llm.packing import pack_best_fit, token_counts
 from martloom.llm.simhash import drop_near_duplicates
 from martloom.session import build_session
+from martloom.sources.files import Files
 from martloom.sources.scratch import new_folder
+from martloom.sources.tables import table_path
+from martloom.sources.warehouse import Table, Warehouse
 
-# Below one half, so that a text which mixes two known languages stays: both steps of the decision must be in doubt.
+log = logging.getLogger("martloom.corpus")
+
+LANGUAGE_MODEL = "language_model"
+# Below one half, so that a text which mixes two known languages stays.
 MIN_LANGUAGE_SCORE = 0.35
 
 
@@ -36,25 +43,34 @@ def _beside(docs: DataFrame, *names: str) -> DataFrame:
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents, set ``lang`` to the prediction, and drop texts in no recognizable language.
+    """Set ``lang`` to the prediction, and drop the texts that are in none of the known languages.
 
-    Null texts and texts without a letter go; if no document has a label, all do. Repeated rows share their fate.
+    The identifier is the one saved as ``language_model`` in the input folder, or else is learned from the labelled
+    documents. Without either, nothing can be said against any text, and all stay as ``und``. Null texts and texts
+    without a letter always go. Repeated rows share their fate.
     """
-    predicted = identify_languages(_beside(docs), train_identifier(docs))
-    recognized = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
+    saved = f"{sf_dir}/{LANGUAGE_MODEL}"
+    identifier = LanguageIdentifier.load(spark, saved) if Files(spark).exists(saved) else train_identifier(docs)
+    recognized = F.col("score") >= MIN_LANGUAGE_SCORE
+    if not identifier.families:
+        log.warning("no document has a language label and %s does not exist, so no language is identified", saved)
+        recognized = F.col("text").rlike(r"\p{L}")
+    predicted = identify_languages(_beside(docs), identifier)
     return unpacked(predicted.where(recognized), text=F.col("text"), lang=F.col("lang_pred"))
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that many sources show, update ``n_chars``, and drop the documents that this leaves without a word.
+    """Remove lines that many sources show, update any ``n_chars``, and drop the documents left without a word.
 
     The first document with such a line keeps it, so that a widely mirrored article is not lost altogether. Texts that
     were null or blank before, and repeated rows, stay.
     """
     cleaned = remove_boilerplate(_beside(docs, "doc_id", "source"), keep_first=True)
     changed = F.col("n_removed") > 0
-    n_chars = F.when(changed, F.length("text")).otherwise(F.col("row.n_chars"))
-    return unpacked(cleaned.where(~changed | F.col("text").rlike(WORD)), text=F.col("text"), n_chars=n_chars)
+    results = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        results["n_chars"] = F.when(changed, F.length("text")).otherwise(F.col("row.n_chars"))
+    return unpacked(cleaned.where(~changed | F.col("text").rlike(WORD)), **results)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,13 +79,17 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Resample to the default recipe at the same size. A document may come twice, under its id; wordless ones go."""
-    mixed = mix_to_weights(_beside(docs, "doc_id", "lang", "source"), jobs.mixture_levels())
+    """Resample to the default recipe, counted in the tokens that will be packed, at the same size.
+
+    A document may come twice, under its id; null and wordless ones go.
+    """
+    worded = _beside(docs, "doc_id", "lang", "source").where(F.col("text").rlike(WORD))
+    mixed = mix_to_weights(worded, jobs.mixture_levels(), tokens=token_counts(worded, jobs.token_encoder()))
     return unpacked(mixed, text=F.col("text"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's pieces with their token ids, sequence and offset. A null text is empty; repeats are packed again."""
+    """Every row's pieces with their token ids, sequence and offset. A null text is empty; repeats are numbered."""
     placed = pack_best_fit(jobs.token_pieces(docs), jobs.SEQUENCE_TOKENS)
     return placed.withColumn("ids_crc32", F.crc32("token_ids"))
 
@@ -86,21 +106,28 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the documents in ``sf_dir`` and return the last one's result.
 
-    Each stage writes a new subfolder of ``output_dir``, by default of a new folder under ``spark.checkpoint.dir``.
+    Each stage writes a subfolder of ``output_dir``, by default of a new folder under ``spark.checkpoint.dir``. A run
+    into a folder that holds finished stages goes on after them, unless the input has another path or size by then.
     """
-    output_dir = output_dir or new_folder(spark, "corpus")
-    docs = jobs.read_corpus_table(spark, sf_dir)
+    files, stored = Files(spark), Warehouse(spark, output_dir or new_folder(spark, "corpus"))
+    source, note = table_path(sf_dir, "documents"), f"{stored.root}/_input.txt"
+    origin = f"{source} of {files.size(source)} bytes"
+    if not files.exists(note):
+        files.create_text(note, origin)
+    if (noted := files.read_text(note)) != origin:
+        raise ValueError(f"{stored.root} holds the stages of {noted}; choose another folder for {origin}")
+
+    docs, resuming = jobs.read_corpus_table(spark, sf_dir), True
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{output_dir}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{output_dir}/{name}")
+        resuming = resuming and stored.exists(Table(name))
+        docs = stored.read(Table(name)) if resuming else stored.replace(Table(name), stage(spark, docs, sf_dir))
     return docs
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("input_dir", help="folder that holds documents.parquet")
-    parser.add_argument("output_dir", help="new folder for the result of each stage")
+    parser.add_argument("output_dir", help="folder for the result of each stage; a stopped run goes on where it was")
     parser.add_argument("--local-cores", type=int, help="run on this machine instead of the submitted cluster")
     options = parser.parse_args()
     run(build_session("martloom corpus", options.local_cores), options.input_dir, options.output_dir)

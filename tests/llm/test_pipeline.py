@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from martloom.llm import jobs
+from martloom.llm.language import train_identifier
 from tests.llm.corpus import (
     SYLLABLES,
     assert_extras_kept,
@@ -20,14 +22,25 @@ LANGUAGES = list(SYLLABLES)
 FOOTER = "Whing shea thinly."
 
 
-def test_every_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
+def test_every_stage_acts_on_what_the_last_one_kept_and_a_stopped_run_resumes(spark, tmp_path, monkeypatch):
+    def run_without(*names: str):
+        def stop(*_):
+            raise InterruptedError
+
+        stages = [(name, stop if name in names else stage) for name, stage in corpus_pipeline.STAGES]
+        with monkeypatch.context() as patch:
+            patch.setattr(corpus_pipeline, "STAGES", stages)
+            return corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
+
     bodies = {n: prose(n, lang=LANGUAGES[n % 4]) for n in range(120)}
     rows = [doc(n, f"{body}\n{FOOTER}", LANGUAGES[n % 4], f"site{n % 11}") for n, body in bodies.items()]
     rows += [doc(200, "12345 !!!"), doc(201, None), doc(202, prose(202, lang="fr"), None)]
     rows += [doc(300, bodies[4].upper()), doc(301, bodies[8])]
     rows += [doc(400 + n, prose(400), source=f"mirror{n}") for n in range(12)]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
-    placed = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
+    with pytest.raises(InterruptedError):
+        run_without("simhash_near_dedup")
+    placed = run_without("language_id", "line_dedup")
     stored = [spark.read.parquet(str(tmp_path / "out" / name)) for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(stage.columns == ["doc_id", "text", "lang", "source", "n_chars"] for stage in stored)
     identified, cleaned, unique = ({row["doc_id"]: row for row in records(stage)} for stage in stored[:3])
@@ -39,6 +52,33 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     mixed = records(stored[3])
     assert 0.4 < Counter(row["lang"] for row in mixed)["en"] / len(mixed) < 0.6
     assert bag(placed.where("piece = 0"), "doc_id") == bag(mixed, "doc_id")
+    assert set(bag(placed, "doc_id", "copy_number", "piece").values()) == {1}
+
+    documents(spark, rows[:1]).write.mode("append").parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises(ValueError, match="another folder"):
+        run_without()
+
+
+def test_the_mixture_meets_the_recipe_in_real_tokens(spark):
+    docs = documents(spark, [doc(n, prose(n, 20 + n % 50, LANGUAGES[n % 4]), LANGUAGES[n % 4]) for n in range(600)])
+    more_english = documents(spark, [doc(n, prose(n)) for n in range(600, 700)])
+    tokens, encode = Counter(), jobs.token_encoder().start()
+    for row in records(corpus_pipeline.mix_sources(spark, docs.union(more_english), "")):
+        tokens[row["lang"]] += len(encode(row["text"])) + 1
+    assert [tokens[lang] / tokens.total() for lang in LANGUAGES] == pytest.approx([3 / 6, *[1 / 6] * 3], abs=0.01)
+
+
+def test_an_unlabelled_corpus_keeps_its_texts_and_can_use_a_saved_identifier(spark, tmp_path):
+    texts = [prose(0, lang="fr"), "지어낸 문장입니다", "123"]
+    docs = documents(spark, [doc(n, text, None) for n, text in enumerate(texts)]).drop("n_chars")
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, str(tmp_path))
+    assert set(bag(kept, "doc_id", "lang")) == {(0, "und"), (1, "und")}
+    assert corpus_pipeline.strip_boilerplate(spark, docs, "").columns == docs.columns
+
+    labelled = documents(spark, [doc(n, prose(n, lang="fr"), "fr") for n in range(1, 20)])
+    train_identifier(labelled).save(spark, str(tmp_path / corpus_pipeline.LANGUAGE_MODEL))
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, str(tmp_path))
+    assert set(bag(kept, "doc_id", "lang")) == {(0, "fr")}
 
 
 @pytest.mark.parametrize(
