@@ -18,7 +18,7 @@ from martloom.llm.boilerplate import remove_boilerplate
 from martloom.llm.frames import WORD, packed, unpacked
 from martloom.llm.language import LanguageIdentifier, identify_languages, train_identifier
 from martloom.llm.mixing import mix_to_weights
-from martloom.llm.packing import pack_best_fit, token_counts
+from martloom.llm.packing import pack_best_fit
 from martloom.llm.simhash import drop_near_duplicates
 from martloom.session import build_session
 from martloom.sources.files import Files
@@ -79,12 +79,12 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Resample to the default recipe, counted in the tokens that will be packed, at the same size.
+    """Resample to the default recipe at the same size. A document may come twice, under its id; wordless ones go.
 
-    A document may come twice, under its id; null and wordless ones go.
+    No tokenizer runs in the JVM, so sizes are UTF-8 bytes, which follow byte-level tokens more closely than words do.
     """
     worded = _beside(docs, "doc_id", "lang", "source").where(F.col("text").rlike(WORD))
-    mixed = mix_to_weights(worded, jobs.mixture_levels(), tokens=token_counts(worded, jobs.token_encoder()))
+    mixed = mix_to_weights(worded, jobs.mixture_levels(), tokens=F.octet_length("text"))
     return unpacked(mixed, text=F.col("text"))
 
 

@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from martloom.llm import jobs
 from martloom.llm.language import train_identifier
 from tests.llm.corpus import (
     SYLLABLES,
@@ -59,13 +58,12 @@ def test_every_stage_acts_on_what_the_last_one_kept_and_a_stopped_run_resumes(sp
         run_without()
 
 
-def test_the_mixture_meets_the_recipe_in_real_tokens(spark):
+def test_the_mixture_meets_the_recipe_in_bytes(spark):
     docs = documents(spark, [doc(n, prose(n, 20 + n % 50, LANGUAGES[n % 4]), LANGUAGES[n % 4]) for n in range(600)])
-    more_english = documents(spark, [doc(n, prose(n)) for n in range(600, 700)])
-    tokens, encode = Counter(), jobs.token_encoder().start()
+    more_english, sizes = documents(spark, [doc(n, prose(n)) for n in range(600, 700)]), Counter()
     for row in records(corpus_pipeline.mix_sources(spark, docs.union(more_english), "")):
-        tokens[row["lang"]] += len(encode(row["text"])) + 1
-    assert [tokens[lang] / tokens.total() for lang in LANGUAGES] == pytest.approx([3 / 6, *[1 / 6] * 3], abs=0.01)
+        sizes[row["lang"]] += len(row["text"].encode())
+    assert [sizes[lang] / sizes.total() for lang in LANGUAGES] == pytest.approx([3 / 6, *[1 / 6] * 3], abs=0.01)
 
 
 def test_an_unlabelled_corpus_keeps_its_texts_and_can_use_a_saved_identifier(spark, tmp_path):
