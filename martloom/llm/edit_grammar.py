@@ -28,7 +28,7 @@ _NEXT = {(START, "s"): INSTRUCTED, (START, "u"): ASKED, (INSTRUCTED, "u"): ASKED
 _NEXT |= {(ASKED, "a"): ANSWERED, (ANSWERED, "u"): ASKED}
 
 Rope = str | tuple
-# Per state before, the (cost, rope) for each state after. The entries of a row stand in the ASCII order of their audits.
+# Per state before, the (cost, rope) for each state after. A row's entries stand in the ASCII order of their audits.
 Transfer = list[dict[int, tuple[int, Rope]]]
 
 

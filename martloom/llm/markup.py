@@ -134,7 +134,7 @@ class _Tree:
 def read_page(html: str) -> list[Event]:
     """The page as well-nested events, the first being its root. Comments, scripts, styles and the title are gone."""
     tree, position, attributes = _Tree(), 0, lru_cache(_read_attributes)
-    html = html.removeprefix("﻿")
+    html = html.removeprefix("\N{BYTE ORDER MARK}")
     while found := _MARKUP.search(html, position):
         if found.start() > position:
             tree.add_text(html[position : found.start()])
