@@ -28,13 +28,15 @@ FAULTS = ("blank", "duplicate", "truncated")
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _SYMBOLS_PER_GRAMMAR = 200_000
 _SEGMENT = ["conv_id", "segment"]
+# These fields also order the turns, so that of equal rows the one that is no duplicate comes first.
+_TURN = ("turn", "role", "text", "seen", "fault")
 
 
 def _diagnosed(turns: DataFrame, seen_before: Column) -> DataFrame:
-    """Add each turn's first ``fault``, if it has one, and its ``symbol``."""
+    """Add ``seen``, each turn's first ``fault`` if it has one, and its ``symbol``."""
     last, fault, initial = F.col("last"), F.col("fault"), F.substring("role", 1, 1)
-    ended = turns.withColumn("last", F.substring(F.rtrim("text", F.lit(_WHITE_SPACE)), -1, 1))
-    tests = last == "", seen_before, ~last.isin(".", "!", "?")
+    ended = turns.withColumns({"last": F.substring(F.rtrim("text", F.lit(_WHITE_SPACE)), -1, 1), "seen": seen_before})
+    tests = last == "", F.col("seen"), ~last.isin(".", "!", "?")
     letter = F.when(initial.isin("s", "u", "a"), initial).otherwise("o")
     symbol = first_match([(fault.isNull(), letter), (fault == "truncated", F.upper(letter))], grammar.MUST_GO)
     return ended.withColumn("fault", first_match(zip(tests, FAULTS, strict=True))).withColumn("symbol", symbol)
@@ -93,7 +95,7 @@ def _states_at_cuts(segments: DataFrame, costs: EditCosts) -> DataFrame:
 def _whole_conversations(turns: DataFrame) -> DataFrame:
     repeats = F.row_number().over(Window.partitionBy("conv_id", "role", "text").orderBy("turn")) > 1
     diagnosed = _diagnosed(turns.repartition("conv_id"), repeats).withColumn("segment", F.lit(0).cast("long"))
-    return _gathered(diagnosed, "turn", "role", "text", "fault").withColumn("before", F.lit(grammar.START))
+    return _gathered(diagnosed, *_TURN).withColumn("before", F.lit(grammar.START))
 
 
 def _cut_conversations(turns: DataFrame, segment_turns: int, costs: EditCosts) -> DataFrame:
@@ -105,7 +107,7 @@ def _cut_conversations(turns: DataFrame, segment_turns: int, costs: EditCosts) -
     segment = F.expr(f"1 + position div {segment_turns:d}")
     diagnosed = _diagnosed(marked, F.isnull("first")).withColumn("segment", segment)
     states = _states_at_cuts(_gathered(diagnosed, "position"), costs)
-    return attach(_gathered(diagnosed, "turn", "role", "text", "fault"), states, _SEGMENT)
+    return attach(_gathered(diagnosed, *_TURN), states, _SEGMENT)
 
 
 def _applied(turns: Column, script: Column) -> Column:
