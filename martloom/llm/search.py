@@ -29,6 +29,7 @@ MAX_BLOCK_VALUES = 4_000_000
 MIN_BAND_ROWS = 2048
 # Bounds are widened by this share of |q| |v|, far more than floating point can lose, so no tie is ever pruned.
 _SLACK = 1e-9
+_MERGE_WAYS = 16
 _QUERIES_AT_ONCE = 512
 _VECTORS_AT_ONCE = 1024
 
@@ -115,8 +116,8 @@ def search_band(queries: pa.Table, band: pa.Table, axes: np.ndarray, k: int) ->
     return pa.table({"query_id": query_ids[hits["query"]], "vec_id": hits["id"], "score": hits["score"]}), products
 
 
-def _ranked(hits: DataFrame, k: int) -> DataFrame:
-    return top(hits, [F.desc("score"), "vec_id"], k, within=["query_id"])
+def _ranked(hits: DataFrame, k: int, *within: str) -> DataFrame:
+    return top(hits, [F.desc("score"), "vec_id"], k, within=["query_id", *within])
 
 
 def _search_first_band(queries: DataFrame, band: pa.Table, axes: np.ndarray, k: int, hits: str) -> DataFrame:
@@ -147,7 +148,10 @@ def _search_other_bands(block: pa.Table, vectors: DataFrame, axes: np.ndarray, k
 
     norms, floors = block["norm"].to_numpy(), block["floor"].to_numpy()
     shortest = float((floors / norms).min()) * (1 - _SLACK) if (floors > 0).all() else 0.0
-    found = materialize(_ranked(vectors.where(F.col("norm") >= shortest).mapInArrow(search, hits), k))
+    # Every task may report k hits for a query with many ties. They are thinned in many places before any of them meet.
+    reported = vectors.where(F.col("norm") >= shortest).mapInArrow(search, hits)
+    ways = reported.withColumn("way", F.pmod(F.xxhash64("vec_id"), F.lit(_MERGE_WAYS)))
+    found = materialize(_ranked(ways, k, "way").drop("way"))
     shared.unpersist()
     return found
 
