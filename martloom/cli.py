@@ -77,7 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--exchange-rate", type=float, default=Run.exchange_rate, help="won per unit of a foreign account currency")
     add("--use-stored-marts", action="store_true", help="read upstream marts from the output folder where they exist")
     add("--use-loaded-insights", action="store_true", help="read ad delivery as updated in the output folder")
-    add("--max-rules", type=int, default=Run.max_rules, help="most rows that the rule table may hold")
+    add("--max-rules", type=int, default=Run.max_rules, help="most rules other than those of selling themes")
     add("--model-partitions", type=int, default=Run.model_partitions, help="tasks that share the clustering of buyers")
     add("--kept-versions", type=int, default=Run.kept_versions, help="earlier versions of each table that stay stored")
     add("--period-end", type=day, help="last day of a report's period, if not the latest one with data")

@@ -11,6 +11,7 @@ MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32_000_000
 HOT_GROUP_ROWS = 1_000_000
 MAX_HOT_GROUPS = 1000
+GROUP_ROWS = "_rows"
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -28,19 +29,24 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
 def with_group_figures(
     rows: DataFrame, keys: Sequence[str], figures: Sequence[Column], hot_rows: int = HOT_GROUP_ROWS
 ) -> DataFrame:
-    """Add aggregates over each row's group, as a window would, without gathering a large group in one task.
+    """Add aggregates over each row's group, as a window would, without gathering a large group in one task."""
+    return attach_groups(rows, rows.groupBy(*keys).agg(F.count("*").alias(GROUP_ROWS), *figures), keys, hot_rows)
 
-    Groups are aggregated and counted first. The figures of those with more than ``hot_rows`` rows are broadcast, up
-    to ``MAX_HOT_GROUPS`` of them, so their rows are not shuffled at all. Adaptive execution alone would not do: it
-    goes by bytes, and a group of identical copies compresses too well to be noticed.
+
+def attach_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+    """``attach`` a row of figures per group, which also tells in ``GROUP_ROWS`` how many rows the group has.
+
+    The figures of groups with more than ``hot_rows`` rows are broadcast, up to ``MAX_HOT_GROUPS`` of them, so their
+    rows are not shuffled at all. Adaptive execution alone would not do: it goes by bytes, and a group of identical
+    copies compresses too well to be noticed.
     """
-    groups = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows"), *figures))
-    hot = groups.where(F.col("_rows") > hot_rows)
+    groups = materialize(groups)
+    hot = groups.where(F.col(GROUP_ROWS) > hot_rows)
     if hot.isEmpty():
-        return attach(rows, groups.drop("_rows"), keys)
-    hottest = F.broadcast(hot.orderBy(F.desc("_rows"), *keys).limit(MAX_HOT_GROUPS).drop("_rows"))
+        return attach(rows, groups.drop(GROUP_ROWS), keys)
+    hottest = F.broadcast(hot.orderBy(F.desc(GROUP_ROWS), *keys).limit(MAX_HOT_GROUPS).drop(GROUP_ROWS))
     others = attach(rows, hottest, keys, "left_anti")
-    return attach(rows, hottest, keys, "inner").unionByName(attach(others, groups.drop("_rows"), keys))
+    return attach(rows, hottest, keys, "inner").unionByName(attach(others, groups.drop(GROUP_ROWS), keys))
 
 
 def single_row(figures: DataFrame) -> Column:

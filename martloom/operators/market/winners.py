@@ -1,6 +1,5 @@
 """Which third-party ads work. Their results are not public, but nobody keeps paying for an ad that fails."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,12 +8,11 @@ from pyspark.sql import functions as F
 from martloom.functions.columns import named, or_else, sums
 from martloom.functions.dates import DateRange
 from martloom.functions.ratios import percent, rounded, settled
-from martloom.functions.rules import band, first_match, labels_where, row
+from martloom.functions.rules import band, first_match, row
 from martloom.functions.text import searchable
-from martloom.functions.themes import theme_matches
-from martloom.operators.joins import with_group_figures
 from martloom.operators.social.delivery import ad_totals
-from martloom.sources.lookups import Rule
+from martloom.operators.theme_tags import with_themes
+from martloom.sources.lookups import Dictionary
 
 # Days an active ad must have run for each grade. An ad that stopped within a week was a quick kill.
 ACTIVE_GRADES = {"SUPER_WINNER": 60, "WINNER": 30, "GROWING": 14}
@@ -25,16 +23,16 @@ COMPETITOR_DETAILS = ("delivery_start", "delivery_stop", "snapshot_url")
 MARKET_DETAILS = {"image_url": "image_url", "delivery_start": "delivery_start_raw"}
 
 
-def competitor_winners(ads: DataFrame, dictionary: Sequence[Rule], ignore_case: bool = False) -> DataFrame:
+def competitor_winners(ads: DataFrame, dictionary: Dictionary, ignore_case: bool = False) -> DataFrame:
     """Grade each row of ``competitor_ads`` by its running time and tag the themes of its body and title."""
     active, days = F.col("is_currently_active"), F.col("running_days")
     grade = or_else(first_match([(active, band(days, ACTIVE_GRADES)), (days < TRIAL_DAYS, "QUICK_KILL")]), "MONITORING")
     return (
-        ads.withColumn("copy", searchable("body_text", "title_text"))
+        with_themes(ads, searchable("body_text", "title_text"), dictionary, ignore_case)
         .select(
             *("hit_id", "competitor_name", "ad_id", "page_name", "running_days", "is_currently_active"),
             *("body_text", "title_text", "platforms", *COMPETITOR_DETAILS),
-            *named(winner_grade=grade, appeal_tags=labels_where(theme_matches("copy", dictionary, ignore_case))),
+            *(grade.alias("winner_grade"), "appeal_tags"),
         )
         .withColumn("appeal_count", F.size("appeal_tags"))
     )
@@ -59,16 +57,10 @@ def grade_market_ads(market_ads: DataFrame) -> DataFrame:
     )
 
 
-def market_winners(market_ads: DataFrame, dictionary: Sequence[Rule], ignore_case: bool = False) -> DataFrame:
-    """``grade_market_ads`` with the themes found in any row of the same ad.
-
-    An ad's rows are folded into one flag per theme on the map side, however many there are.
-    """
-    matches = theme_matches("copy", dictionary, ignore_case)
-    has_id = F.col("ad_id").isNotNull()
-    themes = labels_where({theme: F.bool_or(has_id & found) for theme, found in matches.items()})
+def market_winners(market_ads: DataFrame, dictionary: Dictionary, ignore_case: bool = False) -> DataFrame:
+    """``grade_market_ads`` with the themes found in any row of the same ad."""
     graded = grade_market_ads(market_ads)
-    tagged = with_group_figures(graded.withColumn("copy", F.lower("body_text")), ["ad_id"], named(appeal_tags=themes))
+    tagged = with_themes(graded, F.lower("body_text"), dictionary, ignore_case, per="ad_id")
     *copied, grade, strategy = graded.columns
     return tagged.select(*copied, "appeal_tags", F.size("appeal_tags").alias("appeal_count"), grade, strategy)
 

@@ -30,7 +30,16 @@ def _pieces(text: str, length: int) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))."), 1))
 
 
-def _rule_pieces(rules: DataFrame) -> DataFrame:
+def _folded(text: str) -> Column:
+    """A text spelled so that characters which are equal but for case come out equal, whatever stands beside them.
+
+    Lower case alone has two sigmas, and leaves the dot of a Turkish capital I behind as a mark of its own. That mark
+    goes between the two conversions, of which the optimizer would otherwise keep only the last.
+    """
+    return F.upper(F.replace(F.lower(text), F.lit("\N{COMBINING DOT ABOVE}")))
+
+
+def _rule_pieces(rules: DataFrame, ignore_case: bool) -> DataFrame:
     """(rule, literal, piece) for each of the longest pieces that fit into each literal of each rule."""
     find = regex_literals.required_literals
 
@@ -41,13 +50,17 @@ def _rule_pieces(rules: DataFrame) -> DataFrame:
     usable, rule = rules.dropna(subset="pattern"), F.struct("*").alias("rule")
     plain = usable.where(~or_else("is_regex", False)).select(rule, F.col("pattern").alias("literal"))
     literals = plain.union(usable.where("is_regex").select(rule, F.explode(literals_of("pattern"))))
+    if ignore_case:
+        literals = literals.withColumn("literal", _folded("literal"))
     longest = first_match((F.length("literal") >= length, _pieces("literal", length)) for length in PIECE_LENGTHS)
     return literals.withColumn("piece", F.explode(longest))
 
 
-def candidate_pairs(texts: DataFrame, rules: DataFrame) -> DataFrame:
+def candidate_pairs(texts: DataFrame, rules: DataFrame, ignore_case: bool = False) -> DataFrame:
     """From rows of (text_id, text), the distinct (text_id, rule) where the text holds a key of the rule."""
-    wanted = materialize(_rule_pieces(rules))
+    wanted = materialize(_rule_pieces(rules, ignore_case))
+    if ignore_case:
+        texts = texts.withColumn("text", _folded("text"))
     lengths = [length for (length,) in wanted.select(F.length("piece")).distinct().collect()] or [0]
     cut = texts.select("text_id", F.explode(F.concat(*(_pieces("text", length) for length in lengths))).alias("piece"))
     held = attach(cut, broadcast_if_small(wanted.select("piece").distinct()), ["piece"], "left_semi")
@@ -60,14 +73,18 @@ def candidate_pairs(texts: DataFrame, rules: DataFrame) -> DataFrame:
     return held.join(salted, ["piece", "salt"]).select("text_id", "rule").distinct()
 
 
-def join_on_rules(rows: DataFrame, text: ColumnOrName, rules: DataFrame) -> DataFrame:
+def join_on_rules(rows: DataFrame, text: ColumnOrName, rules: DataFrame, ignore_case: bool = False) -> DataFrame:
     """Each row beside each distinct rule that is found anywhere in its text, with the columns of both.
 
-    A rule's ``pattern`` is a regular expression if ``is_regex`` is true, and else a plain substring. Case matters. A
-    null text is empty and a null pattern matches nothing. An expression that requires no literal, such as ``\\w+``,
-    has to be tried on every text; one that is invalid fails the job.
+    A rule's ``pattern`` is a regular expression if ``is_regex`` is true, and else a plain substring. Case matters
+    unless it is to be ignored. A null text is empty and a null pattern matches nothing. An expression that requires
+    no literal, such as ``\\w+``, has to be tried on every text; one that is invalid fails the job.
     """
     numbered = named(row=F.struct("*"), text=or_else(text, ""), text_id=F.monotonically_increasing_id())
     texts, pattern = materialize(rows.select(*numbered)), F.col("rule.pattern")
-    found = F.when(F.col("rule.is_regex"), F.regexp_like("text", pattern)).otherwise(F.col("text").contains(pattern))
-    return candidate_pairs(texts, rules).join(texts, "text_id").where(found).select("row.*", "rule.*")
+    matched, held = F.regexp_like("text", pattern), F.col("text").contains(pattern)
+    if ignore_case:
+        matched = F.regexp_like("text", F.concat(F.lit("(?iu)"), pattern))
+        held = _folded("text").contains(_folded("rule.pattern"))
+    found = F.when(F.col("rule.is_regex"), matched).otherwise(held)
+    return candidate_pairs(texts, rules, ignore_case).join(texts, "text_id").where(found).select("row.*", "rule.*")

@@ -1,33 +1,31 @@
 """Which selling themes the shop's ads use, and how each theme pays."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martloom.functions.columns import computed_once, named, or_else, or_zero, sum_if, sums, totals
+from martloom.functions.columns import named, or_else, or_zero, sum_if, sums, totals
 from martloom.functions.dates import DateRange
 from martloom.functions.ratios import percent, ratio, rounded, settled
-from martloom.functions.rules import first_match, labels_where
+from martloom.functions.rules import first_match
 from martloom.functions.text import searchable
-from martloom.functions.themes import theme_matches
 from martloom.operators.periods import Period
 from martloom.operators.ranking import highest, leader, top
 from martloom.operators.social.adsets import AdRules
 from martloom.operators.social.delivery import SOCIAL
-from martloom.sources.lookups import Rule
+from martloom.operators.theme_tags import with_themes
+from martloom.sources.lookups import Dictionary
 
 # The tag, Korean for "unclassified", under which the dashboards expect ads without any theme.
 UNTAGGED = "미분류"
 
 
-def creative_appeal_tags(catalog: DataFrame, dictionary: Sequence[Rule], ignore_case: bool = False) -> DataFrame:
+def creative_appeal_tags(catalog: DataFrame, dictionary: Dictionary, ignore_case: bool = False) -> DataFrame:
     """Every theme found in each ad's body and title, and its format: video, image or other."""
     formats = [(F.col("video_id").isNotNull(), "video"), (F.col("image_url").isNotNull(), "image")]
     return (
-        catalog.withColumn("copy", searchable("body_text", "title_text"))
-        .withColumn("appeal_tags", computed_once(labels_where(theme_matches("copy", dictionary, ignore_case))))
+        with_themes(catalog, searchable("body_text", "title_text"), dictionary, ignore_case)
         .withColumns({"appeal_count": F.size("appeal_tags"), "creative_type": first_match(formats, "other")})
         .select("ad_id", "appeal_tags", "appeal_count", "creative_type")
     )

@@ -13,13 +13,13 @@ from martloom.sources.warehouse import Table
 
 
 def _market_winners(ws: Workspace) -> DataFrame:
-    graded = winners.market_winners(ws.given("market_ads"), ws.rules["market_appeal"])
+    graded = winners.market_winners(ws.given("market_ads"), ws.dictionary("market_appeal"))
     return graded.withColumn("analyzed_at", F.current_timestamp())
 
 
 COMPETITOR_WINNERS = Mart(
     Table("competitor_winners"),
-    lambda ws: winners.competitor_winners(ws.rows(COMPETITOR_ADS), ws.rules["competitor_appeal"]),
+    lambda ws: winners.competitor_winners(ws.rows(COMPETITOR_ADS), ws.dictionary("competitor_appeal")),
 )
 MARKET_WINNERS = Mart(Table("market_winners"), _market_winners)
 APPEAL_GAP = Mart(

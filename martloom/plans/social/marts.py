@@ -21,7 +21,7 @@ CREATIVE_PERFORMANCE = Mart(
 )
 CREATIVE_APPEAL_TAGS = Mart(
     Table("creative_appeal_tags"),
-    lambda ws: appeals.creative_appeal_tags(ws.rows(CREATIVE_CATALOG), ws.rules["own_appeal"]),
+    lambda ws: appeals.creative_appeal_tags(ws.rows(CREATIVE_CATALOG), ws.dictionary("own_appeal")),
 )
 APPEAL_PERFORMANCE = Mart(
     Table("appeal_performance", BY_DAY),

@@ -19,7 +19,7 @@ from martloom.operators.ingest.events import flatten_events
 from martloom.operators.periods import Period
 from martloom.settings import Run
 from martloom.sources.files import Files
-from martloom.sources.lookups import Rule, load_rule_sets
+from martloom.sources.lookups import THEME_SETS, Dictionary, Rule, load_dictionary, load_rule_sets
 from martloom.sources.schemas import INPUT_TABLES
 from martloom.sources.scratch import materialize, new_folder
 from martloom.sources.tables import happened_around, read_table, reported_on, scan_events, table_path
@@ -115,7 +115,13 @@ class Workspace:
 
     @cached_property
     def rules(self) -> defaultdict[str, list[Rule]]:
-        return load_rule_sets(self.given("lookup_rules"), self.run.max_rules)
+        """The rule sets other than those of selling themes."""
+        others = self.given("lookup_rules").where(~F.col("rule_set").isin(*THEME_SETS))
+        return load_rule_sets(others, self.run.max_rules)
+
+    def dictionary(self, rule_set: str) -> Dictionary:
+        """A set of selling-theme rules, however many they are."""
+        return load_dictionary(self.given("lookup_rules"), rule_set)
 
     def has(self, mart: Mart) -> bool:
         """Whether a mart need not be derived: this run has made it, or may use its stored version."""

@@ -24,7 +24,7 @@ class Run:
         exchange_rate: Won per unit of a foreign ad-account currency.
         use_stored_marts: Read upstream marts that an earlier run left in ``output_dir`` instead of deriving them.
         use_loaded_insights: Read ad delivery from the updated copy in ``output_dir``, if any, instead of as given.
-        max_rules: Most rows that ``lookup_rules`` may hold. They become literals in the plans; more are an error.
+        max_rules: Most rules other than selling themes. They become literals in the plans; more are an error.
         model_partitions: Tasks that share the clustering of buyers; allow one per million. It also seeds the fit.
         landing_dir: Folder where files arrive for streams and file loads; the input folder by default.
         files_per_batch: Most files that a stream takes in one batch.

@@ -1,9 +1,15 @@
 """The hand-kept dictionaries: selling themes, referrers, campaign names, competitors, search words and holidays."""
 
 from collections import defaultdict
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+THEME_SETS = ("own_appeal", "competitor_appeal", "market_appeal")
+# Every literal pattern is tried on every ad, so the cost of a longer dictionary is better paid by a join.
+MAX_LITERAL_THEME_RULES = 200
 
 
 class Rule(NamedTuple):
@@ -11,6 +17,17 @@ class Rule(NamedTuple):
     label: str
 
 
+# Selling themes, as rules in memory or as a table of (pattern, label).
+Dictionary = Sequence[Rule] | DataFrame
+
+
+def load_dictionary(lookup_rules: DataFrame, rule_set: str, max_literals: int = MAX_LITERAL_THEME_RULES) -> Dictionary:
+    """One set of theme rules, which have no precedence: collected if at most ``max_literals``, else left a table."""
+    rules = lookup_rules.where(F.col("rule_set") == rule_set).select("pattern", "label")
+    first = rules.limit(max_literals + 1).collect()
+    return rules if len(first) > max_literals else sorted(Rule(*row) for row in first)
+
+
 def load_rule_sets(lookup_rules: DataFrame, max_rules: int) -> defaultdict[str, list[Rule]]:
     """The rules of each set, in order of precedence; an unknown set is empty.
 

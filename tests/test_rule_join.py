@@ -93,3 +93,10 @@ def test_market_counts_are_distinct_and_a_winner_needs_both_marks_in_one_row(rep
         ("keyword", "pillow", 2, 2, 2, 1, 90),
         ("keyword", "soft  pillow", 0, 0, 0, 0, None),
     ]
+
+
+def test_ignoring_case_still_narrows_the_candidates(spark):
+    texts = frame(spark, TEXTS, [(1, "Große Kissen"), (2, "FREE shipping"), (3, "nothing")])
+    table = frame(spark, RULES, [("GROSSE", False), ("free +SHIPPING", True)])
+    assert rows(join_on_rules(texts, "text", table, ignore_case=True), "text_id") == [1, 2]
+    assert rows(candidate_pairs(texts, table, ignore_case=True), "text_id") == [1, 2]
