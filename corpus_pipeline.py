@@ -62,8 +62,9 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that many sources show, update any ``n_chars``, and drop the documents left without a word.
 
-    The first document with such a line keeps it, so that a widely mirrored article is not lost altogether. Texts that
-    were null or blank before, and repeated rows, stay.
+    The first document with such a line keeps it, so that a widely mirrored article is not lost altogether. Exact
+    copies that stay remain exact copies, for the next stage to find. Texts that were null or blank before, and repeated
+    rows, stay.
     """
     cleaned = remove_boilerplate(_beside(docs, "doc_id", "source"), keep_first=True)
     changed = F.col("n_removed") > 0

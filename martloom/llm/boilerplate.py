@@ -30,10 +30,14 @@ def line_occurrences(docs: DataFrame, site: str) -> DataFrame:
 
 
 def widespread_lines(occurrences: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
-    """(line_hash, first_doc_id, exact) of the lines on ``min_sites`` or more sites; ``exact`` if it took a recount."""
+    """(line_hash, first, exact) of the lines on ``min_sites`` or more sites.
+
+    ``first`` is the document with the smallest id that has the line, and ``exact`` tells whether it took a recount.
+    """
     doubt = math.ceil(min_sites * _STANDARD_ERRORS * 1.04 / math.sqrt(2**sketch_bits))
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits)).alias("estimate")
-    spread = occurrences.groupBy("line_hash").agg(estimate, F.min("document.doc_id").alias("first_doc_id"))
+    first = F.min(F.when(F.col("document.doc_id").isNotNull(), F.col("document"))).alias("first")
+    spread = occurrences.groupBy("line_hash").agg(estimate, first)
     possible = spread.where(F.col("estimate") >= min_sites - doubt)
     possible = materialize(possible.withColumn("exact", F.col("estimate") < min_sites + doubt).drop("estimate"))
 
@@ -42,6 +46,22 @@ def widespread_lines(occurrences: DataFrame, min_sites: int, sketch_bits: int) -
     return possible.where("NOT exact").unionByName(counted.where(F.col("sites") >= min_sites).drop("sites"))
 
 
+def _with_positions(docs: DataFrame, unwanted: DataFrame, **chosen: Column) -> DataFrame:
+    """The packed documents with the positions of each choice of their unwanted lines; null if they have none."""
+    positions = (F.collect_set(F.when(choice, F.col("position"))).alias(name) for name, choice in chosen.items())
+    return packed(docs, document=document_key()).join(unwanted.groupBy("document").agg(*positions), "document", "left")
+
+
+def _with_cuts_after_the_first(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The packed documents with ``cuts`` that spare a line's first document, and its copies if they hold more."""
+    later = unwanted.where(~F.col("document.doc_id").eqNullSafe(F.col("first.doc_id")))
+    in_copy = F.col("document.text_hash").eqNullSafe(F.col("first.text_hash"))
+    filled = F.size(F.filter(F.split("row.text", "\n"), lambda line: F.btrim(line, F.lit(_BLANKS)) != ""))
+    both = F.concat("cuts", "copied")
+    cuts = F.when((F.array_size("copied") > 0) & (F.array_size(both) == filled), both).otherwise(F.col("cuts"))
+    return _with_positions(docs, later, cuts=~in_copy, copied=in_copy).withColumn("cuts", cuts)
+
+
 def remove_boilerplate(
     docs: DataFrame, min_sites: int = MIN_SITES, site: str = "source", keep_first: bool = False, sketch_bits: int = 12
 ) -> DataFrame:
@@ -49,7 +69,9 @@ def remove_boilerplate(
 
     Lines end at ``\\n`` and are compared by a 64-bit hash, without surrounding white space. The others stay exactly
     as they were, blank ones included, so a text may end up empty; a null text stays null. With ``keep_first``, the
-    smallest ``doc_id`` that has a line keeps it, so that an article which many sites mirror survives once.
+    smallest ``doc_id`` that has a line keeps it, so that an article which many sites mirror survives once. Exact
+    copies of that document keep the line too, unless they would be left blank: cutting it would only turn them into
+    different texts, which a later search for duplicates could miss.
 
     A null site counts as no site, but its documents are cleaned too. Repeated rows add no spread and are all
     returned, as are rows with a null or shared id. Other columns pass through, and no rows give no rows.
@@ -60,8 +82,9 @@ def remove_boilerplate(
     occurrences = materialize(line_occurrences(docs, site))
     unwanted = look_up(occurrences, widespread_lines(occurrences, min_sites, sketch_bits), "line_hash")
     if keep_first:
-        unwanted = unwanted.where(~F.col("document.doc_id").eqNullSafe(F.col("first_doc_id")))
-    cuts = unwanted.groupBy("document").agg(F.collect_set("position").alias("cuts"))
+        marked = _with_cuts_after_the_first(docs, unwanted)
+    else:
+        marked = _with_positions(docs, unwanted, cuts=F.lit(True))
 
     def without_cuts(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "cuts")
@@ -69,7 +92,7 @@ def remove_boilerplate(
 
     cleaned = F.transform(F.array(F.split("row.text", "\n")), without_cuts)[0]
     return unpacked(
-        packed(docs, document=document_key()).join(cuts, "document", "left"),
+        marked,
         text=F.when(F.col("cuts").isNull(), F.col("row.text")).otherwise(cleaned),
         n_removed=F.coalesce(F.array_size("cuts"), F.lit(0)).cast("long"),
     )
