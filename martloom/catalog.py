@@ -11,7 +11,7 @@ from martloom.plans.loads import ad_library, report_files, search, social
 from martloom.plans.market import marts as market_marts
 from martloom.plans.market import reports as market_reports
 from martloom.plans.models import marts as model_marts
-from martloom.plans.refresh import daily, dashboards, restatements, shards
+from martloom.plans.refresh import daily, dashboards, incremental, restatements, shards
 from martloom.plans.refresh import marts as refreshes
 from martloom.plans.search import marts as search_marts
 from martloom.plans.search import reports as search_reports
@@ -24,7 +24,7 @@ from martloom.streaming import ads, sessions, site
 Job = Callable[..., DataFrame]
 
 AREAS = {
-    "Entry points": (daily, refreshes, shards, dashboards, restatements),
+    "Entry points": (daily, refreshes, shards, incremental, dashboards, restatements),
     "Loads": (social, report_files, search, ad_library),
     "Streams": (site, sessions, ads),
     "Site": (web_marts, web_reports),

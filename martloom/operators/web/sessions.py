@@ -87,10 +87,10 @@ def traffic(facts: DataFrame, keys: Sequence[str], session_count: Column, measur
     return audience(folded(facts.select(*keys, *SESSION, *measures), measures), keys, session_count, *sums(*measures))
 
 
-def visits_and_purchases(events: DataFrame) -> DataFrame:
-    """The few events and columns that cohorts, buyer scores and attribution read."""
+def visits_and_purchases(events: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """The few events and columns that cohorts, buyer scores and attribution read, and the ``carried`` columns."""
     columns = USER, "event_name", "event_time", "local_date", *CHANNEL, "revenue_usd"
-    return events.where(is_event("session_start", "purchase")).select(*columns)
+    return events.where(is_event("session_start", "purchase")).select(*columns, *carried)
 
 
 def sales_rates() -> dict[str, Column]:

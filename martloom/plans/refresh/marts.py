@@ -70,17 +70,22 @@ def cost_of(rows: DataFrame) -> Column:
     return F.coalesce(*costs, F.lit(None)).cast("double")
 
 
+def outcome(name: str, status: str, count: int | None = None, total: float | None = None) -> Column:
+    """One table's line in the result of a refresh."""
+    figures = {"row_count": F.lit(count).cast("long"), "total_cost": F.lit(total).cast("double")}
+    return row(table_name=name, status=status, **figures)
+
+
 def attempt(name: str, store: Callable[[], DataFrame], cost: Callable[[DataFrame], Column] = cost_of) -> Column:
     """Store one table and describe it as read back. A failure is logged and reported, not raised."""
     try:
         stored = store()
-        status, (count, total) = "OK", stored.agg(F.count("*"), F.sum(cost(stored))).first()
-        log.info("%s: %d rows", name, count)
+        count, total = stored.agg(F.count("*"), F.sum(cost(stored))).first()
     except Exception:
-        status, count, total = "FAILED", None, None
         log.exception("%s failed", name)
-    figures = {"row_count": F.lit(count).cast("long"), "total_cost": F.lit(total).cast("double")}
-    return row(table_name=name, status=status, **figures)
+        return outcome(name, "FAILED")
+    log.info("%s: %d rows", name, count)
+    return outcome(name, "OK", count, total)
 
 
 def try_to_share(ws: Workspace, mart: Mart) -> None:
@@ -100,7 +105,7 @@ def rebuild(ws: Workspace, steps: Sequence[Sequence[Mart]]) -> list[Column]:
     def build(mart: Mart) -> Column | None:
         return try_to_share(ws, mart) if mart in SHARED_SCANS else attempt(mart.table.name, partial(ws.store, mart))
 
-    return [outcome for step in steps for outcome in ws.side_by_side(build, step) if outcome is not None]
+    return [line for step in steps for line in ws.side_by_side(build, step) if line is not None]
 
 
 def refresh(ws: Workspace, steps: Sequence[Sequence[Mart]]) -> DataFrame:

@@ -1,8 +1,9 @@
 """Keeping the daily event marts current shard by shard, however late a shard or its events arrive.
 
-A shard's events are read once, when it is new, and condensed to one row per session and day. A day of a mart is then
+A shard's events are read only while it is new, and condensed to one row per session and hour. A day of a mart is then
 rebuilt from the condensed rows of just the shards that hold events of that day. So a run costs what its delivery
-touches, not what history holds, and the input folder may hold all shards or only the latest ones.
+touches, not what history holds, and the input folder may hold all shards or only the latest ones. A shard's visits and
+purchases are kept as well, for the marts that follow each buyer through all history.
 """
 
 import logging
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from martloom.functions.columns import named, sums
 from martloom.operators.ingest.events import flatten_events
 from martloom.operators.web import funnel, traffic
-from martloom.operators.web.sessions import SESSION
+from martloom.operators.web.sessions import SESSION, visits_and_purchases
 from martloom.plans.web import marts
 from martloom.plans.workspace import Workspace
 from martloom.settings import Run
@@ -25,6 +26,7 @@ from martloom.sources.warehouse import BY_DAY, Table, Warehouse
 log = logging.getLogger(__name__)
 
 SHARD_SESSIONS = Table("shard_sessions", ("shard",), cluster_by=BY_DAY)
+SHARD_VISITS = Table("shard_visits", ("shard",))
 # One row for each processed shard and each day that it touches, so the calendar bounds its size.
 PROCESSED_SHARDS = Table("processed_shards", ("delivery",))
 
@@ -33,10 +35,10 @@ _FUNNEL_EVENTS = (*funnel.PURCHASE_STEPS, *funnel.LOGIN_STEPS, funnel.WALLET_EVE
 
 
 def shard_sessions(events: DataFrame, time_zone: str) -> DataFrame:
-    """All that the three marts need of some flat events: sums and first funnel steps per shard, day and session."""
+    """What the traffic marts need of some flat events: sums and first funnel steps per shard, session and hour."""
     facts = traffic.traffic_facts(events, time_zone, carried=["shard", "event_name", "event_time"])
     first_times = named({f"first_{name}": funnel.first_time(name) for name in _FUNNEL_EVENTS})
-    sessions = facts.groupBy("shard", *traffic.KPI_KEYS, *SESSION, "user_type")
+    sessions = facts.groupBy("shard", *traffic.KPI_KEYS, *SESSION, "user_type", "hour_of_day")
     return sessions.agg(F.count("*").alias("events"), *sums(*traffic.KPI_MEASURES), *first_times)
 
 
@@ -68,8 +70,9 @@ def absorb_shards(ws: Workspace, events: DataFrame, delivery: int | None = None)
     if set(zones) - {zone}:
         raise ValueError(f"the stored days are those of {zones[0]}; choose another output folder for {zone}")
 
-    unseen = events.where(in_final_shards() & ~F.col("shard").isin(processed))
-    warehouse.overwrite_partitions(SHARD_SESSIONS, shard_sessions(flatten_events(unseen, zone), zone))
+    unseen = flatten_events(events.where(in_final_shards() & ~F.col("shard").isin(processed)), zone)
+    condensed = {SHARD_SESSIONS: shard_sessions(unseen, zone), SHARD_VISITS: visits_and_purchases(unseen, ["shard"])}
+    ws.side_by_side(lambda table: warehouse.overwrite_partitions(table, condensed[table]), condensed)
     new = warehouse.partitions(SHARD_SESSIONS).difference(processed)
     delivery = (last or 0) + 1 if delivery is None else delivery
     if new and delivery <= (last or 0):

@@ -140,6 +140,10 @@ class Workspace:
             self._ready[mart] = materialize(mart.condense(mart.build(self)))
         return self._ready[mart]
 
+    def provide(self, mart: Mart, rows: DataFrame) -> None:
+        """Let these rows stand for a mart in the later plans of this run."""
+        self._ready[mart] = rows
+
     def reported_days(self, mart: Mart, days: DateRange) -> DataFrame:
         """Some days of a mart that dates events as the export reported them, derived from those days' events alone."""
         narrowed = copy(self)
