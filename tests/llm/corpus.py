@@ -4,7 +4,9 @@ import random
 from collections import Counter
 from collections.abc import Iterable
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -82,5 +84,13 @@ def bag(rows: DataFrame | list[dict], *columns: str) -> Counter:
     return Counter(tuple(row[name] for name in columns) for row in rows)
 
 
+def spark_hash(*values: str | int | np.int32) -> int:
+    """Spark's ``xxhash64``, in which each value's hash seeds the next. Plain integers count as longs."""
+    state = 42
+    for value in values:
+        state = xxhash.xxh64_intdigest(value.encode() if isinstance(value, str) else np.array(value).tobytes(), state)
+    return state - (state >> 63 << 64)
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

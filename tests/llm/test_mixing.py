@@ -1,7 +1,9 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tests.llm.corpus import (
     doc,
     documents,
     records,
+    spark_hash,
     table,
     with_clashing_columns,
 )
@@ -93,6 +96,51 @@ def test_no_rows_give_no_rows_and_bad_weights_are_refused(spark):
         Level("source", {"a": -1})
 
 
+def budgets_by_redistribution(capacities, weights, available, depth=0):
+    """Each leaf's tokens: offer what is left to the children with room, again and again, then go down into each."""
+    if depth == len(weights):
+        return dict.fromkeys(capacities, available)
+    below = defaultdict(dict)
+    for path in sorted(capacities):
+        below[path[depth]][path] = capacities[path]
+    room = {name: sum(leaves.values()) for name, leaves in below.items()}
+    weight = {name: Fraction(weights[depth].get(name, 1)) for name in below}
+    exact = dict.fromkeys(below, Fraction(0))
+    while left := available - sum(exact.values()):
+        rate = left / sum(weight[name] for name in below if exact[name] < room[name])
+        exact = {name: min(exact[name] + rate * weight[name], room[name]) for name in below}
+    rounded_up = sorted(below, key=lambda name: -(exact[name] % 1))[: available - sum(map(int, exact.values()))]
+    result = {}
+    for name, leaves in below.items():
+        result |= budgets_by_redistribution(leaves, weights, int(exact[name]) + (name in rounded_up), depth + 1)
+    return result
+
+
+def test_the_job_draws_what_brute_force_draws_over_all_three_levels(spark, data_root):
+    domains = {source: domain for domain, sources in jobs.DOMAIN_SOURCES.items() for source in sources}
+    leaves = defaultdict(list)
+    for row in pq.read_table(data_root / "sf0.01/documents.parquet").to_pylist():
+        if words := len((row["text"] or "").encode().split()):
+            path = domains.get(row["source"], "web"), row["lang"], row["source"]
+            leaves[path].append((row["doc_id"], spark_hash(row["text"]), words))
+    capacities = {path: 2 * sum(words for *_, words in texts) for path, texts in leaves.items()}
+    weights = jobs.DOMAIN_WEIGHTS, jobs.LANGUAGE_WEIGHTS, {}
+    planned = budgets_by_redistribution(capacities, weights, sum(capacities.values()) // 2)
+    assert any(planned[path] == capacities[path] for path in leaves), "no leaf runs short"
+
+    expected = Counter()
+    for path, texts in leaves.items():
+        stream = sorted(
+            (epoch, spark_hash(np.int32(0), np.int32(epoch), doc_id, text_hash, *path), doc_id, words)
+            for epoch in range(2)
+            for doc_id, text_hash, words in texts
+        )
+        sizes = np.cumsum([0, *(words for *_, words in stream)])
+        nearest = min(range(len(sizes)), key=lambda count: (abs(sizes[count] - planned[path]), -count))
+        expected.update((doc_id, epoch, words) for epoch, _, doc_id, words in stream[:nearest])
+    assert bag(jobs.mixed_documents(spark, str(data_root / "sf0.01")), "doc_id", "epoch", "n_tokens") == expected
+
+
 def test_the_job_meets_its_recipe(spark, data_root):
     tokens = dict(jobs.mixed_documents(spark, str(data_root / "sf0.1")).groupBy("domain").sum("n_tokens").collect())
     shares = {domain: count / sum(tokens.values()) for domain, count in tokens.items()}

@@ -22,6 +22,7 @@ from tests.llm.corpus import (
     documents,
     physical_plan,
     records,
+    spark_hash,
     with_clashing_columns,
 )
 
@@ -114,6 +115,29 @@ def test_many_shards_cost_neither_partitions_nor_another_shuffle(spark, partitio
     assert len(partition_sizes) == 20
 
 
+def test_every_row_lands_where_a_replay_of_the_deal_from_its_matrix_puts_it(spark, monkeypatch):
+    lines, seed = {}, np.int32(3)
+
+    def recording(*arguments):
+        matrix = matrix_table(*arguments)
+        lines.update((row["partition"], np.diff(row["ends"], prepend=0)) for row in records(matrix))
+        return matrix
+
+    monkeypatch.setattr(sharding, "matrix_table", recording)
+    sharded = shuffle_into_shards(spark.range(2000).toDF("doc_id"), 7, int(seed), key=["doc_id"])
+
+    hands = {partition: [] for partition in lines}
+    for doc_id in sorted(range(2000), key=lambda doc_id: spark_hash(seed, "draw", doc_id)):
+        hands[spark_hash(seed, "partition", doc_id) % len(lines)].append(doc_id)
+    received = [[] for _ in range(7)]
+    for partition, hand in hands.items():
+        for rank, (doc_id, shard) in enumerate(zip(hand, np.repeat(range(7), lines[partition]), strict=True), 1):
+            received[shard].append((spark_hash(seed, "lot", partition, rank), doc_id))
+    assert bag(sharded, "doc_id", "shard", "slot") == Counter(
+        (doc_id, shard, slot) for shard, rows in enumerate(received) for slot, (_, doc_id) in enumerate(sorted(rows))
+    )
+
+
 def test_no_rows_give_no_rows(spark):
     assert shuffle_into_shards(documents(spark, []), 3).count() == 0
 
