@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from martloom.llm.frames import WORD
 from martloom.llm.robust import chi_square_quantile, robust_distances
+from martloom.operators.joins import attach, broadcast_if_small
 from martloom.sources.scratch import materialize
 
 WINDOW_WORDS = 8
@@ -81,25 +82,36 @@ def text_statistics(docs: DataFrame, **carried: Column) -> DataFrame:
     return counted.select("doc_id", *carried, *(F.col(name).cast("long") for name in STATISTICS))
 
 
-def _coordinates() -> list[Column]:
-    """The statistics on scales where their noise is about even, each in units of the least difference that matters.
+def _transformed() -> list[tuple[Column, Column]]:
+    """Each statistic on a scale where its sampling variance depends only on the text's size, and that variance.
 
     Length is left out on purpose: being long is no defect.
     """
 
-    def share(part: str, whole: str) -> Column:
-        return F.asin(F.sqrt(F.least(F.col(part) / F.col(whole), F.lit(1.0))))
+    def share(part: str, whole: str, least_part: int = 1) -> tuple[Column, Column]:
+        return F.asin(F.sqrt(F.least(F.col(part) / F.col(whole), F.lit(1.0)))), least_part / (4 * F.col(whole))
 
     return [
-        F.log(F.col("word_chars") / F.col("n_words")) / 0.04,
-        share("n_symbols", "word_chars") / 0.04,
-        share("n_capitals", "word_chars") / 0.025,
-        share("n_non_letters", "word_chars") / 0.035,
-        share("n_dup_lines", "n_lines") / 0.18,
-        share("n_repeat_words", "n_words") / 0.15,
+        (F.log(F.col("word_chars") / F.col("n_words")), 1 / F.col("word_chars")),
+        share("n_symbols", "word_chars"),
+        share("n_capitals", "word_chars"),
+        share("n_non_letters", "word_chars"),
+        share("n_dup_lines", "n_lines"),
+        share("n_repeat_words", "n_words", least_part=2 * WINDOW_WORDS),
     ]
 
 
+def language_units(statistics: DataFrame) -> DataFrame:
+    """(language, units): how far chance alone moves each transformed statistic in the texts of a language.
+
+    No group's spread counts as less than this, even if all its texts agree, as most do in having no symbols. Copies
+    count once, and the variances are added as decimals, so that the order of the rows does not matter.
+    """
+    texts = statistics.select("language", "text_hash", *STATISTICS).distinct()
+    units = (F.sqrt(F.avg(variance.cast("decimal(18, 16)"))) for _, variance in _transformed())
+    return texts.groupBy("language").agg(F.array(*units).alias("units"))
+
+
 def judge_quality(
     docs: DataFrame,
     by: Sequence[str] = ("lang", "source"),
@@ -111,10 +123,12 @@ def judge_quality(
 
     A text fails the base rules with under ``min_words`` words, as null and empty ones do, or with over
     ``max_repeat_pct`` percent of them in repeated windows. It is not kept and has no distance. Any other is kept
-    unless its squared distance from the estimate of its group exceeds the chi-square quantile at ``level``.
+    unless its squared distance from the estimate of its group exceeds the chi-square quantile at ``level``. Chance
+    moves a text that is short for its language further, so the covariance is widened for it in proportion.
 
     Every group's estimate is drawn towards that of all texts with its value of the first of ``by``, the more the
-    smaller it is, so even the only text of a source can be rejected. Null is a language or source like any other.
+    smaller it is, so even the only text of a source can be rejected. Those texts also give the least spreads that
+    count (``language_units``), so no scale is set by hand. Null is a language or source like any other.
     Copies count once in an estimate; they, repeated rows and rows with a null id each get their verdict. Other columns
     are ignored, and no rows give no rows. Texts are read once and never shuffled.
     """
@@ -122,9 +136,14 @@ def judge_quality(
         raise ValueError("min_words must be at least 1")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_pct * F.col("n_words"))
     statistics = materialize(text_statistics(docs, peers=F.struct(*by), text_hash=F.xxhash64("text")))
-    peers, language = F.col("peers"), F.col("peers")[by[0]] if len(by) > 1 else None
-    measured = robust_distances(statistics.where(~failed), peers, _coordinates(), F.col("text_hash"), pool=language)
-    usual = F.col("distance") ** 2 <= chi_square_quantile(level, len(_coordinates()))
+    passed = statistics.where(~failed).withColumn("language", F.col("peers")[by[0]] if by else F.lit(""))
+    scaled = attach(passed, broadcast_if_small(language_units(passed)), ["language"])
+    coordinates = [value / F.col("units")[axis] for axis, (value, _) in enumerate(_transformed())]
+    pool = F.col("language") if len(by) > 1 else None
+    measured = robust_distances(scaled, F.col("peers"), coordinates, F.col("text_hash"), pool=pool)
+    noise = F.greatest(1 / (F.sqrt("word_chars") * F.col("units")[0]), F.lit(1.0))
+    measured = measured.withColumn("distance", F.col("distance") / noise)
+    usual = F.col("distance") ** 2 <= chi_square_quantile(level, len(coordinates))
     everything = measured.unionByName(statistics.where(failed), allowMissingColumns=True)
     verdict = failed.alias("base_failed"), "distance", (~failed & usual).alias("kept")
     return everything.select("doc_id", *STATISTICS, *verdict)
