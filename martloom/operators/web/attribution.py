@@ -29,6 +29,7 @@ from martloom.sources.scratch import materialize
 
 MODELS = ("first_touch_revenue", "last_touch_revenue", "linear_revenue", "position_based_revenue")
 UNATTRIBUTED = "(unattributed)"
+LOOKBACK_DAYS = 30
 
 # All times are microseconds.
 _SECOND = 1_000_000
@@ -44,7 +45,7 @@ _ENTER, _PURCHASE, _LEAVE = range(3)
 
 def multi_touch_attribution(
     events: DataFrame,
-    lookback_days: int = 30,
+    lookback_days: int = LOOKBACK_DAYS,
     end_share: float = 0.4,
     keep_unattributed: bool = False,
     max_block_rows: int = HOT_GROUP_ROWS,
@@ -83,6 +84,28 @@ def multi_touch_attribution(
     )
 
 
+def reach_in_dates(lookback_days: int = LOOKBACK_DAYS) -> int:
+    """How many local dates a touch can lie before its purchase. A day shortened by a clock change adds one."""
+    return lookback_days + 1
+
+
+def days_to_reattribute(events: DataFrame, arrived: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Each ``event_date`` whose credits may have changed because the ``arrived`` rows have joined the events.
+
+    These are the days of arrived purchases, and of purchases whose own buyer has an arrived visit within reach. Both
+    sides are reduced to one row per user and day first, so a shared browser id costs no more than any daily visitor.
+    """
+    bought = events.where(_is_credited()).select(USER, *named(event_date="local_date")).distinct()
+    reach = F.when(is_event("session_start"), reach_in_dates(lookback_days)).when(_is_credited(), 0)
+    changes = arrived.groupBy(*named(buyer=USER, since="local_date")).agg(F.max(reach).alias("reach"))
+    reached = (F.col(USER) == F.col("buyer")) & F.datediff("event_date", "since").between(0, F.col("reach"))
+    return bought.join(changes, reached, "left_semi").select("event_date").distinct()
+
+
+def _is_credited() -> Column:
+    return is_event("purchase") & F.col("revenue_usd").isNotNull()
+
+
 def _start(time: str, span: Column | int) -> Column:
     """The start of the day, hour or other span that holds the time."""
     return F.col(time) - F.pmod(time, F.lit(span))
@@ -90,7 +113,7 @@ def _start(time: str, span: Column | int) -> Column:
 
 def _moments(events: DataFrame) -> DataFrame:
     """Touches and purchases of known users, with identical ones counted in ``copies`` before any shuffle."""
-    counts = is_event("session_start") | (is_event("purchase") & F.col("revenue_usd").isNotNull())
+    counts = is_event("session_start") | _is_credited()
     moment = named(is_purchase=is_event("purchase"), event_date="local_date", at=F.unix_micros("event_time"))
     return (
         events.where(counts & F.col(USER).isNotNull())

@@ -1,9 +1,9 @@
 """The nightly marts without reading all events again every night.
 
 Seven nightly marts cover the shop's whole history. Here each shard's events are condensed when it is new (see
-``shards``), the three daily marts get only their touched days rewritten, and the other four are rebuilt from the
-condensed rows. Raw events are otherwise read only for the marts over the last sixty days, so older shards can leave the
-input folder.
+``shards``). The three daily marts and attribution (see ``reattribution``) get only their changed days rewritten, and
+the other three are rebuilt from the condensed rows. Raw events are otherwise read only for the marts over the last
+sixty days, so older shards can leave the input folder.
 """
 
 import logging
@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 
 from martloom.plans.refresh import marts as refreshes
 from martloom.plans.refresh import shards
+from martloom.plans.refresh.reattribution import ATTRIBUTION, refresh_attribution
 from martloom.plans.web import marts as web
 from martloom.plans.workspace import Workspace
 from martloom.settings import Run
 
 log = logging.getLogger(__name__)
 
-BY_TOUCHED_DAYS = (web.DAILY_KPI, web.NEW_VS_RETURNING, web.FUNNEL_DROPOFF)
-FROM_CONDENSED_ROWS = (web.MULTI_TOUCH_ATTRIBUTION, web.COHORT_RETENTION, web.USER_RFM, web.TIME_HEATMAP)
+BY_TOUCHED_DAYS = (web.DAILY_KPI, web.NEW_VS_RETURNING, web.FUNNEL_DROPOFF, web.MULTI_TOUCH_ATTRIBUTION)
+FROM_CONDENSED_ROWS = (web.COHORT_RETENTION, web.USER_RFM, web.TIME_HEATMAP)
 # The stored table that stands in for each pass over all events.
 CONDENSED = {web.TRAFFIC_FACTS: shards.SHARD_SESSIONS, web.VISITS_AND_PURCHASES: shards.SHARD_VISITS}
 
@@ -39,8 +40,10 @@ def refresh_history(ws: Workspace) -> list[Column]:
     except Exception:
         log.exception("the new shards could not be taken in")
         return [refreshes.outcome(mart.table.name, "FAILED") for mart in (*BY_TOUCHED_DAYS, *FROM_CONDENSED_ROWS)]
-    current = [refreshes.attempt(mart.table.name, partial(ws.warehouse.read, mart.table)) for mart in BY_TOUCHED_DAYS]
-    return current + refreshes.rebuild(ws, [FROM_CONDENSED_ROWS])
+    updates = {table: partial(ws.warehouse.read, table) for table in shards.MARTS}
+    updates[ATTRIBUTION] = partial(refresh_attribution, ws.warehouse)
+    updates |= {mart.table: partial(ws.store, mart) for mart in FROM_CONDENSED_ROWS}
+    return ws.side_by_side(lambda table: refreshes.attempt(table.name, updates[table]), updates)
 
 
 def incremental_mart_refresh(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:

@@ -8,6 +8,7 @@ purchases are kept as well, for the marts that follow each buyer through all his
 
 import logging
 from collections.abc import Callable
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,8 @@ from martloom.sources.warehouse import BY_DAY, Table, Warehouse
 log = logging.getLogger(__name__)
 
 SHARD_SESSIONS = Table("shard_sessions", ("shard",), cluster_by=BY_DAY)
-SHARD_VISITS = Table("shard_visits", ("shard",))
+# Sorted so that a reader of the few purchases can skip the many visits.
+SHARD_VISITS = Table("shard_visits", ("shard",), cluster_by=("event_name", "local_date"))
 # One row for each processed shard and each day that it touches, so the calendar bounds its size.
 PROCESSED_SHARDS = Table("processed_shards", ("delivery",))
 
@@ -56,6 +58,11 @@ MARTS: dict[Table, Callable[[DataFrame], DataFrame]] = {
 }
 
 
+def days_of(rows: DataFrame) -> list[date]:
+    """The distinct values of ``event_date``, whose number the calendar bounds."""
+    return [day for (day,) in rows.select("event_date").distinct().collect()]
+
+
 def absorb_shards(ws: Workspace, events: DataFrame, delivery: int | None = None) -> None:
     """Take in the final shards among some nested events that are not processed yet, and rebuild the days they touch.
 
@@ -78,7 +85,7 @@ def absorb_shards(ws: Workspace, events: DataFrame, delivery: int | None = None)
     if new and delivery <= (last or 0):
         raise ValueError(f"delivery {delivery} does not come after the recorded ones")
     entries = warehouse.read(SHARD_SESSIONS, new).groupBy("shard", "event_date").agg(*sums("events"))
-    days = [day for (day,) in entries.select("event_date").distinct().collect()]
+    days = days_of(entries)
     log.info("%d new shards touch %d days", len(new), len(days))
 
     touched = F.col("event_date").isin(days)
