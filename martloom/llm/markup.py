@@ -34,6 +34,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 _SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _RAW_TEXT_END = {name: re.compile(rf"</{name}(?![^\s/>])[^>]*+>?|\Z", re.IGNORECASE) for name in _RAW_TEXT}
+_SCRIPT_MARK = re.compile(r"<!(?=--)|-->|</?script(?![^\s/>])", re.IGNORECASE | re.ASCII)
 # Python refuses to read a number of thousands of digits, and eight are already more than any character has.
 _LONG_REFERENCE = re.compile(r"(?<=&#)0*([0-9]{1,8})[0-9]*")
 _CHARACTERS_PER_WORD = 12
@@ -41,9 +42,10 @@ _CHARACTERS_PER_WORD = 12
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element with its ``labels`` (classes, id and role) and totals of what it holds.
+    """An element with its ``labels`` (classes, id, role and the like) and totals of what it holds.
 
-    ``end`` is the place of its closing in the page's events. ``inside`` has the names of the blocks within it.
+    ``end`` is the place of its closing in the page's events. ``inside`` has the names of the blocks within it, and
+    ``title`` is how the heading starts that it opens with, if any.
     """
 
     name: str
@@ -54,6 +56,7 @@ class Element:
     words: int = 0
     linked_words: int = 0
     links: int = 0
+    title: str = ""
     inside: set[str] = field(default_factory=set)
 
 
@@ -71,8 +74,36 @@ Event = Element | Text | None
 
 def _read_attributes(written: str) -> tuple[tuple[str, ...], bool]:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(written)}
-    labels = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    return tuple(labels.split()), "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+    labels = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")).split()
+    # A word or two for screen readers name the element; more describe what it says.
+    if 1 <= len(spoken := values.get("aria-label", "").split()) <= 2:
+        labels.append("-".join(spoken))
+    if values.get("aria-hidden") == "true":
+        labels.append("aria-hidden")
+    labels += (name for name in values if f"{name}-".startswith("data-ad-"))
+    hidden = values.get("hidden", "until-found") != "until-found"
+    return tuple(labels), hidden or bool(_INVISIBLE.search(values.get("style", "")))
+
+
+def _raw_text_end(html: str, name: str, start: int) -> int:
+    """Where an element without markup ends. A script may write another within a comment, and outlasts that one."""
+    end = _RAW_TEXT_END[name].search(html, start).end()
+    if name != "script" or html.find("<!--", start, end) < 0:
+        return end
+    commented = nested = False
+    for found in _SCRIPT_MARK.finditer(html, start):
+        match found[0].lower():
+            case "<!":
+                commented = True
+            case "-->":
+                commented = nested = False
+            case "<script":
+                nested = commented
+            case _ if nested:
+                nested = False
+            case _:
+                return _RAW_TEXT_END[name].search(html, found.start()).end()
+    return len(html)
 
 
 class _Tree:
@@ -88,6 +119,8 @@ class _Tree:
         words = content.split()
         text = Text(content, max(len(words), sum(map(len, words)) // _CHARACTERS_PER_WORD))
         self.events.append(text)
+        if words and self.blocks[-1].name in HEADINGS and not (self.blocks[-2].words or self.blocks[-2].title):
+            self.blocks[-2].title = content
         self.open[-1].words += text.words
 
     def start(self, name: str, labels: tuple[str, ...] = (), hidden: bool = False) -> None:
@@ -146,7 +179,7 @@ def read_page(html: str) -> list[Event]:
         elif closing:
             tree.end(name)
         elif name in _RAW_TEXT_END and not _SELF_CLOSING.search(written):
-            position = _RAW_TEXT_END[name].search(html, position).end()
+            position = _raw_text_end(html, name, position)
         else:
             labels, hidden = attributes(written) if written else ((), False)
             tree.start(name, labels, hidden)

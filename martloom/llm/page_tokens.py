@@ -4,30 +4,14 @@ Each token has a kind and lies in a zone, and every such pair has a weight of it
 call it page furniture, such as a menu or an advert, stands in the sequence as a single tag.
 """
 
-import re
 from dataclasses import dataclass
 from enum import IntEnum
 from typing import NamedTuple
 
 import numpy as np
 
-from martloom.llm.markup import BLOCKS, CELLS, CONTAINERS, HEADINGS, Element, Event, Text
-
-# Elements, and words in classes, ids and roles, that announce something other than a page's own text.
-FURNITURE_ELEMENTS = frozenset("aside dialog footer form header menu nav search".split())
-FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle adsense adv advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus foot footer
-    gdpr header login masthead menu menubar modal nav navbar navigation newsletter notice overlay pager pagination
-    popup promo recommended related replies reply respond share sharing sidebar signup social sponsor sponsored
-    subscribe toolbar topbar widget""".split()
-)
-# The part of a label that describes its element rather than names it, as "has-sidebar" does, and labels of articles.
-_DESCRIPTIVE = re.compile(r"(?:^|[-_])(?:has|is|no|with|without|tag|category)[-_].*", re.IGNORECASE)
-_ARTICLE_LABEL = re.compile(r"(article|entry|post|story)([-_]*(body|content|text))?", re.IGNORECASE)
-_LABEL_WORD = re.compile(r"[A-Z]?[a-z]++(?![0-9]+[a-z])|[A-Z]++(?![a-z])")
-_MENU_LINKS = 3
-_STORY_WORDS = 50
+from martloom.llm.furniture import STORY_WORDS, find_furniture, is_article, is_main, is_menu
+from martloom.llm.markup import BLOCKS, CELLS, CONTAINERS, Element, Event, Text
 
 
 class Kind(IntEnum):
@@ -91,55 +75,11 @@ class _Span:
     headlines: int = 0
 
 
-def _is_article(element: Element) -> bool:
-    return element.name == "article" or any(map(_ARTICLE_LABEL.fullmatch, element.labels))
-
-
-def _is_main(element: Element) -> bool:
-    return element.name == "main" or "main" in element.labels and "h1" in element.inside
-
-
-def _furniture_names(element: Element) -> set[str]:
-    names = {element.name} & FURNITURE_ELEMENTS
-    if element.labels and element.name not in HEADINGS and element.parent.name not in ("code", "pre"):
-        naming = " ".join(_DESCRIPTIVE.sub("", label) for label in element.labels)
-        names |= FURNITURE_WORDS.intersection(map(str.lower, _LABEL_WORD.findall(naming)))
-    return names
-
-
-def _is_menu(element: Element) -> bool:
-    """Whether a block is several links with at most a separator between each two."""
-    linked = element.links >= _MENU_LINKS and element.words - element.linked_words < element.links
-    return linked and element.name in BLOCKS and element.inside <= {"br", "li", "ol", "ul"}
-
-
-def _furniture(elements: list[Element]) -> set[Element]:
-    """The elements that are announced as furniture, but for those that evidently wrap the page's own text."""
-    wrappers, within_story, furniture = set(), set(), set()
-    for element in elements[1:]:
-        marked = _is_main(element) or _is_article(element)
-        if marked or element.parent in within_story:
-            within_story.add(element)
-        if marked and (element.name == "main" or "h1" in element.inside):
-            while element and element not in wrappers:
-                wrappers.add(element)
-                element = element.parent
-    for element in elements[1:]:
-        if (names := _furniture_names(element)) and element not in wrappers:
-            wordy_form = element.name == "form" and ("article" in element.inside or element.words > 2 * _STORY_WORDS)
-            holds_story = "h1" in element.inside or wordy_form
-            wraps = holds_story and 2 * element.words > elements[0].words and "header" not in names
-            heads_story = names == {"header"} and element in within_story and element.inside & HEADINGS
-            if not wraps and not heads_story:
-                furniture.add(element)
-    return furniture
-
-
 def _stand_in_for_paragraphs(elements: list[Element]) -> set[Element]:
     """Cells without blocks in them, and such containers as are one of a run of alike siblings."""
     found, previous = set(), {}
     for element in elements[1:]:
-        if element.name in CELLS and not element.inside and element.words < _STORY_WORDS:
+        if element.name in CELLS and not element.inside and element.words < STORY_WORDS:
             found.add(element)
         elif element.name in CONTAINERS and element.parent is not elements[0]:
             sibling, previous[element.parent] = previous.get(element.parent), element
@@ -164,10 +104,10 @@ def _zones(spans: list[_Span], view: View, names_furniture: bool) -> tuple[np.nd
     """Each token's zone, and the marked article if there is just one. Spans come in the order of their ends."""
     page = spans[-1]
     worded = [span for span in spans[:-1] if span.words and view >= View.HEADLINE]
-    marked = [span for span in worded if _is_article(span.element)] if view == View.EVERYTHING else []
+    marked = [span for span in worded if is_article(span.element)] if view == View.EVERYTHING else []
     articles = [span for span in marked if span.headlines] or marked
-    mains = [span for span in worded if view == View.EVERYTHING and _is_main(span.element)]
-    enough = min(_STORY_WORDS, page.words / 2)
+    mains = [span for span in worded if view == View.EVERYTHING and is_main(span.element)]
+    enough = min(STORY_WORDS, page.words / 2)
     headed = [span for span in worded if span.headlines and span.words > enough and span.element.name != "section"]
 
     zone = Zone.ARTICLE if articles else Zone.FRAMED if mains or headed or names_furniture else Zone.PLAIN
@@ -179,10 +119,20 @@ def _zones(spans: list[_Span], view: View, names_furniture: bool) -> tuple[np.nd
     return zones, outermost[0] if articles and len(outermost) == 1 else None
 
 
+def _start_of_headline(article: _Span, spans: list[_Span], kinds: np.ndarray, counts: np.ndarray) -> int:
+    """Where an article starts. Many pages mark only its body, and put the headline just before it in the same part."""
+    part = next((span for span in spans[:-1] if span.element is article.element.parent), None)
+    if not part or article.headlines or article.element.title:
+        return article.start
+    before = part.start + np.flatnonzero(kinds[part.start : article.start] == Kind.HEADLINE)
+    is_close = len(before) and counts[before[0] : article.start].sum() <= STORY_WORDS
+    return int(before[0]) - 1 if is_close else article.start
+
+
 def tokenize(events: list[Event], view: View = View.EVERYTHING) -> Tokens:
     """The tokens of a page that ``read_page`` has read. Within a block, all white space becomes single spaces."""
     elements = [event for event in events if isinstance(event, Element)]
-    furniture = _furniture(elements) if view >= View.FURNITURE else set()
+    furniture = find_furniture(elements) if view >= View.FURNITURE else set()
     paragraphs = _stand_in_for_paragraphs(elements)
     tokens, blocks, closed = [(Kind.CONTAINER, 1, 0)], [[]], []
     opened, place = [_Span(elements[0], Kind.CONTAINER, Kind.BARE, 0)], 0
@@ -208,7 +158,7 @@ def tokenize(events: list[Event], view: View = View.EVERYTHING) -> Tokens:
             if opened:
                 opened[-1].words += span.words
                 opened[-1].headlines += span.headlines
-        elif event.hidden or event in furniture or view >= View.FURNITURE and _is_menu(event):
+        elif event.hidden or event in furniture or view >= View.FURNITURE and is_menu(event):
             add_tag(event, Kind.FURNITURE)
             place = event.end
         else:
@@ -217,6 +167,9 @@ def tokenize(events: list[Event], view: View = View.EVERYTHING) -> Tokens:
 
     kinds, counts, owners = np.array(tokens, np.int64).T
     zones, article = _zones(closed, view, bool(furniture))
-    texts = [" ".join("".join(pieces).split()) for pieces in blocks]
-    extent = article and (int(owners[article.start]), int(owners[article.stop - 1]) - 1)
+    texts, extent = [" ".join("".join(pieces).split()) for pieces in blocks], None
+    if article:
+        start = _start_of_headline(article, closed, kinds, counts)
+        zones[start + 1 : article.stop - 1] = Zone.ARTICLE
+        extent = int(owners[start]), int(owners[article.stop - 1]) - 1
     return Tokens(zones * len(Kind) + kinds, counts, owners, texts, extent)

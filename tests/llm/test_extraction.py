@@ -80,6 +80,8 @@ def test_the_scan_finds_the_best_of_all_regions(scores):
         ("<div><div class=p>a b c d e f g h i j k l m</div><div class=p>n</div></div>", "a b c d e f g h i j k l m n"),
         ("<nav><a>one</a></nav><footer>all furniture</footer>", ""),
         ("<div><p>one two</p></div><div><p>six ten</p></div>", "one two"),
+        ("<p>a<script><!-- write('<script>x</script>'); y --></script> b<script><!--</script> c", "a b c"),
+        ("<article><p>a<div hidden=until-found><p>b</div></article>", "a b"),
         ("no markup at all", "no markup at all"),
         ("<p>cut off in a <a href='", "cut off in a"),
         ("<p>&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;", "�A"),
@@ -90,6 +92,57 @@ def test_markup_is_read_as_a_browser_would(page, text):
     assert main_text(page) == text
 
 
+STORY = " ".join(["word"] * 60)
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<article class='post author-ad comments-open'><h2>Title</h2><p>{}</article><footer>x</footer>",
+        "<div class='content-sidebar-wrap'><div class=content><h2>Title</h2><p>{}</div><div class=sidebar>x</div>",
+        "<div id='main-nav-wrapper'><nav>x</nav><article><h2>Title</h2><p>{}</article></div>",
+        "<div class=header><a>never closed</a><div class=content><h1>Title</h1><p>{}</div>",
+        "<div aria-hidden=true><h1>Title</h1><p>{}</div><div role=dialog>x</div>",
+        "<main><h1>Title</h1><article><p>{}</article><div><p>x y z</div></main>",
+        "<div><h1><a>Title</a></h1><div class=share>x</div><div class='entry-content'><p>{}</div></div>",
+        "<div><h1>The site</h1><article><h2>Title</h2><p>{}</article></div>",
+        "<article><h1>Title</h1><div class='overflow-hidden hidden md:block'><p>{}</div></article>",
+    ],
+    ids=lambda page: page[:40],
+)
+def test_misleading_names_and_marks_lose_neither_story_nor_headline(page):
+    assert main_text(page.format(STORY)) == f"Title {STORY}"
+
+
+@pytest.mark.parametrize(
+    "furniture",
+    [
+        "<div aria-hidden='true'>{}</div>",
+        "<div aria-label='Advertisement'>{}</div>",
+        "<div data-ad-slot=12>{}</div>",
+        "<h2 class='sr-only'>{}</h2>",
+        "<ol class=commentlist><li><p>{}</ol>",
+        "<div id=sitefooter><p>{}</div>",
+        "<fieldset><label>{}</label><input></fieldset>",
+        "<section><h2>2 Comments</h2><article><h3>Ann</h3><p>{}</article></section>",
+        "<section id=related-posts><h2>Related posts</h2><p>{}</section>",
+        "<aside><article><h2>Teaser</h2><p>{}</article></aside>",
+        "<div class=sidebar><h2>About us</h2><p>{}</div>",
+    ],
+    ids=lambda page: page[:40],
+)
+def test_furniture_goes_within_an_article_and_does_not_stand_in_for_one(furniture):
+    furniture = furniture.format("other " * 60)
+    assert main_text(f"<article><h1>Title</h1>{furniture}<p>{STORY}</article>") == f"Title {STORY}"
+    assert main_text(furniture) == ""
+
+
+@pytest.mark.parametrize("heading", ["Related work", "Setting cookies"])
+def test_a_chapter_is_not_furniture_because_its_id_repeats_its_heading(heading):
+    chapter = f"<section id={heading.lower().replace(' ', '-')}><h2>{heading}</h2><p>more</section>"
+    assert main_text(f"<article><p>{STORY}{chapter}</article>") == f"{STORY} {heading} more"
+
+
 def test_text_without_spaces_outweighs_a_few_words():
     assert main_text(f"<div><p>a b c</p></div><div><p>{'文' * 200}</p></div>") == "文" * 200
 
@@ -108,6 +161,13 @@ def test_hostile_markup_takes_linear_time(piece):
     assert time.process_time() - started < 10
 
 
+@pytest.mark.parametrize("label", ["a" * 100_000 + "1a", "A" * 100_000 + "a", "a1" * 100_000], ids=len)
+def test_hostile_labels_take_linear_time(label):
+    started = time.process_time()
+    assert main_text(f"<div class={label}>text</div>") == "text"
+    assert time.process_time() - started < 1
+
+
 @pytest.fixture(scope="module")
 def weights(spark):
     labelled = [made_up_page(layout, seed) for layout in LAYOUTS for seed in range(40)]
