@@ -8,16 +8,19 @@ from pyspark.sql import functions as F
 from martloom.functions.columns import named, totals
 from martloom.operators.ingest import drift, social_reports
 from martloom.operators.ingest.drift import FETCH
+from martloom.operators.joins import attach
 from martloom.plans.loads.social import AD_SPEND, LATEST_INSIGHTS, ensure_spend_table, upsert_spend
 from martloom.plans.workspace import Workspace
 from martloom.settings import Run
-from martloom.sources.report_files import read_report_lines
+from martloom.sources.report_files import list_report_files, read_report_lines
 from martloom.sources.schemas import REPORT_FIELDS
 from martloom.sources.scratch import materialize, staged
 from martloom.sources.warehouse import Table, Warehouse
 
 BROKEN_LINES = Table("rejected/broken_lines", ("load_id",))
 REJECTED_LINES = Table("rejected/report_lines", ("load_id",))
+# One row for each fetch that has been loaded: a fingerprint of its files, and what became of its lines.
+LOADED_FETCHES = Table("loaded_fetches")
 
 _PROVENANCE = ("file", "broken_line")
 _DELIVERY = ("impressions", "clicks", "spend_krw")
@@ -47,8 +50,11 @@ def _set_aside(warehouse: Warehouse, outcomes: DataFrame) -> DataFrame:
     return lines
 
 
-def load_report_lines(ws: Workspace, lines: DataFrame) -> DataFrame:
-    """Load what ``read_report_lines`` returns, and account for the lines and stored rows of each report and fetch."""
+def load_report_lines(ws: Workspace, lines: DataFrame, known_fetches: DataFrame) -> DataFrame:
+    """Load whole fetches of what ``read_report_lines`` returns, and count what became of the lines of each.
+
+    An insight table is replaced only by the latest of all ``known_fetches``, so mending an older one leaves it alone.
+    """
     ensure_spend_table(ws)
     days, warehouse = ws.run.load_range, ws.warehouse
     with (
@@ -60,10 +66,42 @@ def load_report_lines(ws: Workspace, lines: DataFrame) -> DataFrame:
         columns = *FETCH, *_PROVENANCE, "report_id", "reject_reason", "payload"
         counted = _set_aside(warehouse, reduce(DataFrame.union, (kind.select(*columns) for kind in kinds)))
         upsert_spend(ws, social_reports.accepted(spend, days))
-        latest = social_reports.accepted(social_reports.latest_insight_fetches(insights), days)
+        one_per_breakdown = F.broadcast(social_reports.latest_insight_fetches(known_fetches.select(*FETCH)).distinct())
+        latest = social_reports.accepted(insights.join(one_per_breakdown, list(FETCH), "left_semi"), days)
         rows = social_reports.insight_rows(latest, ws.given("social_ads"), ws.run.exchange_rate)
         warehouse.overwrite_partitions(LATEST_INSIGHTS, rows)
+    return counted
+
+
+def _fingerprints(files: DataFrame, run: Run) -> DataFrame:
+    """For each fetch, a number that changes with any of its files and with the settings that shape a load."""
+    settings = F.lit(f"{run.load_range.first} {run.load_range.last} {run.exchange_rate}")
+    of_a_file = F.xxhash64("file", "size_bytes", "modified_at", settings)
+    return files.groupBy(*FETCH).agg(F.bit_xor(of_a_file).alias("fingerprint"))
 
+
+def load_changed_fetches(ws: Workspace, landing_dir: str) -> None:
+    """Load the fetches whose files are new or have changed. The files of the others are listed but not opened.
+
+    Files are listed before they are read, and the record is written last. So a file that lands during the load, or a
+    stop at any point, only makes the next run load that fetch again.
+    """
+    warehouse, resumed = ws.warehouse, ws.warehouse.exists(LOADED_FETCHES)
+    landed = materialize(_fingerprints(list_report_files(ws.spark, landing_dir), ws.run))
+    loaded = warehouse.read(LOADED_FETCHES) if resumed else landed.limit(0)
+    changed = attach(landed, loaded, landed.columns, "left_anti")
+    fetch_ids = [fetch_id for (fetch_id,) in changed.select(social_reports.fetch_id()).collect()]
+    if resumed and not fetch_ids:
+        return
+    lines = read_report_lines(ws.spark, landing_dir).where(social_reports.fetch_id().isin(fetch_ids))
+    counted = load_report_lines(ws, lines, landed.unionByName(loaded, allowMissingColumns=True))
+    unchanged = attach(loaded, changed, FETCH, "left_anti")
+    warehouse.replace(LOADED_FETCHES, attach(counted, changed, FETCH).unionByName(unchanged, allowMissingColumns=True))
+
+
+def line_account(warehouse: Warehouse) -> DataFrame:
+    """For each loaded report and fetch, what became of its lines, and the stored rows that still come from it."""
+    counted = warehouse.read(LOADED_FETCHES).drop("fingerprint")
     billed = warehouse.read(AD_SPEND).select(F.lit("spend").alias("report"), "fetched_at", *_DELIVERY)
     stored = billed.union(warehouse.read(LATEST_INSIGHTS).select("breakdown", "fetched_at", *_DELIVERY))
     figures = stored.groupBy(*FETCH).agg(F.count("*").alias("stored_rows"), *totals(*_DELIVERY))
@@ -74,9 +112,12 @@ def report_files_load(spark: SparkSession, input_dir: str, run: Run = Run()) ->
     """Load the spend and insight tables from JSON-lines files, set bad lines aside, and account for every line.
 
     The files lie under ``social_reports`` in the landing folder. They are loaded by the rules of ``ad_spend_sync`` and
-    ``ad_insights_load``, into the same tables, so loading them again changes nothing.
+    ``ad_insights_load``, into the same tables. A run reads only the fetches that are new or have changed, and loaded
+    ones stay in the account after they have left the landing folder.
     """
-    return load_report_lines(Workspace(spark, input_dir, run), read_report_lines(spark, run.landing_dir or input_dir))
+    ws = Workspace(spark, input_dir, run)
+    load_changed_fetches(ws, run.landing_dir or input_dir)
+    return line_account(ws.warehouse)
 
 
 def report_schema_drift(spark: SparkSession, input_dir: str, run: Run = Run()) -> DataFrame:

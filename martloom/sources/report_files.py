@@ -16,24 +16,36 @@ from martloom.sources.schemas import REPORT_LINE
 
 FOLDER = "social_reports"
 
-_LINES = "value string, report string, fetched_at string"
+_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
+
+
+def _landed(spark: SparkSession, landing_dir: str, file_format: str, columns: str) -> DataFrame:
+    """The files read in some format, with the ``report`` and ``fetched_at`` of their folder, and the ``file``."""
+    folder, schema = f"{landing_dir}/{FOLDER}", f"{columns}, report string, fetched_at string"
+    if Files(spark).names(f"{folder}/report=*/fetched_at=*", "[^._]"):
+        rows = spark.read.load(folder, file_format, schema).withColumn("file", F.col("_metadata.file_path"))
+    else:
+        rows = spark.createDataFrame([], f"{schema}, file string")
+    return rows.withColumn("fetched_at", parse_instant("fetched_at"))
+
+
+def list_report_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Each ``file`` that is not empty with its report, fetch, ``size_bytes`` and ``modified_at``. None is opened."""
+    files = _landed(spark, landing_dir, "binaryFile", _FILE_COLUMNS)
+    return files.select("report", "fetched_at", "file", *named(size_bytes="length", modified_at="modificationTime"))
 
 
 def read_report_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Every line as a row of ``social_reports``, with its ``file``. A filter on ``report`` skips the other folders.
+    """Every line as a row of ``social_reports``, with its ``file``. A filter on report or fetch skips other folders.
 
     A line that is not one complete JSON object with an object as its record has a null payload, and its text as
     ``broken_line``. A folder whose name is no ISO 8601 time gives a null ``fetched_at``.
     """
-    folder = f"{landing_dir}/{FOLDER}"
-    if Files(spark).names(f"{folder}/report=*/fetched_at=*", "[^._]"):
-        lines = spark.read.schema(_LINES).text(folder).withColumn("file", F.col("_metadata.file_path"))
-    else:
-        lines = spark.createDataFrame([], f"{_LINES}, file string")
+    lines = _landed(spark, landing_dir, "text", "value string")
     # Read as text, a record that is a quoted string would pass for whatever it spells. Read as a struct, it is null.
     holds_object = F.from_json("value", "record struct<_none string>")["record"].isNotNull()
     opened = lines.withColumn("line", computed_once(F.when(holds_object, parse_json_object("value", REPORT_LINE))))
     return opened.select(
-        *("line.report_id", parse_instant("fetched_at").alias("fetched_at"), "report", "line.account_currency"),
+        *("line.report_id", "fetched_at", "report", "line.account_currency"),
         *named(payload="line.record", file="file", broken_line=F.when(F.isnull("line"), F.col("value"))),
     )

@@ -1,7 +1,10 @@
 """JSON-lines loads, schema drift and the spend audit. The reports, corrupted ones included, are made up."""
 
+import gzip
 import json
+import os
 from collections import Counter, defaultdict
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -70,6 +73,32 @@ def test_every_line_is_accounted_for_and_a_mended_file_loads_without_doubling(sp
     assert rows(warehouse.read(LATEST_INSIGHTS), "report_id ad_name") == [(9, "베개 😀\n")]
 
 
+def test_only_new_and_changed_fetches_are_read_and_an_older_one_never_replaces_a_newer(spark, tmp_path):
+    inputs, elsewhere = write_inputs(tmp_path / "in", social_reports=None), str(tmp_path / "elsewhere")
+    run = Run(output_dir=str(tmp_path / "out"))
+    land(inputs, "base", "02", "new.jsonl.gz")
+    (packed,) = Path(inputs).rglob("*.gz")
+    packed.write_bytes(gzip.compress(line(1, "a", "2", "USD").encode()))
+    assert rows(report_files_load(spark, inputs, replace(run, exchange_rate=1000.0)), "spend_krw") == [2000]
+    assert rows(report_files_load(spark, inputs, run), "spend_krw") == [2700]
+
+    # Zeros of the same size and age look unchanged in a listing, but would fail any load that opened the file.
+    before = packed.stat()
+    packed.write_bytes(bytes(before.st_size))
+    os.utime(packed, ns=(before.st_atime_ns, before.st_mtime_ns))
+    land(inputs, "base", "01", "old.jsonl", line(2, "a", "5"))
+    newer = ("base", 1, 0, 0, 1, 1, 2700)
+    assert rows(report_files_load(spark, inputs, run), ACCOUNT) == [("base", 1, 0, 0, 1, 0, 0), newer]
+
+    written = set(Path(run.output_dir).rglob("*"))
+    report_files_load(spark, inputs, run)
+    assert set(Path(run.output_dir).rglob("*")) == written
+
+    land(elsewhere, "base", "01", "old.jsonl", line(2, "a", "5"), line(3, "b", "7"))
+    account = report_files_load(spark, inputs, replace(run, landing_dir=elsewhere))
+    assert rows(account, ACCOUNT) == [newer, ("base", 2, 0, 0, 2, 0, 0)]
+
+
 def test_a_folder_without_files_loads_nothing(report):
     assert report("report_files_load", ACCOUNT) == []
 
