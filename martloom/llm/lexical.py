@@ -33,13 +33,25 @@ SKETCH_WIDTH = 2048
 
 # Every query counts as this much longer, so that a block of tiny queries is bounded in their number too.
 _QUERY_OVERHEAD_BYTES = 64
-# An impact is below one million, and a sketch holds it in a byte, rounded up.
+# An impact is at most one million, and a sketch holds it in a byte, rounded up.
 _IMPACT_STEP = math.ceil(1_000_000 / 255)
 _MERGE_WAYS = 64
 # Terms are runs of ASCII letters and digits and of all that is not ASCII. Only A-Z are lower-cased.
 _TERM_BYTES = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256)).lower()
 
 
+@dataclass(frozen=True)
+class Bm25:
+    """How long repeats of a term keep counting (k1) and how much length weighs against them (b), as whole numbers."""
+
+    k1_tenths: int = 12
+    b_percent: int = 25
+
+    def __post_init__(self) -> None:
+        if self.k1_tenths < 0 or not 0 <= self.b_percent <= 100:
+            raise ValueError("k1 must not be negative, and b must lie between 0 and 100 percent")
+
+
 class Counts(NamedTuple):
     """How often each text holds each term of a vocabulary, ordered by text and term, and all terms of each text."""
 
@@ -80,11 +92,13 @@ class QueryBlock:
     weights: np.ndarray
     corpus_documents: int
     corpus_terms: int
+    bm25: Bm25
 
     def impacts(self, held: Counts) -> np.ndarray:
-        """BM25's saturated term frequency in millionths, with k1 = 1.2 and b = 0.25."""
-        relative = [75 + 25 * length * self.corpus_documents // self.corpus_terms for length in held.lengths.tolist()]
-        return 1_000_000_000 * held.counts // (1000 * held.counts + 12 * np.array(relative, np.int64)[held.texts])
+        """BM25's saturated term frequency in millionths."""
+        k1, b = self.bm25.k1_tenths, self.bm25.b_percent
+        relative = [100 - b + b * size * self.corpus_documents // self.corpus_terms for size in held.lengths.tolist()]
+        return 1_000_000_000 * held.counts // (1000 * held.counts + k1 * np.array(relative, np.int64)[held.texts])
 
     def sketches(self, held: Counts, impacts: np.ndarray) -> np.ndarray:
         """A column of coordinatewise maxima per document. Terms that no query asks for would only loosen it."""
@@ -149,7 +163,7 @@ def _frequencies(docs: DataFrame, vocabulary: pa.Array) -> tuple[np.ndarray, int
     return totals[:size], *totals[size:].tolist()
 
 
-def weigh_queries(texts: pa.Array, docs: DataFrame, width: int = SKETCH_WIDTH) -> QueryBlock:
+def weigh_queries(texts: pa.Array, docs: DataFrame, width: int = SKETCH_WIDTH, bm25: Bm25 = Bm25()) -> QueryBlock:
     """A block from the queries' texts and the documents' binary ``text``. A repeated term weighs that many times."""
     vocabulary = _split(texts)[0].unique()
     asked = count_terms(texts, vocabulary)
@@ -159,12 +173,12 @@ def weigh_queries(texts: pa.Array, docs: DataFrame, width: int = SKETCH_WIDTH) -
     coordinates = (np.stack([hashes >> 32, hashes & 0xFFFFFFFF]) % width).astype(np.int64)
     starts = np.searchsorted(asked.texts, np.arange(len(texts) + 1))
     weights = np.array(rarity, np.int64)[asked.terms] * asked.counts
-    return QueryBlock(vocabulary, coordinates, width, starts, asked.terms, weights, documents, terms)
+    return QueryBlock(vocabulary, coordinates, width, starts, asked.terms, weights, documents, terms, bm25)
 
 
-def _search_block(queries: DataFrame, docs: DataFrame, k: int, width: int) -> DataFrame:
+def _search_block(queries: DataFrame, docs: DataFrame, k: int, width: int, bm25: Bm25) -> DataFrame:
     item_ids, texts = (column.combine_chunks() for column in queries.select("item_id", "text").toArrow().columns)
-    shared = docs.sparkSession.sparkContext.broadcast((item_ids, weigh_queries(texts, docs, width)))
+    shared = docs.sparkSession.sparkContext.broadcast((item_ids, weigh_queries(texts, docs, width, bm25)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items, block = shared.value
@@ -184,14 +198,20 @@ def _search_block(queries: DataFrame, docs: DataFrame, k: int, width: int) -> Da
 
 
 def ranked_search(
-    queries: DataFrame, docs: DataFrame, k: int, sketch_width: int = SKETCH_WIDTH, block_bytes: int = BLOCK_BYTES
+    queries: DataFrame,
+    docs: DataFrame,
+    k: int,
+    sketch_width: int = SKETCH_WIDTH,
+    block_bytes: int = BLOCK_BYTES,
+    bm25: Bm25 = Bm25(),
 ) -> DataFrame:
     """The k highest-scoring of (doc_id, text) for each of (item_id, text): (item_id, rank, doc_id, score).
 
     With N documents that hold a term, L terms in all and df documents holding a given one, that term weighs
     floor(1000 ln((2N + 2) / (2 df + 1))). Its impact on a document of n terms that holds it tf times is
-    10^9 tf div (1000 tf + 12 m), where m = 75 + 25 n N div L. A score sums weight times impact over the query's terms,
-    repeats included, in whole numbers. Only scores above 0 are listed, and ties go to the smaller ``doc_id``.
+    10^9 tf div (1000 tf + 12 m), where m = 100 - 25 + 25 n N div L; ``bm25`` sets the 12 and the 25. A score sums
+    weight times impact over the query's terms, repeats included, in whole numbers. Only scores above 0 are listed, and
+    ties go to the smaller ``doc_id``.
 
     Whole texts are read, and a null or empty one has no terms. Every row of ``docs`` counts, repeated ones too; one
     with a null id counts in the statistics but is not listed. Queries that share an id, or have none, count once, with
@@ -207,5 +227,5 @@ def ranked_search(
     summed = with_preceding_total(lotted, "all", F.length("text") + _QUERY_OVERHEAD_BYTES, "item_id")
     blocks = materialize(summed.withColumn("block", F.expr(f"preceding div {block_bytes:d}")))
     numbers = sorted(number for (number,) in blocks.select("block").distinct().collect()) or [0]
-    found = (_search_block(blocks.where(F.col("block") == number), docs, k, sketch_width) for number in numbers)
+    found = (_search_block(blocks.where(F.col("block") == number), docs, k, sketch_width, bm25) for number in numbers)
     return reduce(DataFrame.unionByName, found)
