@@ -1,6 +1,6 @@
 import random
 from collections import defaultdict
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from zoneinfo import ZoneInfo
 
 import pytest
@@ -38,6 +38,19 @@ def test_both_ends_of_the_lookback_are_included_to_the_microsecond(spark):
     assert rows(credited, CREDITS) == [("first", 1, 10, 0, 5, 5), ("last", 1, 0, 10, 5, 5)]
 
 
+def test_a_touch_can_reach_only_the_middle_of_a_day_that_a_clock_change_lengthens(spark):
+    midnight = datetime(2024, 11, 3, 4, tzinfo=UTC)
+    touches = [("middle", 20), ("both ends", -800), ("both ends", 800), ("all", -5), ("all", 20), ("all", 800)]
+    visits = [event("session_start", at=midnight + timedelta(minutes=at), via=source) for source, at in touches]
+    visits += [event("purchase", at=midnight + timedelta(minutes=at), revenue=12) for at in (10, 720, 1490)]
+    credited = multi_touch_attribution(events(spark, *visits, time_zone="America/New_York"), lookback_days=1)
+    assert rows(credited, CREDITS) == [
+        ("all", 3, 24, 12, 20, 19.2),
+        ("both ends", 2, 12, 12, 12, 12),
+        ("middle", 1, 0, 12, 4, 4.8),
+    ]
+
+
 def attribute_pairwise(touches: list, purchases: list, lookback: timedelta, zone: ZoneInfo) -> dict:
     credits = defaultdict(lambda: [0.0] * 5)
     for user, at, revenue in purchases:
